@@ -1,0 +1,45 @@
+"""The few file system calls that the sinks need, on any file system that Spark can reach."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
+    def _call(self, method: str, *arguments):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(path.getFileSystem(self.spark._jsc.hadoopConfiguration()), method)(path, *arguments)
+
+    def glob(self, pattern: str) -> list["Folder"]:
+        """The matching entries in name order; none if the folder is missing."""
+        matches = (self / pattern)._call("globStatus") or ()
+        return [Folder(self.spark, path) for path in sorted(match.getPath().toString() for match in matches)]
+
+    def make(self) -> "Folder":
+        self._call("mkdirs")
+        return self
+
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        (self / name)._call("create", False).close()
+
+    def remove(self) -> None:
+        self._call("delete", True)
+
+    def remove_at_exit(self) -> None:
+        self._call("deleteOnExit")

@@ -1,0 +1,37 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slabhouse.sinks.folder import Folder
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="slabhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """Make a new folder inside `spark.checkpoint.dir` that is removed when the application ends."""
+    folder = (Folder(spark, _shared_root(spark)) / f"slabhouse-{uuid.uuid4().hex}").make()
+    folder.remove_at_exit()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to a scratch table and return a scan of it.
+
+    This cuts the lineage as `checkpoint` does. In addition, later steps read only the columns they
+    need, and Spark knows the true size when it decides whether to broadcast the rows.
+    """
+    spark = rows.sparkSession
+    path = (scratch_folder(spark) / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
