@@ -1,7 +1,7 @@
 """Clock times and the text keys that join facts to the time dimension.
 
-All times are `timestamp_ntz`. Spark's `date_format` and `date_trunc` send such values through the
-session's time zone, which moves the times that this zone skips in spring. These expressions don't.
+All times are `timestamp_ntz`. Spark's `date_format`, `date_trunc` and `timestamp_diff` send such values
+through the session's time zone, which moves the times that it skips in spring. These expressions don't.
 """
 
 from pyspark.sql import Column
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"(\d{4})-?(\d\d)-?(\d\d)"
 _ISO_TIME = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
 _ISO_INSTANT = rf"\A{_ISO_DATE}[T ]{_ISO_TIME}(Z|[+-]\d\d(?::?\d\d)?)\z"
-_ISO_INSTANT_IN_FULL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
+_ISO_USUAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 # Names used by the dates of mail headers and RSS feeds.
 _MAIL_WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -25,7 +25,7 @@ def _two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")
 
 
-def digits_at(text: Column, start: int, length: int) -> Column:
+def _digits_at(text: Column, start: int, length: int) -> Column:
     """The integer at a fixed place of a text, counted from 1."""
     return F.substring(text, start, length).try_cast("int")
 
@@ -60,7 +60,7 @@ def add_hours(time: Column, hours: Column | int) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("HOUR", start, end)
+    return (end - start).cast("interval hour").cast("bigint")
 
 
 def floor_hour(time: Column) -> Column:
@@ -69,7 +69,7 @@ def floor_hour(time: Column) -> Column:
 
 def floor_minute(time: Column) -> Column:
     origin = F.lit("0001-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MINUTE", F.timestamp_diff("MINUTE", origin, time), origin)
+    return origin + (time - origin).cast("interval minute")
 
 
 def next_hour(time: Column) -> Column:
@@ -95,26 +95,33 @@ def utc_to_zone(time: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 
+def instant_to_utc(instant: Column) -> Column:
+    """The UTC clock time of a zoned timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def parse_iso_instant(text: Column) -> Column:
     """The UTC time of an ISO 8601 time with an offset or `Z`; null for any other text."""
-    # Spark reads only the extended form with seconds, so shorter forms are spelled out first.
+    # Spark casts only the extended form with seconds, so the rarer forms are spelled out first.
     with_separators = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
     spelled_out = F.regexp_replace(with_separators, r"(?<=[:.])(?!\d)", "00")
-    readable = F.when(text.rlike(_ISO_INSTANT_IN_FULL), text).when(text.rlike(_ISO_INSTANT), spelled_out)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(readable.try_cast("timestamp_ltz")), epoch)
+    instant = F.coalesce(
+        F.try_to_timestamp(text, F.lit(_ISO_USUAL_FORMAT)),
+        F.when(text.rlike(_ISO_INSTANT), spelled_out.try_cast("timestamp_ltz")),
+    )
+    return instant_to_utc(instant)
 
 
 def parse_mail_time(text: Column) -> Column:
     """The UTC time of a text such as `Wed, 05 Feb 2025 07:15:00 +0100`; null if it is no real time."""
     local = F.try_make_timestamp_ntz(
-        digits_at(text, 13, 4),
+        _digits_at(text, 13, 4),
         F.array_position(F.lit(list(_MAIL_MONTHS)), F.substring(text, 9, 3)).cast("int"),
-        digits_at(text, 6, 2),
-        digits_at(text, 18, 2),
-        digits_at(text, 21, 2),
-        digits_at(text, 24, 2),
+        _digits_at(text, 6, 2),
+        _digits_at(text, 18, 2),
+        _digits_at(text, 21, 2),
+        _digits_at(text, 24, 2),
     )
-    offset = F.coalesce(digits_at(text, 28, 2) * 60 + digits_at(text, 30, 2), F.lit(0))
+    offset = F.coalesce(_digits_at(text, 28, 2) * 60 + _digits_at(text, 30, 2), F.lit(0))
     minutes_to_utc = F.when(F.substring(text, 27, 1) == "-", offset).otherwise(-offset)
     return F.when(text.rlike(_MAIL_TIME), F.timestamp_add("MINUTE", minutes_to_utc, local))

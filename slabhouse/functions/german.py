@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slabhouse.functions.clock import digits_at
 from slabhouse.functions.text import trimmed
 
 # Calendar names, from January and from Monday.
@@ -23,9 +22,11 @@ MONTH_NAMES = (
 )
 WEEKDAY_NAMES = ("Montag", "Dienstag", "Mittwoch", "Donnerstag", "Freitag", "Samstag", "Sonntag")
 
-_NUMBER = r"\A-?(?:\d+|\d{1,3}(?:\.\d{3})++)(?:,\d+)?\z"
-_DAY = r"\A\d\d\.\d\d\.(?!0000)\d{4}\z"
-_TIME_OF_DAY = r"\A(?:[01]\d|2[0-3]):[0-5]\d\z"
+# Patterns of `-1.234,5`, `dd.MM.yyyy` and `HH:mm`.
+NUMBER = r"-?(?:\d+|\d{1,3}(?:\.\d{3})++)(?:,\d+)?"
+DAY = r"\d\d\.\d\d\.(?!0000)\d{4}"
+TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d"
+
 _WRITTEN_DAY = r"\A([0-9]{1,2})(?U:\s)+(\p{L}+)(?U:\s)+((?!0000)[0-9]{4})\z"
 
 
@@ -39,10 +40,9 @@ def weekday_name(weekday_no: Column) -> Column:
     return F.get(F.lit(list(WEEKDAY_NAMES)), weekday_no)
 
 
-def parse_number(text: Column) -> Column:
-    """The double written as `-1.234,5`; null for any other text."""
-    plain = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
-    return F.when(text.rlike(_NUMBER), plain.try_cast("double") + 0.0)
+def read_number(text: Column) -> Column:
+    """The double in a text that matches `NUMBER`. A negative zero becomes zero."""
+    return F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit(".")).try_cast("double") + 0.0
 
 
 def format_hundredths(hundredths: Column) -> Column:
@@ -58,17 +58,10 @@ def format_day(time: Column) -> Column:
     return F.date_format(time.cast("date"), "dd.MM.yyyy")
 
 
-def parse_clock_time(day: Column, time_of_day: Column) -> Column:
-    """The clock time written as `dd.MM.yyyy` and `HH:mm`; null unless both are exact and real."""
-    time = F.try_make_timestamp_ntz(
-        digits_at(day, 7, 4),
-        digits_at(day, 4, 2),
-        digits_at(day, 1, 2),
-        digits_at(time_of_day, 1, 2),
-        digits_at(time_of_day, 4, 2),
-        F.lit(0),
-    )
-    return F.when(day.rlike(_DAY) & time_of_day.rlike(_TIME_OF_DAY), time)
+def read_clock_time(text: Column) -> Column:
+    """The clock time in a text that begins with a `DAY`, a separator and a `TIME_OF_DAY`; null if unreal."""
+    day = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return F.concat_ws(" ", day, F.substring(text, 12, 5)).try_cast("timestamp_ntz")
 
 
 def parse_dateline(text: Column) -> Column:

@@ -79,5 +79,5 @@ def reload_recipes(warehouse: Warehouse, source: SourceTables) -> JobReport:
     table, extracts = warehouse[RECIPES], source["product_materials"]
     report = JobReport()
     for day in _pending_dates(table, extracts):
-        report.counts[f"recipe rows of {day}"] = table.reload(extracts.where(F.col("extract_date") == day))
+        report.counts[f"recipe rows of {day}"] = table.reload(extracts.where(F.col("extract_date") == day)).count
     return report

@@ -98,7 +98,7 @@ def backfill_production(
     if last_day:
         in_range &= day <= last_day
     reports = production.corrected_reports(source["production_orders"].where(in_range))
-    loaded = warehouse[PRODUCTION_REPORTS].upsert(reports)
+    loaded = warehouse[PRODUCTION_REPORTS].upsert(reports).count
     per_day = reports.groupBy(day.alias("production_date")).agg(F.count("*").alias("rows_loaded"))
     return JobReport({"reports loaded": loaded}, per_day.orderBy("production_date"))
 

@@ -12,8 +12,7 @@ from slabhouse.operators.joins import skew_join
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders, stock
 from slabhouse.sinks.loads import Load
-from slabhouse.sinks.scratch import materialize
-from slabhouse.sinks.table import Added, TableSpec
+from slabhouse.sinks.table import TableSpec, Written
 from slabhouse.sources.order_files import read_order_files
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import (
@@ -35,7 +34,7 @@ _TARGETS = {
 }
 
 
-def import_orders(warehouse: Warehouse, records: DataFrame, run_day: date) -> Added:
+def import_orders(warehouse: Warehouse, records: DataFrame, run_day: date) -> Written:
     """Insert the orders dated up to the run day whose id isn't stored. A stored order never changes."""
     due = orders.first_complete(records.where(F.col("order_date") <= run_day), "order_id")
     steps = {
@@ -45,7 +44,7 @@ def import_orders(warehouse: Warehouse, records: DataFrame, run_day: date) -> Ad
     return side_by_side(warehouse.spark, steps)["insert"]
 
 
-def import_positions(warehouse: Warehouse, records: DataFrame, load: Load | None = None) -> Added:
+def import_positions(warehouse: Warehouse, records: DataFrame, load: Load | None = None) -> Written:
     """Insert the positions of stored orders whose id isn't stored. The others wait for a later run."""
     of_known_orders = skew_join(records, warehouse[ORDERS].read(), ["order_id"], "left_semi")
     steps = {
@@ -57,21 +56,21 @@ def import_positions(warehouse: Warehouse, records: DataFrame, load: Load | None
 
 def import_positions_with_purchases(
     warehouse: Warehouse, records: DataFrame, recipes: DataFrame
-) -> tuple[Added, Added]:
+) -> tuple[Written, Written]:
     """Import positions and raise purchases for the new ones. Both land together or neither does."""
     with warehouse[POSITIONS].loads.begin() as load:
         positions = import_positions(warehouse, records, load)
-        raised = orders.purchases(positions.rows, warehouse[ORDERS].read(), recipes)
+        raised = orders.purchases(positions.read(), warehouse[ORDERS].read(), recipes)
         return positions, warehouse[PURCHASES].append(raised, load)
 
 
-def book_stock(warehouse: Warehouse, movements: DataFrame, run_day: date) -> Added:
+def book_stock(warehouse: Warehouse, movements: DataFrame, run_day: date) -> Written:
     """Append one ledger entry for each material that moved on the run day, under the next free ids."""
     ledger = warehouse[STOCK_LEDGER]
     with ledger.loads.begin() as load:
         stored = ledger.read()
         entries = stock.new_entries(stored, movements, run_day)
-        entries = number_rows(entries, ["stock_date"], ["material_id"], "entry_no", "entries")
+        entries = number_rows(entries, ["stock_date"], ["material_id"], "entry_no")
         last_id = stored.select(or_zero(F.max("stock_id"))).scalar()
         return ledger.append(entries.withColumn("stock_id", last_id + 1 + F.col("entry_no")), load)
 
@@ -108,7 +107,7 @@ def run_intake(
     before = {target: warehouse[spec].read() for target, (spec, _) in _TARGETS.items()}
     files = {"customer_orders": order_files, "order_positions": position_files}
     records = side_by_side(
-        spark, {name: partial(materialize, read_order_files(spark, name, path)) for name, path in files.items()}
+        spark, {name: partial(read_order_files, spark, name, path) for name, path in files.items()}
     )
 
     added = {"orders": import_orders(warehouse, records["customer_orders"], run_day)}
@@ -119,7 +118,7 @@ def run_intake(
     added["stock"] = book_stock(warehouse, stock.movements(stock.inflow(warehouse[PURCHASES].read()), consumed), run_day)
 
     summaries = (
-        added[target].rows.agg(or_zero(F.sum(amount)).cast("decimal(28,4)").alias("amount_added")).select(
+        added[target].read().agg(or_zero(F.sum(amount)).cast("decimal(28,4)").alias("amount_added")).select(
             F.lit(target).alias("target"),
             before[target].select(F.count("*")).scalar().alias("rows_before"),
             F.lit(added[target].count).cast("bigint").alias("rows_added"),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.jobs.steps import JobReport, add_time_keys, side_by_side
+from slabhouse.operators.joins import skew_join
 from slabhouse.plans import power_prices, steel_prices
-from slabhouse.sinks.scratch import materialize
-from slabhouse.sinks.table import cached
-from slabhouse.sources import power_json, responses, steel_pages
+from slabhouse.sinks.scratch import cached, materialize
+from slabhouse.sources import power_json, price_files, responses, steel_pages
 from slabhouse.warehouse import (
     FACT_POWER_PRICE,
     MARKET_PRICES,
@@ -19,12 +19,21 @@ from slabhouse.warehouse import (
 )
 
 
+def adopt_price_lines(warehouse: Warehouse, lines: DataFrame) -> JobReport:
+    """Begin the CSV history of markets with the lines of their existing files. Markets that have one keep it."""
+    history = warehouse.price_history
+    with history.loads.begin() as load:
+        begun = history.lines().select("market_id").distinct()
+        return JobReport({"lines adopted": history.append(skew_join(lines, begun, ["market_id"], "anti"), load)})
+
+
 def append_price_history(warehouse: Warehouse, hours: DataFrame) -> JobReport:
     """Append the hours that the CSV history lacks. The report's details are the new price lines."""
     history = warehouse.price_history
-    lines = materialize(power_prices.new_history_lines(hours, history.text()))
-    history.append(lines, order="hour_utc")
-    price_lines = lines.where(F.col("hour_utc").isNotNull()).select("market_id", "raw_line")
+    with history.loads.begin() as load:
+        lines = power_prices.new_history_lines(hours, history.lines())
+        history.append(lines, load)
+    price_lines = lines.where(F.col("raw_line") != price_files.HEADER)
     return JobReport({"new history lines": price_lines.count()}, price_lines)
 
 
@@ -42,7 +51,7 @@ def load_power_prices(warehouse: Warehouse, fetches: DataFrame) -> JobReport:
 
     def store_facts() -> int:
         add_time_keys(warehouse, hours)
-        return warehouse[FACT_POWER_PRICE].upsert(power_prices.current_prices(hours))
+        return warehouse[FACT_POWER_PRICE].upsert(power_prices.current_prices(hours)).count
 
     outputs = {"facts": store_facts, "history": partial(append_price_history, warehouse, hours)}
     saved, history = side_by_side(warehouse.spark, outputs).values()
@@ -56,7 +65,7 @@ def load_steel_prices(warehouse: Warehouse, fetches: DataFrame) -> JobReport:
 
     def store_prices() -> int:
         add_time_keys(warehouse, prices)
-        return warehouse[MARKET_PRICES].upsert(prices)
+        return warehouse[MARKET_PRICES].upsert(prices).count
 
     steps = {
         "prices": store_prices,

@@ -1,5 +1,7 @@
 """The news run: section pages, then feeds, into one table of categorised and rated articles."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,22 @@ def load_section_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules
     items = section_pages.items(pages)
     undated = items.where(F.col("published_on").isNull())
     steps = {
-        "section articles saved": lambda: warehouse[NEWS].upsert(news.section_articles(items, rules)),
-        "pages newly skipped": lambda: warehouse[SKIPPED_SECTION_PAGES].insert_new(responses.skipped(pages)).count,
-        "new unreadable dates": lambda: warehouse[UNDATED_ARTICLES].insert_new(undated).count,
+        "section articles saved": partial(warehouse[NEWS].upsert, news.section_articles(items, rules)),
+        "pages newly skipped": partial(warehouse[SKIPPED_SECTION_PAGES].insert_new, responses.skipped(pages)),
+        "new unreadable dates": partial(warehouse[UNDATED_ARTICLES].insert_new, undated),
     }
-    return JobReport(side_by_side(warehouse.spark, steps))
+    return JobReport({name: rows.count for name, rows in side_by_side(warehouse.spark, steps).items()})
 
 
 def load_feed_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> JobReport:
     """Upsert the economic articles of feeds. Failed, malformed and incomplete feeds are set aside."""
     screened = materialize(news.screen_feeds(feeds.parse_feeds(fetches), rules))
+    articles = news.feed_articles(feeds.items(screened), rules)
     steps = {
-        "feed articles saved": lambda: warehouse[NEWS].upsert(news.feed_articles(feeds.items(screened), rules)),
-        "feeds newly skipped": lambda: warehouse[SKIPPED_FEEDS].insert_new(responses.skipped(screened)).count,
+        "feed articles saved": partial(warehouse[NEWS].upsert, articles),
+        "feeds newly skipped": partial(warehouse[SKIPPED_FEEDS].insert_new, responses.skipped(screened)),
     }
-    return JobReport(side_by_side(warehouse.spark, steps))
+    return JobReport({name: rows.count for name, rows in side_by_side(warehouse.spark, steps).items()})
 
 
 def load_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> JobReport:

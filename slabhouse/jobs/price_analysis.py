@@ -26,7 +26,7 @@ def validate_prices(warehouse: Warehouse, lines: DataFrame, strict: bool = False
     dropped = rejects.reload(classified.where(~F.col("status").isin(*price_files.POINT_STATUSES)), allow_empty=True)
     if strict and (bad := rejects.read().where(F.col("status") == "bad_time").orderBy("line_no").first()):
         raise BadPriceLine(f"Line {bad.line_no} of market {bad.market_id} has no readable time: {bad.raw_line!r}")
-    return JobReport({"lines dropped": dropped}, price_statistics.line_statuses(classified))
+    return JobReport({"lines dropped": dropped.count}, price_statistics.line_statuses(classified))
 
 
 def explore_prices(warehouse: Warehouse, lines: DataFrame) -> JobReport:

@@ -74,4 +74,4 @@ def forecast_next_day(warehouse: Warehouse, points: DataFrame) -> JobReport:
     forecasts = scoring.next_day(points, load_model(warehouse))
     forecasts = materialize(forecasts.select("market_id", "time_key", "forecast"))
     add_time_keys(warehouse, forecasts)
-    return JobReport({"forecasts saved": warehouse[FACT_PRICE_FORECAST].upsert(forecasts)}, forecasts)
+    return JobReport({"forecasts saved": warehouse[FACT_PRICE_FORECAST].upsert(forecasts).count}, forecasts)

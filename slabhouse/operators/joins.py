@@ -14,7 +14,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     columns prevents that sharing and changes no match. A side that Spark measures to be small is
     broadcast as usual.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(*key)) for side in (left, right))
+    key_hash = F.hash(*(F.col(name).try_cast(left.schema[name].dataType) for name in key))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 

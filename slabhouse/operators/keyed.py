@@ -4,11 +4,14 @@ De-duplication is an aggregation rather than a window, so each task shrinks a ho
 before the shuffle. The order columns must tell apart the rows of a key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Given the stored rows whose key is in a batch, and that batch: the one row to keep for each of its keys.
+Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def _rank(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -40,14 +43,20 @@ def keep_last(
     return rows.groupBy(*key).agg(*values, *counts)
 
 
-def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
+def overwrite(
+    matched: DataFrame, batch: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
 ) -> DataFrame:
+    """The usual resolver: the batch's values win, even nulls, apart from the `insert_only` columns."""
+    if not insert_only:
+        return batch
+    both = matched.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+    return keep_last(both, key, ["_is_new"], from_first=insert_only).drop("_is_new")
+
+
+def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str], resolve: Resolver) -> DataFrame:
     """The stored rows after applying a batch. Both sides have one row per key, and no null keys.
 
-    A batch row overwrites the stored row of its key, even with nulls, apart from the `insert_only` columns.
+    Spark broadcasts the keys of a small batch, so the stored rows that it doesn't name aren't shuffled.
     """
-    if not insert_only:
-        return stored.join(batch, list(key), "left_anti").unionByName(batch).select(*stored.columns)
-    both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-    return keep_last(both, key, ["_is_new"], from_first=insert_only).drop("_is_new")
+    untouched, matched = (stored.join(batch, list(key), how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(resolve(matched, batch))

@@ -6,6 +6,8 @@ Keys are never null.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,37 +19,49 @@ _ROW_BITS = 33
 
 
 def _with_block_offsets(blocks: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replace each block's `_size` by the size of the blocks `_before` it and the key's `_total`."""
+    """Replace each block's `_size` by the size of the blocks `_before` it and the key's `total`."""
     in_order = Window.partitionBy(*key).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.col("_size")
-    offsets = {"_before": F.sum(size).over(so_far) - size, "_total": F.sum(size).over(whole)}
+    offsets = {"_before": F.sum(size).over(so_far) - size, "total": F.sum(size).over(whole)}
     return blocks.withColumns(offsets).drop("_size")
 
 
 def _number_slots(slotted: DataFrame, key: Sequence[str], block: Sequence[str], name: str) -> DataFrame:
-    """Turn `_slot`, which counts up inside each block, into a number from 0 across a key's blocks."""
+    """Turn `_slot`, which counts up inside each block, into a number from 0 across a key's blocks.
+
+    The rows are written once so that their slots hold still. The offsets are written so that Spark
+    knows their size, and broadcasts them instead of shuffling the rows if they are small.
+    """
+    slotted = materialize(slotted)
     blocks = slotted.groupBy(*key, *block).agg(F.count("*").alias("_size"), F.min("_slot").alias("_start"))
     return (
-        slotted.join(_with_block_offsets(blocks, key, block), [*key, *block])
+        slotted.join(materialize(_with_block_offsets(blocks, key, block)), [*key, *block])
         .withColumn(name, F.col("_before") + F.col("_slot") - F.col("_start"))
         .drop(*block, "_slot", "_start", "_before")
     )
 
 
-def number_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, count_name: str
-) -> DataFrame:
-    """Number each key's rows from 0 as `name`, and add their count as `count_name`.
+def _in_blocks(rows: DataFrame, key: Sequence[str], block: Column) -> DataFrame:
+    """Add `_block`, with the null checks that a join on it would infer for only one of its sides.
+
+    Rows and block summaries then begin with the same plan, which Spark runs once for both.
+    """
+    present = reduce(and_, (F.col(name).isNotNull() for name in (*key, "_block")))
+    return rows.withColumn("_block", block).where(present)
+
+
+def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 0 as `name`, and add their count as `total`.
 
-    The blocks are the ranges of a distributed sort. As `order` must be unique within a key, they are
-    even in size whatever the skew. The sorted rows are written once so that their places hold still.
+    The blocks are the ranges of a distributed sort. As `order` must be unique within a key,
+    they are even in size whatever the skew.
     """
     ranges = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
-    slotted = materialize(ranges.withColumn("_slot", F.monotonically_increasing_id()))
+    slotted = ranges.withColumn("_slot", F.monotonically_increasing_id())
     slotted = slotted.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
-    return _number_slots(slotted, key, ["_range"], name).withColumnRenamed("_total", count_name)
+    return _number_slots(slotted, key, ["_range"], name)
 
 
 def number_file_rows(scan: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -69,13 +83,12 @@ def running_total(
 
     `order` is unique within a key. `block` never falls as `order` rises, like the month of a time.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = _in_blocks(rows, key, block)
     blocks = blocked.groupBy(*key, "_block").agg(F.sum(amount).alias("_size"))
     so_far = Window.partitionBy(*key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.join(_with_block_offsets(blocks, key, ["_block"]), [*key, "_block"])
         .withColumn(name, F.col("_before") + F.sum(amount).over(so_far))
-        .withColumnRenamed("_total", "total")
         .drop("_block", "_before")
     )
 
@@ -87,7 +100,7 @@ def with_previous(
 
     `value` itself is never null. `order` and `block` are as in `running_total`.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = _in_blocks(rows, key, block)
     handovers = (
         blocked.groupBy(*key, "_block")
         .agg(F.max_by(value, order).alias("_handed_over"))

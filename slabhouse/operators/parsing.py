@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FULL_SPLIT_BYTES = 128 * 1024 * 1024
+# By default Spark cuts files into splits of no less than this size.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,6 +21,4 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share out a scan that is too small to give every core a split. Larger scans aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size < cores * _FULL_SPLIT_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, *unique_key)
-    return rows
+    return rows.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.functions.numbers import in_decimals
+from slabhouse.functions.numbers import in_decimals, or_zero
 from slabhouse.operators.ordered import running_total
 
 
@@ -31,8 +31,9 @@ def summarize(counts: DataFrame, key: Sequence[str], quantiles: Mapping[str, flo
     ranked in blocks of one whole unit each, and only the values around each quantile are kept.
     """
     value, weight = F.col("value"), F.col("weight")
-    ranked = running_total(counts, key, "value", F.rint(value), weight, "rank_end")
-    ranked = ranked.withColumnRenamed("total", "points")
+    # A block that can't be null adds no filter, so other users of the histogram share its shuffle.
+    block = or_zero(F.floor(value))
+    ranked = running_total(counts, key, "value", block, weight, "rank_end").withColumnRenamed("total", "points")
     lowest, highest = F.min(value), F.max(value)
     return ranked.groupBy(*key, "points").agg(
         lowest.alias("lowest"),

@@ -1,5 +1,6 @@
 """From quarter-hour readings to hourly power prices."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from slabhouse.functions import clock
 from slabhouse.functions.numbers import mean_in_hundredths, or_zero
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_first, keep_last
+from slabhouse.operators.ordered import number_rows
 from slabhouse.sinks.scratch import materialize
 from slabhouse.sources import price_files
 from slabhouse.sources.power_json import EXACT_PRICE
@@ -26,27 +28,32 @@ def local_time(time_utc: str) -> Column:
     return clock.utc_to_zone(F.col(time_utc), ZONE)
 
 
-def hourly_means(readings: DataFrame, *key: str) -> DataFrame:
-    """Per key and UTC hour: the number of prices, their mean and the hour's local `time_key`."""
-    exact = [F.sum("exact_price").cast(EXACT_PRICE).alias("exact_sum")] if "exact_price" in readings.columns else []
-    means = readings.groupBy(*key, clock.floor_hour(F.col("time_utc")).alias("hour_utc")).agg(
-        F.count("price").alias("readings"), F.avg("price").alias("price"), *exact
+def hourly_means(readings: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    """Per key and `hour_utc`: the number of prices, their mean and any `more` aggregates."""
+    return readings.groupBy(*key, clock.floor_hour(F.col("time_utc")).alias("hour_utc")).agg(
+        F.count("price").alias("readings"), F.avg("price").alias("price"), *more
     )
-    return means.withColumn("time_key", clock.time_key(local_time("hour_utc")))
+
+
+def with_time_key(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("time_key", clock.time_key(local_time("hour_utc")))
 
 
 def resample(readings: DataFrame) -> DataFrame:
     """Every hour from each fetch's first reading to its last. An hour without prices has a null one."""
-    means = hourly_means(readings, *FETCH_ORDER, "market_id")
-    following = F.lead("hour_utc").over(Window.partitionBy("fetch_id").orderBy("hour_utc"))
-    spans = means.withColumn("empty_hours", or_zero(clock.hours_between(F.col("hour_utc"), following) - 1))
-    hours = spans.withColumn("step", F.explode(F.sequence(F.lit(0), "empty_hours")))
-    measures = {name: F.when(F.col("step") == 0, F.col(name)) for name in ("readings", "price", "exact_sum")}
-    return (
-        hours.withColumns({**measures, "hour_utc": clock.add_hours(F.col("hour_utc"), F.col("step"))})
-        .withColumns({"readings": or_zero("readings"), "time_key": clock.time_key(local_time("hour_utc"))})
-        .drop("empty_hours", "step")
+    exact_sum = F.sum("exact_price").cast(EXACT_PRICE).alias("exact_sum")
+    means = hourly_means(readings, [*FETCH_ORDER, "market_id"], exact_sum)
+    hour, step = F.col("hour_utc"), F.col("step")
+    following = F.lead(hour).over(Window.partitionBy("fetch_id").orderBy(hour))
+    spans = means.withColumn("empty_hours", or_zero(clock.hours_between(hour, following) - 1))
+    filled = spans.withColumn("step", F.explode(F.sequence(F.lit(0), "empty_hours"))).select(
+        *FETCH_ORDER,
+        "market_id",
+        clock.add_hours(hour, step).alias("hour_utc"),
+        F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
+        *(F.when(step == 0, F.col(name)).alias(name) for name in ("price", "exact_sum")),
     )
+    return with_time_key(filled)
 
 
 def current_prices(hours: DataFrame) -> DataFrame:
@@ -57,20 +64,27 @@ def current_prices(hours: DataFrame) -> DataFrame:
 def new_history_lines(hours: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines that the history lacks, each from the first fetch with a price for its hour.
 
-    A market without stored lines also gets the header, with a null `hour_utc` so that it sorts first.
+    They are numbered on from their market's last line. A market without any begins with the header.
     """
     priced = keep_first(hours.where(F.col("readings") > 0), ["market_id", "time_key"], _HOUR_ORDER)
     price = mean_in_hundredths(F.col("exact_sum"), F.col("readings"))
+    line = price_files.format_line(local_time("hour_utc"), price)
+    offered = materialize(priced.select("market_id", "hour_utc", line.alias("raw_line")))
+
+    # One pass shrinks the history to each market's last line number and the offered hours it already has.
     label = price_files.line_label(F.col("raw_line")).alias("label")
-    offered = priced.select(
-        "market_id", "hour_utc", price_files.format_line(local_time("hour_utc"), price).alias("raw_line")
-    ).select("*", label)
-    # One pass shrinks the history to its markets and the offered hours that it already has.
-    matched = skew_join(stored.select("market_id", label), offered, ["market_id", "label"], "left")
-    known = materialize(matched.select("market_id", "hour_utc").distinct())
-    lines = offered.join(known, ["market_id", "hour_utc"], "left_anti").drop("label")
-    new_markets = offered.select("market_id").subtract(known.select("market_id").distinct())
-    return lines.unionByName(new_markets.withColumn("raw_line", F.lit(price_files.HEADER)), allowMissingColumns=True)
+    matched = skew_join(stored.select("*", label), offered.select("*", label), ["market_id", "label"], "left")
+    known = materialize(matched.groupBy("market_id", "hour_utc").agg(F.max("line_no").alias("last_line_no")))
+    ends = known.groupBy("market_id").agg(F.max("last_line_no").alias("last_line_no"))
+
+    missing = offered.join(known, ["market_id", "hour_utc"], "left_anti")
+    new_markets = offered.select("market_id").distinct().join(ends, "market_id", "left_anti")
+    headers = new_markets.withColumn("raw_line", F.lit(price_files.HEADER))
+    # A header has no hour, and nulls sort first.
+    lines = missing.unionByName(headers, allowMissingColumns=True)
+    numbered = skew_join(number_rows(lines, ["market_id"], ["hour_utc"], "place"), ends, ["market_id"], "left")
+    line_no = or_zero("last_line_no") + 1 + F.col("place")
+    return numbered.select(line_no.alias("line_no"), "market_id", "raw_line")
 
 
 def reconcile(prices: DataFrame, points: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ SPLITS = ("train", "validation", "test")
 
 def numbered(points: DataFrame) -> DataFrame:
     """Add each point's place in its series from 0 (`point_no`) and the series' length (`points`)."""
-    return number_rows(points, MARKET, SERIES_ORDER, "point_no", "points")
+    return number_rows(points, MARKET, SERIES_ORDER, "point_no").withColumnRenamed("total", "points")
 
 
 def _end_of_series(points: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from slabhouse.jobs.market_prices import adopt_price_lines
 from slabhouse.sinks.scratch import scratch_folder
 from slabhouse.sources.order_files import OrderTable, write_order_files
 from slabhouse.sources.tables import SourceTables
@@ -24,7 +25,7 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_with_price_files(source: SourceTables) -> Warehouse:
     """A scratch warehouse whose CSV history holds the source's price lines, unchanged."""
     warehouse = empty_warehouse(source.spark)
-    warehouse.price_history.append(source["price_history"])
+    adopt_price_lines(warehouse, source["price_history"])
     return warehouse
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabhouse.jobs.news import load_feed_news, load_news, load_section_news
-from slabhouse.operators.keyed import upsert
+from slabhouse.operators.keyed import overwrite
 from slabhouse.plans import news, steel_prices
 from slabhouse.plans.news import DEFAULT_RULES, NewsRules
 from slabhouse.queries.dry_run import empty_warehouse
@@ -92,5 +92,5 @@ def news_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = _fetches(spark, data_dir)
     from_sections = news.section_articles(_section_items(spark, data_dir))
     from_feeds = news.feed_articles(feeds.items(news.screen_feeds(feeds.parse_feeds(fetches))))
-    articles = upsert(from_sections, from_feeds, NEWS.key, NEWS.insert_only)
+    articles = overwrite(from_sections, from_feeds, NEWS.key, NEWS.insert_only)
     return news.market_context(articles, steel_prices.hourly_prices(steel_pages.parse_pages(fetches)))

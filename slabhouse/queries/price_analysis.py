@@ -14,8 +14,9 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The German-format price lines as a typed series per market, numbered in time order."""
-    series = price_series.numbered(_points(spark, data_dir))
+    """The German-format CSV history as a typed series per market, numbered in time order."""
+    history = warehouse_with_price_files(SourceTables(spark, data_dir)).price_history
+    series = price_series.numbered(price_files.points(history.lines()))
     return series.select("line_no", "market_id", "point_no", "price_time", "price")
 
 

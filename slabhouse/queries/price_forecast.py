@@ -23,7 +23,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points_from_files(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     warehouse = warehouse_with_price_files(SourceTables(spark, data_dir))
-    return warehouse, materialize(price_files.points(warehouse.price_history.lines()))
+    return warehouse, price_files.points(warehouse.price_history.lines())
 
 
 def _saved_model(frames: DataFrame) -> PriceModel:

@@ -32,7 +32,7 @@ def stock_ledger_update(spark: SparkSession, data_dir: str, run_day: date = RUN_
     """The entries appended to the ledger when the run day's receipts and consumption are booked."""
     warehouse = empty_warehouse(spark)
     intake.adopt(warehouse, STOCK_LEDGER, SourceTables(spark, data_dir)["stock_entries"])
-    return intake.book_stock(warehouse, _movements(spark, data_dir), run_day).rows.select(
+    return intake.book_stock(warehouse, _movements(spark, data_dir), run_day).read().select(
         "material_id",
         "stock_date",
         F.col("opening").cast("decimal(18,4)"),

@@ -6,12 +6,13 @@ object stores, and a DataFrame keeps its meaning while later loads land.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slabhouse.sinks.folder import Folder
 
@@ -29,11 +30,11 @@ class Load:
     folder: Folder
     changes_something: bool = False
 
-    def write(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> int:
+    def write(self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None) -> int:
         """Write rows into the load's sub-folder `name` and return how many they were."""
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save((self.folder / name).path, format=file_format, partitionBy=list(partition_by))
+        counted.write.save((self.folder / name).path, format=file_format, partitionBy=partition_by)
         count = written.get["rows"]
         if count:
             self.changes_something = True
@@ -50,6 +51,12 @@ class Loads:
         """The complete loads, oldest first."""
         return [marker.parent for marker in self.folder.glob(f"load-*/{_MARKER}")]
 
+    def landed_parts(self, pattern: str) -> list[Folder]:
+        """The sub-folders of complete loads whose name matches a glob pattern, oldest first."""
+        landed = {load.path for load in self.landed()}
+        parts = self.folder.glob(f"load-*/{pattern}") if landed else []
+        return [part for part in parts if part.parent.path in landed]
+
     @contextmanager
     def begin(self, joined: Load | None = None) -> Iterator[Load]:
         """Open a load that lands when the block ends without an error, or go on with the `joined` one."""
@@ -70,3 +77,13 @@ class Loads:
                 load.folder.touch(_MARKER)
             else:
                 load.folder.remove()
+
+
+def scan(
+    spark: SparkSession, folders: Sequence[Folder], schema: StructType | str, file_format: str = "parquet", **options
+) -> DataFrame:
+    """Read all files in and below the folders. No folders give no rows."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    paths = [folder.path for folder in folders]
+    return spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)

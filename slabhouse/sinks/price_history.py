@@ -3,37 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.operators.ordered import number_file_rows
 from slabhouse.sinks.folder import Folder
-from slabhouse.sinks.loads import Loads
+from slabhouse.sinks.loads import Load, Loads, scan
+from slabhouse.sources.price_files import SEPARATOR
 
 _FILES = "lines"
 
 
 class PriceHistory:
-    """Semicolon-separated text under `load-*/lines/market_id=*/`.
+    """All markets' price files in one set of semicolon-separated text files.
 
-    A market's files, put together in path order, are its price file. Appending adds files and never
-    touches a stored line.
+    Each line is stored as it is, behind its market and its line number in that market's file. A file
+    per market and run would soon mean millions of tiny files; `price_files` converts to and from that form.
     """
 
     def __init__(self, folder: Folder):
-        self._loads = Loads(folder)
-
-    def text(self) -> DataFrame:
-        """The stored lines as (`market_id`, `raw_line`), in no order. A missing history is empty."""
-        reader = self._loads.folder.spark.read.schema("raw_line string")
-        paths = [(load / _FILES).path for load in self._loads.landed()]
-        market_id = F.regexp_extract("_metadata.file_path", r"/market_id=(-?\d+)/[^/]*$", 1).cast("bigint")
-        scan = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
-        return scan.select(market_id.alias("market_id"), "raw_line")
+        self.loads = Loads(folder)
 
     def lines(self) -> DataFrame:
-        """The stored lines with `line_no`, their place in their market's file."""
-        return number_file_rows(self.text(), ["market_id"], "line_no")
-
-    def append(self, lines: DataFrame, order: str = "line_no") -> int:
-        """Add (`market_id`, `raw_line`) rows to the end of their markets' files; return their number."""
-        in_order = lines.repartitionByRange("market_id", order).sortWithinPartitions("market_id", order)
-        with self._loads.begin() as load:
-            return load.write(_FILES, in_order.select("market_id", "raw_line"), "text", "market_id")
+        """The stored lines as (`line_no`, `market_id`, `raw_line`). A missing history is empty."""
+        folders = [load / _FILES for load in self.loads.landed()]
+        text = scan(self.loads.folder.spark, folders, "value string", "text", lineSep="\n")
+        numbers = F.substring_index("value", SEPARATOR, 2)
+        return text.select(
+            F.substring_index(numbers, SEPARATOR, -1).cast("bigint").alias("line_no"),
+            F.substring_index("value", SEPARATOR, 1).cast("bigint").alias("market_id"),
+            F.substr("value", F.length(numbers) + 2).alias("raw_line"),
+        )
+
+    def append(self, lines: DataFrame, load: Load | None = None) -> int:
+        """Add lines that are numbered on from the stored ones, and return how many they were."""
+        # A line break inside a line would turn it into two, so it is stored as its visible symbol.
+        one_line = F.replace("raw_line", F.lit("\n"), F.lit("\N{SYMBOL FOR LINE FEED}"))
+        text = lines.select(F.concat_ws(SEPARATOR, "market_id", "line_no", one_line))
+        with self.loads.begin(load) as load:
+            return load.write(_FILES, text, "text")

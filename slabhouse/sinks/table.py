@@ -1,9 +1,9 @@
 """Append, insert-if-new, upsert and full reload for Parquet tables."""
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 from slabhouse.operators import keyed
 from slabhouse.sinks.folder import Folder
-from slabhouse.sinks.loads import Load, Loads
+from slabhouse.sinks.loads import Load, Loads, scan
+from slabhouse.sinks.scratch import cached
 
 Grain = Literal["day", "month"]
 
+_ADDED, _REPLACED = "added", "replaced"
 _WHOLE_TABLE = ""
+_WRITERS_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -43,30 +46,18 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class Added:
-    """What an append stored. `rows` scans the new files, so using it repeats no work."""
+class Written:
+    """The result of a change: how many of the batch's rows it stored, and a way to `read` the files it wrote."""
 
     count: int
-    rows: DataFrame
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. Lost blocks are computed again from their lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    read: Callable[[], DataFrame]
 
 
 class Table:
-    """A Parquet table whose every change lands whole or not at all, and where an empty batch changes nothing.
+    """A Parquet table whose every change lands whole or not at all. An empty batch changes nothing.
 
     A load either adds files to partitions or replaces partitions. It reads and writes only the
-    partitions that its batch touches.
+    partitions that its batch touches. Methods that are given a `load` become part of it.
     """
 
     def __init__(self, root: Folder, spec: TableSpec, grain: Grain = "day"):
@@ -80,102 +71,90 @@ class Table:
         """The rows stored now, in all partitions or in those named by `partitions_of`."""
         live = self._live_folders()
         wanted = live if partitions is None else live.keys() & partitions
-        return self._scan(*(folder for partition in sorted(wanted) for folder in live[partition]))
+        return scan(self.spark, [folder for name in sorted(wanted) for folder in live[name]], self.schema)
 
     def exists(self) -> bool:
         """Whether any load has landed."""
         return bool(self._live_folders())
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong in: at most one per day or bucket."""
-        if not self._partitioned_by:
-            return {_WHOLE_TABLE}
-        return self._partition_names(rows.select(self._partition()))
+    def live_paths(self) -> list[str]:
+        """The Parquet folders that make up the table now, for readers other than this library."""
+        return sorted(folder.path for folders in self._live_folders().values() for folder in folders)
+
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows belong in each partition. That is one number per day or bucket at most."""
+        if self._partitioned_by:
+            return self._count_by(rows, self._partition())
+        return {_WHOLE_TABLE: count} if (count := rows.count()) else {}
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> Added:
+    def append(self, rows: DataFrame, load: Load | None = None) -> Written:
         with self.loads.begin(load) as load:
-            count = self._write(load, "added", rows)
-        return Added(count, self._scan(load.folder / f"{self.spec.name}.added") if count else self._scan())
+            return self._write(load, _ADDED, rows)
 
-    def insert_new(self, batch: DataFrame, load: Load | None = None) -> Added:
+    def insert_new(self, batch: DataFrame, load: Load | None = None) -> Written:
         """Append the rows whose key isn't stored. The batch has one row per key."""
+        key = list(self.spec.key)
         with self.loads.begin(load) as load:
-            if not self.exists():
-                return self.append(batch, load)
+            if not (self._partitioned_by and self.exists()):
+                return self.append(batch.join(self.read(), key, "left_anti"), load)
             with cached(batch):
-                stored = self.read(self.partitions_of(batch))
-                return self.append(batch.join(stored, list(self.spec.key), "left_anti"), load)
-
-    def upsert(self, batch: DataFrame, load: Load | None = None) -> int:
-        """Insert or overwrite by key, and return the batch's size. The batch has one row per key."""
-        key, insert_only = self.spec.key, self.spec.insert_only
-        return self.merge(batch, lambda stored, new: keyed.upsert(stored, new, key, insert_only), load)
-
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
-    ) -> int:
-        """Like `upsert`, but `combine(stored, batch)` decides what the touched partitions hold afterwards."""
+                return self.append(batch.join(self.read(self.partitions_of(batch)), key, "left_anti"), load)
+
+    def upsert(
+        self, batch: DataFrame, load: Load | None = None, resolve: keyed.Resolver | None = None
+    ) -> Written:
+        """Insert or overwrite by key, or let `resolve` choose between the two. The batch has one row per key."""
+        key = list(self.spec.key)
+        resolve = resolve or partial(keyed.overwrite, key=key, insert_only=self.spec.insert_only)
         with self.loads.begin(load) as load:
             if not self.exists():
-                return self._write(load, "replaced", batch)
+                return self._write(load, _REPLACED, batch)
             with cached(batch):
-                if count := batch.count():
-                    rows = self._conform(batch)
-                    touched = self.partitions_of(rows)
-                    if self.spec.rows_move:
-                        touched |= self.partitions_of(self.read().join(rows, list(self.spec.key), "left_semi"))
-                    self._replace_partitions(load, touched, combine(self.read(touched), rows))
-                return count
-
-    def reload(self, rows: DataFrame, load: Load | None = None, *, allow_empty: bool = False) -> int:
-        """Replace the whole table and return its new size. No rows replace nothing, unless allowed."""
+                rows = self._conform(batch)
+                sizes = self.partitions_of(rows)
+                touched = set(sizes)
+                if touched and self.spec.rows_move:
+                    touched.update(self.partitions_of(self.read().join(rows, key, "left_semi")))
+                merged = self._replace(load, touched, keyed.merge(self.read(touched), rows, key, resolve))
+                return Written(sum(sizes.values()), merged.read)
+
+    def reload(self, rows: DataFrame, load: Load | None = None, *, allow_empty: bool = False) -> Written:
+        """Replace the whole table. No rows replace nothing, unless that is allowed."""
         with self.loads.begin(load) as load:
-            stored_partitions = set(self._live_folders())
-            count = self._write(load, "replaced", rows)
-            if count or allow_empty:
-                self._mark_replaced(load, stored_partitions)
-            return count
+            written = self._write(load, _REPLACED, rows)
+            if written.count or allow_empty:
+                self._mark_replaced(load, self._live_folders())
+            return written
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Make `rows` the whole content of a range of days, and keep all other days."""
-        days = self.spark.range((last_day - first_day).days + 1)
+        if last_day < first_day:
+            raise ValueError(f"The range of days ends on {last_day}, before it begins on {first_day}")
+        days = self.spark.range((last_day - first_day).days + 1, numPartitions=1)
         day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
-        touched = self._partition_names(days.select(self._calendar_partition(day)))
+        touched = self._count_by(days, self._calendar_partition(day))
         with self.loads.begin() as load:
             kept = self.read(touched).where(~F.expr(self.spec.day).between(first_day, last_day))
-            self._replace_partitions(load, touched, kept.unionByName(self._conform(rows)))
+            self._replace(load, touched, kept.unionByName(self._conform(rows)))
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several loads."""
         with self.loads.begin() as load:
-            if scattered := {name for name, folders in self._live_folders().items() if len(folders) > 1}:
-                self._replace_partitions(load, scattered, self.read(scattered))
-
-    def live_paths(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers other than this library."""
-        return sorted(folder.path for folders in self._live_folders().values() for folder in folders)
+            if scattered := [name for name, folders in self._live_folders().items() if len(folders) > 1]:
+                self._replace(load, scattered, self.read(scattered))
 
     def _live_folders(self) -> dict[str, list[Folder]]:
         """Per partition, the folder that last replaced it and those added since."""
-        landed = {load.path for load in self.loads.landed()}
-        if not landed:
-            return {}
         live: dict[str, list[Folder]] = {}
-        pattern = f"load-*/{self.spec.name}.*" + ("/*=*" if self._partitioned_by else "")
-        for folder in self.loads.folder.glob(pattern):
-            change, partition = (folder.parent, folder.name) if self._partitioned_by else (folder, _WHOLE_TABLE)
-            if change.parent.path not in landed:
-                continue
-            if partition and not partition.startswith(f"{self._partitioned_by}="):
-                raise ValueError(f"{folder.path} isn't partitioned by {self._partitioned_by}")
-            earlier = live.get(partition, []) if change.name.endswith(".added") else []
-            live[partition] = [*earlier, folder]
+        for change in self.loads.landed_parts(f"{self.spec.name}.*"):
+            folders = {f.name: f for f in change.glob("*=*")} if self._partitioned_by else {_WHOLE_TABLE: change}
+            for partition, folder in folders.items():
+                if partition and not partition.startswith(f"{self._partitioned_by}="):
+                    raise ValueError(f"{change.path} isn't partitioned by {self._partitioned_by}")
+                earlier = live.get(partition, []) if change.name.endswith(_ADDED) else []
+                live[partition] = [*earlier, folder]
         return live
 
-    def _scan(self, *folders: Folder) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for folder in folders))
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
@@ -185,24 +164,28 @@ class Table:
     def _partition(self) -> Column:
         return self._calendar_partition(F.expr(self.spec.day)) if self.spec.day else F.expr(self.spec.bucket)
 
-    def _partition_names(self, values: DataFrame) -> set[str]:
-        distinct = values.toDF("value").distinct().select(F.col("value").cast("string"))
-        return {f"{self._partitioned_by}={row.value}" for row in distinct.collect()}
+    def _count_by(self, rows: DataFrame, partition: Column) -> dict[str, int]:
+        counts = rows.groupBy(partition).count().collect()
+        return {f"{self._partitioned_by}={value}": count for value, count in counts}
 
-    def _write(self, load: Load, change: Literal["added", "replaced"], rows: DataFrame) -> int:
+    def _write(self, load: Load, change: str, rows: DataFrame) -> Written:
         name, rows = f"{self.spec.name}.{change}", self._conform(rows)
-        if not self._partitioned_by:
-            return load.write(name, rows, "parquet")
-        # Rebalancing gives each partition few, well-sized files and splits a large one over many tasks.
-        rows = rows.withColumn(self._partitioned_by, self._partition()).hint("rebalance", self._partitioned_by)
-        return load.write(name, rows, "parquet", self._partitioned_by)
-
-    def _replace_partitions(self, load: Load, partitions: set[str], rows: DataFrame) -> None:
-        self._write(load, "replaced", rows)
+        if self._partitioned_by:
+            # Rebalancing gives each partition few, well-sized files and splits a large one over many tasks.
+            # A batch tends to fall into a single bucket, which is therefore shared out from the start.
+            writer = F.pmod(F.hash(*self.spec.key), _WRITERS_PER_BUCKET) if self.spec.bucket else F.lit(0)
+            rows = rows.withColumns({self._partitioned_by: self._partition(), "_writer": writer})
+            rows = rows.hint("rebalance", self._partitioned_by, "_writer").drop("_writer")
+        count = load.write(name, rows, "parquet", self._partitioned_by)
+        return Written(count, partial(scan, self.spark, [load.folder / name] if count else [], self.schema))
+
+    def _replace(self, load: Load, partitions: Collection[str], rows: DataFrame) -> Written:
+        written = self._write(load, _REPLACED, rows)
         self._mark_replaced(load, partitions)
+        return written
 
-    def _mark_replaced(self, load: Load, partitions: set[str]) -> None:
+    def _mark_replaced(self, load: Load, partitions: Collection[str]) -> None:
         """Give each partition a folder in the load, so that one left without rows reads as empty."""
         for partition in partitions:
-            (load.folder / f"{self.spec.name}.replaced" / partition).make()
+            (load.folder / f"{self.spec.name}.{_REPLACED}" / partition).make()
             load.changes_something = True

@@ -1,7 +1,8 @@
 """The hourly power price files: lines such as `05.02.2025;07:00;CET;08:00;CET;12,40`.
 
-Times are local clock times and prices are ct/kWh. Lines are read as text and split by position.
-A CSV parser would unquote fields and pad short lines, which hides why a line is unusable.
+Times are local clock times and prices are ct/kWh. Lines are read as text and taken apart by position,
+whatever a header says. A CSV parser would unquote fields and pad short lines, which hides why a line
+is unusable.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,27 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions import clock, german
 from slabhouse.operators.ordered import number_file_rows
-from slabhouse.operators.parsing import compute_once, spread
-
-# The layout of a line. The zone label is the same all year.
-FIELDS = ("day", "start", "start_zone", "end", "end_zone", "price")
+from slabhouse.operators.parsing import compute_once
+
+# The fields of a line, each with the form it must have for the line to be a point.
+FIELDS = {
+    "day": german.DAY,
+    "start": german.TIME_OF_DAY,
+    "start_zone": "[^;]*+",
+    "end": "[^;]*+",
+    "end_zone": "[^;]*+",
+    "price": german.NUMBER,
+}
+# What new files and lines are written with. The zone label is the same all year.
 SEPARATOR = ";"
 HEADER = "Datum;Startzeit;Zeitzone;Endzeit;Zeitzone;Preis"
 ZONE_LABEL = "CET"
 
 POINT_STATUSES = ("ok", "incomplete")
 
+_WELL_FORMED = rf"\A{SEPARATOR.join(FIELDS.values())}\z"
+_WELL_FORMED_START = rf"\A{FIELDS['day']}{SEPARATOR}{FIELDS['start']}{SEPARATOR}"
+
 
 def read_price_file(spark: SparkSession, path: str, market_id: int) -> DataFrame:
     """The lines of one market's file, or folder of files, as (`line_no`, `market_id`, `raw_line`)."""
@@ -27,37 +39,38 @@ def read_price_file(spark: SparkSession, path: str, market_id: int) -> DataFrame
     return number_file_rows(scan, ["market_id"], "line_no")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `price_time`, `price` and `status`: the first fault found, else 'ok'."""
-    parts = F.split("raw_line", SEPARATOR)
-    field = {name: F.get(parts, index) for index, name in enumerate(FIELDS)}
+def write_price_files(lines: DataFrame, path: str) -> None:
+    """Write a new folder with each market's lines under `market_id=<id>/`, in file name order."""
+    in_order = lines.repartitionByRange("market_id", "line_no").sortWithinPartitions("market_id", "line_no")
+    in_order.select("market_id", "raw_line").write.partitionBy("market_id").text(path)
+
+
+def points(lines: DataFrame) -> DataFrame:
+    """The lines with a real time and a price, as (`line_no`, `market_id`, `price_time`, `price`)."""
+    line = F.col("raw_line")
     parsed = compute_once(
-        spread(lines, "line_no"),
-        price_time=german.parse_clock_time(field["day"], field["start"]),
-        price=german.parse_number(field["price"]),
-        _parts=parts,
-    )
-    return parsed.withColumn("status", _status(F.col("_parts"))).drop("_parts")
-
-
-def _status(parts: Column) -> Column:
-    first_heading = HEADER.partition(SEPARATOR)[0]
-    return (
-        F.when(F.col("raw_line") == "", "blank")
-        .when(parts[0] == first_heading, "header")
-        .when(F.size(parts) != len(FIELDS), "field_count")
-        .when(F.col("price_time").isNull(), "bad_time")
-        .when(parts[FIELDS.index("price")] == "", "missing_price")
-        .when(F.col("price").isNull(), "bad_price")
-        .when(F.array_contains(parts, ""), "incomplete")
-        .otherwise("ok")
+        lines.where(line.rlike(_WELL_FORMED)),
+        price_time=german.read_clock_time(line),
+        price=german.read_number(F.substring_index(line, SEPARATOR, -1)),
     )
+    return parsed.dropna(subset="price_time").select("line_no", "market_id", "price_time", "price")
 
 
-def points(lines: DataFrame) -> DataFrame:
-    """The lines with a readable time and price, as (`line_no`, `market_id`, `price_time`, `price`)."""
-    usable = classify_lines(lines).where(F.col("status").isin(*POINT_STATUSES))
-    return usable.select("line_no", "market_id", "price_time", "price")
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `status`: one of `POINT_STATUSES`, or else the first fault found."""
+    line = F.col("raw_line")
+    has_real_time = german.read_clock_time(line).isNotNull()
+    point_status = F.when(line.contains(SEPARATOR * 2), "incomplete").otherwise("ok")
+    status = (
+        F.when(line.rlike(_WELL_FORMED) & has_real_time, point_status)
+        .when(line == "", "blank")
+        .when(F.substring_index(line, SEPARATOR, 1) == HEADER.partition(SEPARATOR)[0], "header")
+        .when(F.size(F.split(line, SEPARATOR)) != len(FIELDS), "field_count")
+        .when(~(line.rlike(_WELL_FORMED_START) & has_real_time), "bad_time")
+        .when(line.endswith(SEPARATOR), "missing_price")
+        .otherwise("bad_price")
+    )
+    return compute_once(lines, status=status)
 
 
 def line_label(raw_line: Column) -> Column:

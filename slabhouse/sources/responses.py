@@ -4,18 +4,35 @@ Each parser in this package gives one row per fetch with an `outcome`, which is
 the fetch yields nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabhouse.functions.clock import instant_to_utc
 from slabhouse.operators.parsing import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
+KINDS = ("power_price", "steel_price", "news_section", "news_feed")
 OK = "ok"
 
+_SUCCESS = 200
+
+
+def read_response_files(spark: SparkSession, path: str, kind: str, market_id: int | None = None) -> DataFrame:
+    """Saved response bodies, one per file, as `web_fetches` rows. A file's time counts as its fetch time."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select(
+        F.xxhash64("path", "modificationTime").alias("fetch_id"),
+        F.lit(kind).alias("kind"),
+        F.lit(market_id).cast("bigint").alias("market_id"),
+        F.col("path").alias("url"),
+        instant_to_utc(F.col("modificationTime")).alias("fetched_at"),
+        F.lit(_SUCCESS).alias("http_status"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
 
 def of_kind(fetches: DataFrame, kind: str) -> DataFrame:
     """The fetches of one kind. `body` is null and `failed` true unless the request succeeded."""
-    body = F.when(F.col("http_status") == 200, F.col("body"))
+    body = F.when(F.col("http_status") == _SUCCESS, F.col("body"))
     return spread(fetches.where(F.col("kind") == kind), "fetch_id").select(
         *FETCH_ORDER, "market_id", body.alias("body"), body.isNull().alias("failed")
     )

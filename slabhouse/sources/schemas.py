@@ -1,4 +1,9 @@
-"""The declared schemas of the source tables. Nothing is inferred from the data."""
+"""The declared schemas of the source tables. Nothing is inferred from the data.
+
+Any value may be null except each table's first column and: `extract_date`; a report's `machine_id` and
+`start_time`; a purchase's `order_date`; a stock entry's `material_id`; all of a price line; and a fetch's
+`kind`, `url` and `fetched_at`.
+"""
 
 SCHEMAS = {
     # Master data: full extracts of one source table each, told apart by extract_date.

@@ -16,7 +16,7 @@ from slabhouse.warehouse import FEED_NEWS, Warehouse
 def apply_fetches(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> None:
     """Merge the batch's articles by fetch time, so an old poll that lands late overwrites nothing newer."""
     items = feeds.items(news.screen_feeds(feeds.parse_feeds(fetches), rules))
-    warehouse[FEED_NEWS].merge(news.feed_articles(items, rules), news.merge_by_sighting)
+    warehouse[FEED_NEWS].upsert(news.feed_articles(items, rules), resolve=news.merge_by_sighting)
 
 
 def start(

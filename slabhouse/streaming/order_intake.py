@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.plans import orders
-from slabhouse.sinks.table import cached
+from slabhouse.sinks.scratch import cached
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import ORDERS, POSITIONS, PURCHASES, WAITING_POSITIONS, Warehouse

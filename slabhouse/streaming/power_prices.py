@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slabhouse.functions.clock import floor_hour
 from slabhouse.operators.keyed import keep_last
-from slabhouse.plans.power_prices import hourly_means
-from slabhouse.sinks.table import cached
+from slabhouse.plans.power_prices import hourly_means, with_time_key
+from slabhouse.sinks.scratch import cached
 from slabhouse.sources import power_json
 from slabhouse.sources.responses import FETCH_ORDER
 from slabhouse.sources.tables import read_stream
@@ -21,13 +21,13 @@ def _latest(readings: DataFrame) -> DataFrame:
 
 def apply_fetches(warehouse: Warehouse, fetches: DataFrame) -> None:
     """Keep the last-fetched value of each market and instant, then average the hours that the batch touched."""
-    readings = warehouse[POWER_READINGS]
+    readings = power_json.readings(power_json.parse_responses(fetches)).drop("exact_price")
     hour = floor_hour(F.col("time_utc")).alias("hour")
-    with cached(_latest(power_json.readings(power_json.parse_responses(fetches)).drop("exact_price").dropna())) as new:
-        readings.merge(new, lambda stored, batch: _latest(stored.unionByName(batch)))
-        nearby = readings.read(readings.partitions_of(new)).select("*", hour)
+    with cached(_latest(readings.dropna(subset="price"))) as new:
+        merged = warehouse[POWER_READINGS].upsert(new, resolve=lambda old, batch: _latest(old.unionByName(batch)))
+        nearby = merged.read().select("*", hour)
         touched = nearby.join(new.select("market_id", hour), ["market_id", "hour"], "left_semi")
-        warehouse[HOURLY_POWER_PRICES].upsert(hourly_means(touched, "market_id"))
+        warehouse[HOURLY_POWER_PRICES].upsert(with_time_key(hourly_means(touched, ["market_id"])))
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:

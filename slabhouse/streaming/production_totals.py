@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slabhouse.plans import production
-from slabhouse.sinks.table import cached
+from slabhouse.sinks.scratch import cached
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import COUNTED_REPORTS, PRODUCTION_TOTALS, Warehouse
@@ -15,8 +15,8 @@ def apply_reports(warehouse: Warehouse, reports: DataFrame) -> None:
     """Keep the report with the highest id per fact, then total the machine days that the batch touched."""
     counted = warehouse[COUNTED_REPORTS]
     with cached(production.facts(reports)) as new:
-        counted.merge(new, lambda stored, batch: production.facts(stored.unionByName(batch)))
-        totals = production.daily_totals(counted.read(counted.partitions_of(new)))
+        merged = counted.upsert(new, resolve=lambda old, batch: production.facts(old.unionByName(batch)))
+        totals = production.daily_totals(merged.read())
         touched = new.select("machine_id", F.col("start_time").cast("date").alias("production_date")).distinct()
         warehouse[PRODUCTION_TOTALS].upsert(totals.join(touched, list(PRODUCTION_TOTALS.key), "left_semi"))
 

@@ -10,7 +10,7 @@ from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_last
 from slabhouse.plans import stock
-from slabhouse.sinks.table import cached
+from slabhouse.sinks.scratch import cached
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import STOCK_ALERTS, STOCK_LEVELS, Warehouse

@@ -26,6 +26,12 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.folder, spec, self.grain)
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for name, spec in TABLES.items():
+            self[spec].read().createOrReplaceTempView(name)
+        self.price_history.lines().createOrReplaceTempView("price_history")
+
 
 def _id_range(column: str) -> str:
     """Buckets of neighbouring ids. Ids are handed out in rising order, so new rows touch few buckets."""
