@@ -11,12 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabhouse.jobs import dimensions, facts, intake, market_prices, news, price_analysis, price_forecast
+from slabhouse.jobs import dimensions, extract, facts, intake, market_prices, news, price_analysis, price_forecast
 from slabhouse.jobs.steps import JobReport
 from slabhouse.plans.master_data import current_recipes
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.session import build_session
 from slabhouse.sources import price_files, responses
+from slabhouse.sources.database import Database
 from slabhouse.sources.tables import SourceTables
 from slabhouse.streaming import (
     feed_news,
@@ -40,6 +41,8 @@ _STREAMS = {
 _OPTIONS = {
     "source": {"help": "folder of source tables"},
     "warehouse": {"help": "folder of the stored tables"},
+    "database": {"type": Database.from_file, "help": "TOML file with the JDBC address and one statement per table"},
+    "from_intake": {"action": "store_true", "help": "take sales and stock from the tables that run-intake keeps"},
     "run_day": {"type": date.fromisoformat, "help": "the day to run for, such as 2025-04-30"},
     "first_day": {"type": date.fromisoformat, "help": "first day of the range"},
     "last_day": {"type": date.fromisoformat, "help": "last day of the range, included"},
@@ -71,6 +74,12 @@ def _history_points(warehouse: Warehouse) -> DataFrame:
     return price_files.points(warehouse.price_history.lines())
 
 
+@command
+def extract_tables(source: SourceTables, database: Database) -> JobReport:
+    """Copy the operational database into a new folder of source tables."""
+    return extract.extract_tables(database, source)
+
+
 @command
 def load_dimensions(warehouse: Warehouse, source: SourceTables) -> JobReport:
     """Upsert the customer, machine, material and product dimensions."""
@@ -84,9 +93,9 @@ def reload_recipes(warehouse: Warehouse, source: SourceTables) -> JobReport:
 
 
 @command
-def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date) -> JobReport:
+def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date, from_intake: bool = False) -> JobReport:
     """Load the production and sales facts and the day's stock snapshot."""
-    return facts.load_facts(warehouse, source, run_day)
+    return facts.load_facts(warehouse, source, run_day, from_intake)
 
 
 @command
@@ -210,8 +219,7 @@ def follow_orders(
     files_per_batch: int | None = None,
 ) -> JobReport:
     """Raise purchases as order and position files land in two folders."""
-    recipes = current_recipes(source["product_materials"])
-    order_intake.start(warehouse, orders, positions, recipes, Pace(interval, files_per_batch)).awaitTermination()
+    order_intake.start(warehouse, orders, positions, source, Pace(interval, files_per_batch)).awaitTermination()
     return JobReport()
 
 
@@ -223,6 +231,15 @@ def compact(warehouse: Warehouse) -> JobReport:
     return JobReport()
 
 
+@command
+def list_superseded(warehouse: Warehouse) -> JobReport:
+    """Show the folders that later loads have replaced or that stopped loads left behind, for expiry."""
+    for spec in TABLES.values():
+        for path in warehouse[spec].superseded_paths():
+            print(path)
+    return JobReport()
+
+
 @command
 def sql(warehouse: Warehouse, statement: str) -> JobReport:
     """Query or export the warehouse's tables."""
@@ -256,6 +273,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option.replace('_', '-')}", **need, **_OPTIONS[option])
         if "warehouse" in parameters:
             sub.add_argument("--grain", choices=("day", "month"), default="day", help="size of its partitions")
+        if "source" in parameters:
+            sub.add_argument("--since", type=date.fromisoformat, help="skip reports, fetches and sales before this day")
         sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
@@ -264,7 +283,7 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> ob
     if name == "warehouse":
         return Warehouse(spark, options.warehouse, options.grain)
     if name == "source":
-        return SourceTables(spark, options.source)
+        return SourceTables(spark, options.source, options.since)
     return getattr(options, name)
 
 
@@ -272,6 +291,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if any of its steps failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("slabhouse").setLevel(logging.INFO)
     names = inspect.signature(options.function).parameters
     report = options.function(*(_argument(name, options, build_session()) for name in names))
     for name, count in report.counts.items():

@@ -62,6 +62,28 @@ def held_out_errors(segments: DataFrame, model: PriceModel) -> DataFrame:
     )
 
 
+def errors_by_horizon(segments: DataFrame, model: PriceModel) -> DataFrame:
+    """Per hour ahead, the error in price units on the test frames, with all markets pooled."""
+
+    def measure(prices: np.ndarray, lowest: float, highest: float) -> list[np.ndarray]:
+        inputs, targets = inputs_and_targets(prices)
+        forecasts = model.forecast(inputs_and_targets(scaled(prices, lowest, highest))[0], lowest, highest)
+        squares = (((guess - targets) ** 2).sum(axis=0) for guess in (forecasts, inputs[:, -TARGET_POINTS:]))
+        return [_HOUR_OFFSETS, np.full(TARGET_POINTS, len(targets)), *squares]
+
+    schema = "hour_offset int, frames bigint, model double, baseline double"
+    frames = F.sum("frames")
+    return (
+        map_segments(segments.where(F.col("split") == "test"), [], _RUN, measure, schema)
+        .groupBy("hour_offset")
+        .agg(
+            frames.alias("test_frames"),
+            F.sqrt(F.sum("model") / frames).alias("rmse"),
+            F.sqrt(F.sum("baseline") / frames).alias("baseline_rmse"),
+        )
+    )
+
+
 def _pairs(segments: DataFrame, model: PriceModel, *labels: str) -> DataFrame:
     """One row per frame and hour, with the forecast beside the price that followed."""
 
@@ -80,6 +102,7 @@ def _pairs(segments: DataFrame, model: PriceModel, *labels: str) -> DataFrame:
 
 
 def scored_test_frames(segments: DataFrame, model: PriceModel) -> DataFrame:
+    """Every hour of every test frame, with its forecast and the price that followed."""
     return _pairs(segments.where(F.col("split") == "test"), model)
 
 

@@ -1,13 +1,12 @@
 """Trimming, keyword matching and word scoring."""
 
 from collections.abc import Iterable, Mapping
-from decimal import Decimal
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slabhouse.functions.values import constant, let
+
 # Every white space character of Unicode lies at or below the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
@@ -19,32 +18,27 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def lookup(key: Column, values: Mapping) -> Column:
-    """The value of `key` in a small constant mapping, or null."""
-    if not values:
-        return F.lit(None)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
-
-
-def keyword_count(lowered: Column, keywords: Iterable[str]) -> Column:
-    """How many different keywords occur in a lower-case text, also inside longer words."""
-    different = dict.fromkeys(keyword.lower() for keyword in keywords)
-    return reduce(add, (lowered.contains(keyword).cast("int") for keyword in different), F.lit(0))
+def lookup(key: Column, values: Mapping[str, object], value_type: str = "string") -> Column:
+    """The value of `key` in a constant mapping, or null."""
+    return F.try_element_at(constant(dict(values), f"map<string, {value_type}>"), key)
 
 
-def first_keyword(lowered: Column, keywords: Iterable[str]) -> Column:
-    """The first keyword of the list that occurs anywhere in a lower-case text, or null."""
-    matches = [F.when(lowered.contains(keyword.lower()), keyword) for keyword in keywords]
-    return F.coalesce(*matches, F.lit(None).cast("string"))
+def keywords_in(text: Column, keywords: Iterable[str]) -> Column:
+    """The different keywords that occur in a text, in any case and also inside longer words, in list order."""
+    spellings: dict[str, str] = {}
+    for keyword in keywords:
+        spellings.setdefault(keyword.lower(), keyword)
+    listed = constant(spellings, "map<string, string>")
+    return let(F.lower(text), lambda lowered: F.map_values(F.map_filter(listed, lambda key, _: lowered.contains(key))))
 
 
 def word_scores(text: Column, scores: Mapping[str, float]) -> Column:
     """The decimal scores of all listed words in a text. A word is a longest run of letters."""
-    exact = {word.lower(): Decimal(str(score)) for word, score in scores.items()}
+    lowered = {word.lower(): float(score) for word, score in scores.items()}
     # Words are cut out before lowering, which can turn one letter into a letter and a mark.
     words = F.split(F.lower(F.regexp_replace(text, r"\P{L}+", " ")), " ")
-    listed = F.filter(words, lambda word: word.isin(list(exact)))
-    return F.transform(listed, lambda word: lookup(word, exact).cast(_SCORE))
+    listed = F.filter(words, lambda word: word.isin(list(lowered)))
+    return F.transform(listed, lambda word: lookup(word, lowered, _SCORE))
 
 
 def score_total(scores: Column) -> Column:

@@ -1,5 +1,6 @@
 """Helpers for nested and semi-structured values."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 _END_MARK = "end of the JSON text"
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one literal. `lit` would build an expression for each of its entries."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly value computed once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

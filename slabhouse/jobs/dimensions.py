@@ -62,15 +62,17 @@ def load_dimension(warehouse: Warehouse, source: SourceTables, dimension: Dimens
 
 def load_dimensions(warehouse: Warehouse, source: SourceTables) -> JobReport:
     """Load all four dimensions. An empty or failing source is reported and doesn't stop the others."""
-    report = JobReport()
-    loads = {
-        dimension.name: partial(report.attempt, dimension.name, partial(load_dimension, warehouse, source, dimension))
-        for dimension in DIMENSIONS
-    }
-    effects = {name: rows or [] for name, rows in side_by_side(warehouse.spark, loads).items()}
-    report.counts = {f"{name} extracts": len(rows) for name, rows in effects.items()}
-    nothing = warehouse.spark.createDataFrame([], _REPORT_SCHEMA).limit(0)
-    report.details = reduce(DataFrame.unionByName, (row for rows in effects.values() for row in rows), nothing)
+    report = JobReport({f"{dimension.name} extracts": 0 for dimension in DIMENSIONS})
+    effects = [warehouse.spark.createDataFrame([], _REPORT_SCHEMA).limit(0)]
+
+    def load(dimension: Dimension) -> None:
+        with report.tolerating(dimension.name):
+            loaded = load_dimension(warehouse, source, dimension)
+            report.counts[f"{dimension.name} extracts"] = len(loaded)
+            effects.extend(loaded)
+
+    side_by_side(warehouse.spark, *(partial(load, dimension) for dimension in DIMENSIONS))
+    report.details = reduce(DataFrame.unionByName, effects)
     return report
 
 

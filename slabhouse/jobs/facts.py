@@ -1,6 +1,7 @@
 """The fact run: production, sales and the day's stock snapshot. Also the backfills of past days."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
@@ -8,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.functions import clock
-from slabhouse.jobs.steps import JobReport, add_time_keys, side_by_side
+from slabhouse.jobs.steps import JobReport, add_time_keys, set_aside, side_by_side
 from slabhouse.plans import orders, production, stock
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import (
     DIM_TIME,
     FACT_PRODUCTION,
     FACT_SALES,
     FACT_STOCK,
+    ORDERS,
+    POSITIONS,
     PRODUCTION_REPORTS,
     REJECTED_REPORTS,
+    STOCK_LEDGER,
     STOCK_SNAPSHOTS,
     Warehouse,
 )
@@ -28,50 +32,67 @@ log = logging.getLogger(__name__)
 _TARGETS = {"production": FACT_PRODUCTION, "sales": FACT_SALES, "time": DIM_TIME, "stock": FACT_STOCK}
 
 
-def load_production(warehouse: Warehouse, source: SourceTables) -> dict[str, int]:
-    """Upsert the production facts and set aside reports without a product. Returns the rows offered."""
-    reports = source["production_orders"]
-    facts = production.facts(reports).withColumn("time_key", clock.time_key(F.col("start_time")))
+def load_production(warehouse: Warehouse, reports: DataFrame) -> int:
+    """Upsert the production facts and set aside reports without a product. Returns how many had one."""
     has_product = F.col("product_id").isNotNull()
-    steps = {
-        "facts": partial(warehouse[FACT_PRODUCTION].upsert, facts),
-        "rejects": partial(warehouse[REJECTED_REPORTS].insert_new, reports.where(~has_product)),
-        "offered": reports.where(has_product).count,
-    }
-    return {"production": side_by_side(warehouse.spark, steps)["offered"]}
+    facts = production.facts(reports).withColumn("time_key", clock.time_key(F.col("start_time")))
+    offered, *_ = side_by_side(
+        warehouse.spark,
+        lambda: reports.where(has_product).count(),
+        lambda: warehouse[FACT_PRODUCTION].upsert(facts),
+        lambda: set_aside(warehouse[REJECTED_REPORTS], reports.where(~has_product)),
+    )
+    return offered
 
 
-def load_sales(warehouse: Warehouse, source: SourceTables) -> dict[str, int]:
-    """Add the order and delivery dates to the time dimension, then upsert the sales facts."""
-    sales = materialize(orders.sales(*orders.counted_records(source)))
+def load_sales(warehouse: Warehouse, counted_orders: DataFrame, positions: DataFrame) -> int:
+    """Add the sales dates to the time dimension, then upsert the facts. Returns how many positions had an order."""
+    sales = materialize(orders.sales(counted_orders, positions))
     add_time_keys(warehouse, orders.time_keys(sales))
     warehouse[FACT_SALES].upsert(orders.with_time_keys(sales))
-    positions = sales.agg(F.sum("positions")).first()[0] or 0
-    return {"sales": positions, "time": 2 * positions}
+    return sales.agg(F.sum("positions")).first()[0] or 0
+
+
+def load_stock_snapshot(warehouse: Warehouse, entries: DataFrame, run_day: date) -> int:
+    """Upsert each material's last known stock under the run day's key. Returns how many entries were in force."""
+    snapshot = stock.snapshot(entries, run_day).withColumn("time_key", clock.day_key(F.lit(run_day)))
+    offered, _ = side_by_side(
+        warehouse.spark,
+        lambda: stock.entries_in_force(entries, run_day).count(),
+        lambda: warehouse[FACT_STOCK].upsert(snapshot),
+    )
+    return offered
+
+
+def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date, from_intake: bool = False) -> JobReport:
+    """Run the three fact loads. An empty or failing one is reported and doesn't stop the others.
+
+    With `from_intake`, sales and stock come from the tables that the intake run keeps in this warehouse.
+    """
+    report, offered = JobReport(), dict.fromkeys(_TARGETS, 0)
 
+    def sales_records() -> tuple[DataFrame, DataFrame]:
+        kept = (warehouse[spec].read() for spec in (ORDERS, POSITIONS))
+        counted, positions = kept if from_intake else orders.counted_records(source)
+        return source.recent(counted, "order_date"), positions
 
-def load_stock_snapshot(warehouse: Warehouse, source: SourceTables, run_day: date) -> dict[str, int]:
-    """Upsert each material's last known stock under the run day's time key."""
-    in_force = stock.entries_in_force(source["stock_entries"], run_day)
-    snapshot = stock.snapshot(source["stock_entries"], run_day).withColumn("time_key", clock.day_key(F.lit(run_day)))
-    steps = {"facts": partial(warehouse[FACT_STOCK].upsert, snapshot), "offered": in_force.count}
-    return {"stock": side_by_side(warehouse.spark, steps)["offered"]}
+    def stock_entries() -> DataFrame:
+        return warehouse[STOCK_LEDGER].read() if from_intake else source["stock_entries"]
 
+    def run(target: str, load: Callable[[], int]) -> None:
+        with report.tolerating(target):
+            offered[target] = load()
+            if not offered[target]:
+                log.warning("Nothing to load into %s", _TARGETS[target].name)
 
-def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date) -> JobReport:
-    """Run the three fact loads. An empty or failing one is reported and doesn't stop the others."""
-    report = JobReport()
     loads = {
-        "production": partial(load_production, warehouse, source),
-        "sales": partial(load_sales, warehouse, source),
-        "stock": partial(load_stock_snapshot, warehouse, source, run_day),
+        "production": lambda: load_production(warehouse, source["production_orders"]),
+        "sales": lambda: load_sales(warehouse, *sales_records()),
+        "stock": lambda: load_stock_snapshot(warehouse, stock_entries(), run_day),
     }
-    results = side_by_side(warehouse.spark, {name: partial(report.attempt, name, load) for name, load in loads.items()})
-    offered = dict.fromkeys(_TARGETS, 0)
-    for name, counts in results.items():
-        offered.update(counts or {})
-        if counts and not counts[name]:
-            log.warning("Nothing to load into %s", _TARGETS[name].name)
+    side_by_side(warehouse.spark, *(partial(run, target, load) for target, load in loads.items()))
+    # Every position offers its order date and its delivery date to the time dimension.
+    offered["time"] = 2 * offered["sales"]
     sizes = (
         warehouse[spec].read().select(
             F.lit(target).alias("target"),

@@ -1,13 +1,13 @@
 """The daily intake: new orders and positions, the purchases that they raise, and the day's stock."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.functions.numbers import or_zero
-from slabhouse.jobs.steps import JobReport, side_by_side
+from slabhouse.jobs.steps import JobReport, set_aside, side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders, stock
@@ -37,21 +37,23 @@ _TARGETS = {
 def import_orders(warehouse: Warehouse, records: DataFrame, run_day: date) -> Written:
     """Insert the orders dated up to the run day whose id isn't stored. A stored order never changes."""
     due = orders.first_complete(records.where(F.col("order_date") <= run_day), "order_id")
-    steps = {
-        "insert": partial(warehouse[ORDERS].insert_new, due),
-        "reject": partial(warehouse[REJECTED_ORDERS].reload, orders.incomplete(records), allow_empty=True),
-    }
-    return side_by_side(warehouse.spark, steps)["insert"]
+    inserted, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse[ORDERS].insert_new(due),
+        lambda: set_aside(warehouse[REJECTED_ORDERS], orders.incomplete(records)),
+    )
+    return inserted
 
 
 def import_positions(warehouse: Warehouse, records: DataFrame, load: Load | None = None) -> Written:
     """Insert the positions of stored orders whose id isn't stored. The others wait for a later run."""
     of_known_orders = skew_join(records, warehouse[ORDERS].read(), ["order_id"], "left_semi")
-    steps = {
-        "insert": partial(warehouse[POSITIONS].insert_new, orders.first_complete(of_known_orders, "position_id"), load),
-        "reject": partial(warehouse[REJECTED_POSITIONS].reload, orders.incomplete(records), allow_empty=True),
-    }
-    return side_by_side(warehouse.spark, steps)["insert"]
+    inserted, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse[POSITIONS].insert_new(orders.first_complete(of_known_orders, "position_id"), load),
+        lambda: set_aside(warehouse[REJECTED_POSITIONS], orders.incomplete(records)),
+    )
+    return inserted
 
 
 def import_positions_with_purchases(
@@ -91,12 +93,24 @@ def take_over(warehouse: Warehouse, source: SourceTables, last_day: date) -> Job
         import_orders(warehouse, source["customer_orders"], last_day)
         return import_positions(warehouse, source["order_positions"]).count
 
-    steps = {
-        "positions": orders_and_positions,
-        "purchases": partial(adopt, warehouse, PURCHASES, source["purchase_orders"]),
-        "stock entries": partial(adopt, warehouse, STOCK_LEDGER, source["stock_entries"]),
-    }
-    return JobReport(side_by_side(warehouse.spark, steps))
+    positions, purchases, entries = side_by_side(
+        warehouse.spark,
+        orders_and_positions,
+        lambda: adopt(warehouse, PURCHASES, source["purchase_orders"]),
+        lambda: adopt(warehouse, STOCK_LEDGER, source["stock_entries"]),
+    )
+    return JobReport({"positions": positions, "purchases": purchases, "stock entries": entries})
+
+
+def _summary(target: str, before: DataFrame, added: Written, amount: str) -> DataFrame:
+    """One row that says what a run added to a table."""
+    total = or_zero(F.sum(amount)).cast("decimal(28,4)").alias("amount_added")
+    return added.read().agg(total).select(
+        F.lit(target).alias("target"),
+        before.select(F.count("*")).scalar().alias("rows_before"),
+        F.lit(added.count).cast("bigint").alias("rows_added"),
+        "amount_added",
+    )
 
 
 def run_intake(
@@ -105,26 +119,18 @@ def run_intake(
     """Import both CSV files and book the day. Each step builds on the last, so an error stops the run."""
     spark = warehouse.spark
     before = {target: warehouse[spec].read() for target, (spec, _) in _TARGETS.items()}
-    files = {"customer_orders": order_files, "order_positions": position_files}
-    records = side_by_side(
-        spark, {name: partial(read_order_files, spark, name, path) for name, path in files.items()}
+    order_records, position_records = side_by_side(
+        spark,
+        lambda: read_order_files(spark, "customer_orders", order_files),
+        lambda: read_order_files(spark, "order_positions", position_files),
     )
 
-    added = {"orders": import_orders(warehouse, records["customer_orders"], run_day)}
-    added["positions"], added["purchases"] = import_positions_with_purchases(
-        warehouse, records["order_positions"], recipes
-    )
+    added = {"orders": import_orders(warehouse, order_records, run_day)}
+    added["positions"], added["purchases"] = import_positions_with_purchases(warehouse, position_records, recipes)
+    received = stock.inflow(warehouse[PURCHASES].read())
     consumed = stock.outflow(warehouse[ORDERS].read(), warehouse[POSITIONS].read(), recipes)
-    added["stock"] = book_stock(warehouse, stock.movements(stock.inflow(warehouse[PURCHASES].read()), consumed), run_day)
-
-    summaries = (
-        added[target].read().agg(or_zero(F.sum(amount)).cast("decimal(28,4)").alias("amount_added")).select(
-            F.lit(target).alias("target"),
-            before[target].select(F.count("*")).scalar().alias("rows_before"),
-            F.lit(added[target].count).cast("bigint").alias("rows_added"),
-            "amount_added",
-        )
-        for target, (_, amount) in _TARGETS.items()
-    )
+    added["stock"] = book_stock(warehouse, stock.movements(received, consumed), run_day)
+
     counts = {f"new {target}": rows.count for target, rows in added.items()}
+    summaries = (_summary(target, before[target], added[target], amount) for target, (_, amount) in _TARGETS.items())
     return JobReport(counts, reduce(DataFrame.unionByName, summaries))

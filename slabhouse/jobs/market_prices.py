@@ -1,14 +1,13 @@
 """The power price run and the steel price run."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.jobs.steps import JobReport, add_time_keys, side_by_side
+from slabhouse.jobs.steps import JobReport, add_time_keys, set_aside, side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.plans import power_prices, steel_prices
-from slabhouse.sinks.scratch import cached, materialize
+from slabhouse.scratch import cached, materialize
+from slabhouse.sinks.table import TableSpec
 from slabhouse.sources import power_json, price_files, responses, steel_pages
 from slabhouse.warehouse import (
     FACT_POWER_PRICE,
@@ -22,54 +21,53 @@ from slabhouse.warehouse import (
 def adopt_price_lines(warehouse: Warehouse, lines: DataFrame) -> JobReport:
     """Begin the CSV history of markets with the lines of their existing files. Markets that have one keep it."""
     history = warehouse.price_history
-    with history.loads.begin() as load:
+    with history.files.loads.begin() as load:
         begun = history.lines().select("market_id").distinct()
-        return JobReport({"lines adopted": history.append(skew_join(lines, begun, ["market_id"], "anti"), load)})
+        adopted = history.append(skew_join(lines, begun, ["market_id"], "left_anti"), load)
+    return JobReport({"lines adopted": adopted.count})
 
 
 def append_price_history(warehouse: Warehouse, hours: DataFrame) -> JobReport:
     """Append the hours that the CSV history lacks. The report's details are the new price lines."""
     history = warehouse.price_history
-    with history.loads.begin() as load:
-        lines = power_prices.new_history_lines(hours, history.lines())
-        history.append(lines, load)
-    price_lines = lines.where(F.col("raw_line") != price_files.HEADER)
+    offered = materialize(power_prices.history_lines(hours))
+    with history.files.loads.begin() as load:
+        appended = history.append(power_prices.missing_lines(offered, history.lines()), load)
+    price_lines = appended.read().where(F.col("raw_line") != price_files.HEADER)
     return JobReport({"new history lines": price_lines.count()}, price_lines)
 
 
+def _store_prices(warehouse: Warehouse, spec: TableSpec, prices: DataFrame, time_keys: DataFrame) -> int:
+    add_time_keys(warehouse, time_keys)
+    return warehouse[spec].upsert(prices).count
+
+
 def load_power_prices(warehouse: Warehouse, fetches: DataFrame) -> JobReport:
     """Turn JSON responses into hourly prices, both in the fact table and in the CSV history.
 
     The responses are parsed once. Each output catches up on its own, so a stop between them does no harm.
     """
     with cached(power_json.parse_responses(fetches)) as parsed:
-        steps = {
-            "hours": partial(materialize, power_prices.resample(power_json.readings(parsed))),
-            "skipped": partial(warehouse[SKIPPED_POWER_RESPONSES].insert_new, responses.skipped(parsed)),
-        }
-        hours, skipped = side_by_side(warehouse.spark, steps).values()
-
-    def store_facts() -> int:
-        add_time_keys(warehouse, hours)
-        return warehouse[FACT_POWER_PRICE].upsert(power_prices.current_prices(hours)).count
-
-    outputs = {"facts": store_facts, "history": partial(append_price_history, warehouse, hours)}
-    saved, history = side_by_side(warehouse.spark, outputs).values()
-    return JobReport({"hourly prices saved": saved, **history.counts, "responses newly skipped": skipped.count})
+        hours, skipped = side_by_side(
+            warehouse.spark,
+            lambda: materialize(power_prices.resample(power_json.readings(parsed))),
+            lambda: set_aside(warehouse[SKIPPED_POWER_RESPONSES], responses.skipped(parsed)),
+        )
+    saved, history = side_by_side(
+        warehouse.spark,
+        lambda: _store_prices(warehouse, FACT_POWER_PRICE, power_prices.current_prices(hours), time_keys=hours),
+        lambda: append_price_history(warehouse, hours),
+    )
+    return JobReport({"hourly prices saved": saved, **history.counts, "responses newly skipped": skipped})
 
 
 def load_steel_prices(warehouse: Warehouse, fetches: DataFrame) -> JobReport:
     """Store the last quote of each local hour, and note the pages that had none."""
     pages = materialize(steel_pages.parse_pages(fetches))
     prices = steel_prices.hourly_prices(pages)
-
-    def store_prices() -> int:
-        add_time_keys(warehouse, prices)
-        return warehouse[MARKET_PRICES].upsert(prices).count
-
-    steps = {
-        "prices": store_prices,
-        "skipped": partial(warehouse[SKIPPED_STEEL_PAGES].insert_new, responses.skipped(pages)),
-    }
-    saved, skipped = side_by_side(warehouse.spark, steps).values()
-    return JobReport({"hourly prices saved": saved, "pages newly skipped": skipped.count})
+    saved, skipped = side_by_side(
+        warehouse.spark,
+        lambda: _store_prices(warehouse, MARKET_PRICES, prices, time_keys=prices),
+        lambda: set_aside(warehouse[SKIPPED_STEEL_PAGES], responses.skipped(pages)),
+    )
+    return JobReport({"hourly prices saved": saved, "pages newly skipped": skipped})

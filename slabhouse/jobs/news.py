@@ -1,14 +1,12 @@
 """The news run: section pages, then feeds, into one table of categorised and rated articles."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.jobs.steps import JobReport, side_by_side
+from slabhouse.jobs.steps import JobReport, set_aside, side_by_side
 from slabhouse.plans import news
 from slabhouse.plans.news import DEFAULT_RULES, NewsRules
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.sources import feeds, responses, section_pages
 from slabhouse.warehouse import NEWS, SKIPPED_FEEDS, SKIPPED_SECTION_PAGES, UNDATED_ARTICLES, Warehouse
 
@@ -17,24 +15,24 @@ def load_section_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules
     """Upsert the articles of section pages. Unusable pages and items with unreadable dates are set aside."""
     pages = materialize(section_pages.parse_pages(fetches))
     items = section_pages.items(pages)
-    undated = items.where(F.col("published_on").isNull())
-    steps = {
-        "section articles saved": partial(warehouse[NEWS].upsert, news.section_articles(items, rules)),
-        "pages newly skipped": partial(warehouse[SKIPPED_SECTION_PAGES].insert_new, responses.skipped(pages)),
-        "new unreadable dates": partial(warehouse[UNDATED_ARTICLES].insert_new, undated),
-    }
-    return JobReport({name: rows.count for name, rows in side_by_side(warehouse.spark, steps).items()})
+    saved, skipped, undated = side_by_side(
+        warehouse.spark,
+        lambda: warehouse[NEWS].upsert(news.section_articles(items, rules)).count,
+        lambda: set_aside(warehouse[SKIPPED_SECTION_PAGES], responses.skipped(pages)),
+        lambda: set_aside(warehouse[UNDATED_ARTICLES], items.where(F.col("published_on").isNull())),
+    )
+    return JobReport({"section articles saved": saved, "pages newly skipped": skipped, "new unreadable dates": undated})
 
 
 def load_feed_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> JobReport:
     """Upsert the economic articles of feeds. Failed, malformed and incomplete feeds are set aside."""
     screened = materialize(news.screen_feeds(feeds.parse_feeds(fetches), rules))
-    articles = news.feed_articles(feeds.items(screened), rules)
-    steps = {
-        "feed articles saved": partial(warehouse[NEWS].upsert, articles),
-        "feeds newly skipped": partial(warehouse[SKIPPED_FEEDS].insert_new, responses.skipped(screened)),
-    }
-    return JobReport({name: rows.count for name, rows in side_by_side(warehouse.spark, steps).items()})
+    saved, skipped = side_by_side(
+        warehouse.spark,
+        lambda: warehouse[NEWS].upsert(news.feed_articles(feeds.items(screened), rules)).count,
+        lambda: set_aside(warehouse[SKIPPED_FEEDS], responses.skipped(screened)),
+    )
+    return JobReport({"feed articles saved": saved, "feeds newly skipped": skipped})
 
 
 def load_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> JobReport:
@@ -43,10 +41,7 @@ def load_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAU
     Feeds come second, so a link found in both keeps the section page's title and gets the feed's other values.
     """
     report = JobReport()
-    results = (
-        report.attempt("sections", lambda: load_section_news(warehouse, fetches, rules)),
-        report.attempt("feeds", lambda: load_feed_news(warehouse, fetches, rules)),
-    )
-    for result in filter(None, results):
-        report.counts.update(result.counts)
+    for source, load in {"sections": load_section_news, "feeds": load_feed_news}.items():
+        with report.tolerating(source):
+            report.counts.update(load(warehouse, fetches, rules).counts)
     return report

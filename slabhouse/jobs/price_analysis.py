@@ -5,14 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.jobs.steps import JobReport, side_by_side
+from slabhouse.jobs.steps import JobReport, set_aside, side_by_side
 from slabhouse.plans import price_series, price_statistics
-from slabhouse.sinks.loads import Loads
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.sources import price_files
-from slabhouse.warehouse import REJECTED_PRICE_LINES, Warehouse
-
-_REPORT_FOLDER = "price_report"
+from slabhouse.warehouse import (
+    PRICE_AUTOCORRELATION,
+    PRICE_BOXPLOT,
+    PRICE_BY_HOUR,
+    PRICE_BY_MONTH,
+    PRICE_BY_WEEKDAY,
+    PRICE_SERIES,
+    PRICE_STATISTICS,
+    REJECTED_PRICE_LINES,
+    Warehouse,
+)
 
 
 class BadPriceLine(ValueError):
@@ -23,10 +30,10 @@ def validate_prices(warehouse: Warehouse, lines: DataFrame, strict: bool = False
     """Count the lines by status and store the dropped ones. If `strict`, an unreadable time is an error."""
     classified = price_files.classify_lines(lines)
     rejects = warehouse[REJECTED_PRICE_LINES]
-    dropped = rejects.reload(classified.where(~F.col("status").isin(*price_files.POINT_STATUSES)), allow_empty=True)
+    dropped = set_aside(rejects, classified.where(~F.col("status").isin(*price_files.POINT_STATUSES)))
     if strict and (bad := rejects.read().where(F.col("status") == "bad_time").orderBy("line_no").first()):
         raise BadPriceLine(f"Line {bad.line_no} of market {bad.market_id} has no readable time: {bad.raw_line!r}")
-    return JobReport({"lines dropped": dropped.count}, price_statistics.line_statuses(classified))
+    return JobReport({"lines dropped": dropped}, price_statistics.line_statuses(classified))
 
 
 def explore_prices(warehouse: Warehouse, lines: DataFrame) -> JobReport:
@@ -35,23 +42,16 @@ def explore_prices(warehouse: Warehouse, lines: DataFrame) -> JobReport:
     points = series.select("line_no", "market_id", "price_time", "price")
     distribution = materialize(price_statistics.distribution(points))
     parts = {
-        "series": series.drop("points"),
-        "statistics": price_statistics.basic_statistics(distribution),
-        "boxplot": price_statistics.boxplot(distribution),
-        "by_weekday": price_statistics.by_weekday(points),
-        "by_month": price_statistics.by_month(points),
-        "by_hour": price_statistics.by_hour(points),
-        "autocorrelation": price_statistics.opening_autocorrelation(points),
+        PRICE_SERIES: series,
+        PRICE_STATISTICS: price_statistics.basic_statistics(distribution),
+        PRICE_BOXPLOT: price_statistics.boxplot(distribution),
+        PRICE_BY_WEEKDAY: price_statistics.by_weekday(points),
+        PRICE_BY_MONTH: price_statistics.by_month(points),
+        PRICE_BY_HOUR: price_statistics.by_hour(points),
+        PRICE_AUTOCORRELATION: price_statistics.opening_autocorrelation(points),
     }
-    with Loads(warehouse.folder / _REPORT_FOLDER).begin() as load:
-        writes = {f"{name} rows": partial(load.write, name, rows, "parquet") for name, rows in parts.items()}
-        counts = side_by_side(warehouse.spark, writes)
-    return JobReport(counts, parts["statistics"])
-
-
-def read_price_report(warehouse: Warehouse, part: str) -> DataFrame:
-    """One part of the latest report of `explore_prices`, such as 'boxplot'."""
-    reports = Loads(warehouse.folder / _REPORT_FOLDER).landed()
-    if not reports:
-        raise FileNotFoundError(f"No price report has been written to {warehouse.folder.path}")
-    return warehouse.spark.read.parquet((reports[-1] / part).path)
+    with warehouse[PRICE_SERIES].loads.begin() as load:
+        writes = (partial(warehouse[spec].reload, rows, load, allow_empty=True) for spec, rows in parts.items())
+        written = side_by_side(warehouse.spark, *writes)
+    counts = {f"{spec.name} rows": rows.count for spec, rows in zip(parts, written)}
+    return JobReport(counts, warehouse[PRICE_STATISTICS].read())

@@ -10,7 +10,7 @@ from slabhouse.forecast import scoring, training
 from slabhouse.forecast.model import PriceModel
 from slabhouse.jobs.steps import JobReport, add_time_keys
 from slabhouse.plans import price_series
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.warehouse import FACT_PRICE_FORECAST, PRICE_MODEL, Warehouse
 
 _CURVE_SCHEMA = pa.schema(

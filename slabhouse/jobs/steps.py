@@ -1,8 +1,9 @@
-"""What jobs share: their report, running steps side by side, and the time dimension."""
+"""What jobs share: their report, running steps side by side, setting input aside and the time dimension."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from slabhouse.plans.master_data import time_rows
+from slabhouse.sinks.loads import LoadConflict
+from slabhouse.sinks.table import Table
 from slabhouse.warehouse import DIM_TIME, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,28 +26,44 @@ class JobReport:
     details: DataFrame | None = None
     failures: dict[str, Exception] = field(default_factory=dict)
 
-    def attempt(self, name: str, step: Callable[[], Any]) -> Any:
-        """Run a step whose failure must not stop the others. Returns None if it failed."""
+    @contextmanager
+    def tolerating(self, step: str) -> Iterator[None]:
+        """Log and note an error in the block instead of raising it, so that the other steps still run."""
         try:
-            return step()
+            yield
         except Exception as error:
-            log.exception("Step '%s' failed; going on with the others", name)
-            self.failures[name] = error
-            return None
+            log.exception("Step '%s' failed; going on with the others", step)
+            self.failures[step] = error
 
 
-def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
-    """Submit independent steps to the cluster at once. All are finished before the first error is raised."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps to the cluster at once and return their results in order.
+
+    All steps are finished before the first error is raised.
+    """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running: dict[str, Future] = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
-    return {name: step.result() for name, step in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def set_aside(table: Table, rows: DataFrame) -> int:
+    """Store unusable input for inspection, warn about it and return how many rows that added.
+
+    A table with a key collects each row once. Lines of files have no lasting id, so their table
+    has no key and shows only the latest run.
+    """
+    count = (table.insert_new(rows) if table.spec.key else table.reload(rows, allow_empty=True)).count
+    if count:
+        log.warning("Set aside %d rows in %s", count, table.spec.name)
+    return count
 
 
 def add_time_keys(warehouse: Warehouse, rows: DataFrame) -> int:
     """Add each `time_key` of the rows that the time dimension lacks, and return how many were new.
 
     Loads call this before they store their facts, so that no stop leaves a fact without its time row.
+    Several jobs share the dimension, so one that is overtaken by another simply adds what is still missing.
     """
-    return warehouse[DIM_TIME].insert_new(time_rows(rows)).count
+    while True:
+        with suppress(LoadConflict):
+            return warehouse[DIM_TIME].insert_new(time_rows(rows)).count

@@ -19,8 +19,8 @@ def _rank(order: Sequence[str]) -> Column:
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key, nulls included."""
-    values = [F.min_by(name, _rank(order)).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values)
+    rank = _rank(order)
+    return rows.groupBy(*key).agg(*(F.min_by(name, rank).alias(name) for name in rows.columns if name not in key))
 
 
 def keep_last(
@@ -34,8 +34,9 @@ def keep_last(
 
     The `from_first` columns come from the key's first row instead. `count_as` names a count of its rows.
     """
+    rank = _rank(order)
     values = [
-        (F.min_by if name in from_first else F.max_by)(name, _rank(order)).alias(name)
+        (F.min_by if name in from_first else F.max_by)(name, rank).alias(name)
         for name in rows.columns
         if name not in key
     ]

@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import cached, materialize
 
 # `monotonically_increasing_id` keeps the partition number above this many bits.
 _ROW_BITS = 33
@@ -58,10 +58,12 @@ def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name:
     The blocks are the ranges of a distributed sort. As `order` must be unique within a key,
     they are even in size whatever the skew.
     """
-    ranges = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
-    slotted = ranges.withColumn("_slot", F.monotonically_increasing_id())
-    slotted = slotted.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
-    return _number_slots(slotted, key, ["_range"], name)
+    # Spark reads the rows twice, first to sample the borders of the ranges.
+    with cached(rows):
+        ranges = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
+        slotted = ranges.withColumn("_slot", F.monotonically_increasing_id())
+        slotted = slotted.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
+        return _number_slots(slotted, key, ["_range"], name)
 
 
 def number_file_rows(scan: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# By default Spark cuts files into splits of no less than this size.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters on them don't compute them again.
@@ -20,5 +17,4 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share out a scan that is too small to give every core a split. Larger scans aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows

@@ -82,17 +82,28 @@ def sum_segments(
     Each task adds up its own segments and Spark adds the tasks' sums cell by cell,
     so one array is collected however many tasks there are.
     """
+    width = shape[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subtotal = np.zeros(shape)
         for batch in batches:
             for arguments in _arguments(batch, inputs):
                 subtotal += kernel(*arguments)
-        filled = np.flatnonzero(subtotal)
-        yield pa.record_batch({"cell": filled, "amount": subtotal.ravel()[filled]})
-
-    subtotals = segments.select(*inputs).mapInArrow(run, "cell bigint, amount double")
-    cells = subtotals.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+        if subtotal.any():
+            lines = subtotal.reshape(-1, width)
+            yield pa.record_batch({"line": np.arange(len(lines)), "amounts": list(lines)})
+
+    totals = (
+        segments.select(*inputs)
+        .mapInArrow(run, "line bigint, amounts array<double>")
+        .repartition("line")
+        .select("line", F.posexplode("amounts").alias("place", "amount"))
+        .groupBy("line", "place")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("line")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "amount")))["amount"])
+    )
     total = np.zeros(shape)
-    total.flat[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
+    for line, amounts in totals.collect():
+        total.reshape(-1, width)[line] = amounts
     return total

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions import clock, text
 from slabhouse.functions.numbers import or_zero
-from slabhouse.functions.values import let
 from slabhouse.operators.keyed import keep_last
 from slabhouse.operators.parsing import compute_once
 from slabhouse.plans import steel_prices
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.sources import responses
 
 # Words that make a feed item economic news.
@@ -78,7 +77,7 @@ def full_text(title: Column | str, body: Column | str) -> Column:
 
 
 def _keyword_count(content: Column, rules: NewsRules) -> Column:
-    return let(F.lower(content), lambda lowered: text.keyword_count(lowered, rules.keywords))
+    return F.array_size(text.keywords_in(content, rules.keywords))
 
 
 def relevant(items: DataFrame, content: Column, rules: NewsRules = DEFAULT_RULES) -> DataFrame:
@@ -92,7 +91,7 @@ def with_category(items: DataFrame, content: Column, rules: NewsRules = DEFAULT_
     for category, keywords in rules.categories.items():
         for keyword in keywords:
             category_of.setdefault(keyword, category)
-    keyword = let(F.lower(content), lambda lowered: text.first_keyword(lowered, category_of))
+    keyword = F.get(text.keywords_in(content, category_of), 0)
     category = F.coalesce(text.lookup(F.col("keyword"), category_of), F.lit(OTHER_CATEGORY))
     return items.withColumn("keyword", keyword).withColumn("category", category)
 

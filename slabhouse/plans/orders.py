@@ -23,6 +23,20 @@ def first_complete(records: DataFrame, key: str) -> DataFrame:
     return keep_first(records.dropna(), [key], ["line_no"]).drop("line_no")
 
 
+def ignored_corrections(records: DataFrame, key: str) -> DataFrame:
+    """The complete records that repeat an id with other values, and the names of the columns that differ."""
+    values = [name for name in records.columns if name not in ("line_no", key)]
+    complete = records.dropna()
+    kept = (F.min_by(name, "line_no").alias(f"kept_{name}") for name in ("line_no", *values))
+    repeated = complete.groupBy(key).agg(*kept, F.count("*").alias("lines")).where(F.col("lines") > 1)
+    changed = F.concat_ws(",", *(F.when(F.col(name) != F.col(f"kept_{name}"), name) for name in values))
+    return (
+        skew_join(complete, repeated, [key])
+        .select("line_no", F.col(key).alias("record_id"), "kept_line_no", changed.alias("changed_columns"))
+        .where(F.col("changed_columns") != "")
+    )
+
+
 def counted_records(source: SourceTables) -> tuple[DataFrame, DataFrame]:
     """The orders and the positions that count, of any date."""
     orders = first_complete(source["customer_orders"], "order_id")

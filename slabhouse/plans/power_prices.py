@@ -10,8 +10,6 @@ from slabhouse.functions import clock
 from slabhouse.functions.numbers import mean_in_hundredths, or_zero
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_first, keep_last
-from slabhouse.operators.ordered import number_rows
-from slabhouse.sinks.scratch import materialize
 from slabhouse.sources import price_files
 from slabhouse.sources.power_json import EXACT_PRICE
 from slabhouse.sources.responses import FETCH_ORDER
@@ -25,24 +23,35 @@ _HISTORY_PRECISION = Decimal("0.005")
 
 
 def local_time(time_utc: str) -> Column:
+    """The markets' clock time at the UTC time in a column."""
     return clock.utc_to_zone(F.col(time_utc), ZONE)
 
 
-def hourly_means(readings: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+def with_hour(readings: DataFrame) -> DataFrame:
+    """Add the start of each reading's UTC hour as `hour_utc`."""
+    return readings.withColumn("hour_utc", clock.floor_hour(F.col("time_utc")))
+
+
+def _hourly_means(readings: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
     """Per key and `hour_utc`: the number of prices, their mean and any `more` aggregates."""
-    return readings.groupBy(*key, clock.floor_hour(F.col("time_utc")).alias("hour_utc")).agg(
-        F.count("price").alias("readings"), F.avg("price").alias("price"), *more
-    )
+    hours = with_hour(readings).groupBy(*key, "hour_utc")
+    return hours.agg(F.count("price").alias("readings"), F.avg("price").alias("price"), *more)
 
 
-def with_time_key(hours: DataFrame) -> DataFrame:
+def _with_time_key(hours: DataFrame) -> DataFrame:
     return hours.withColumn("time_key", clock.time_key(local_time("hour_utc")))
 
 
+def revised_hours(readings: DataFrame) -> DataFrame:
+    """Each market's hourly means across fetches, in which only the last-fetched value of an instant counts."""
+    latest = keep_last(readings, ["market_id", "time_utc"], [*FETCH_ORDER, "reading_no"])
+    return _with_time_key(_hourly_means(latest, ["market_id"]))
+
+
 def resample(readings: DataFrame) -> DataFrame:
     """Every hour from each fetch's first reading to its last. An hour without prices has a null one."""
     exact_sum = F.sum("exact_price").cast(EXACT_PRICE).alias("exact_sum")
-    means = hourly_means(readings, [*FETCH_ORDER, "market_id"], exact_sum)
+    means = _hourly_means(readings, [*FETCH_ORDER, "market_id"], exact_sum)
     hour, step = F.col("hour_utc"), F.col("step")
     following = F.lead(hour).over(Window.partitionBy("fetch_id").orderBy(hour))
     spans = means.withColumn("empty_hours", or_zero(clock.hours_between(hour, following) - 1))
@@ -53,7 +62,7 @@ def resample(readings: DataFrame) -> DataFrame:
         F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
         *(F.when(step == 0, F.col(name)).alias(name) for name in ("price", "exact_sum")),
     )
-    return with_time_key(filled)
+    return _with_time_key(filled)
 
 
 def current_prices(hours: DataFrame) -> DataFrame:
@@ -61,30 +70,32 @@ def current_prices(hours: DataFrame) -> DataFrame:
     return keep_last(hours, ["market_id", "time_key"], _HOUR_ORDER)
 
 
-def new_history_lines(hours: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that the history lacks, each from the first fetch with a price for its hour.
-
-    They are numbered on from their market's last line. A market without any begins with the header.
-    """
+def history_lines(hours: DataFrame) -> DataFrame:
+    """Per market and clock hour, the `raw_line` of the first fetch that has a price for it."""
     priced = keep_first(hours.where(F.col("readings") > 0), ["market_id", "time_key"], _HOUR_ORDER)
     price = mean_in_hundredths(F.col("exact_sum"), F.col("readings"))
     line = price_files.format_line(local_time("hour_utc"), price)
-    offered = materialize(priced.select("market_id", "hour_utc", line.alias("raw_line")))
+    return priced.select("market_id", "hour_utc", line.alias("raw_line"))
+
 
-    # One pass shrinks the history to each market's last line number and the offered hours it already has.
+def missing_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `history_lines` whose hour isn't stored, numbered on from their market's last line.
+
+    A market without any line begins with the header.
+    """
+    # One scan shrinks the history to the offered hours that it has, and one row per market for all others.
     label = price_files.line_label(F.col("raw_line")).alias("label")
     matched = skew_join(stored.select("*", label), offered.select("*", label), ["market_id", "label"], "left")
-    known = materialize(matched.groupBy("market_id", "hour_utc").agg(F.max("line_no").alias("last_line_no")))
-    ends = known.groupBy("market_id").agg(F.max("last_line_no").alias("last_line_no"))
-
-    missing = offered.join(known, ["market_id", "hour_utc"], "left_anti")
-    new_markets = offered.select("market_id").distinct().join(ends, "market_id", "left_anti")
-    headers = new_markets.withColumn("raw_line", F.lit(price_files.HEADER))
-    # A header has no hour, and nulls sort first.
-    lines = missing.unionByName(headers, allowMissingColumns=True)
-    numbered = skew_join(number_rows(lines, ["market_id"], ["hour_utc"], "place"), ends, ["market_id"], "left")
-    line_no = or_zero("last_line_no") + 1 + F.col("place")
-    return numbered.select(line_no.alias("line_no"), "market_id", "raw_line")
+    known = matched.groupBy("market_id", "hour_utc").agg(F.max("line_no").alias("stored_at"))
+
+    # From here on a market has one row per hour of the calendar. A header has no hour, and nulls sort first.
+    headers = offered.select("market_id").distinct().withColumn("raw_line", F.lit(price_files.HEADER))
+    slots = offered.unionByName(headers, allowMissingColumns=True).join(known, ["market_id", "hour_utc"], "full")
+    market, last_line_no = Window.partitionBy("market_id"), F.col("last_line_no")
+    is_missing = F.col("stored_at").isNull() & (F.col("hour_utc").isNotNull() | last_line_no.isNull())
+    missing = slots.withColumn("last_line_no", F.max("stored_at").over(market)).where(is_missing)
+    line_no = or_zero(last_line_no) + F.row_number().over(market.orderBy("hour_utc"))
+    return missing.select(line_no.alias("line_no"), "market_id", "raw_line")
 
 
 def reconcile(prices: DataFrame, points: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def last_points(points: DataFrame, count: int = INPUT_POINTS) -> DataFrame:
     return _end_of_series(points, count, [F.desc(name) for name in SERIES_ORDER])
 
 
+def preview(points: DataFrame, count: int) -> DataFrame:
+    """Both ends of each series. `rank_no` counts from 1 at the very end of each `side`."""
+    head, tail = first_points(points, count), last_points(points, count)
+    ends = head.withColumn("side", F.lit("head")).unionByName(tail.withColumn("side", F.lit("tail")))
+    return ends.select(*MARKET, "side", "rank_no", "line_no", "price_time", "price")
+
+
 def latest_window(points: DataFrame) -> DataFrame:
     """Per market, the `times` and `prices` of its last 336 points, and the day that they would forecast."""
     run = F.sort_array(F.collect_list(F.struct(*SERIES_ORDER, "price")))

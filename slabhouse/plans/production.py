@@ -8,7 +8,7 @@ from slabhouse.functions.numbers import or_zero, round_half_away
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_last
 from slabhouse.operators.ordered import running_total
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 
 FACT_KEY = ("product_id", "machine_id", "start_time")
 AMOUNTS = ("output_qty", "scrap_qty", "energy_kwh")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slabhouse.functions import clock
 from slabhouse.operators.joins import in_force_on
 from slabhouse.operators.keyed import keep_last
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.sources import responses
 
 # What the pages quote, and the zone by whose clock quotes are filed.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slabhouse.queries import (
     facts,
+    fetches,
     intake,
     market_prices,
     master_data,
@@ -28,6 +29,7 @@ _MODULES = (
     sales,
     market_prices,
     news,
+    fetches,
     price_analysis,
     price_forecast,
     streams,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from slabhouse.jobs.market_prices import adopt_price_lines
-from slabhouse.sinks.scratch import scratch_folder
+from slabhouse.scratch import scratch_folder
 from slabhouse.sources.order_files import OrderTable, write_order_files
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import Warehouse

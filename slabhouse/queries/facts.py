@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slabhouse.jobs import facts
+from slabhouse.plans.orders import counted_records
 from slabhouse.queries.dry_run import RUN_DAY, empty_warehouse
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import FACT_PRODUCTION, FACT_SALES, FACT_STOCK
@@ -18,19 +19,19 @@ def facts_job(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> Da
 def production_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production fact table: the latest report per product, machine and start minute."""
     warehouse = empty_warehouse(spark)
-    facts.load_production(warehouse, SourceTables(spark, data_dir))
+    facts.load_production(warehouse, SourceTables(spark, data_dir)["production_orders"])
     return warehouse[FACT_PRODUCTION].read()
 
 
 def sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact table: one row per order and product, with time keys for order and delivery date."""
     warehouse = empty_warehouse(spark)
-    facts.load_sales(warehouse, SourceTables(spark, data_dir))
+    facts.load_sales(warehouse, *counted_records(SourceTables(spark, data_dir)))
     return warehouse[FACT_SALES].read()
 
 
 def stock_snapshot_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The stock fact table after the run day's snapshot of each material's last known stock."""
     warehouse = empty_warehouse(spark)
-    facts.load_stock_snapshot(warehouse, SourceTables(spark, data_dir), run_day)
+    facts.load_stock_snapshot(warehouse, SourceTables(spark, data_dir)["stock_entries"], run_day)
     return warehouse[FACT_STOCK].read()

@@ -1,13 +1,14 @@
 """The order intake and its steps."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slabhouse.jobs import intake
 from slabhouse.jobs.steps import side_by_side
 from slabhouse.plans.master_data import current_recipes
+from slabhouse.plans.orders import ignored_corrections
 from slabhouse.queries.dry_run import RUN_DAY, as_csv_files, empty_warehouse
 from slabhouse.sources.order_files import read_order_files
 from slabhouse.sources.tables import SourceTables
@@ -17,12 +18,12 @@ from slabhouse.warehouse import ORDERS, POSITIONS, PURCHASES
 def order_intake_job(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Run the day's intake on the state of the evening before, and report what it added to each table."""
     source, warehouse = SourceTables(spark, data_dir), empty_warehouse(spark)
-    preparations = {
-        "orders": partial(as_csv_files, source, "customer_orders"),
-        "positions": partial(as_csv_files, source, "order_positions"),
-        "state": partial(intake.take_over, warehouse, source, run_day - timedelta(days=1)),
-    }
-    order_files, position_files, _ = side_by_side(spark, preparations).values()
+    order_files, position_files, _ = side_by_side(
+        spark,
+        lambda: as_csv_files(source, "customer_orders"),
+        lambda: as_csv_files(source, "order_positions"),
+        lambda: intake.take_over(warehouse, source, run_day - timedelta(days=1)),
+    )
     recipes = current_recipes(source["product_materials"])
     return intake.run_intake(warehouse, order_files, position_files, recipes, run_day).details
 
@@ -38,8 +39,11 @@ def order_import(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) ->
 def position_import(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The position table after importing the CSV file: the first complete record per id with a known order."""
     source, warehouse = SourceTables(spark, data_dir), empty_warehouse(spark)
-    intake.import_orders(warehouse, source["customer_orders"], run_day)
-    records = read_order_files(spark, "order_positions", as_csv_files(source, "order_positions"))
+    records, _ = side_by_side(
+        spark,
+        lambda: read_order_files(spark, "order_positions", as_csv_files(source, "order_positions")),
+        lambda: intake.import_orders(warehouse, source["customer_orders"], run_day),
+    )
     intake.import_positions(warehouse, records)
     return warehouse[POSITIONS].read()
 
@@ -51,3 +55,13 @@ def purchase_order_creation(spark: SparkSession, data_dir: str, run_day: date =
     intake.import_orders(warehouse, source["customer_orders"], run_day)
     intake.import_positions_with_purchases(warehouse, source["order_positions"], recipes)
     return warehouse[PURCHASES].read().drop("order_id")
+
+
+def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order and position lines that repeat an id with other values. Loads silently keep the first line."""
+    source = SourceTables(spark, data_dir)
+    of_orders, of_positions = (
+        ignored_corrections(source[table], key).select(F.lit(table).alias("source_table"), "*")
+        for table, key in (("customer_orders", "order_id"), ("order_positions", "position_id"))
+    )
+    return of_orders.unionByName(of_positions)

@@ -1,6 +1,6 @@
 """The results of `intake` in DuckDB SQL."""
 
-from slabhouse.queries.shared_sql import RECIPES, STOCK
+from slabhouse.queries.shared_sql import ORDERS, RECIPES, STOCK
 
 _IMPORTED = """
 complete_orders AS (SELECT * FROM customer_orders WHERE COLUMNS(*) IS NOT NULL),
@@ -55,3 +55,22 @@ report(target, rows_before, rows_added, amount) AS (
         sum(coalesce(quantity, 0) + net)::DECIMAL(28, 4)
     FROM moved LEFT JOIN last_entries USING (material_id))
 SELECT target, rows_before, rows_added, coalesce(amount, 0)::DECIMAL(28, 4) AS amount_added FROM report"""
+
+IGNORED_ORDER_CORRECTIONS = f"""
+WITH {ORDERS}
+SELECT 'customer_orders' AS source_table, r.line_no, order_id AS record_id, k.line_no AS kept_line_no,
+    concat_ws(',',
+        if(r.customer_id <> k.customer_id, 'customer_id', NULL),
+        if(r.order_date <> k.order_date, 'order_date', NULL),
+        if(r.order_total <> k.order_total, 'order_total', NULL),
+        if(r.delivery_date <> k.delivery_date, 'delivery_date', NULL)) AS changed_columns
+FROM (FROM customer_orders WHERE COLUMNS(*) IS NOT NULL) r JOIN counted_orders k USING (order_id)
+WHERE changed_columns <> ''
+UNION ALL SELECT 'order_positions', r.line_no, position_id, k.line_no,
+    concat_ws(',',
+        if(r.product_id <> k.product_id, 'product_id', NULL),
+        if(r.quantity <> k.quantity, 'quantity', NULL),
+        if(r.line_total <> k.line_total, 'line_total', NULL),
+        if(r.order_id <> k.order_id, 'order_id', NULL)) AS changed_columns
+FROM (FROM order_positions WHERE COLUMNS(*) IS NOT NULL) r JOIN counted_positions k USING (position_id)
+WHERE changed_columns <> ''"""

@@ -26,6 +26,11 @@ def price_history_validation(spark: SparkSession, data_dir: str, strict: bool =
     return price_analysis.validate_prices(empty_warehouse(spark), lines, strict).details
 
 
+def price_series_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The first and the last few points of each series, to see at a glance what a market's file covers."""
+    return price_series.preview(_points(spark, data_dir), count)
+
+
 def price_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing hours in each series, which shift the model's windows."""
     return price_series.gaps(_points(spark, data_dir))

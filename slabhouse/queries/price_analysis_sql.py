@@ -36,6 +36,13 @@ SELECT market_id,
     count(*) AS line_count, min(line_no) AS first_line_no
 FROM read_lines GROUP BY ALL"""
 
+PRICE_SERIES_PREVIEW = f"""
+WITH {POINTS}
+SELECT market_id, 'head' AS side, (point_no + 1)::INT AS rank_no, line_no, price_time, price
+FROM series WHERE point_no < 5
+UNION ALL SELECT market_id, 'tail', (n - point_no)::INT, line_no, price_time, price
+FROM series WHERE point_no >= n - 5"""
+
 PRICE_HISTORY_GAPS = f"""
 WITH {POINTS},
 steps AS (

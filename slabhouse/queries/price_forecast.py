@@ -11,7 +11,7 @@ from slabhouse.functions.numbers import round_half_away
 from slabhouse.jobs import price_forecast
 from slabhouse.plans import price_series
 from slabhouse.queries.dry_run import BACKTEST_DAY, empty_warehouse, warehouse_with_price_files
-from slabhouse.sinks.scratch import materialize
+from slabhouse.scratch import materialize
 from slabhouse.sources import price_files
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import FACT_PRICE_FORECAST, Warehouse
@@ -112,6 +112,12 @@ def forecast_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scored_test_frames(frames, _saved_model(frames))
 
 
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model's error on the test windows grows with each hour ahead, beside repeating the last day."""
+    frames = price_forecast.prepare_frames(_points(spark, data_dir))
+    return scoring.errors_by_horizon(frames, _saved_model(frames))
+
+
 def forecast_sample_frame(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A spot check: one random test window per market, its forecast beside the real prices."""
     frames = price_forecast.prepare_frames(_points(spark, data_dir))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slabhouse.plans.master_data import current_recipes
 from slabhouse.queries.dry_run import empty_warehouse
 from slabhouse.sinks.table import TableSpec
 from slabhouse.sources.tables import SourceTables
@@ -52,7 +51,7 @@ def stream_price_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases raised, once per position, as orders and positions arrive on two streams."""
     source = SourceTables(spark, data_dir)
-    start = partial(order_intake.start, recipes=current_recipes(source["product_materials"]))
+    start = partial(order_intake.start, source=source)
     return _after_replay(source, ["customer_orders", "order_positions"], start, PURCHASES)
 
 

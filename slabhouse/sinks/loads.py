@@ -1,44 +1,41 @@
 """All-or-nothing writes on plain files.
 
-Every load writes into a new numbered folder and then puts an empty marker file into it. Readers
-ignore folders without the marker. Nothing stored is renamed or overwritten, so this also holds on
-object stores, and a DataFrame keeps its meaning while later loads land.
+Spark's overwrite mode deletes before it writes, and its append mode shows files one by one, so a job
+that stops leaves half a table. Here a load writes into a new folder and then adds one small version
+file, which lists the folders that count from now on. Readers follow the latest version file. No data is
+overwritten, so a DataFrame also keeps its rows while later loads land.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from slabhouse.folder import Folder
 
-from slabhouse.sinks.folder import Folder
-
-_MARKER = "_LANDED"
+# Per partition of a table, the names of the loads that hold its rows.
+Partitions = dict[str, list[str]]
 
 
 class LoadConflict(RuntimeError):
     """Another run changed the table during this load. Nothing was stored; run the job again."""
 
 
-@dataclass
+@dataclass(frozen=True)
+class Version:
+    """What each table consists of after `number` loads."""
+
+    number: int
+    tables: dict[str, Partitions]
+
+
+@dataclass(frozen=True)
 class Load:
-    """A load under way. It lands only if `changes_something`."""
+    """A load under way: the new folder that it writes into, and the version that it will land as."""
 
     folder: Folder
-    changes_something: bool = False
-
-    def write(self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None) -> int:
-        """Write rows into the load's sub-folder `name` and return how many they were."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save((self.folder / name).path, format=file_format, partitionBy=partition_by)
-        count = written.get["rows"]
-        if count:
-            self.changes_something = True
-        return count
+    version: Version
 
 
 @dataclass(frozen=True)
@@ -47,15 +44,19 @@ class Loads:
 
     folder: Folder
 
-    def landed(self) -> list[Folder]:
-        """The complete loads, oldest first."""
-        return [marker.parent for marker in self.folder.glob(f"load-*/{_MARKER}")]
+    @property
+    def _versions(self) -> Folder:
+        return self.folder / "versions"
+
+    def latest(self) -> Version:
+        versions = self._versions
+        if name := versions.last_name("*.json"):
+            return Version(int(name.removesuffix(".json")), json.loads(versions.read_file(name)))
+        return Version(0, {})
 
-    def landed_parts(self, pattern: str) -> list[Folder]:
-        """The sub-folders of complete loads whose name matches a glob pattern, oldest first."""
-        landed = {load.path for load in self.landed()}
-        parts = self.folder.glob(f"load-*/{pattern}") if landed else []
-        return [part for part in parts if part.parent.path in landed]
+    def names_up_to(self, version: Version) -> list[str]:
+        """The loads that had landed, or lost their chance to, when `version` landed."""
+        return [name for name in self.folder.names("load-*") if int(name.split("-")[1]) <= version.number]
 
     @contextmanager
     def begin(self, joined: Load | None = None) -> Iterator[Load]:
@@ -63,27 +64,20 @@ class Loads:
         if joined:
             yield joined
             return
-        earlier = self.landed()
-        number = int(earlier[-1].name.split("-")[1]) + 1 if earlier else 1
-        load = Load(self.folder / f"load-{number:010d}-{uuid.uuid4().hex[:12]}")
-        complete = False
+        before = self.latest()
+        version = Version(before.number + 1, dict(before.tables))
+        load = Load(self.folder / f"load-{version.number:010d}-{uuid.uuid4().hex[:12]}", version)
         try:
             yield load
-            if load.changes_something and self.landed() != earlier:
-                raise LoadConflict(f"{self.folder.path} was loaded by another run in the meantime")
-            complete = load.changes_something
-        finally:
-            if complete:
-                load.folder.touch(_MARKER)
-            else:
-                load.folder.remove()
-
-
-def scan(
-    spark: SparkSession, folders: Sequence[Folder], schema: StructType | str, file_format: str = "parquet", **options
-) -> DataFrame:
-    """Read all files in and below the folders. No folders give no rows."""
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    paths = [folder.path for folder in folders]
-    return spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
+        except Exception:
+            load.folder.remove()
+            raise
+        if version.tables == before.tables:
+            load.folder.remove()
+        else:
+            self._land(load)
+
+    def _land(self, load: Load) -> None:
+        if not self._versions.create_file(f"{load.version.number:010d}.json", json.dumps(load.version.tables)):
+            load.folder.remove()
+            raise LoadConflict(f"{self.folder.path} was loaded by another run in the meantime")

@@ -1,14 +1,15 @@
 """The CSV history of hourly power prices, which only ever grows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.sinks.folder import Folder
-from slabhouse.sinks.loads import Load, Loads, scan
+from slabhouse.operators.parsing import compute_once
+from slabhouse.sinks.loads import Load
+from slabhouse.sinks.table import Table, Written
 from slabhouse.sources.price_files import SEPARATOR
 
-_FILES = "lines"
-
 
 class PriceHistory:
     """All markets' price files in one set of semicolon-separated text files.
@@ -17,24 +18,28 @@ class PriceHistory:
     per market and run would soon mean millions of tiny files; `price_files` converts to and from that form.
     """
 
-    def __init__(self, folder: Folder):
-        self.loads = Loads(folder)
+    def __init__(self, files: Table):
+        self.files = files
 
     def lines(self) -> DataFrame:
         """The stored lines as (`line_no`, `market_id`, `raw_line`). A missing history is empty."""
-        folders = [load / _FILES for load in self.loads.landed()]
-        text = scan(self.loads.folder.spark, folders, "value string", "text", lineSep="\n")
-        numbers = F.substring_index("value", SEPARATOR, 2)
-        return text.select(
-            F.substring_index(numbers, SEPARATOR, -1).cast("bigint").alias("line_no"),
-            F.substring_index("value", SEPARATOR, 1).cast("bigint").alias("market_id"),
-            F.substr("value", F.length(numbers) + 2).alias("raw_line"),
-        )
-
-    def append(self, lines: DataFrame, load: Load | None = None) -> int:
-        """Add lines that are numbered on from the stored ones, and return how many they were."""
+        return _numbered_lines(self.files.read())
+
+    def append(self, lines: DataFrame, load: Load | None = None) -> Written:
+        """Add lines that are numbered on from the stored ones."""
         # A line break inside a line would turn it into two, so it is stored as its visible symbol.
         one_line = F.replace("raw_line", F.lit("\n"), F.lit("\N{SYMBOL FOR LINE FEED}"))
-        text = lines.select(F.concat_ws(SEPARATOR, "market_id", "line_no", one_line))
-        with self.loads.begin(load) as load:
-            return load.write(_FILES, text, "text")
+        text = F.concat_ws(SEPARATOR, "market_id", "line_no", one_line)
+        written = self.files.append(lines.select(text.alias("value")), load)
+        return replace(written, read=lambda: _numbered_lines(written.read()))
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    numbers = F.substring_index("value", SEPARATOR, 2)
+    fields = compute_once(
+        text,
+        line_no=F.substring_index(numbers, SEPARATOR, -1).cast("bigint"),
+        market_id=F.substring_index("value", SEPARATOR, 1).cast("bigint"),
+        raw_line=F.substr("value", F.length(numbers) + 2),
+    )
+    return fields.drop("value")

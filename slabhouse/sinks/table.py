@@ -1,25 +1,30 @@
-"""Append, insert-if-new, upsert and full reload for Parquet tables."""
+"""The load modes of warehouse tables: append, insert-if-new, upsert and full reload.
 
+Spark has no `MERGE` for plain files, so each mode is a join and a write of the partitions it touches.
+"""
+
+import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slabhouse.folder import Folder
 from slabhouse.operators import keyed
-from slabhouse.sinks.folder import Folder
-from slabhouse.sinks.loads import Load, Loads, scan
-from slabhouse.sinks.scratch import cached
+from slabhouse.scratch import cached
+from slabhouse.sinks.loads import Load, Loads, Partitions
+
+log = logging.getLogger(__name__)
 
 Grain = Literal["day", "month"]
 
-_ADDED, _REPLACED = "added", "replaced"
 _WHOLE_TABLE = ""
-_WRITERS_PER_BUCKET = 8
+_WRITERS_PER_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,7 @@ class TableSpec:
     Attributes:
         key: The columns that identify a row.
         insert_only: Columns that an upsert leaves as they were first stored.
-        day: SQL for a row's day, if the table is partitioned by the calendar.
+        day: SQL for a row's day, never null, if the table is partitioned by the calendar.
         bucket: SQL for a row's bucket number, if it is partitioned by key.
         rows_move: Whether an update can change a row's partition.
         group: A name shared by tables whose changes can land in one load.
@@ -43,21 +48,23 @@ class TableSpec:
     bucket: str | None = None
     rows_move: bool = False
     group: str | None = None
+    file_format: Literal["parquet", "text"] = "parquet"
 
 
 @dataclass(frozen=True)
 class Written:
-    """The result of a change: how many of the batch's rows it stored, and a way to `read` the files it wrote."""
+    """The result of a change: how many of the batch's rows it stored, where, and a way to `read` its files."""
 
     count: int
+    partitions: Collection[str]
     read: Callable[[], DataFrame]
 
 
 class Table:
-    """A Parquet table whose every change lands whole or not at all. An empty batch changes nothing.
+    """A table whose every change lands whole or not at all. An empty batch changes nothing.
 
-    A load either adds files to partitions or replaces partitions. It reads and writes only the
-    partitions that its batch touches. Methods that are given a `load` become part of it.
+    A change reads and writes only the partitions that its batch touches.
+    Methods that are given a `load` become part of it, and land when it does.
     """
 
     def __init__(self, root: Folder, spec: TableSpec, grain: Grain = "day"):
@@ -69,123 +76,146 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those named by `partitions_of`."""
-        live = self._live_folders()
-        wanted = live if partitions is None else live.keys() & partitions
-        return scan(self.spark, [folder for name in sorted(wanted) for folder in live[name]], self.schema)
+        stored = self._stored()
+        return self._scan({name: stored[name] for name in stored if partitions is None or name in partitions})
 
     def exists(self) -> bool:
-        """Whether any load has landed."""
-        return bool(self._live_folders())
+        """Whether any rows are stored."""
+        return bool(self._stored())
 
     def live_paths(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers other than this library."""
-        return sorted(folder.path for folders in self._live_folders().values() for folder in folders)
+        """The folders that make up the table now, for readers other than this library."""
+        return self._paths(self._stored())
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that no longer count. They can be expired once no running job still reads them."""
+        version = self.loads.latest()
+        written: Partitions = {}
+        for load in self.loads.names_up_to(version):
+            for partition in self._partitions_in(self.loads.folder / load):
+                written.setdefault(partition, []).append(load)
+        return sorted(set(self._paths(written)) - set(self._paths(version.tables.get(self.spec.name, {}))))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows belong in each partition. That is one number per day or bucket at most."""
-        if self._partitioned_by:
-            return self._count_by(rows, self._partition())
-        return {_WHOLE_TABLE: count} if (count := rows.count()) else {}
+        if not self._partitioned_by:
+            return {_WHOLE_TABLE: count} if (count := rows.count()) else {}
+        counts = rows.groupBy(self._partition()).count().collect()
+        return {f"{self._partitioned_by}={value}": count for value, count in counts}
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
+        """Add the rows, whatever is stored."""
         with self.loads.begin(load) as load:
-            return self._write(load, _ADDED, rows)
+            return self._store(load, rows)
 
     def insert_new(self, batch: DataFrame, load: Load | None = None) -> Written:
         """Append the rows whose key isn't stored. The batch has one row per key."""
         key = list(self.spec.key)
         with self.loads.begin(load) as load:
-            if not (self._partitioned_by and self.exists()):
-                return self.append(batch.join(self.read(), key, "left_anti"), load)
+            if not self.exists():
+                return self._store(load, batch)
+            if not self._partitioned_by:
+                return self._store(load, batch.join(self.read(), key, "left_anti"))
             with cached(batch):
-                return self.append(batch.join(self.read(self.partitions_of(batch)), key, "left_anti"), load)
+                return self._store(load, batch.join(self.read(self.partitions_of(batch)), key, "left_anti"))
 
-    def upsert(
-        self, batch: DataFrame, load: Load | None = None, resolve: keyed.Resolver | None = None
-    ) -> Written:
+    def upsert(self, batch: DataFrame, load: Load | None = None, resolve: keyed.Resolver | None = None) -> Written:
         """Insert or overwrite by key, or let `resolve` choose between the two. The batch has one row per key."""
         key = list(self.spec.key)
         resolve = resolve or partial(keyed.overwrite, key=key, insert_only=self.spec.insert_only)
         with self.loads.begin(load) as load:
             if not self.exists():
-                return self._write(load, _REPLACED, batch)
-            with cached(batch):
-                rows = self._conform(batch)
+                return self._store(load, batch)
+            with cached(self._conform(batch)) as rows:
                 sizes = self.partitions_of(rows)
                 touched = set(sizes)
                 if touched and self.spec.rows_move:
                     touched.update(self.partitions_of(self.read().join(rows, key, "left_semi")))
-                merged = self._replace(load, touched, keyed.merge(self.read(touched), rows, key, resolve))
-                return Written(sum(sizes.values()), merged.read)
+                merged = keyed.merge(self.read(touched), rows, key, resolve)
+                return replace(self._store(load, merged, replacing=touched), count=sum(sizes.values()))
 
     def reload(self, rows: DataFrame, load: Load | None = None, *, allow_empty: bool = False) -> Written:
         """Replace the whole table. No rows replace nothing, unless that is allowed."""
         with self.loads.begin(load) as load:
-            written = self._write(load, _REPLACED, rows)
-            if written.count or allow_empty:
-                self._mark_replaced(load, self._live_folders())
+            written = self._write(load, rows)
+            self._record(load, written, replacing=self._stored() if written.count or allow_empty else ())
             return written
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Make `rows` the whole content of a range of days, and keep all other days."""
         if last_day < first_day:
             raise ValueError(f"The range of days ends on {last_day}, before it begins on {first_day}")
-        days = self.spark.range((last_day - first_day).days + 1, numPartitions=1)
-        day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
-        touched = self._count_by(days, self._calendar_partition(day))
+        days = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
+        starts = (day.replace(day=1) if self._partitioned_by == "month" else day for day in days)
+        touched = {f"{self._partitioned_by}={start}" for start in starts}
         with self.loads.begin() as load:
             kept = self.read(touched).where(~F.expr(self.spec.day).between(first_day, last_day))
-            self._replace(load, touched, kept.unionByName(self._conform(rows)))
+            self._store(load, kept.unionByName(self._conform(rows)), replacing=touched)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several loads."""
         with self.loads.begin() as load:
-            if scattered := [name for name, folders in self._live_folders().items() if len(folders) > 1]:
-                self._replace(load, scattered, self.read(scattered))
-
-    def _live_folders(self) -> dict[str, list[Folder]]:
-        """Per partition, the folder that last replaced it and those added since."""
-        live: dict[str, list[Folder]] = {}
-        for change in self.loads.landed_parts(f"{self.spec.name}.*"):
-            folders = {f.name: f for f in change.glob("*=*")} if self._partitioned_by else {_WHOLE_TABLE: change}
-            for partition, folder in folders.items():
-                if partition and not partition.startswith(f"{self._partitioned_by}="):
-                    raise ValueError(f"{change.path} isn't partitioned by {self._partitioned_by}")
-                earlier = live.get(partition, []) if change.name.endswith(_ADDED) else []
-                live[partition] = [*earlier, folder]
-        return live
+            if scattered := {name for name, loads in self._stored().items() if len(loads) > 1}:
+                self._store(load, self.read(scattered), replacing=scattered)
+
+    def _stored(self) -> Partitions:
+        stored = self.loads.latest().tables.get(self.spec.name, {})
+        if any(name and not name.startswith(f"{self._partitioned_by}=") for name in stored):
+            raise ValueError(f"{self.loads.folder.path} isn't partitioned by {self._partitioned_by}")
+        return stored
+
+    def _partitions_in(self, load_folder: Folder) -> list[str]:
+        if self._partitioned_by:
+            return (load_folder / self.spec.name).names("*=*")
+        return [_WHOLE_TABLE] if load_folder.names(self.spec.name) else []
+
+    def _paths(self, partitions: Partitions) -> list[str]:
+        return sorted(
+            (self.loads.folder / load / self.spec.name / partition).path
+            for partition, loads in partitions.items()
+            for load in loads
+        )
+
+    def _scan(self, partitions: Partitions) -> DataFrame:
+        if not partitions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, lineSep="\n")
+        return reader.load(self._paths(partitions), self.spec.file_format)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _calendar_partition(self, day: Column) -> Column:
-        return F.trunc(day, "month") if self._partitioned_by == "month" else day
-
     def _partition(self) -> Column:
-        return self._calendar_partition(F.expr(self.spec.day)) if self.spec.day else F.expr(self.spec.bucket)
+        value = F.expr(self.spec.day or self.spec.bucket)
+        return F.trunc(value, "month") if self._partitioned_by == "month" else value
 
-    def _count_by(self, rows: DataFrame, partition: Column) -> dict[str, int]:
-        counts = rows.groupBy(partition).count().collect()
-        return {f"{self._partitioned_by}={value}": count for value, count in counts}
+    def _store(self, load: Load, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
+        written = self._write(load, rows)
+        self._record(load, written, replacing)
+        return written
 
-    def _write(self, load: Load, change: str, rows: DataFrame) -> Written:
-        name, rows = f"{self.spec.name}.{change}", self._conform(rows)
+    def _write(self, load: Load, rows: DataFrame) -> Written:
+        """Write the rows into the load's folder, counting them on the way."""
+        rows = self._conform(rows)
         if self._partitioned_by:
             # Rebalancing gives each partition few, well-sized files and splits a large one over many tasks.
             # A batch tends to fall into a single bucket, which is therefore shared out from the start.
             writer = F.pmod(F.hash(*self.spec.key), _WRITERS_PER_BUCKET) if self.spec.bucket else F.lit(0)
             rows = rows.withColumns({self._partitioned_by: self._partition(), "_writer": writer})
             rows = rows.hint("rebalance", self._partitioned_by, "_writer").drop("_writer")
-        count = load.write(name, rows, "parquet", self._partitioned_by)
-        return Written(count, partial(scan, self.spark, [load.folder / name] if count else [], self.schema))
-
-    def _replace(self, load: Load, partitions: Collection[str], rows: DataFrame) -> Written:
-        written = self._write(load, _REPLACED, rows)
-        self._mark_replaced(load, partitions)
-        return written
-
-    def _mark_replaced(self, load: Load, partitions: Collection[str]) -> None:
-        """Give each partition a folder in the load, so that one left without rows reads as empty."""
-        for partition in partitions:
-            (load.folder / f"{self.spec.name}.{_REPLACED}" / partition).make()
-            load.changes_something = True
+        seen = Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.save(
+            (load.folder / self.spec.name).path, self.spec.file_format, partitionBy=self._partitioned_by
+        )
+        count = seen.get["rows"]
+        log.info("Wrote %d rows of %s", count, self.spec.name)
+        partitions = {name: [load.folder.name] for name in self._partitions_in(load.folder)} if count else {}
+        return Written(count, set(partitions), partial(self._scan, partitions))
+
+    def _record(self, load: Load, written: Written, replacing: Collection[str]) -> None:
+        """Enter written files in the load's version, in place of what the `replacing` partitions held."""
+        stored = load.version.tables.get(self.spec.name, {})
+        kept = {name: loads for name, loads in stored.items() if name not in replacing}
+        changed = kept | {name: [*kept.get(name, ()), load.folder.name] for name in written.partitions}
+        if changed != stored:
+            load.version.tables[self.spec.name] = changed

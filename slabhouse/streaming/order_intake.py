@@ -1,7 +1,5 @@
 """Purchases raised exactly once per position, as orders and positions arrive on two streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.plans import orders
-from slabhouse.sinks.scratch import cached
-from slabhouse.sources.tables import read_stream
+from slabhouse.plans.master_data import current_recipes
+from slabhouse.scratch import cached
+from slabhouse.sources.tables import SourceTables, read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import ORDERS, POSITIONS, PURCHASES, WAITING_POSITIONS, Warehouse
 
@@ -23,27 +22,33 @@ def apply_records(
     Every position seen is either stored or waiting, and both tables change in one load with the purchases.
     So a repeated position, or a repeated batch, finds its id taken.
     """
-    warehouse[ORDERS].insert_new(orders.first_complete(order_records, "order_id"))
-    known_orders = warehouse[ORDERS].read()
-    positions, waiting = warehouse[POSITIONS], warehouse[WAITING_POSITIONS]
+    known, positions, waiting = warehouse[ORDERS], warehouse[POSITIONS], warehouse[WAITING_POSITIONS]
     with positions.loads.begin() as load:
-        stored = positions.read(positions.partitions_of(position_records))
+        stored, _ = side_by_side(
+            warehouse.spark,
+            lambda: positions.read(positions.partitions_of(position_records)),
+            lambda: known.insert_new(orders.first_complete(order_records, "order_id")),
+        )
         arrived = orders.first_complete(position_records, "position_id")
         unseen = arrived.join(stored.unionByName(waiting.read()), "position_id", "left_anti")
         with cached(waiting.read().unionByName(unseen)) as pending:
-            ready, blocked = (skew_join(pending, known_orders, ["order_id"], how) for how in ("semi", "anti"))
-            steps = {
-                "positions": partial(positions.append, ready, load),
-                "purchases": partial(warehouse[PURCHASES].append, orders.purchases(pending, known_orders, recipes), load),
-                "waiting": partial(waiting.reload, blocked, load, allow_empty=True),
-            }
-            side_by_side(warehouse.spark, steps)
+            their_orders = known.read(known.partitions_of(pending))
+            ready, blocked = (skew_join(pending, their_orders, ["order_id"], how) for how in ("left_semi", "left_anti"))
+            side_by_side(
+                warehouse.spark,
+                lambda: positions.append(ready, load),
+                lambda: warehouse[PURCHASES].append(orders.purchases(pending, their_orders, recipes), load),
+                lambda: waiting.reload(blocked, load, allow_empty=True),
+            )
 
 
 def start(
-    warehouse: Warehouse, order_inbox: str, position_inbox: str, recipes: DataFrame, pace: Pace = CATCH_UP
+    warehouse: Warehouse, order_inbox: str, position_inbox: str, source: SourceTables, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Follow `customer_orders` and `order_positions` files, each landing in line order, as one query."""
+    """Follow `customer_orders` and `order_positions` files, each landing in line order, as one query.
+
+    Every batch uses the bill of materials that `source` holds at that moment.
+    """
 
     def tagged(table: str, inbox: str) -> DataFrame:
         records = read_stream(warehouse.spark, table, inbox, pace.files_per_batch)
@@ -53,7 +58,7 @@ def start(
         order_records, position_records = (
             batch.where(F.col(table).isNotNull()).select(f"{table}.*") for table in batch.columns
         )
-        apply_records(target, order_records, position_records, recipes)
+        apply_records(target, order_records, position_records, current_recipes(source["product_materials"]))
 
     both = tagged("customer_orders", order_inbox).unionByName(
         tagged("order_positions", position_inbox), allowMissingColumns=True

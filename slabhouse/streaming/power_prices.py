@@ -1,33 +1,21 @@
 """Hourly power prices that follow late and revised readings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slabhouse.functions.clock import floor_hour
-from slabhouse.operators.keyed import keep_last
-from slabhouse.plans.power_prices import hourly_means, with_time_key
-from slabhouse.sinks.scratch import cached
+from slabhouse.plans import power_prices
 from slabhouse.sources import power_json
-from slabhouse.sources.responses import FETCH_ORDER
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
-from slabhouse.warehouse import HOURLY_POWER_PRICES, POWER_READINGS, Warehouse
-
-
-def _latest(readings: DataFrame) -> DataFrame:
-    return keep_last(readings, POWER_READINGS.key, [*FETCH_ORDER, "reading_no"])
+from slabhouse.streaming.summaries import refresh_summary
+from slabhouse.warehouse import ARRIVED_READINGS, HOURLY_POWER_PRICES, Warehouse
 
 
 def apply_fetches(warehouse: Warehouse, fetches: DataFrame) -> None:
-    """Keep the last-fetched value of each market and instant, then average the hours that the batch touched."""
-    readings = power_json.readings(power_json.parse_responses(fetches)).drop("exact_price")
-    hour = floor_hour(F.col("time_utc")).alias("hour")
-    with cached(_latest(readings.dropna(subset="price"))) as new:
-        merged = warehouse[POWER_READINGS].upsert(new, resolve=lambda old, batch: _latest(old.unionByName(batch)))
-        nearby = merged.read().select("*", hour)
-        touched = nearby.join(new.select("market_id", hour), ["market_id", "hour"], "left_semi")
-        warehouse[HOURLY_POWER_PRICES].upsert(with_time_key(hourly_means(touched, ["market_id"])))
+    """Average the hours that the batch touches. A reading without a value never replaces one that has it."""
+    readings = power_json.readings(power_json.parse_responses(fetches)).dropna(subset="price")
+    arrived = power_prices.with_hour(readings)
+    refresh_summary(warehouse[ARRIVED_READINGS], warehouse[HOURLY_POWER_PRICES], arrived, power_prices.revised_hours)
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:

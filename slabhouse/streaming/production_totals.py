@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slabhouse.plans import production
-from slabhouse.sinks.scratch import cached
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
-from slabhouse.warehouse import COUNTED_REPORTS, PRODUCTION_TOTALS, Warehouse
+from slabhouse.streaming.summaries import refresh_summary
+from slabhouse.warehouse import ARRIVED_REPORTS, PRODUCTION_TOTALS, Warehouse
+
+
+def _totals(reports: DataFrame) -> DataFrame:
+    return production.daily_totals(production.facts(reports))
 
 
 def apply_reports(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Keep the report with the highest id per fact, then total the machine days that the batch touched."""
-    counted = warehouse[COUNTED_REPORTS]
-    with cached(production.facts(reports)) as new:
-        merged = counted.upsert(new, resolve=lambda old, batch: production.facts(old.unionByName(batch)))
-        totals = production.daily_totals(merged.read())
-        touched = new.select("machine_id", F.col("start_time").cast("date").alias("production_date")).distinct()
-        warehouse[PRODUCTION_TOTALS].upsert(totals.join(touched, list(PRODUCTION_TOTALS.key), "left_semi"))
+    """Total the machine days that the batch touches, from the latest report of each of their facts."""
+    arrived = reports.dropna(subset="product_id").withColumn("production_date", F.col("start_time").cast("date"))
+    refresh_summary(warehouse[ARRIVED_REPORTS], warehouse[PRODUCTION_TOTALS], arrived, _totals)
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -1,7 +1,5 @@
 """Alerts for bookings that take a material below its minimum."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +8,7 @@ from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_last
 from slabhouse.plans import stock
-from slabhouse.sinks.scratch import cached
+from slabhouse.scratch import cached
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import STOCK_ALERTS, STOCK_LEVELS, Warehouse
@@ -28,11 +26,11 @@ def apply_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         )
         usable = skew_join(entries.dropna(subset=["quantity", "minimum"]), last_seen, ["material_id"], "left")
         with cached(usable.where(F.col("seen_id").isNull() | (F.col("stock_id") > F.col("seen_id")))) as new:
-            steps = {
-                "alerts": partial(warehouse[STOCK_ALERTS].append, stock.alerts(new), load),
-                "levels": partial(levels.upsert, keep_last(new.drop("earlier"), ["material_id"], ["stock_id"]), load),
-            }
-            side_by_side(warehouse.spark, steps)
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse[STOCK_ALERTS].append(stock.alerts(new), load),
+                lambda: levels.upsert(keep_last(new.drop("earlier"), ["material_id"], ["stock_id"]), load),
+            )
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from slabhouse.sinks.folder import Folder
+from slabhouse.folder import Folder
 from slabhouse.sinks.price_history import PriceHistory
 from slabhouse.sinks.table import Grain, Table, TableSpec
 from slabhouse.sources.schemas import SCHEMAS
@@ -21,11 +21,14 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.grain = grain
-        self.price_history = PriceHistory(self.folder / "price_history")
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.folder, spec, self.grain)
 
+    @property
+    def price_history(self) -> PriceHistory:
+        return PriceHistory(self[PRICE_HISTORY_FILES])
+
     def create_views(self) -> None:
         """Make every table, as it is now, available to `spark.sql` under its name."""
         for name, spec in TABLES.items():
@@ -38,6 +41,10 @@ def _id_range(column: str) -> str:
     return f"pmod(shiftright({column}, 24), 4096)"
 
 
+def _report_part(name: str, columns: str) -> TableSpec:
+    return TableSpec(name, f"market_id bigint, {columns}", group="price_report")
+
+
 _KEY_DAY = "cast(substring_index(time_key, ':', 1) as date)"
 
 # Dimensions. extract_date is that of the last extract which held the id.
@@ -113,8 +120,34 @@ NEWS = TableSpec(
     day=_KEY_DAY,
     rows_move=True,
 )
+
+# The CSV history of power prices, which `Warehouse.price_history` reads as lines, and the model fitted on it.
+PRICE_HISTORY_FILES = TableSpec("price_history_files", "value string", file_format="text")
 PRICE_MODEL = TableSpec("price_model", "input_no int, weights array<double>", key=("input_no",))
 
+# The price report: the cleaned series, its statistics and the data behind each chart.
+PRICE_SERIES = _report_part("price_series", "line_no bigint, point_no bigint, price_time timestamp_ntz, price double")
+PRICE_STATISTICS = _report_part(
+    "price_statistics",
+    """points bigint, mean_price double, std_price double, min_price double, q1 double, median_price double,
+    q3 double, max_price double""",
+)
+PRICE_BOXPLOT = _report_part(
+    "price_boxplot",
+    """points bigint, q1 double, median_price double, q3 double, whisker_low double, whisker_high double,
+    notch_low double, notch_high double, outliers bigint""",
+)
+PRICE_BY_WEEKDAY = _report_part(
+    "price_by_weekday",
+    """weekday_no int, weekday_name string, points bigint, min_price double, median_price double,
+    mean_price double, max_price double""",
+)
+PRICE_BY_MONTH = _report_part("price_by_month", "month_no int, month_name string, points bigint, mean_price double")
+PRICE_BY_HOUR = _report_part("price_by_hour", "hour_of_day int, points bigint, mean_price double")
+PRICE_AUTOCORRELATION = _report_part(
+    "price_autocorrelation", "lag_no int, autocorrelation double, band95 double, band99 double"
+)
+
 # Operational tables.
 ORDERS = TableSpec(
     "orders",
@@ -151,7 +184,7 @@ PRODUCTION_REPORTS = TableSpec(
     day="cast(start_time as date)",
 )
 
-# Input that was set aside. Lines of files have no lasting id, so those tables show the latest run.
+# Input that was set aside.
 REJECTED_REPORTS = TableSpec("rejected_reports", SCHEMAS["production_orders"], key=("production_id",))
 REJECTED_ORDERS = TableSpec("rejected_orders", SCHEMAS["customer_orders"])
 REJECTED_POSITIONS = TableSpec("rejected_positions", SCHEMAS["order_positions"])
@@ -169,18 +202,19 @@ SKIPPED_SECTION_PAGES = replace(SKIPPED_POWER_RESPONSES, name="skipped_section_p
 SKIPPED_FEEDS = replace(SKIPPED_POWER_RESPONSES, name="skipped_feeds")
 
 # Tables kept by the streams.
-POWER_READINGS = TableSpec(
-    "power_readings",
-    """market_id bigint, time_utc timestamp_ntz, price double, fetched_at timestamp_ntz, fetch_id bigint,
-    reading_no int""",
-    key=("market_id", "time_utc"),
-    day="cast(time_utc as date)",
-)
 HOURLY_POWER_PRICES = TableSpec(
     "hourly_power_prices",
     "market_id bigint, hour_utc timestamp_ntz, time_key string, readings bigint, price double",
     key=("market_id", "hour_utc"),
     day="cast(hour_utc as date)",
+    group="power_price_stream",
+)
+ARRIVED_READINGS = TableSpec(
+    "arrived_readings",
+    """market_id bigint, hour_utc timestamp_ntz, time_utc timestamp_ntz, price double, fetched_at timestamp_ntz,
+    fetch_id bigint, reading_no int""",
+    day=HOURLY_POWER_PRICES.day,
+    group=HOURLY_POWER_PRICES.group,
 )
 PRICE_POINTS = TableSpec(
     "price_points",
@@ -189,18 +223,19 @@ PRICE_POINTS = TableSpec(
     day="cast(price_time as date)",
 )
 WAITING_POSITIONS = replace(POSITIONS, name="waiting_positions", bucket=None)
-COUNTED_REPORTS = TableSpec(
-    "counted_reports",
-    SCHEMAS["production_orders"],
-    key=("product_id", "machine_id", "start_time"),
-    day="cast(start_time as date)",
-)
 PRODUCTION_TOTALS = TableSpec(
     "production_totals",
     """machine_id bigint, production_date date, reports bigint, output_qty double, scrap_qty double,
     energy_kwh double""",
     key=("machine_id", "production_date"),
     day="production_date",
+    group="production_stream",
+)
+ARRIVED_REPORTS = TableSpec(
+    "arrived_reports",
+    f"{SCHEMAS['production_orders']}, production_date date",
+    day=PRODUCTION_TOTALS.day,
+    group=PRODUCTION_TOTALS.group,
 )
 _SIGHTING = "struct<fetched_at: timestamp_ntz, fetch_id: bigint, item_no: int>"
 FEED_NEWS = replace(

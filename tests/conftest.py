@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "2g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with clock changes exposes any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Vienna",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slabhouse.sinks.folder import Folder
+from slabhouse.folder import Folder
 from slabhouse.sources.schemas import SCHEMAS
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import TABLES
@@ -83,7 +83,6 @@ def evaluate(spark, expression, values, value_type="string"):
 def contents(warehouse):
     """Everything that a warehouse holds, for comparing two of them."""
     tables = {name: warehouse[spec].read() for name, spec in TABLES.items() if warehouse[spec].exists()}
-    tables["price_history"] = warehouse.price_history.lines()
     return {name: Counter(map(repr, table.collect())) for name, table in tables.items()}
 
 
@@ -118,16 +117,15 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_landing(spec):
-    """Let loads of a table write all their files, but stop before the marker that makes them count."""
-    touch = Folder.touch
-    stopped = spec if isinstance(spec, str) else spec.group or spec.name
+    """Let loads of a table write all their files, but stop before the version file that makes them count."""
+    create_file = Folder.create_file
 
-    def touch_or_stop(load_folder, name):
-        if load_folder.parent.name == stopped:
+    def create_or_stop(versions, name, text):
+        if Path(versions.path).parent.name == (spec.group or spec.name):
             raise Stopped
-        touch(load_folder, name)
+        return create_file(versions, name, text)
 
-    with mock.patch.object(Folder, "touch", touch_or_stop):
+    with mock.patch.object(Folder, "create_file", create_or_stop):
         yield
 
 

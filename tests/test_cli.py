@@ -24,7 +24,8 @@ def test_from_a_price_file_and_a_response_to_stored_forecasts(run, tmp_path):
 
     assert "lines adopted: 481" in run("import-price-file", "--path", tmp_path / "prices.csv")
     assert "lines adopted: 0" in run("import-price-file", "--path", tmp_path / "prices.csv")
-    assert "new history lines: 1" in run("load-response-files", "--kind", "power_price", "--path", tmp_path / "response.json")
+    response = ("--kind", "power_price", "--path", tmp_path / "response.json")
+    assert "new history lines: 1" in run("load-response-files", *response)
     assert "lines dropped: 1" in run("validate-prices", "--strict")
     assert "series rows: 481" in run("explore-prices")
     assert "models fitted: 1" in run("train-model")
@@ -48,7 +49,8 @@ def test_a_day_of_scheduled_runs(run, source, tmp_path):
         run(command, *from_source)
     assert "rows_offered" in run("load-facts", *from_source, "--run-day", "2025-04-30")
     assert "2024-12-31" in run("backfill-production", *from_source, "--first-day", "2024-12-01")
-    assert "days rebuilt: 2" in run("backfill-stock", *from_source, "--first-day", "2025-04-29", "--last-day", "2025-04-30")
+    two_days = ("--first-day", "2025-04-29", "--last-day", "2025-04-30")
+    assert "days rebuilt: 2" in run("backfill-stock", *from_source, *two_days)
     run("take-over", *from_source, "--last-day", "2025-04-29")
     files = ("--orders", tmp_path / "orders.csv", "--positions", tmp_path / "positions.csv")
     assert "new positions: 1" in run("run-intake", *from_source, *files, "--run-day", "2025-04-30")
@@ -58,6 +60,7 @@ def test_a_day_of_scheduled_runs(run, source, tmp_path):
     before = run(*sizes)
     run("compact")
     assert run(*sizes) == before
+    assert "/orders/load-0000000001-" in run("list-superseded")
 
 
 def test_a_failed_step_shows_in_the_exit_status(run, source):
@@ -69,5 +72,6 @@ def test_queries_can_be_listed_and_written_out(spark, source, tmp_path, capsys):
     assert main(["list-queries"]) == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     source.put(purchase_orders=[(1, 1, 5, "2025-01-01", "2025-01-04")] * 2)
-    assert main(["query", "--name", "material_inflow", "--source", source.folder, "--output", str(tmp_path / "out")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "purchases", "inflow") == [(2, 10)]
+    output = str(tmp_path / "out")
+    assert main(["query", "--name", "material_inflow", "--source", source.folder, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "purchases", "inflow") == [(2, 10)]

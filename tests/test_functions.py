@@ -42,7 +42,8 @@ def test_iso_instants_need_an_offset_in_any_spelling(spark):
         "20250205T004500-0530",
     )
     unreadable = ("2025-02-05T07:15:00", "2025-02-05", "2025-02-30T07:15:00Z", "2025-02-05T07:15:00Z ", "now", None)
-    check(spark, clock.parse_iso_instant, dict.fromkeys(spellings, time("2025-02-05 06:15")) | dict.fromkeys(unreadable))
+    cases = dict.fromkeys(spellings, time("2025-02-05 06:15")) | dict.fromkeys(unreadable)
+    check(spark, clock.parse_iso_instant, cases)
 
 
 def test_mail_times_become_utc(spark):

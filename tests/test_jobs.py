@@ -2,15 +2,18 @@
 
 from contextlib import suppress
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
 from slabhouse import warehouse as tables
-from slabhouse.jobs import dimensions, facts, intake, market_prices, news, price_analysis
+from slabhouse.folder import Folder
+from slabhouse.jobs import dimensions, facts, intake, market_prices, news, price_analysis, steps
 from slabhouse.plans.master_data import current_recipes
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.queries.dry_run import RUN_DAY, as_csv_files
 from slabhouse.sources.price_files import HEADER
+from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import Warehouse
 from tests.odd_rows import OddRows
 from tests.support import (
@@ -53,7 +56,7 @@ JOBS = {
     "facts": (lambda *places: facts.load_facts(*places, RUN_DAY), [tables.DIM_TIME, tables.FACT_SALES]),
     "intake": (run_intake, [tables.ORDERS, tables.PURCHASES, tables.STOCK_LEDGER]),
     "production": (facts.backfill_production, [tables.PRODUCTION_REPORTS]),
-    "power": (on_fetches(market_prices.load_power_prices), ["price_history", tables.FACT_POWER_PRICE]),
+    "power": (on_fetches(market_prices.load_power_prices), [tables.PRICE_HISTORY_FILES, tables.FACT_POWER_PRICE]),
     "steel": (on_fetches(market_prices.load_steel_prices), [tables.DIM_TIME, tables.MARKET_PRICES]),
     "news": (on_fetches(news.load_news), [tables.NEWS, tables.SKIPPED_FEEDS]),
 }
@@ -105,10 +108,53 @@ def test_no_sale_is_stored_without_its_time_rows(warehouse, odd_source):
     assert rows_of(warehouse[tables.REJECTED_REPORTS].read()) == rows_of(without_product) != []
 
 
+def test_a_job_that_is_overtaken_at_the_time_dimension_adds_what_is_still_missing(spark, warehouse):
+    def keys(*hours):
+        return frame(spark, "time_key string", [(f"2025-01-01:{hour}-00",) for hour in hours])
+
+    def overtake(*arguments):
+        patch.stop()
+        steps.add_time_keys(warehouse, keys(10, 11))
+        return Folder.create_file(*arguments)
+
+    patch = mock.patch.object(Folder, "create_file", overtake)
+    patch.start()
+    assert steps.add_time_keys(warehouse, keys(11, 12)) == 1
+    assert rows_of(warehouse[tables.DIM_TIME].read(), "time_key") == rows_of(keys(10, 11, 12))
+
+
+def test_facts_can_follow_what_the_intake_has_booked(warehouse, source):
+    source.put(
+        customer_orders=[(1, 1, 7, "2025-04-01", 9, RUN_DAY), (2, 2, 7, "2025-05-01", 9, "2025-05-09")],
+        order_positions=[(1, 1, 3, 10, 9, 1), (2, 2, 3, 10, 9, 2)],
+        product_materials=[(1, 3, 5, "0.25", "2025-01-01")],
+    )
+    run_intake(warehouse, source)
+    assert facts.load_facts(warehouse, source, RUN_DAY, from_intake=True).failures == {}
+    assert rows_of(warehouse[tables.FACT_SALES].read(), "order_id", "quantity") == [(1, 10)]
+    assert rows_of(warehouse[tables.FACT_STOCK].read(), "material_id", "quantity") == [(5, Decimal("-2.5"))]
+
+
+def test_a_run_since_a_day_leaves_the_earlier_days_alone(spark, warehouse, source):
+    def load(amount, since=None):
+        starts = ("2025-04-28 23:59", "2025-04-29 00:00")
+        source.put(
+            production_orders=[(n, 1, start, amount, 0, 1, 80, 0) for n, start in enumerate(starts)],
+            customer_orders=[(n, n, 1, start[:10], 9, RUN_DAY) for n, start in enumerate(starts)],
+            order_positions=[(n, n, 1, amount, 9, n) for n in range(2)],
+        )
+        facts.load_facts(warehouse, SourceTables(spark, source.folder, since), RUN_DAY)
+        return warehouse[tables.FACT_PRODUCTION].live_paths()[0]
+
+    assert load(1) == load(2, since=day("2025-04-29"))
+    assert rows_of(warehouse[tables.FACT_PRODUCTION].read(), "output_qty") == [(1,), (2,)]
+    assert rows_of(warehouse[tables.FACT_SALES].read(), "order_id", "quantity") == [(0, 1), (1, 2)]
+
+
 def test_snapshots_of_other_days_are_kept(warehouse, source):
     source.put(stock_entries=[(1, 7, 10, 5, "2025-01-02"), (2, 7, 3, 5, "2025-01-04")])
     for run_day in ("2025-01-01", "2025-01-04", "2025-01-03"):
-        facts.load_stock_snapshot(warehouse, source, day(run_day))
+        facts.load_stock_snapshot(warehouse, source["stock_entries"], day(run_day))
     assert rows_of(warehouse[tables.FACT_STOCK].read(), "time_key", "quantity") == [
         ("2025-01-03:00-00", 10),
         ("2025-01-04:00-00", 3),
@@ -141,8 +187,8 @@ def test_held_back_records_are_taken_by_a_later_run(spark, warehouse):
 def test_positions_never_land_without_their_purchases(warehouse, odd_source):
     with stop_before_landing(tables.PURCHASES), pytest.raises(Stopped):
         run_intake(warehouse, odd_source)
-    landed = [warehouse[spec].exists() for spec in (tables.ORDERS, tables.POSITIONS, tables.PURCHASES, tables.STOCK_LEDGER)]
-    assert landed == [True, False, False, False]
+    targets = (tables.ORDERS, tables.POSITIONS, tables.PURCHASES, tables.STOCK_LEDGER)
+    assert [warehouse[spec].exists() for spec in targets] == [True, False, False, False]
 
 
 def test_a_rerun_books_only_movements_that_are_new(spark, warehouse):
@@ -193,11 +239,13 @@ def test_a_new_steel_quote_updates_only_the_price(spark, warehouse):
 
 def test_the_news_run_reports_what_it_set_aside_and_outlives_a_failing_source(spark, warehouse):
     page = section_body(list_item("dated", "A", "1. Mai 2025"), list_item("undated", "B", "gestern"))
-    rows = [fetch(1, "news_section", page), fetch(2, "news_section", None), fetch(3, "news_feed", feed_body(feed_item()))]
-    fetches = frame(spark, "web_fetches", [*rows, fetch(4, "news_feed", feed_body(feed_item(link=None)))])
+    pages = [fetch(1, "news_section", page), fetch(2, "news_section", None)]
+    feeds = [fetch(3, "news_feed", feed_body(feed_item())), fetch(4, "news_feed", feed_body(feed_item(link=None)))]
+    fetches = frame(spark, "web_fetches", pages + feeds)
     with stop_before_landing(tables.UNDATED_ARTICLES):
         report = news.load_news(warehouse, fetches)
-    assert (list(report.failures), report.counts) == (["sections"], {"feed articles saved": 1, "feeds newly skipped": 1})
+    assert list(report.failures) == ["sections"]
+    assert report.counts == {"feed articles saved": 1, "feeds newly skipped": 1}
     assert news.load_news(warehouse, fetches).counts["section articles saved"] == 1
     assert rows_of(warehouse[tables.UNDATED_ARTICLES].read()) == [(1, 2, "undated", "gestern")]
     assert rows_of(warehouse[tables.SKIPPED_SECTION_PAGES].read(), "fetch_id", "outcome") == [(2, "failed")]
@@ -215,10 +263,11 @@ def test_validation_stores_dropped_lines_and_can_be_strict(spark, warehouse):
 
 
 def test_the_price_report_holds_the_data_behind_every_chart(spark, warehouse, odd_source):
-    with pytest.raises(FileNotFoundError):
-        price_analysis.read_price_report(warehouse, "series")
+    parts = [spec for spec in tables.TABLES.values() if spec.group == tables.PRICE_SERIES.group]
+    assert len(parts) == 7
+    assert not any(warehouse[part].exists() for part in parts)
     price_analysis.explore_prices(warehouse, odd_source["price_history"])
-    queries = {"series": "price_history_read", "statistics": "price_exploration_job"}
-    for part in (*queries, "boxplot", "by_weekday", "by_month", "by_hour", "autocorrelation"):
-        expected = QUERIES[queries.get(part, f"price_{part}")](spark, odd_source.folder)
-        assert_matches(price_analysis.read_price_report(warehouse, part).select(expected.columns), expected.toArrow())
+    queries = {"price_series": "price_history_read", "price_statistics": "price_exploration_job"}
+    for part in parts:
+        expected = QUERIES[queries.get(part.name, part.name)](spark, odd_source.folder)
+        assert_matches(warehouse[part].read().select(expected.columns), expected.toArrow())

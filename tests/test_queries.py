@@ -2,6 +2,7 @@
 
 import importlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -61,9 +62,22 @@ def mean_square(errors):
     return (errors**2).mean()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, data):
+    """The selected comparisons with SQL, run four at a time, since one alone leaves most cores idle."""
+
+    def compare(name):
+        assert_matches(data.run(name), sql_result(data.folder, STATEMENTS[name]))
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in STATEMENTS if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(data, name):
-    assert_matches(data.run(name), sql_result(data.folder, STATEMENTS[name]))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_query_without_sql_has_a_test_of_its_own():
@@ -208,6 +222,15 @@ def test_forecast_test_pairs(data):
         assert mean_square(result.forecast - result.actual) < 0.7 * mean_square(expected.day_before - result.actual)
 
 
+def test_forecast_error_by_horizon(data):
+    result = data.result("forecast_error_by_horizon", "hour_offset")
+    targets = data.sql(price_forecast_sql.TEST_TARGETS, "hour_offset")
+    pairs = data.result("forecast_test_pairs", "hour_offset")
+    assert_close(result.test_frames, targets.groupby("hour_offset").size())
+    assert_close(result.baseline_rmse**2, (targets.day_before - targets.actual).groupby("hour_offset").agg(mean_square))
+    assert_close(result.rmse**2, (pairs.forecast - pairs.actual).groupby("hour_offset").agg(mean_square))
+
+
 def test_forecast_sample_frame(data):
     key = ("market_id", "frame_no", "hour_offset")
     result, targets = data.result("forecast_sample_frame", *key), data.sql(price_forecast_sql.TEST_TARGETS, *key)

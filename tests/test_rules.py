@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from slabhouse.plans import news, production
 from slabhouse.queries.catalog import QUERIES
-from tests.support import day, feed_body, feed_item, fetch, frame, list_item, power_body, price_lines, rows_of, section_body
+from tests.support import (
+    day,
+    feed_body,
+    feed_item,
+    fetch,
+    frame,
+    list_item,
+    power_body,
+    price_lines,
+    rows_of,
+    section_body,
+)
 
 
 @pytest.fixture
@@ -32,7 +43,8 @@ def test_both_autumn_hours_stay_apart_until_they_share_a_key(run):
 
 def test_a_broken_stored_line_still_blocks_its_hour(run):
     body = power_body(("2025-02-05T22:00:00+01:00", 1), ("2025-02-05T23:00:00+01:00", -0.004))
-    lines = run("price_history_append", web_fetches=[fetch(1, "power_price", body)], price_history=[(1, 1, "05.02.2025;22:00")])
+    stored = [(1, 1, "05.02.2025;22:00")]
+    lines = run("price_history_append", web_fetches=[fetch(1, "power_price", body)], price_history=stored)
     assert rows_of(lines, "raw_line") == [("05.02.2025;23:00;CET;00:00;CET;0,00",)]
 
 
@@ -74,8 +86,8 @@ def test_purchases_are_rounded_up_but_consumption_is_not(run):
 
 def test_maintenance_counts_reported_hours_across_months(spark):
     starts = ("2025-01-31 23:00", "2025-01-31 23:30", "2025-02-01 07:00", "2025-04-01 00:00", "2025-04-01 01:00")
-    reports = frame(spark, "production_orders", [(-n, 1, start, 1.0, None, 1, 80 + n, 5.0) for n, start in enumerate(starts)])
-    hours = production.operating_hours(reports, maintenance=(2, 3))
+    reports = [(-n, 1, start, 1.0, None, 1, 80 + n, 5.0) for n, start in enumerate(starts)]
+    hours = production.operating_hours(frame(spark, "production_orders", reports), maintenance=(2, 3))
     assert rows_of(hours, "operating_hours", "load_pct", "scrap_qty") == [
         (1, 80, None),
         (2, 0, 0.0),

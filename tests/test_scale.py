@@ -57,7 +57,8 @@ def test_numbering_spreads_a_key_even_if_its_rows_are_copies(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["price_boxplot", "price_by_weekday", "price_history_gaps", "power_price_hourly", "seasonal_baseline_forecast"]
+    "name",
+    ["price_boxplot", "price_by_weekday", "price_history_gaps", "power_price_hourly", "seasonal_baseline_forecast"],
 )
 def test_the_input_is_read_and_parsed_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
@@ -65,7 +66,11 @@ def test_the_input_is_read_and_parsed_once(plan_of, name):
 
 @pytest.mark.parametrize(
     "name, parser",
-    [("power_price_hourly", "parseJson"), ("news_keyword_filter", "from_xml"), ("section_item_dates", "ArrowEvalPython")],
+    [
+        ("power_price_hourly", "parseJson"),
+        ("news_keyword_filter", "from_xml"),
+        ("section_item_dates", "ArrowEvalPython"),
+    ],
 )
 def test_filters_do_not_repeat_a_parser(plan_of, name, parser):
     assert plan_of(name).count(parser) == 1

@@ -1,12 +1,14 @@
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from slabhouse.folder import Folder
+from slabhouse.scratch import materialize, scratch_folder
 from slabhouse.sinks.loads import LoadConflict
-from slabhouse.sinks.scratch import materialize, scratch_folder
 from slabhouse.sinks.table import TableSpec
 from slabhouse.warehouse import Warehouse
 from tests.support import Stopped, day, frame, rows_of, stop_before_landing
@@ -145,6 +147,31 @@ def test_an_overtaken_load_fails_instead_of_losing_rows(warehouse, batch):
     assert rows_of(table.read()) == [FIRST[1]]
 
 
+@every_layout
+def test_only_folders_that_no_longer_count_are_listed_for_expiry(warehouse, batch, spec):
+    table = warehouse[spec]
+    table.upsert(batch(*FIRST))
+    first_paths = set(table.live_paths())
+    with stop_before_landing(spec), pytest.raises(Stopped):
+        table.append(batch((3, TUESDAY, "lost", 3)))
+    assert table.superseded_paths() == []
+
+    table.upsert(batch((2, TUESDAY, "next", 0)))
+    replaced = first_paths - set(table.live_paths())
+    (left_behind,) = set(table.superseded_paths()) - replaced
+    assert len(replaced) == 1
+    assert replaced < set(table.superseded_paths())
+    assert rows_of(warehouse.spark.read.parquet(left_behind), "title") == [("lost",)]
+
+
+def test_opening_a_table_does_not_visit_its_earlier_loads(warehouse, batch):
+    table = warehouse[BY_DAY]
+    for row in FIRST:
+        table.append(batch(row))
+    with mock.patch.object(Folder, "names", side_effect=AssertionError):
+        assert rows_of(table.read()) == FIRST
+
+
 def test_a_dataframe_keeps_its_rows_while_later_loads_land(warehouse, batch):
     table = warehouse[PLAIN]
     table.reload(batch(*FIRST))
@@ -157,7 +184,7 @@ def test_the_price_history_returns_its_lines_as_they_were(spark, warehouse):
     # Corrupted lines made up for the test.
     lines = [(-1, -7, ""), (2, 1, ';;"quoted'), (3, 1, " padded;ü📈 \r"), (10**15, 22, "1;2;3;4;5;6;7")]
     assert rows_of(warehouse.price_history.lines()) == []
-    assert warehouse.price_history.append(frame(spark, "price_history", lines)) == 4
+    assert warehouse.price_history.append(frame(spark, "price_history", lines)).count == 4
     assert rows_of(warehouse.price_history.lines()) == lines
 
 

@@ -1,5 +1,6 @@
 """The parsers, on files and responses that are made up for the tests, many of them deliberately corrupted."""
 
+import json
 import os
 from decimal import Decimal
 
@@ -92,7 +93,7 @@ def test_saved_responses_become_fetches(spark, tmp_path):
 
 def test_a_bad_reading_spoils_only_itself(spark):
     when = "2024-10-27T02:00:00+01:00"
-    body = f'{{"data": [5, null, {{"date": "{when}", "value": "7"}}, {{"value": 1}}, {{"date": "{when}", "value": 2}}]}}'
+    body = json.dumps({"data": [5, None, {"date": when, "value": "7"}, {"value": 1}, {"date": when, "value": 2}]})
     readings = power_json.readings(power_json.parse_responses(fetches(spark, "power_price", [body])))
     assert rows_of(readings, "reading_no", "time_utc", "price") == [
         (3, time("2024-10-27 01:00"), None),
@@ -168,8 +169,14 @@ ARTICLE = ("Title", "a", "Summary")
 @pytest.mark.parametrize(
     "page, articles",
     [
-        (section_body(list_item("?a&amp;b", " A &amp; <b> B </b>", "\n1 < 2 <!-- c --> 3<br>4 ")), [("A &B", "?a&b", "1 < 234")]),
-        (section_body('<li><h2><a href="a">Title</a></h2><ul><li>tag</li></ul><p>Summary</p></li>', ITEM), [ARTICLE] * 2),
+        (
+            section_body(list_item("?a&amp;b", " A &amp; <b> B </b>", "\n1 < 2 <!-- c --> 3<br>4 ")),
+            [("A &B", "?a&b", "1 < 234")],
+        ),
+        (
+            section_body('<li><h2><a href="a">Title</a></h2><ul><li>tag</li></ul><p>Summary</p></li>', ITEM),
+            [ARTICLE] * 2,
+        ),
         (section_body("<li><a href=x><img></a><H2><A HREF=a>Title</A></H2><p>Summary<p>More", ITEM), [ARTICLE] * 2),
         (section_body(list_item("a", "Title", "Summary<script>var li = '<li>';</script>")), [ARTICLE]),
         (section_body(f"<div>{ITEM}</div>", f"<!-- {ITEM} -->"), []),

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slabhouse import warehouse as tables
-from slabhouse.plans.master_data import current_recipes
 from slabhouse.queries import streams_sql
 from slabhouse.streaming import feed_news, order_intake, power_prices, price_lines, production_totals, stock_alerts
 from slabhouse.streaming.running import Pace
@@ -19,7 +18,12 @@ from tests.support import SourceBuilder, assert_matches, frame, rows_of, sql_res
 STREAMS = {
     "power prices": (power_prices, ["web_fetches"], tables.HOURLY_POWER_PRICES, streams_sql.STREAM_HOURLY_POWER_PRICE),
     "price lines": (price_lines, ["price_history"], tables.PRICE_POINTS, streams_sql.STREAM_PRICE_HISTORY_DEDUP),
-    "totals": (production_totals, ["production_orders"], tables.PRODUCTION_TOTALS, streams_sql.STREAM_PRODUCTION_TOTALS),
+    "totals": (
+        production_totals,
+        ["production_orders"],
+        tables.PRODUCTION_TOTALS,
+        streams_sql.STREAM_PRODUCTION_TOTALS,
+    ),
     "news": (
         feed_news,
         ["web_fetches"],
@@ -56,8 +60,8 @@ def parts_of(source, table, shuffled):
 def test_a_stream_resumes_after_a_stop_and_ignores_a_replay(warehouse, odd_source, tmp_path, name):
     module, sources, result, statement = STREAMS[name]
     inboxes = {tmp_path / table: parts_of(odd_source, table, name in TAKE_ANY_ORDER) for table in sources}
-    recipes = [current_recipes(odd_source["product_materials"])] if module is order_intake else []
-    start = partial(module.start, warehouse, *map(str, inboxes), *recipes)
+    master_data = [odd_source] if module is order_intake else []
+    start = partial(module.start, warehouse, *map(str, inboxes), *master_data)
     expected = sql_result(odd_source.folder, statement)
 
     def deliver(label, *numbers):
