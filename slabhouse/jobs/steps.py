@@ -52,7 +52,9 @@ def set_aside(table: Table, rows: DataFrame) -> int:
     A table with a key collects each row once. Lines of files have no lasting id, so their table
     has no key and shows only the latest run.
     """
-    count = (table.insert_new(rows) if table.spec.key else table.reload(rows, allow_empty=True)).count
+    # Every scan task finds a few such rows, and would otherwise write a tiny file of them.
+    packed = rows.select(*table.schema.names).hint("rebalance")
+    count = (table.insert_new(packed) if table.spec.key else table.reload(packed, allow_empty=True)).count
     if count:
         log.warning("Set aside %d rows in %s", count, table.spec.name)
     return count

@@ -52,6 +52,11 @@ def _in_blocks(rows: DataFrame, key: Sequence[str], block: Column) -> DataFrame:
     return rows.withColumn("_block", block).where(present)
 
 
+def _join_summaries(blocked: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each block's summary to its rows by a sort-merge join, whose shuffle the window after it reuses."""
+    return blocked.join(summaries.hint("merge"), [*key, "_block"])
+
+
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each key's rows from 0 as `name`, and add their count as `total`.
 
@@ -89,7 +94,7 @@ def running_total(
     blocks = blocked.groupBy(*key, "_block").agg(F.sum(amount).alias("_size"))
     so_far = Window.partitionBy(*key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.join(_with_block_offsets(blocks, key, ["_block"]), [*key, "_block"])
+        _join_summaries(blocked, _with_block_offsets(blocks, key, ["_block"]), key)
         .withColumn(name, F.col("_before") + F.sum(amount).over(so_far))
         .drop("_block", "_before")
     )
@@ -110,7 +115,7 @@ def with_previous(
     )
     in_block = F.lag(value).over(Window.partitionBy(*key, "_block").orderBy(order))
     return (
-        blocked.join(handovers, [*key, "_block"])
+        _join_summaries(blocked, handovers, key)
         .withColumn(name, F.coalesce(in_block, "_handed_over"))
         .drop("_block", "_handed_over")
     )

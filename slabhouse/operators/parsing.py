@@ -15,6 +15,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Share out a scan that is too small to give every core a split. Larger scans aren't shuffled."""
+    """Share out a scan that has fewer splits than there are cores. Larger scans aren't shuffled.
+
+    A stream is always shared out, as its batches tend to be a file or two.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
+    is_narrow = rows.isStreaming or rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores, *unique_key) if is_narrow else rows

@@ -20,28 +20,44 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark)) / f"slabhouse-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder inside `spark.checkpoint.dir` that is removed when the application ends."""
-    folder = (Folder(spark, _shared_root(spark)) / f"slabhouse-{uuid.uuid4().hex}").make()
+    folder = _new_folder(spark).make()
     folder.remove_at_exit()
     return folder
 
 
+def _write_and_scan(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and return a scan of it.
 
     This cuts the lineage as `checkpoint` does. In addition, later steps read only the columns they
     need, and Spark knows the true size when it decides whether to broadcast the rows.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. A stream can do this in every batch without filling the disk."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _write_and_scan(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again from their lineage."""
+    """Keep parsed rows on the executors for the length of a block. Lost parts are parsed again."""
     if rows.is_cached:
         yield rows
         return

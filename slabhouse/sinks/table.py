@@ -4,7 +4,8 @@ Spark has no `MERGE` for plain files, so each mode is a join and a write of the
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from slabhouse.folder import Folder
 from slabhouse.operators import keyed
-from slabhouse.scratch import cached
+from slabhouse.scratch import staged
 from slabhouse.sinks.loads import Load, Loads, Partitions
 
 log = logging.getLogger(__name__)
@@ -96,12 +97,9 @@ class Table:
                 written.setdefault(partition, []).append(load)
         return sorted(set(self._paths(written)) - set(self._paths(version.tables.get(self.spec.name, {}))))
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """How many of the rows belong in each partition. That is one number per day or bucket at most."""
-        if not self._partitioned_by:
-            return {_WHOLE_TABLE: count} if (count := rows.count()) else {}
-        counts = rows.groupBy(self._partition()).count().collect()
-        return {f"{self._partitioned_by}={value}": count for value, count in counts}
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows belong. That is one name per day or bucket at most."""
+        return self._names(value for (value,) in rows.select(self._partition()).distinct().collect())
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
         """Add the rows, whatever is stored."""
@@ -116,8 +114,8 @@ class Table:
                 return self._store(load, batch)
             if not self._partitioned_by:
                 return self._store(load, batch.join(self.read(), key, "left_anti"))
-            with cached(batch):
-                return self._store(load, batch.join(self.read(self.partitions_of(batch)), key, "left_anti"))
+            with self._staged(batch) as (rows, _, touched):
+                return self._store(load, rows.join(self.read(touched), key, "left_anti"))
 
     def upsert(self, batch: DataFrame, load: Load | None = None, resolve: keyed.Resolver | None = None) -> Written:
         """Insert or overwrite by key, or let `resolve` choose between the two. The batch has one row per key."""
@@ -126,13 +124,11 @@ class Table:
         with self.loads.begin(load) as load:
             if not self.exists():
                 return self._store(load, batch)
-            with cached(self._conform(batch)) as rows:
-                sizes = self.partitions_of(rows)
-                touched = set(sizes)
-                if touched and self.spec.rows_move:
-                    touched.update(self.partitions_of(self.read().join(rows, key, "left_semi")))
+            with self._staged(batch) as (rows, count, touched):
+                if count and self.spec.rows_move:
+                    touched |= self.partitions_of(self.read().join(rows, key, "left_semi"))
                 merged = keyed.merge(self.read(touched), rows, key, resolve)
-                return replace(self._store(load, merged, replacing=touched), count=sum(sizes.values()))
+                return replace(self._store(load, merged, replacing=touched), count=count)
 
     def reload(self, rows: DataFrame, load: Load | None = None, *, allow_empty: bool = False) -> Written:
         """Replace the whole table. No rows replace nothing, unless that is allowed."""
@@ -146,8 +142,7 @@ class Table:
         if last_day < first_day:
             raise ValueError(f"The range of days ends on {last_day}, before it begins on {first_day}")
         days = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
-        starts = (day.replace(day=1) if self._partitioned_by == "month" else day for day in days)
-        touched = {f"{self._partitioned_by}={start}" for start in starts}
+        touched = self._names(day.replace(day=1) if self._partitioned_by == "month" else day for day in days)
         with self.loads.begin() as load:
             kept = self.read(touched).where(~F.expr(self.spec.day).between(first_day, last_day))
             self._store(load, kept.unionByName(self._conform(rows)), replacing=touched)
@@ -186,9 +181,20 @@ class Table:
         return rows.select(*self.schema.names).to(self.schema)
 
     def _partition(self) -> Column:
-        value = F.expr(self.spec.day or self.spec.bucket)
+        value = F.expr(self.spec.day or self.spec.bucket or "0")
         return F.trunc(value, "month") if self._partitioned_by == "month" else value
 
+    def _names(self, values: Iterable[date | int]) -> set[str]:
+        return {f"{self._partitioned_by}={value}" if self._partitioned_by else _WHOLE_TABLE for value in values}
+
+    @contextmanager
+    def _staged(self, batch: DataFrame) -> Iterator[tuple[DataFrame, int, set[str]]]:
+        """Compute a batch once, and learn on the way how many rows it has and which partitions it touches."""
+        seen = Observation()
+        metrics = (F.count("*").alias("rows"), F.collect_set(self._partition()).alias("partitions"))
+        with staged(self._conform(batch).observe(seen, *metrics)) as rows:
+            yield rows, seen.get["rows"], self._names(seen.get["partitions"])
+
     def _store(self, load: Load, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
         written = self._write(load, rows)
         self._record(load, written, replacing)

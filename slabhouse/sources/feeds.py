@@ -15,7 +15,8 @@ FEED_SCHEMA = """
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "ignoreSurroundingSpaces": "false"}
 # Spark's parser stops at the root's end tag. Only comments and processing instructions may follow it.
-_PROPER_END = r"(?s)</rss\s*>(?:\s+|<!--.*?-->|<\?.*?\?>)*+\z"
+_UP_TO_ROOT_END = r"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/rss\s*>))*+</rss\s*>"
+_PROPER_END = rf"(?s)\A{_UP_TO_ROOT_END}(?:\s+|<!--.*?-->|<\?.*?\?>)*+\z"
 
 
 def _item(element: Column) -> Column:

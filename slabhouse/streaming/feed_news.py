@@ -13,15 +13,13 @@ from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import FEED_NEWS, Warehouse
 
 
-def apply_fetches(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> None:
+def apply_items(warehouse: Warehouse, items: DataFrame, rules: NewsRules = DEFAULT_RULES) -> None:
     """Merge the batch's articles by fetch time, so an old poll that lands late overwrites nothing newer."""
-    items = feeds.items(news.screen_feeds(feeds.parse_feeds(fetches), rules))
     warehouse[FEED_NEWS].upsert(news.feed_articles(items, rules), resolve=news.merge_by_sighting)
 
 
-def start(
-    warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP, rules: NewsRules = DEFAULT_RULES
-) -> StreamingQuery:
-    """Follow the `web_fetches` files that land in `inbox`, in any order."""
+def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP, rules: NewsRules = DEFAULT_RULES) -> StreamingQuery:
+    """Follow the `web_fetches` files that land in `inbox`, in any order. Unusable feeds are passed over."""
     fetches = read_stream(warehouse.spark, "web_fetches", inbox, pace.files_per_batch)
-    return start_stream("feed_news", fetches, warehouse, partial(apply_fetches, rules=rules), pace)
+    items = feeds.items(news.screen_feeds(feeds.parse_feeds(fetches), rules))
+    return start_stream("feed_news", items, warehouse, partial(apply_items, rules=rules), pace)

@@ -8,7 +8,7 @@ from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.plans import orders
 from slabhouse.plans.master_data import current_recipes
-from slabhouse.scratch import cached
+from slabhouse.scratch import staged
 from slabhouse.sources.tables import SourceTables, read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import ORDERS, POSITIONS, PURCHASES, WAITING_POSITIONS, Warehouse
@@ -31,7 +31,7 @@ def apply_records(
         )
         arrived = orders.first_complete(position_records, "position_id")
         unseen = arrived.join(stored.unionByName(waiting.read()), "position_id", "left_anti")
-        with cached(waiting.read().unionByName(unseen)) as pending:
+        with staged(waiting.read().unionByName(unseen)) as pending:
             their_orders = known.read(known.partitions_of(pending))
             ready, blocked = (skew_join(pending, their_orders, ["order_id"], how) for how in ("left_semi", "left_anti"))
             side_by_side(

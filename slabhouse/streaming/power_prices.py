@@ -11,14 +11,14 @@ from slabhouse.streaming.summaries import refresh_summary
 from slabhouse.warehouse import ARRIVED_READINGS, HOURLY_POWER_PRICES, Warehouse
 
 
-def apply_fetches(warehouse: Warehouse, fetches: DataFrame) -> None:
-    """Average the hours that the batch touches. A reading without a value never replaces one that has it."""
-    readings = power_json.readings(power_json.parse_responses(fetches)).dropna(subset="price")
-    arrived = power_prices.with_hour(readings)
-    refresh_summary(warehouse[ARRIVED_READINGS], warehouse[HOURLY_POWER_PRICES], arrived, power_prices.revised_hours)
+def apply_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Average the hours that the batch touches, from the last-fetched value of each of their instants."""
+    refresh_summary(warehouse[ARRIVED_READINGS], warehouse[HOURLY_POWER_PRICES], readings, power_prices.revised_hours)
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Follow the `web_fetches` files that land in `inbox`, in any order."""
+    """Follow the `web_fetches` files that land in `inbox`, in any order. Readings without a value don't count."""
     fetches = read_stream(warehouse.spark, "web_fetches", inbox, pace.files_per_batch)
-    return start_stream("power_prices", fetches, warehouse, apply_fetches, pace)
+    readings = power_json.readings(power_json.parse_responses(fetches)).dropna(subset="price")
+    arrived = power_prices.with_hour(readings).drop("exact_price")
+    return start_stream("power_prices", arrived, warehouse, apply_readings, pace)

@@ -10,12 +10,12 @@ from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import PRICE_POINTS, Warehouse
 
 
-def apply_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+def apply_points(warehouse: Warehouse, points: DataFrame) -> None:
     """Append the first point of every time that its market doesn't have yet."""
-    warehouse[PRICE_POINTS].insert_new(keep_first(price_files.points(lines), PRICE_POINTS.key, ["line_no"]))
+    warehouse[PRICE_POINTS].insert_new(keep_first(points, PRICE_POINTS.key, ["line_no"]))
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Follow the `price_history` files that land in `inbox` in line order."""
     lines = read_stream(warehouse.spark, "price_history", inbox, pace.files_per_batch)
-    return start_stream("price_lines", lines, warehouse, apply_lines, pace)
+    return start_stream("price_lines", price_files.points(lines), warehouse, apply_points, pace)

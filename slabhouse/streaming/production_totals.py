@@ -17,11 +17,11 @@ def _totals(reports: DataFrame) -> DataFrame:
 
 def apply_reports(warehouse: Warehouse, reports: DataFrame) -> None:
     """Total the machine days that the batch touches, from the latest report of each of their facts."""
-    arrived = reports.dropna(subset="product_id").withColumn("production_date", F.col("start_time").cast("date"))
-    refresh_summary(warehouse[ARRIVED_REPORTS], warehouse[PRODUCTION_TOTALS], arrived, _totals)
+    refresh_summary(warehouse[ARRIVED_REPORTS], warehouse[PRODUCTION_TOTALS], reports, _totals)
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Follow the `production_orders` files that land in `inbox`, in any order."""
+    """Follow the `production_orders` files that land in `inbox`, in any order. Reports need a product to count."""
     reports = read_stream(warehouse.spark, "production_orders", inbox, pace.files_per_batch)
-    return start_stream("production_totals", reports, warehouse, apply_reports, pace)
+    arrived = reports.dropna(subset="product_id").withColumn("production_date", F.col("start_time").cast("date"))
+    return start_stream("production_totals", arrived, warehouse, apply_reports, pace)

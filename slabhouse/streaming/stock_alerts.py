@@ -8,7 +8,7 @@ from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_last
 from slabhouse.plans import stock
-from slabhouse.scratch import cached
+from slabhouse.scratch import staged
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import STOCK_ALERTS, STOCK_LEVELS, Warehouse
@@ -24,8 +24,8 @@ def apply_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         last_seen = levels.read().select(
             "material_id", F.col("stock_id").alias("seen_id"), F.struct("quantity", "minimum").alias("earlier")
         )
-        usable = skew_join(entries.dropna(subset=["quantity", "minimum"]), last_seen, ["material_id"], "left")
-        with cached(usable.where(F.col("seen_id").isNull() | (F.col("stock_id") > F.col("seen_id")))) as new:
+        compared = skew_join(entries, last_seen, ["material_id"], "left")
+        with staged(compared.where(F.col("seen_id").isNull() | (F.col("stock_id") > F.col("seen_id")))) as new:
             side_by_side(
                 warehouse.spark,
                 lambda: warehouse[STOCK_ALERTS].append(stock.alerts(new), load),
@@ -34,6 +34,7 @@ def apply_entries(warehouse: Warehouse, entries: DataFrame) -> None:
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Follow the `stock_entries` files that land in `inbox` in booking order."""
+    """Follow the `stock_entries` files that land in `inbox` in booking order. Entries need both amounts."""
     entries = read_stream(warehouse.spark, "stock_entries", inbox, pace.files_per_batch)
-    return start_stream("stock_alerts", entries, warehouse, apply_entries, pace)
+    usable = entries.dropna(subset=["quantity", "minimum"])
+    return start_stream("stock_alerts", usable, warehouse, apply_entries, pace)

@@ -2,12 +2,13 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from slabhouse.folder import Folder
-from slabhouse.scratch import materialize, scratch_folder
+from slabhouse.scratch import materialize, scratch_folder, staged
 from slabhouse.sinks.loads import LoadConflict
 from slabhouse.sinks.table import TableSpec
 from slabhouse.warehouse import Warehouse
@@ -194,6 +195,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_staged_rows_are_removed_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(Stopped), staged(spark.range(3, numPartitions=1)) as rows:
+        (file,) = (Path(urlparse(name).path) for name in rows.inputFiles())
+        assert file.exists()
+        raise Stopped
+    assert not file.parent.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,13 +2,17 @@
 
 import json
 import os
+from contextlib import suppress
+from datetime import UTC
 from decimal import Decimal
+from xml.etree import ElementTree
 
 import pytest
 
 from slabhouse.sources import feeds, power_json, price_files, responses, section_pages, steel_pages
 from slabhouse.sources.article_lists import listed_articles
 from slabhouse.sources.order_files import read_order_files, write_order_files
+from slabhouse.sources.tables import SourceTables
 from tests.support import (
     day,
     feed_body,
@@ -32,6 +36,40 @@ def outcomes(parsed):
     return [outcome for _, outcome in rows_of(parsed, "fetch_id", "outcome")]
 
 
+@pytest.fixture
+def landed(spark, data_root):
+    return SourceTables(spark, str(data_root / "sf0.01"))["web_fetches"]
+
+
+def usable_bodies(landed, kind):
+    return rows_of(landed.where(f"kind = '{kind}' AND http_status = 200 AND body IS NOT NULL"), "fetch_id", "body")
+
+
+def test_feed_items_are_those_that_pythons_xml_parser_finds(landed):
+    parts, expected = ("title", "link", "description"), []
+    for fetch_id, body in usable_bodies(landed, "news_feed"):
+        with suppress(ElementTree.ParseError):
+            for item_no, item in enumerate(ElementTree.fromstring(body).iter("item"), start=1):
+                children = map(item.find, parts)
+                texts = (None if child is None else "".join(child.itertext()).strip() for child in children)
+                expected.append((fetch_id, item_no, *texts))
+    assert rows_of(feeds.items(feeds.parse_feeds(landed)), "fetch_id", "item_no", *parts) == expected != []
+
+
+def test_readings_are_those_that_pythons_json_parser_finds(landed):
+    of_markets, expected = landed.dropna(subset="market_id"), []
+    for fetch_id, body in usable_bodies(of_markets, "power_price"):
+        with suppress(json.JSONDecodeError):
+            for reading_no, element in enumerate(json.loads(body).get("data") or (), start=1):
+                with suppress(TypeError, ValueError):
+                    when, value = time(element.get("date")), element.get("value")
+                    price = value if type(value) in (int, float) else None
+                    if when.tzinfo:
+                        expected.append((fetch_id, reading_no, when.astimezone(UTC).replace(tzinfo=None), price))
+    readings = power_json.readings(power_json.parse_responses(of_markets))
+    assert rows_of(readings, "fetch_id", "reading_no", "time_utc", "price") == expected != []
+
+
 def test_order_files_are_read_by_position_in_file_order(spark, tmp_path):
     (tmp_path / "2.csv").write_text("id,customer,ordered,total,due\n7,1,someday,x,2025-01-09\n8,1\n")
     (tmp_path / "1.csv").write_text("Auftrag,Kunde,Datum,Summe,Termin\r\n7,2,2025-01-02,5000.50,2025-01-25\r\n")
@@ -151,9 +189,11 @@ def test_a_feed_must_be_well_formed_to_its_end(spark):
     bodies = {
         good + "\n<!-- cached -->\n": "ok",
         good.replace("<rss", '<!DOCTYPE rss SYSTEM "rss.dtd"><rss'): "ok",
+        feed_body(*[feed_item(description="<![CDATA[</rss>]]>")] * 5000): "ok",
         feed_body(): "empty",
         good.removesuffix("</rss>"): "malformed",
         good + "junk": "malformed",
+        good + good: "malformed",
         good.replace("Stahl", "A & B"): "malformed",
         good.replace("</item>", "</item><open>"): "malformed",
         "": "malformed",
