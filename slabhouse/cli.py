@@ -6,16 +6,22 @@ A command is a function. Its docstring is its help text, and its parameters name
 import argparse
 import inspect
 import logging
+import sys
+import tomllib
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slabhouse.functions.clock import on_days
 from slabhouse.jobs import dimensions, extract, facts, intake, market_prices, news, price_analysis, price_forecast
 from slabhouse.jobs.steps import JobReport
 from slabhouse.plans.master_data import current_recipes
+from slabhouse.plans.news import DEFAULT_RULES, NewsRules
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.session import build_session
+from slabhouse.sinks.loads import LoadConflict
 from slabhouse.sources import price_files, responses
 from slabhouse.sources.database import Database
 from slabhouse.sources.tables import SourceTables
@@ -34,7 +40,6 @@ _STREAMS = {
     "power-prices": power_prices.start,
     "price-lines": price_lines.start,
     "production-totals": production_totals.start,
-    "feed-news": feed_news.start,
     "stock-alerts": stock_alerts.start,
 }
 
@@ -44,6 +49,7 @@ _OPTIONS = {
     "database": {"type": Database.from_file, "help": "TOML file with the JDBC address and one statement per table"},
     "from_intake": {"action": "store_true", "help": "take sales and stock from the tables that run-intake keeps"},
     "run_day": {"type": date.fromisoformat, "help": "the day to run for, such as 2025-04-30"},
+    "since": {"type": date.fromisoformat, "help": "skip input from before this day, which earlier runs have loaded"},
     "first_day": {"type": date.fromisoformat, "help": "first day of the range"},
     "last_day": {"type": date.fromisoformat, "help": "last day of the range, included"},
     "orders": {"help": "file or folder with the orders"},
@@ -59,6 +65,8 @@ _OPTIONS = {
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "take a backlog in batches of this many files"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name shown by list-queries"},
+    "settings": {"type": tomllib.loads, "nargs": "+", "metavar": "NAME=VALUE", "help": "such as run_day=2025-05-02"},
+    "rules": {"type": NewsRules.from_file, "help": "TOML file with keywords, categories and word scores"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
 }
 
@@ -66,10 +74,15 @@ _COMMANDS: dict[str, Callable[..., JobReport]] = {}
 
 
 def command(function: Callable[..., JobReport]) -> Callable[..., JobReport]:
+    """Offer a function as the sub-command of the same name."""
     _COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
 
+def _fetches(source: SourceTables, since: date | None) -> DataFrame:
+    return source["web_fetches"].where(on_days("fetched_at", since))
+
+
 def _history_points(warehouse: Warehouse) -> DataFrame:
     return price_files.points(warehouse.price_history.lines())
 
@@ -93,9 +106,11 @@ def reload_recipes(warehouse: Warehouse, source: SourceTables) -> JobReport:
 
 
 @command
-def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date, from_intake: bool = False) -> JobReport:
+def load_facts(
+    warehouse: Warehouse, source: SourceTables, run_day: date, from_intake: bool = False, since: date | None = None
+) -> JobReport:
     """Load the production and sales facts and the day's stock snapshot."""
-    return facts.load_facts(warehouse, source, run_day, from_intake)
+    return facts.load_facts(warehouse, source, run_day, from_intake, since)
 
 
 @command
@@ -125,21 +140,23 @@ def run_intake(warehouse: Warehouse, source: SourceTables, orders: str, position
 
 
 @command
-def load_power_prices(warehouse: Warehouse, source: SourceTables) -> JobReport:
+def load_power_prices(warehouse: Warehouse, source: SourceTables, since: date | None = None) -> JobReport:
     """Turn landed JSON responses into hourly prices, in the warehouse and in the CSV history."""
-    return market_prices.load_power_prices(warehouse, source["web_fetches"])
+    return market_prices.load_power_prices(warehouse, _fetches(source, since))
 
 
 @command
-def load_steel_prices(warehouse: Warehouse, source: SourceTables) -> JobReport:
+def load_steel_prices(warehouse: Warehouse, source: SourceTables, since: date | None = None) -> JobReport:
     """Store the steel quotes of landed pages."""
-    return market_prices.load_steel_prices(warehouse, source["web_fetches"])
+    return market_prices.load_steel_prices(warehouse, _fetches(source, since))
 
 
 @command
-def load_news(warehouse: Warehouse, source: SourceTables) -> JobReport:
+def load_news(
+    warehouse: Warehouse, source: SourceTables, since: date | None = None, rules: NewsRules = DEFAULT_RULES
+) -> JobReport:
     """Store the articles of landed section pages and feeds."""
-    return news.load_news(warehouse, source["web_fetches"])
+    return news.load_news(warehouse, _fetches(source, since), rules)
 
 
 @command
@@ -209,6 +226,19 @@ def follow(
     return JobReport()
 
 
+@command
+def follow_news(
+    warehouse: Warehouse,
+    inbox: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    rules: NewsRules = DEFAULT_RULES,
+) -> JobReport:
+    """Store economic articles as feed polls land in a folder."""
+    feed_news.start(warehouse, inbox, Pace(interval, files_per_batch), rules).awaitTermination()
+    return JobReport()
+
+
 @command
 def follow_orders(
     warehouse: Warehouse,
@@ -233,10 +263,11 @@ def compact(warehouse: Warehouse) -> JobReport:
 
 @command
 def list_superseded(warehouse: Warehouse) -> JobReport:
-    """Show the folders that later loads have replaced or that stopped loads left behind, for expiry."""
-    for spec in TABLES.values():
-        for path in warehouse[spec].superseded_paths():
-            print(path)
+    """Show the paths that later loads have replaced or that stopped loads left behind, for expiry."""
+    tables = [warehouse[spec] for spec in TABLES.values()]
+    paths = {path for table in tables for path in (*table.superseded_paths(), *table.loads.superseded_versions())}
+    for path in sorted(paths):
+        print(path)
     return JobReport()
 
 
@@ -248,16 +279,18 @@ def sql(warehouse: Warehouse, statement: str) -> JobReport:
 
 
 @command
-def query(source: SourceTables, name: str) -> JobReport:
-    """Run a report, or a dry run of a job, on the source tables."""
-    return JobReport(details=QUERIES[name](source.spark, source.folder))
+def query(source: SourceTables, name: str, settings: Sequence[dict] = ()) -> JobReport:
+    """Run a report, or a dry run of a job, on the whole source tables."""
+    return JobReport(details=QUERIES[name](source.spark, source.folder, **ChainMap(*settings)))
 
 
 @command
 def list_queries() -> JobReport:
-    """Show the name and purpose of every query."""
+    """Show every query's name and purpose, and its settings with their defaults."""
     for name, function in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(function)}")
+        parameters = inspect.signature(function).parameters.values()
+        defaults = (f"[{p.name}={p.default}]".lower() for p in parameters if isinstance(p.default, date | int))
+        print(f"{name}:", inspect.getdoc(function), *defaults)
     return JobReport()
 
 
@@ -273,8 +306,6 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option.replace('_', '-')}", **need, **_OPTIONS[option])
         if "warehouse" in parameters:
             sub.add_argument("--grain", choices=("day", "month"), default="day", help="size of its partitions")
-        if "source" in parameters:
-            sub.add_argument("--since", type=date.fromisoformat, help="skip reports, fetches and sales before this day")
         sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
@@ -283,23 +314,31 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> ob
     if name == "warehouse":
         return Warehouse(spark, options.warehouse, options.grain)
     if name == "source":
-        return SourceTables(spark, options.source, options.since)
+        return SourceTables(spark, options.source)
     return getattr(options, name)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if any of its steps failed."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("slabhouse").setLevel(logging.INFO)
-    names = inspect.signature(options.function).parameters
-    report = options.function(*(_argument(name, options, build_session()) for name in names))
+def _show(report: JobReport, output: str | None) -> None:
     for name, count in report.counts.items():
         print(f"{name}: {count}")
-    if report.details is not None and options.output:
-        report.details.write.parquet(options.output)
+    if report.details is not None and output:
+        report.details.write.parquet(output)
     elif report.details is not None:
         report.details.show(50, truncate=60)
     for name, error in report.failures.items():
         print(f"{name} failed: {error}")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if it or any of its steps failed."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("slabhouse").setLevel(logging.INFO)
+    names = inspect.signature(options.function).parameters
+    try:
+        report = options.function(*(_argument(name, options, build_session()) for name in names))
+    except (price_forecast.NoSavedModel, price_analysis.BadPriceLine, LoadConflict) as error:
+        print(error, file=sys.stderr)
+        return 1
+    _show(report, options.output)
     return 1 if report.failures else 0

@@ -61,6 +61,7 @@ class Folder:
         return self
 
     def remove(self) -> None:
+        """Delete the folder with all it holds. Only for folders that this run has made."""
         self._file_system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

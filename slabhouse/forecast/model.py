@@ -20,6 +20,7 @@ _SCALED_LIMITS = (-0.5, 1.5)
 
 
 def scaled(prices: np.ndarray, lowest: float, highest: float) -> np.ndarray:
+    """Prices on their market's scale from 0 to 1. A constant series becomes 0."""
     return (prices - lowest) / ((highest - lowest) or 1.0)
 
 

@@ -75,6 +75,7 @@ class _PassSums:
         return max(float(squares.sum() / self.frames.sum()), 0.0) if self.frames.any() else None
 
     def mse_after(self, step: np.ndarray) -> float | None:
+        """The mean squared error that a step of the given length per target hour would leave."""
         return self.mean(self.error_squares - 2 * step * self.error_times_move + step**2 * self.move_squares)
 
 
@@ -102,8 +103,8 @@ def fit_in_passes(segments: DataFrame, passes: int = 10) -> Iterator[Epoch]:
     """Improve one model by a conjugate gradient step per pass over the frames, starting from zero weights.
 
     The error is quadratic in the length of a step. So the pass that measures a direction also yields
-    the best length, the exact errors after the step and the next gradient. One extra pass finds the first.
-    The baseline forecasts the mean of each frame's inputs.
+    the best length, the exact errors after the step and the next gradient. The first pass, which has no
+    gradient yet, steps towards the untrained model. The baseline forecasts the mean of each frame's inputs.
     """
     watched = segments.where(F.col("split").isin(*_WATCHED_SPLITS))
 
@@ -112,14 +113,15 @@ def fit_in_passes(segments: DataFrame, passes: int = 10) -> Iterator[Epoch]:
         sums = sum_segments(watched, ["split", *_RUN], partial(_pass_rows, weights, direction), shape)
         return [_PassSums.from_rows(rows) for rows in sums]
 
-    weights = np.zeros((INPUT_POINTS, TARGET_POINTS))
-    direction = run_pass(weights, weights)[0].descent
+    weights, direction = np.zeros((INPUT_POINTS, TARGET_POINTS)), PriceModel.untrained().weights
+    last_steepness = np.zeros(TARGET_POINTS)
     for _ in range(passes):
         train, validation = run_pass(weights, direction)
         step = _ratio(train.error_times_move, train.move_squares)
         weights = weights + step * direction
         descent = train.descent - step * train.descent_change
-        direction = descent + _ratio((descent**2).sum(axis=0), (train.descent**2).sum(axis=0)) * direction
+        steepness = (descent**2).sum(axis=0)
+        direction, last_steepness = descent + _ratio(steepness, last_steepness) * direction, steepness
         yield Epoch(
             PriceModel(weights),
             train_frames=int(train.frames[0]),

@@ -4,6 +4,8 @@ All times are `timestamp_ntz`. Spark's `date_format`, `date_trunc` and `timestam
 through the session's time zone, which moves the times that it skips in spring. These expressions don't.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,7 @@ def add_hours(time: Column, hours: Column | int) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
+    """The whole clock hours from `start` to `end`."""
     return (end - start).cast("interval hour").cast("bigint")
 
 
@@ -78,6 +81,7 @@ def next_hour(time: Column) -> Column:
 
 
 def next_day(time: Column) -> Column:
+    """The date after that of a time, whatever its hour."""
     return F.date_add(time.cast("date"), 1)
 
 
@@ -85,6 +89,16 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def on_days(time: str, first_day: date | None, last_day: date | None = None) -> Column:
+    """Whether a column's time lies in a range of days, open at a missing end. The test reaches the file scan."""
+    day, inside = F.col(time).cast("date"), F.lit(True)
+    if first_day:
+        inside &= day >= first_day
+    if last_day:
+        inside &= day <= last_day
+    return inside
+
+
 def quarter_label(day: Column) -> Column:
     """A day's quarter, such as `2025-Q1`."""
     return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))

@@ -64,17 +64,24 @@ def load_stock_snapshot(warehouse: Warehouse, entries: DataFrame, run_day: date)
     return offered
 
 
-def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date, from_intake: bool = False) -> JobReport:
+def load_facts(
+    warehouse: Warehouse, source: SourceTables, run_day: date, from_intake: bool = False, since: date | None = None
+) -> JobReport:
     """Run the three fact loads. An empty or failing one is reported and doesn't stop the others.
 
     With `from_intake`, sales and stock come from the tables that the intake run keeps in this warehouse.
+    With `since`, reports and orders from before that day are left out, so that a daily run touches only
+    recent partitions. The day must lie far enough back to cover late arrivals.
     """
     report, offered = JobReport(), dict.fromkeys(_TARGETS, 0)
 
+    def reports() -> DataFrame:
+        return source["production_orders"].where(clock.on_days("start_time", since))
+
     def sales_records() -> tuple[DataFrame, DataFrame]:
         kept = (warehouse[spec].read() for spec in (ORDERS, POSITIONS))
         counted, positions = kept if from_intake else orders.counted_records(source)
-        return source.recent(counted, "order_date"), positions
+        return counted.where(clock.on_days("order_date", since)), positions
 
     def stock_entries() -> DataFrame:
         return warehouse[STOCK_LEDGER].read() if from_intake else source["stock_entries"]
@@ -86,7 +93,7 @@ def load_facts(warehouse: Warehouse, source: SourceTables, run_day: date, from_i
                 log.warning("Nothing to load into %s", _TARGETS[target].name)
 
     loads = {
-        "production": lambda: load_production(warehouse, source["production_orders"]),
+        "production": lambda: load_production(warehouse, reports()),
         "sales": lambda: load_sales(warehouse, *sales_records()),
         "stock": lambda: load_stock_snapshot(warehouse, stock_entries(), run_day),
     }
@@ -112,13 +119,8 @@ def backfill_production(
 
     A report's day is part of its key, so days don't affect each other and a range is loaded in one go.
     """
-    day = F.col("start_time").cast("date")
-    in_range = F.lit(True)
-    if first_day:
-        in_range &= day >= first_day
-    if last_day:
-        in_range &= day <= last_day
-    reports = production.corrected_reports(source["production_orders"].where(in_range))
+    in_range = source["production_orders"].where(clock.on_days("start_time", first_day, last_day))
+    reports, day = production.corrected_reports(in_range), F.col("start_time").cast("date")
     loaded = warehouse[PRODUCTION_REPORTS].upsert(reports).count
     per_day = reports.groupBy(day.alias("production_date")).agg(F.count("*").alias("rows_loaded"))
     return JobReport({"reports loaded": loaded}, per_day.orderBy("production_date"))

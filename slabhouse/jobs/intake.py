@@ -62,7 +62,7 @@ def import_positions_with_purchases(
     """Import positions and raise purchases for the new ones. Both land together or neither does."""
     with warehouse[POSITIONS].loads.begin() as load:
         positions = import_positions(warehouse, records, load)
-        raised = orders.purchases(positions.read(), warehouse[ORDERS].read(), recipes)
+        raised = orders.purchases(orders.with_order_date(positions.read(), warehouse[ORDERS].read()), recipes)
         return positions, warehouse[PURCHASES].append(raised, load)
 
 

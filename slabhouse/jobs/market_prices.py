@@ -22,9 +22,9 @@ def adopt_price_lines(warehouse: Warehouse, lines: DataFrame) -> JobReport:
     """Begin the CSV history of markets with the lines of their existing files. Markets that have one keep it."""
     history = warehouse.price_history
     with history.files.loads.begin() as load:
-        begun = history.lines().select("market_id").distinct()
-        adopted = history.append(skew_join(lines, begun, ["market_id"], "left_anti"), load)
-    return JobReport({"lines adopted": adopted.count})
+        if history.files.exists():
+            lines = skew_join(lines, history.lines().select("market_id").distinct(), ["market_id"], "left_anti")
+        return JobReport({"lines adopted": history.append(lines, load).count})
 
 
 def append_price_history(warehouse: Warehouse, hours: DataFrame) -> JobReport:

@@ -41,6 +41,7 @@ def save_model(warehouse: Warehouse, model: PriceModel) -> None:
 
 
 def load_model(warehouse: Warehouse) -> PriceModel:
+    """The saved model, which is 336 rows of weights however much data it was fitted on."""
     table = warehouse[PRICE_MODEL]
     if not table.exists():
         raise NoSavedModel(f"No price model is saved in {warehouse.folder.path}; train one first.")

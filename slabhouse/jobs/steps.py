@@ -17,6 +17,8 @@ from slabhouse.warehouse import DIM_TIME, Warehouse
 
 log = logging.getLogger(__name__)
 
+_CONFLICT_RETRIES = 4
+
 
 @dataclass
 class JobReport:
@@ -66,6 +68,8 @@ def add_time_keys(warehouse: Warehouse, rows: DataFrame) -> int:
     Loads call this before they store their facts, so that no stop leaves a fact without its time row.
     Several jobs share the dimension, so one that is overtaken by another simply adds what is still missing.
     """
-    while True:
+    table, offered = warehouse[DIM_TIME], time_rows(rows)
+    for _ in range(_CONFLICT_RETRIES):
         with suppress(LoadConflict):
-            return warehouse[DIM_TIME].insert_new(time_rows(rows)).count
+            return table.insert_new(offered).count
+    return table.insert_new(offered).count

@@ -1,8 +1,10 @@
 """News: which articles matter, what they are about and how they sound."""
 
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +62,24 @@ POSITIVE, NEUTRAL, NEGATIVE = "positiv", "neutral", "negativ"
 
 @dataclass(frozen=True)
 class NewsRules:
-    """The word lists by which articles are chosen, categorised and rated."""
+    """The word lists by which articles are chosen, categorised and rated.
+
+    Attributes:
+        keywords: A feed item is kept if it contains any of these.
+        categories: Each category's keywords. The first one listed that an article contains decides.
+        word_scores: The polarity of whole words, from -1 to 1.
+        neutral_up_to: How far an article's mean polarity may lie from 0 and still be neutral.
+    """
 
     keywords: Sequence[str] = ECONOMIC_KEYWORDS
     categories: Mapping[str, Sequence[str]] = field(default_factory=lambda: CATEGORIES)
     word_scores: Mapping[str, float] = field(default_factory=lambda: WORD_SCORES)
-    neutral_up_to: Decimal = Decimal("0.1")
+    neutral_up_to: float = 0.1
+
+    @classmethod
+    def from_file(cls, path: str) -> "NewsRules":
+        """Read the attributes from a TOML file. Those that it leaves out keep their defaults."""
+        return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
 
 DEFAULT_RULES = NewsRules()
@@ -101,7 +115,7 @@ def with_sentiment(items: DataFrame, content: Column, rules: NewsRules = DEFAULT
     scored = items.withColumn("_scores", text.word_scores(content, rules.word_scores))
     scored = scored.withColumns({"hits": F.size("_scores"), "_total": text.score_total(F.col("_scores"))})
     # The class is decided on decimal sums, so a mean that lies exactly on the limit is neutral.
-    total, limit = F.col("_total"), F.col("hits") * F.lit(rules.neutral_up_to)
+    total, limit = F.col("_total"), F.col("hits") * F.lit(Decimal(str(rules.neutral_up_to)))
     return scored.withColumns(
         {
             "polarity": or_zero(F.try_divide(total, "hits").cast("double")),

@@ -70,10 +70,14 @@ def _pick(choices: tuple[int, ...], *ids: str) -> Column:
     return F.get(F.lit(list(choices)), F.pmod(F.xxhash64(*ids), F.lit(len(choices))).cast("int"))
 
 
-def purchases(positions: DataFrame, orders: DataFrame, recipes: DataFrame) -> DataFrame:
-    """One purchase per position and recipe row of its product, for the need rounded up to whole units."""
-    dated = skew_join(positions, orders.select("order_id", "order_date"), ["order_id"])
-    return skew_join(dated, recipes, ["product_id"]).select(
+def with_order_date(positions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each position's `order_date`, which is null as long as its order is unknown."""
+    return skew_join(positions, orders.select("order_id", "order_date"), ["order_id"], "left")
+
+
+def purchases(dated_positions: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One purchase per position of a known order and recipe row of its product, rounded up to whole units."""
+    return skew_join(dated_positions.where(F.col("order_date").isNotNull()), recipes, ["product_id"]).select(
         "position_id",
         "recipe_id",
         "order_id",

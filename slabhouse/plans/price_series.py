@@ -104,6 +104,7 @@ def gaps(points: DataFrame) -> DataFrame:
 
 
 def price_ranges(points: DataFrame) -> DataFrame:
+    """Each market's `min_price` and `max_price`."""
     return points.groupBy(*MARKET).agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
 
@@ -118,6 +119,7 @@ def scale(price: Column) -> Column:
 
 
 def unscale(scaled: Column) -> Column:
+    """The inverse of `scale`."""
     return F.col("min_price") + scaled * (F.col("max_price") - F.col("min_price"))
 
 

@@ -51,6 +51,7 @@ def distribution(points: DataFrame) -> DataFrame:
 
 
 def basic_statistics(distribution: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles per market."""
     return distribution.select(
         *MARKET,
         "points",
@@ -63,6 +64,7 @@ def basic_statistics(distribution: DataFrame) -> DataFrame:
 
 
 def boxplot(distribution: DataFrame) -> DataFrame:
+    """Quartiles, whiskers at the last prices inside the fences, the median's notch and the number of outliers."""
     notch = NOTCH_FACTOR * (F.col("q3") - F.col("q1")) / F.sqrt("points")
     return distribution.select(
         *MARKET,
@@ -93,6 +95,7 @@ def _mean_by(points: DataFrame, period: Column) -> DataFrame:
 
 
 def by_hour(points: DataFrame) -> DataFrame:
+    """The mean per hour of the day, by the clock time as written."""
     return _mean_by(points, F.hour("price_time").alias("hour_of_day"))
 
 
@@ -104,6 +107,7 @@ def by_month(points: DataFrame) -> DataFrame:
 
 
 def by_weekday(points: DataFrame) -> DataFrame:
+    """The lowest, exact median, mean and highest price per day of the week, Monday being 0."""
     key = [*MARKET, "weekday_no"]
     counts = histogram(points.withColumn("weekday_no", F.weekday("price_time")), key, "price")
     return summarize(counts, key, {"median_price": 0.5}).select(

@@ -15,8 +15,8 @@ from slabhouse.operators.keyed import keep_last
 from slabhouse.operators.ordered import with_previous
 
 _BALANCE = "decimal(28,4)"
-# Ids are unique, so a block of this many bits holds about a million entries at most.
-_ALERT_BLOCK_BITS = 20
+# Ids are unique, so a block of this many bits holds 65,536 entries at most.
+_ALERT_BLOCK_BITS = 16
 
 
 def _below_minimum() -> Column:

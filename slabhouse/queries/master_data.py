@@ -73,7 +73,8 @@ def time_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
         power_prices.resample(power_json.readings(power_json.parse_responses(fetches))),
         steel_prices.hourly_prices(steel_pages.parse_pages(fetches)),
     )
-    add_time_keys(warehouse, reduce(DataFrame.union, (rows.select("time_key") for rows in users)))
+    for rows in users:
+        add_time_keys(warehouse, rows)
     return warehouse[DIM_TIME].read()
 
 

@@ -85,16 +85,17 @@ def price_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after the daily run: the next day's 24 prices for each market with enough history."""
     warehouse, points = _points_from_files(spark, data_dir)
-    price_forecast.train(warehouse, price_forecast.prepare_frames(points))
-    price_forecast.forecast_next_day(warehouse, points)
+    series = price_series.numbered(points)
+    price_forecast.train(warehouse, price_series.frame_segments(series))
+    price_forecast.forecast_next_day(warehouse, series)
     return warehouse[FACT_PRICE_FORECAST].read()
 
 
 def forecast_last_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast beside the last 24 known prices, hour by hour."""
-    points = _points(spark, data_dir)
+    series = price_series.numbered(_points(spark, data_dir))
     change = (F.col("forecast") - F.col("last_price")).alias("expected_change")
-    return scoring.next_day(points, _saved_model(price_forecast.prepare_frames(points))).select(
+    return scoring.next_day(series, _saved_model(price_series.frame_segments(series))).select(
         "market_id", "hour_offset", "last_time", "last_price", "forecast", change
     )
 

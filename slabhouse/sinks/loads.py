@@ -49,11 +49,16 @@ class Loads:
         return self.folder / "versions"
 
     def latest(self) -> Version:
+        """The version that counts now. Before the first load it is number 0, without tables."""
         versions = self._versions
         if name := versions.last_name("*.json"):
             return Version(int(name.removesuffix(".json")), json.loads(versions.read_file(name)))
         return Version(0, {})
 
+    def superseded_versions(self) -> list[str]:
+        """The paths of all version files but the latest, which nothing reads any more."""
+        return [(self._versions / name).path for name in self._versions.names("*.json")[:-1]]
+
     def names_up_to(self, version: Version) -> list[str]:
         """The loads that had landed, or lost their chance to, when `version` landed."""
         return [name for name in self.folder.names("load-*") if int(name.split("-")[1]) <= version.number]
@@ -78,6 +83,7 @@ class Loads:
             self._land(load)
 
     def _land(self, load: Load) -> None:
-        if not self._versions.create_file(f"{load.version.number:010d}.json", json.dumps(load.version.tables)):
+        number, listing = load.version.number, json.dumps(load.version.tables)
+        if self.latest().number >= number or not self._versions.create_file(f"{number:010d}.json", listing):
             load.folder.remove()
             raise LoadConflict(f"{self.folder.path} was loaded by another run in the meantime")

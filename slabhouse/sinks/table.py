@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from slabhouse.folder import Folder
 from slabhouse.operators import keyed
 from slabhouse.scratch import staged
-from slabhouse.sinks.loads import Load, Loads, Partitions
+from slabhouse.sinks.loads import Load, Loads, Partitions, Version
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ class Table:
         for load in self.loads.names_up_to(version):
             for partition in self._partitions_in(self.loads.folder / load):
                 written.setdefault(partition, []).append(load)
-        return sorted(set(self._paths(written)) - set(self._paths(version.tables.get(self.spec.name, {}))))
+        return sorted(set(self._paths(written)) - set(self._paths(self._stored(version))))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong. That is one name per day or bucket at most."""
@@ -153,8 +153,8 @@ class Table:
             if scattered := {name for name, loads in self._stored().items() if len(loads) > 1}:
                 self._store(load, self.read(scattered), replacing=scattered)
 
-    def _stored(self) -> Partitions:
-        stored = self.loads.latest().tables.get(self.spec.name, {})
+    def _stored(self, version: Version | None = None) -> Partitions:
+        stored = (version or self.loads.latest()).tables.get(self.spec.name, {})
         if any(name and not name.startswith(f"{self._partitioned_by}=") for name in stored):
             raise ValueError(f"{self.loads.folder.path} isn't partitioned by {self._partitioned_by}")
         return stored
@@ -174,6 +174,7 @@ class Table:
     def _scan(self, partitions: Partitions) -> DataFrame:
         if not partitions:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        # In text files only a line feed ends a row, so a stored line keeps any carriage return.
         reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, lineSep="\n")
         return reader.load(self._paths(partitions), self.spec.file_format)
 
@@ -220,7 +221,7 @@ class Table:
 
     def _record(self, load: Load, written: Written, replacing: Collection[str]) -> None:
         """Enter written files in the load's version, in place of what the `replacing` partitions held."""
-        stored = load.version.tables.get(self.spec.name, {})
+        stored = self._stored(load.version)
         kept = {name: loads for name, loads in stored.items() if name not in replacing}
         changed = kept | {name: [*kept.get(name, ()), load.folder.name] for name in written.partitions}
         if changed != stored:

@@ -47,6 +47,7 @@ def outcome(**faults: Column) -> Column:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The fetches whose content is loaded."""
     return parsed.where(F.col("outcome") == OK)
 
 

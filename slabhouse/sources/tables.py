@@ -1,39 +1,24 @@
 """Access to the source tables."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slabhouse.sources.schemas import SCHEMAS
 
-# The tables that grow by the hour, each with the time by which a run can pass over their old rows.
-_ROW_TIMES = {"production_orders": "start_time", "web_fetches": "fetched_at"}
-
 
 @dataclass(frozen=True)
 class SourceTables:
-    """A folder that holds each source table as the Parquet file or folder `<name>.parquet`.
-
-    With `since`, loads leave out the machine reports, fetches and sales from before that day. A daily run
-    then touches only the last days' partitions. The day must lie far enough back to cover late arrivals.
-    """
+    """A folder that holds each source table as the Parquet file or folder `<name>.parquet`."""
 
     spark: SparkSession
     folder: str
-    since: date | None = None
 
     def path_of(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
-        return self.recent(rows, _ROW_TIMES[name]) if name in _ROW_TIMES else rows
-
-    def recent(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows whose `time` isn't before the day `since`."""
-        return rows.where(F.col(time).cast("date") >= self.since) if self.since else rows
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
 
 
 def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:

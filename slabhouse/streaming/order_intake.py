@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slabhouse.jobs.steps import side_by_side
-from slabhouse.operators.joins import skew_join
 from slabhouse.plans import orders
 from slabhouse.plans.master_data import current_recipes
 from slabhouse.scratch import staged
@@ -14,6 +13,18 @@ from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
 from slabhouse.warehouse import ORDERS, POSITIONS, PURCHASES, WAITING_POSITIONS, Warehouse
 
 
+def _pending_positions(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The waiting positions and those seen for the first time, with the date of their order if it has come."""
+    positions, known, waiting = warehouse[POSITIONS], warehouse[ORDERS], warehouse[WAITING_POSITIONS].read()
+    stored, their_orders = side_by_side(
+        warehouse.spark,
+        lambda: positions.read(positions.partitions_of(records)),
+        lambda: known.read(known.partitions_of(records.select("order_id").union(waiting.select("order_id")))),
+    )
+    unseen = orders.first_complete(records, "position_id").join(stored.unionByName(waiting), "position_id", "left_anti")
+    return orders.with_order_date(waiting.unionByName(unseen), their_orders)
+
+
 def apply_records(
     warehouse: Warehouse, order_records: DataFrame, position_records: DataFrame, recipes: DataFrame
 ) -> None:
@@ -22,24 +33,18 @@ def apply_records(
     Every position seen is either stored or waiting, and both tables change in one load with the purchases.
     So a repeated position, or a repeated batch, finds its id taken.
     """
-    known, positions, waiting = warehouse[ORDERS], warehouse[POSITIONS], warehouse[WAITING_POSITIONS]
-    with positions.loads.begin() as load:
-        stored, _ = side_by_side(
+    warehouse[ORDERS].insert_new(orders.first_complete(order_records, "order_id"))
+    has_order = F.col("order_date").isNotNull()
+    with (
+        warehouse[POSITIONS].loads.begin() as load,
+        staged(_pending_positions(warehouse, position_records)) as pending,
+    ):
+        side_by_side(
             warehouse.spark,
-            lambda: positions.read(positions.partitions_of(position_records)),
-            lambda: known.insert_new(orders.first_complete(order_records, "order_id")),
+            lambda: warehouse[POSITIONS].append(pending.where(has_order), load),
+            lambda: warehouse[PURCHASES].append(orders.purchases(pending, recipes), load),
+            lambda: warehouse[WAITING_POSITIONS].reload(pending.where(~has_order), load, allow_empty=True),
         )
-        arrived = orders.first_complete(position_records, "position_id")
-        unseen = arrived.join(stored.unionByName(waiting.read()), "position_id", "left_anti")
-        with staged(waiting.read().unionByName(unseen)) as pending:
-            their_orders = known.read(known.partitions_of(pending))
-            ready, blocked = (skew_join(pending, their_orders, ["order_id"], how) for how in ("left_semi", "left_anti"))
-            side_by_side(
-                warehouse.spark,
-                lambda: positions.append(ready, load),
-                lambda: warehouse[PURCHASES].append(orders.purchases(pending, their_orders, recipes), load),
-                lambda: waiting.reload(blocked, load, allow_empty=True),
-            )
 
 
 def start(

@@ -3,8 +3,9 @@ import pytest
 
 from slabhouse.cli import main
 from slabhouse.queries.catalog import QUERIES
+from slabhouse.warehouse import FEED_NEWS, NEWS
 from tests.odd_rows import OddRows
-from tests.support import power_body, price_lines, rows_of, write_rows
+from tests.support import feed_body, feed_item, fetch, power_body, price_lines, rows_of, write_rows
 
 
 @pytest.fixture
@@ -60,7 +61,32 @@ def test_a_day_of_scheduled_runs(run, source, tmp_path):
     before = run(*sizes)
     run("compact")
     assert run(*sizes) == before
-    assert "/orders/load-0000000001-" in run("list-superseded")
+    superseded = run("list-superseded")
+    assert "/orders/load-0000000001-" in superseded
+    assert "/orders/versions/0000000002.json" in superseded
+    assert "/orders/versions/0000000003.json" not in superseded
+
+
+def test_news_can_be_loaded_since_a_day_and_by_other_word_lists(run, warehouse, source, tmp_path):
+    rules = ("--rules", tmp_path / "rules.toml")
+    rules[1].write_text('keywords = ["coal"]\n[categories]\nFuel = ["coal"]\n[word_scores]\ncheap = 0.4')
+    polls = [
+        fetch(number, "news_feed", feed_body(feed_item(link, "Coal is cheap"), feed_item("steel")), fetched_at)
+        for number, (link, fetched_at) in enumerate({"old": "2025-02-28 23:59", "new": "2025-03-01"}.items())
+    ]
+    write_rows(tmp_path / "inbox/1.parquet", "web_fetches", polls[1:])
+
+    run("load-news", "--source", source.put(web_fetches=polls).folder, "--since", "2025-03-01", *rules)
+    run("follow-news", "--inbox", tmp_path / "inbox", *rules)
+    for spec in (NEWS, FEED_NEWS):
+        assert rows_of(warehouse[spec].read(), "link", "category", "sentiment") == [("new", "Fuel", "positiv")]
+
+
+def test_a_query_takes_settings(source, capsys):
+    source.put(stock_entries=[(1, 7, 10, 5, "2025-06-01")])
+    arguments = ["--name", "stock_as_of_entries", "--source", source.folder, "--settings", "day=2025-06-02"]
+    assert main(["query", *arguments]) == 0
+    assert "2025-06-01" in capsys.readouterr().out
 
 
 def test_a_failed_step_shows_in_the_exit_status(run, source):
@@ -68,6 +94,11 @@ def test_a_failed_step_shows_in_the_exit_status(run, source):
     assert "product failed" in run("load-dimensions", "--source", source.folder, status=1)
 
 
+def test_a_forecast_without_a_model_fails_with_advice(warehouse, capsys):
+    assert main(["forecast-prices", "--warehouse", warehouse.folder.path]) == 1
+    assert "train one first" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_written_out(spark, source, tmp_path, capsys):
     assert main(["list-queries"]) == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -13,7 +13,6 @@ from slabhouse.plans.master_data import current_recipes
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.queries.dry_run import RUN_DAY, as_csv_files
 from slabhouse.sources.price_files import HEADER
-from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import Warehouse
 from tests.odd_rows import OddRows
 from tests.support import (
@@ -135,7 +134,7 @@ def test_facts_can_follow_what_the_intake_has_booked(warehouse, source):
     assert rows_of(warehouse[tables.FACT_STOCK].read(), "material_id", "quantity") == [(5, Decimal("-2.5"))]
 
 
-def test_a_run_since_a_day_leaves_the_earlier_days_alone(spark, warehouse, source):
+def test_a_run_since_a_day_leaves_the_earlier_days_alone(warehouse, source):
     def load(amount, since=None):
         starts = ("2025-04-28 23:59", "2025-04-29 00:00")
         source.put(
@@ -143,7 +142,7 @@ def test_a_run_since_a_day_leaves_the_earlier_days_alone(spark, warehouse, sourc
             customer_orders=[(n, n, 1, start[:10], 9, RUN_DAY) for n, start in enumerate(starts)],
             order_positions=[(n, n, 1, amount, 9, n) for n in range(2)],
         )
-        facts.load_facts(warehouse, SourceTables(spark, source.folder, since), RUN_DAY)
+        facts.load_facts(warehouse, source, RUN_DAY, since=since)
         return warehouse[tables.FACT_PRODUCTION].live_paths()[0]
 
     assert load(1) == load(2, since=day("2025-04-29"))

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from slabhouse.functions.clock import on_days
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders
 from slabhouse.queries.catalog import QUERIES
-from tests.support import settings
+from tests.support import day, settings
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -88,6 +89,13 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
     assert pushed in plan_of(name)
 
 
+def test_a_range_of_days_reaches_the_scan(spark, source, capsys):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        source["web_fetches"].where(on_days("fetched_at", day("2025-04-29"), day("2025-04-30"))).explain()
+    pushed = "GreaterThanOrEqual(fetched_at,2025-04-29T00:00), LessThan(fetched_at,2025-05-01T00:00)"
+    assert pushed in capsys.readouterr().out
+
+
 def test_de_duplication_reads_only_the_columns_that_are_used(plan_of):
     (read_schema,) = re.findall(r"ReadSchema: (\S+)", plan_of("production_load_bands"))
     assert "load_pct" in read_schema

@@ -1,3 +1,4 @@
+import random
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -91,6 +92,21 @@ def test_an_empty_batch_changes_nothing(warehouse, batch, spec, change):
     assert set(Path(warehouse.folder.path).rglob("*")) == files
 
 
+@pytest.mark.parametrize("spec", [PLAIN, replace(BY_DAY, rows_move=True), BY_BUCKET], ids=lambda spec: spec.name)
+def test_any_series_of_loads_leaves_what_a_dictionary_would_hold(warehouse, batch, spec):
+    table, draw, expected = warehouse[replace(spec, insert_only=("title",))], random.Random(spec.name), {}
+    for step in range(10):
+        ids = draw.sample(range(6), draw.randrange(4))
+        rows = {key: (key, draw.choice((MONDAY, TUESDAY)), draw.choice((None, str(step))), step) for key in ids}
+        if step % 5 == 4:
+            table.reload(batch(*rows.values()))
+            expected = rows or expected
+        else:
+            table.upsert(batch(*rows.values()))
+            expected |= {key: (*row[:2], expected.get(key, row)[2], step) for key, row in rows.items()}
+        assert rows_of(table.read()) == sorted(expected.values())
+
+
 @pytest.mark.parametrize("grain", ["day", "month"])
 def test_replacing_days_clears_them_and_keeps_the_others(spark, tmp_path, batch, grain):
     table = Warehouse(spark, str(tmp_path), grain)[BY_DAY]
@@ -101,10 +117,12 @@ def test_replacing_days_clears_them_and_keeps_the_others(spark, tmp_path, batch,
         table.replace_days(batch(), TUESDAY, MONDAY)
 
 
-def test_a_change_of_grain_is_refused(spark, warehouse, batch):
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_a_change_of_grain_is_refused(spark, warehouse, batch, change):
     warehouse[BY_DAY].append(batch(*FIRST))
     with pytest.raises(ValueError, match="isn't partitioned by month"):
-        Warehouse(spark, warehouse.folder.path, "month")[BY_DAY].upsert(batch(*FIRST))
+        getattr(Warehouse(spark, warehouse.folder.path, "month")[BY_DAY], change)(batch(*FIRST))
+    assert rows_of(warehouse[BY_DAY].read()) == FIRST
 
 
 @every_layout
@@ -148,6 +166,17 @@ def test_an_overtaken_load_fails_instead_of_losing_rows(warehouse, batch):
     assert rows_of(table.read()) == [FIRST[1]]
 
 
+def test_an_overtaken_load_also_fails_after_old_versions_have_been_expired(warehouse, batch):
+    table = warehouse[PLAIN]
+    with pytest.raises(LoadConflict), table.loads.begin() as load:
+        table.append(batch((3, MONDAY, "slow", 3)), load)
+        for row in FIRST:
+            table.append(batch(row))
+        (expired,) = table.loads.superseded_versions()
+        Path(expired).unlink()
+    assert rows_of(table.read()) == FIRST
+
+
 @every_layout
 def test_only_folders_that_no_longer_count_are_listed_for_expiry(warehouse, batch, spec):
     table = warehouse[spec]
