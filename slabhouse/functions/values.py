@@ -19,9 +19,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def parse_whole_json(text: Column) -> Column:
-    """A JSON text as a variant; null unless the whole text is valid.
+def parse_whole_json(text: Column, data_type: str = "variant") -> Column:
+    """A struct whose `content` is a JSON text read as `data_type`; null unless the whole text is valid.
 
+    Parts of the content that don't fit the type are null.
     Spark's parsers stop after the first value and ignore what follows. Parsing `[text, mark]`
     instead finds the mark in second place only if the text held exactly one value.
     """
@@ -30,7 +31,7 @@ def parse_whole_json(text: Column) -> Column:
         pair,
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(parsed, "$[0]", "variant"),
+            F.struct(F.try_variant_get(parsed, "$[0]", data_type).alias("content")),
         ),
     )
 

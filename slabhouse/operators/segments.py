@@ -35,7 +35,6 @@ def cut_segments(
     grouped = (
         series.withColumn("_segment", F.explode(segment_numbers))
         .where(F.col("_segment") >= 0)
-        .repartition(*key, "_segment")
         .groupBy(*key, "_segment")
         .agg(F.sort_array(F.collect_list(F.struct(position, *values))).alias("_run"))
         .withColumn("first_no", F.col("_run")[0][position])

@@ -155,15 +155,24 @@ def frame_segments(series: DataFrame) -> DataFrame:
     A run's `times` and `prices` hold the points of its frames once each. Its first frame is `first_no`,
     and it has as many frames as windows of 360 points fit. Every frame is in exactly one run.
     """
-    point_no, overlap = F.col("point_no"), FRAME_POINTS - 1
-    needed_by = [
-        F.when((first < end) & (point_no >= first) & (point_no < end + overlap), name)
+    overlap = FRAME_POINTS - 1
+    segments = cut_segments(series, [*MARKET, "points"], "point_no", ["price_time", "price"], overlap)
+    start, stop = F.col("first_no"), F.col("first_no") + F.size("price") - overlap
+    shares = (
+        F.struct(F.lit(name).alias("split"), F.greatest(first, start).alias("first"), F.least(end, stop).alias("end"))
         for name, (first, end) in split_frames(F.col("points")).items()
-    ]
-    by_split = series.withColumn("split", F.explode(F.array(*needed_by))).dropna(subset="split")
-    runs = cut_segments(by_split, [*MARKET, "points", "split"], "point_no", ["price_time", "price"], overlap)
-    runs = runs.withColumnsRenamed({"price_time": "times", "price": "prices"})
-    return with_price_range(runs.where(F.size("prices") >= FRAME_POINTS), series)
+    )
+    first, end = F.col("first"), F.col("end")
+    place, length = (first - start + 1).cast("int"), (end - first + overlap).cast("int")
+    runs = segments.select("*", F.inline(F.array(*shares))).where(first < end).select(
+        *MARKET,
+        "points",
+        "split",
+        first.alias("first_no"),
+        F.slice("price_time", place, length).alias("times"),
+        F.slice("price", place, length).alias("prices"),
+    )
+    return with_price_range(runs, series)
 
 
 def frames(segments: DataFrame) -> DataFrame:

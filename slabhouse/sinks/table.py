@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 Grain = Literal["day", "month"]
 
 _WHOLE_TABLE = ""
+# Ranges of ids wrap around at this many buckets, so that scattered ids can't multiply the files without limit.
+_BUCKETS = {"day": 1024, "month": 16}
 _WRITERS_PER_BUCKET = 32
 
 
@@ -36,7 +38,7 @@ class TableSpec:
         key: The columns that identify a row.
         insert_only: Columns that an upsert leaves as they were first stored.
         day: SQL for a row's day, never null, if the table is partitioned by the calendar.
-        bucket: SQL for a row's bucket number, if it is partitioned by key.
+        bucket: SQL for the number of a row's range of ids, if the table is partitioned by key.
         rows_move: Whether an update can change a row's partition.
         group: A name shared by tables whose changes can land in one load.
     """
@@ -73,7 +75,8 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
         self.loads = Loads(root / (spec.group or spec.name))
-        self._partitioned_by = grain if spec.day else "bucket" if spec.bucket else None
+        self._buckets = _BUCKETS[grain]
+        self._partitioned_by = grain if spec.day else f"bucket_of_{self._buckets}" if spec.bucket else None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those named by `partitions_of`."""
@@ -182,8 +185,10 @@ class Table:
         return rows.select(*self.schema.names).to(self.schema)
 
     def _partition(self) -> Column:
-        value = F.expr(self.spec.day or self.spec.bucket or "0")
-        return F.trunc(value, "month") if self._partitioned_by == "month" else value
+        if self.spec.day:
+            day = F.expr(self.spec.day)
+            return F.trunc(day, "month") if self._partitioned_by == "month" else day
+        return F.pmod(F.expr(self.spec.bucket or "0"), self._buckets)
 
     def _names(self, values: Iterable[date | int]) -> set[str]:
         return {f"{self._partitioned_by}={value}" if self._partitioned_by else _WHOLE_TABLE for value in values}

@@ -15,14 +15,14 @@ EXACT_PRICE = "decimal(33,18)"
 
 def parse_responses(fetches: DataFrame) -> DataFrame:
     """One row per power price fetch, with its `outcome` and the `elements` of its data array."""
-    parsed = compute_once(responses.of_kind(fetches, "power_price"), document=parse_whole_json(F.col("body")))
-    parsed = compute_once(parsed, elements=F.try_variant_get("document", "$", RESPONSE_SCHEMA)["data"])
+    document, elements = parse_whole_json(F.col("body"), RESPONSE_SCHEMA), F.col("document.content.data")
+    parsed = compute_once(responses.of_kind(fetches, "power_price"), document=document)
     outcome = responses.outcome(
         no_market=F.col("market_id").isNull(),
         invalid_json=F.col("document").isNull(),
-        empty=F.coalesce(F.array_size("elements"), F.lit(0)) == 0,
+        empty=F.coalesce(F.array_size(elements), F.lit(0)) == 0,
     )
-    return parsed.select(*responses.FETCH_ORDER, "market_id", outcome, "elements")
+    return parsed.select(*responses.FETCH_ORDER, "market_id", outcome, elements.alias("elements"))
 
 
 def readings(parsed: DataFrame) -> DataFrame:

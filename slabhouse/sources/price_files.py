@@ -16,9 +16,9 @@ from slabhouse.operators.parsing import compute_once
 FIELDS = {
     "day": german.DAY,
     "start": german.TIME_OF_DAY,
-    "start_zone": "[^;]*+",
-    "end": "[^;]*+",
-    "end_zone": "[^;]*+",
+    "start_zone": "[^;]*",
+    "end": "[^;]*",
+    "end_zone": "[^;]*",
     "price": german.NUMBER,
 }
 # What new files and lines are written with. The zone label is the same all year.

@@ -27,7 +27,7 @@ def parse_pages(fetches: DataFrame) -> DataFrame:
     pages = compute_once(responses.of_kind(fetches, "steel_price"), chart_text=_chart_data(F.col("body")))
     pages = compute_once(pages, chart=parse_whole_json(F.col("chart_text")))
     # A page shows 0 when it has no quote.
-    price = F.nullif(json_number(F.try_variant_get("chart", "$[0].value", "variant")), F.lit(0.0))
+    price = F.nullif(json_number(F.try_variant_get("chart.content", "$[0].value", "variant")), F.lit(0.0))
     outcome = responses.outcome(
         no_chart_data=F.col("chart_text").isNull(),
         invalid_json=F.col("chart").isNull(),

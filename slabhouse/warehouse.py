@@ -13,8 +13,9 @@ from slabhouse.sources.schemas import SCHEMAS
 class Warehouse:
     """All stored state under one folder: `warehouse[FACT_SALES]` is a table.
 
-    `grain` is the size of calendar partitions and must stay the same for a folder. Days keep daily
-    loads small; months give fewer files where volumes are low or a history is loaded all at once.
+    `grain` is the size of partitions and must stay the same for a folder. 'day' keeps daily loads small.
+    'month', which also has fewer id buckets, gives fewer files where volumes are low or a history is
+    loaded all at once.
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
@@ -37,8 +38,8 @@ class Warehouse:
 
 
 def _id_range(column: str) -> str:
-    """Buckets of neighbouring ids. Ids are handed out in rising order, so new rows touch few buckets."""
-    return f"pmod(shiftright({column}, 24), 4096)"
+    """Ranges of 16 million neighbouring ids. Where ids are handed out in rising order, new rows touch few."""
+    return f"shiftright({column}, 24)"
 
 
 def _report_part(name: str, columns: str) -> TableSpec:

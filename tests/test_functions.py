@@ -102,7 +102,8 @@ def test_trimming_takes_all_white_space_but_only_at_the_ends(spark):
 def test_json_must_be_valid_to_its_end(spark):
     invalid = ('{"a":1} x', '{"a":1}}', "[1],[2]", "[1]]", "{'a':1}", '{"a":NaN}', '{"a":', "", None)
     cases = {' {"a": 1}\n': '{"a":1}', "[]": "[]"} | dict.fromkeys(invalid)
-    check(spark, lambda body: F.to_json(values.parse_whole_json(body)), cases)
+    check(spark, lambda body: F.to_json(values.parse_whole_json(body).content), cases)
+    check(spark, lambda body: values.parse_whole_json(body, "int").isNull(), {body: body in invalid for body in cases})
 
 
 def test_only_json_numbers_are_numbers(spark):

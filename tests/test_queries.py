@@ -25,6 +25,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+GUARANTEES = {}
 
 
 class Data:
@@ -62,26 +63,10 @@ def mean_square(errors):
     return (errors**2).mean()
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, data):
-    """The selected comparisons with SQL, run four at a time, since one alone leaves most cores idle."""
-
-    def compare(name):
-        assert_matches(data.run(name), sql_result(data.folder, STATEMENTS[name]))
-
-    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in STATEMENTS if name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
-
-
-def test_every_query_without_sql_has_a_test_of_its_own():
-    assert [name for name in QUERIES if name not in STATEMENTS and f"test_{name}" not in globals()] == []
+def guarantee(check):
+    """Register the check of the query of the same name, whose result SQL can't state."""
+    GUARANTEES[check.__name__] = check
+    return check
 
 
 def check_purchases(data, name, statement):
@@ -97,11 +82,13 @@ def check_purchases(data, name, statement):
             assert list(counts.values()) == pytest.approx([counts.total() / len(allowed)] * len(allowed), rel=0.1)
 
 
-def test_purchase_order_creation(data):
+@guarantee
+def purchase_order_creation(data):
     check_purchases(data, "purchase_order_creation", intake_sql.PURCHASED_QUANTITIES)
 
 
-def test_stream_order_intake(data):
+@guarantee
+def stream_order_intake(data):
     check_purchases(data, "stream_order_intake", streams_sql.STREAMED_PURCHASE_QUANTITIES)
 
 
@@ -121,22 +108,26 @@ def check_quantile_estimates(data, name, statement):
             assert (values <= estimate).sum() >= (share - 0.001) * count - 1
 
 
-def test_price_quantiles_approx(data):
+@guarantee
+def price_quantiles_approx(data):
     check_quantile_estimates(data, "price_quantiles_approx", price_analysis_sql.PRICES_BY_MONTH_START)
 
 
-def test_scrap_share_quantiles_approx(data):
+@guarantee
+def scrap_share_quantiles_approx(data):
     check_quantile_estimates(data, "scrap_share_quantiles_approx", production_sql.SCRAP_SHARES)
 
 
-def test_active_customers_approx(data):
+@guarantee
+def active_customers_approx(data):
     result = data.result("active_customers_approx", "order_date")
     exact = data.sql(sales_sql.EXACT_ACTIVE_CUSTOMERS, "order_date")
     assert_close(result.order_count, exact.order_count)
     assert (abs(result.customers - exact.customers) <= 0.03 * exact.customers).all()
 
 
-def test_price_model_training(data):
+@guarantee
+def price_model_training(data):
     result = data.result("price_model_training", "split")
     splits = data.sql(price_forecast_sql.FRAME_BASELINES, "split").groupby("split")
     assert_close(result.frames, splits.size())
@@ -146,7 +137,8 @@ def test_price_model_training(data):
         assert (result.mse < 0.7 * result.baseline_mse).all()
 
 
-def test_price_model_evaluation(data):
+@guarantee
+def price_model_evaluation(data):
     result = data.result("price_model_evaluation", "market_id")
     held_out = data.sql(price_forecast_sql.FRAME_BASELINES, "market_id").query("split != 'train'")
     baseline = (held_out.last_day_mse * held_out.width**2).groupby("market_id")
@@ -158,7 +150,8 @@ def test_price_model_evaluation(data):
         assert result.mse @ result.test_frames < 0.7 * (result.baseline_mse @ result.test_frames)
 
 
-def test_price_model_learning_curve(data):
+@guarantee
+def price_model_learning_curve(data):
     curve = data.result("price_model_learning_curve", "epoch")
     frames = data.sql(price_forecast_sql.FRAME_BASELINES, "market_id")
     train = frames.query("split == 'train'")
@@ -175,7 +168,8 @@ def test_price_model_learning_curve(data):
         assert curve.validation_mse[10] < curve.validation_mse[1]
 
 
-def test_price_forecast_job(data):
+@guarantee
+def price_forecast_job(data):
     result = data.result("price_forecast_job", "market_id", "time_key")
     windows = data.sql(price_forecast_sql.PRICE_LATEST_WINDOW, "market_id").query("complete")
     hours = [(market, f"{day}:{hour:02d}-00") for market, day in windows.forecast_day.items() for hour in range(24)]
@@ -185,7 +179,8 @@ def test_price_forecast_job(data):
     assert ranged.forecast.between(ranged.min_price - width, ranged.max_price + width).all()
 
 
-def test_forecast_last_day_comparison(data):
+@guarantee
+def forecast_last_day_comparison(data):
     result = data.result("forecast_last_day_comparison", "market_id", "hour_offset")
     series = data.sql(price_analysis_sql.PRICE_HISTORY_READ, "market_id", "point_no")
     last_day = series[series.groupby("market_id").price.transform("size") >= 336].groupby("market_id").tail(24)
@@ -196,7 +191,8 @@ def test_forecast_last_day_comparison(data):
     np.testing.assert_allclose(result.forecast, stored.forecast)
 
 
-def test_forecast_day_backtest(data):
+@guarantee
+def forecast_day_backtest(data):
     result = data.result("forecast_day_backtest", "market_id", "hour_of_day")
     sliced = data.sql(price_forecast_sql.PRICE_BACKTEST_SLICE, "market_id", "relative_no")
     markets = [market for market, number in sliced.index if number == 0 and (market, -336) in sliced.index]
@@ -212,7 +208,8 @@ def test_forecast_day_backtest(data):
         assert mean_square(result.forecast - result.actual) < 0.7 * mean_square(result.input_mean - result.actual)
 
 
-def test_forecast_test_pairs(data):
+@guarantee
+def forecast_test_pairs(data):
     key = ("market_id", "frame_no", "hour_offset")
     result, expected = data.result("forecast_test_pairs", *key), data.sql(price_forecast_sql.TEST_TARGETS, *key)
     assert_close(result.actual, expected.actual)
@@ -222,7 +219,8 @@ def test_forecast_test_pairs(data):
         assert mean_square(result.forecast - result.actual) < 0.7 * mean_square(expected.day_before - result.actual)
 
 
-def test_forecast_error_by_horizon(data):
+@guarantee
+def forecast_error_by_horizon(data):
     result = data.result("forecast_error_by_horizon", "hour_offset")
     targets = data.sql(price_forecast_sql.TEST_TARGETS, "hour_offset")
     pairs = data.result("forecast_test_pairs", "hour_offset")
@@ -231,10 +229,32 @@ def test_forecast_error_by_horizon(data):
     assert_close(result.rmse**2, (pairs.forecast - pairs.actual).groupby("hour_offset").agg(mean_square))
 
 
-def test_forecast_sample_frame(data):
+@guarantee
+def forecast_sample_frame(data):
     key = ("market_id", "frame_no", "hour_offset")
     result, targets = data.result("forecast_sample_frame", *key), data.sql(price_forecast_sql.TEST_TARGETS, *key)
     assert_close(result.groupby("market_id").test_frames.sum(), targets.groupby("market_id").size())
     assert (result.groupby(["market_id", "frame_no"]).size() == 24).all()
     assert_close(result.actual, targets.actual[result.index])
     assert np.isfinite(result.forecast).all()
+
+
+def check_query(data, name):
+    if name in STATEMENTS:
+        assert_matches(data.run(name), sql_result(data.folder, STATEMENTS[name]))
+    else:
+        GUARANTEES[name](data)
+
+
+@pytest.fixture(scope="module")
+def checks(request, data):
+    """The checks of the selected queries, run four at a time, since one alone leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check_query, data, name) for name in QUERIES if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql_or_keeps_its_guarantees(checks, name):
+    checks[name].result()

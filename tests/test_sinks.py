@@ -117,12 +117,20 @@ def test_replacing_days_clears_them_and_keeps_the_others(spark, tmp_path, batch,
         table.replace_days(batch(), TUESDAY, MONDAY)
 
 
+@pytest.mark.parametrize("spec, other", [(BY_DAY, "month"), (BY_BUCKET, "bucket_of_16")])
 @pytest.mark.parametrize("change", ["append", "upsert"])
-def test_a_change_of_grain_is_refused(spark, warehouse, batch, change):
-    warehouse[BY_DAY].append(batch(*FIRST))
-    with pytest.raises(ValueError, match="isn't partitioned by month"):
-        getattr(Warehouse(spark, warehouse.folder.path, "month")[BY_DAY], change)(batch(*FIRST))
-    assert rows_of(warehouse[BY_DAY].read()) == FIRST
+def test_a_change_of_grain_is_refused(spark, warehouse, batch, change, spec, other):
+    warehouse[spec].append(batch(*FIRST))
+    with pytest.raises(ValueError, match=f"isn't partitioned by {other}"):
+        getattr(Warehouse(spark, warehouse.folder.path, "month")[spec], change)(batch(*FIRST))
+    assert rows_of(warehouse[spec].read()) == FIRST
+
+
+def test_scattered_ids_share_a_limited_number_of_buckets(spark, tmp_path, batch):
+    table = Warehouse(spark, str(tmp_path), "month")[BY_BUCKET]
+    rows = batch(*((number * 1_000_003, MONDAY, "a", 1) for number in range(-50, 50)))
+    assert [table.insert_new(rows).count for _ in range(2)] == [100, 0]
+    assert len(table.live_paths()) == 16
 
 
 @every_layout
