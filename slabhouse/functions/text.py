@@ -1,5 +1,6 @@
 """Trimming, keyword matching and word scoring."""
 
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ from slabhouse.functions.values import constant, let
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 _SCORE = "decimal(18,6)"
+_ENTRIES_PER_MAP = 10
 
 
 def trimmed(text: Column) -> Column:
@@ -19,8 +21,15 @@ def trimmed(text: Column) -> Column:
 
 
 def lookup(key: Column, values: Mapping[str, object], value_type: str = "string") -> Column:
-    """The value of `key` in a constant mapping, or null."""
-    return F.try_element_at(constant(dict(values), f"map<string, {value_type}>"), key)
+    """The value of `key` in a constant mapping, or null.
+
+    Spark searches a map entry by entry, so a long mapping is cut by checksum into short ones.
+    """
+    maps: list[dict] = [{} for _ in range(len(values) // _ENTRIES_PER_MAP + 1)]
+    for name, value in values.items():
+        maps[zlib.crc32(name.encode()) % len(maps)][name] = value
+    place = (F.crc32(key.cast("binary")) % len(maps)).cast("int")
+    return F.try_element_at(F.get(constant(maps, f"array<map<string, {value_type}>>"), place), key)
 
 
 def keywords_in(text: Column, keywords: Iterable[str]) -> Column:
@@ -37,8 +46,7 @@ def word_scores(text: Column, scores: Mapping[str, float]) -> Column:
     lowered = {word.lower(): float(score) for word, score in scores.items()}
     # Words are cut out before lowering, which can turn one letter into a letter and a mark.
     words = F.split(F.lower(F.regexp_replace(text, r"\P{L}+", " ")), " ")
-    listed = F.filter(words, lambda word: word.isin(list(lowered)))
-    return F.transform(listed, lambda word: lookup(word, lowered, _SCORE))
+    return F.array_compact(F.transform(words, lambda word: lookup(word, lowered, _SCORE)))
 
 
 def score_total(scores: Column) -> Column:

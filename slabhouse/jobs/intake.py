@@ -1,5 +1,6 @@
 """The daily intake: new orders and positions, the purchases that they raise, and the day's stock."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -25,6 +26,8 @@ from slabhouse.warehouse import (
     Warehouse,
 )
 
+log = logging.getLogger(__name__)
+
 # The tables that the intake adds to, each with the column that its report sums.
 _TARGETS = {
     "orders": (ORDERS, "order_total"),
@@ -80,7 +83,10 @@ def book_stock(warehouse: Warehouse, movements: DataFrame, run_day: date) -> Wri
 def adopt(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     """Fill a still empty table with rows that were kept elsewhere. Columns that they lack are null."""
     table = warehouse[spec]
-    return 0 if table.exists() else table.append(rows.to(table.schema)).count
+    if table.exists():
+        log.warning("%s already holds rows, so none are taken over", spec.name)
+        return 0
+    return table.append(rows.to(table.schema)).count
 
 
 def take_over(warehouse: Warehouse, source: SourceTables, last_day: date) -> JobReport:

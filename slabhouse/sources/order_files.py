@@ -19,11 +19,10 @@ _FORMAT = {"header": True, "dateFormat": "yyyy-MM-dd"}
 
 
 def read_order_files(spark: SparkSession, table: OrderTable, path: str) -> DataFrame:
-    """Read one file, or a folder of files in name order. A value that can't be read becomes null."""
+    """Read a file, a folder or a glob pattern, in path order. A value that can't be read becomes null."""
     fields = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name != "line_no"]
     scan = spark.read.schema(StructType(fields)).options(mode="PERMISSIVE", **_FORMAT).csv(path)
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    return number_file_rows(scan.withColumn("_folder", folder), ["_folder"], "line_no").drop("_folder")
+    return number_file_rows(scan.withColumn("_table", F.lit(table)), ["_table"], "line_no").drop("_table")
 
 
 def write_order_files(records: DataFrame, path: str) -> None:

@@ -99,6 +99,12 @@ def test_trimming_takes_all_white_space_but_only_at_the_ends(spark):
     check(spark, text.trimmed, {"\n\t a \n b\r\N{NO-BREAK SPACE}": "a \n b", "  ": "", None: None})
 
 
+def test_a_long_word_list_is_searched_in_full(spark):
+    scores = {f"wört{number}": number for number in range(30_000)}
+    cases = {word: scores.get(word) for word in (*list(scores)[::97], "wört", "", None)}
+    check(spark, lambda word: text.lookup(word, scores, "int"), cases)
+
+
 def test_json_must_be_valid_to_its_end(spark):
     invalid = ('{"a":1} x', '{"a":1}}', "[1],[2]", "[1]]", "{'a':1}", '{"a":NaN}', '{"a":', "", None)
     cases = {' {"a": 1}\n': '{"a":1}', "[]": "[]"} | dict.fromkeys(invalid)

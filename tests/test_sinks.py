@@ -224,6 +224,9 @@ def test_the_price_history_returns_its_lines_as_they_were(spark, warehouse):
     assert rows_of(warehouse.price_history.lines()) == []
     assert warehouse.price_history.append(frame(spark, "price_history", lines)).count == 4
     assert rows_of(warehouse.price_history.lines()) == lines
+    warehouse.price_history.append(frame(spark, "price_history", [(10**16, 22, "later")]))
+    warehouse.price_history.files.compact()
+    assert rows_of(warehouse.price_history.lines()) == [*lines, (10**16, 22, "later")]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -80,6 +80,14 @@ def test_order_files_are_read_by_position_in_file_order(spark, tmp_path):
     ]
 
 
+def test_order_lines_are_numbered_on_across_folders(spark, tmp_path):
+    for month in (1, 2):
+        (tmp_path / f"2025-0{month}").mkdir()
+        (tmp_path / f"2025-0{month}/orders.csv").write_text(f"a,b,c,d,e\n7,{month},2025-01-02,5.00,2025-01-25\n")
+    records = read_order_files(spark, "customer_orders", f"{tmp_path}/*/orders.csv")
+    assert rows_of(records, "line_no", "customer_id") == [(1, 1), (2, 2)]
+
+
 def test_order_records_survive_being_written_and_read(spark, tmp_path):
     rows = [(1, 5, 1, -3, Decimal("-0.10"), 9), (2, None, None, None, None, None), (3, 5, 2, 0, None, 9)]
     write_order_files(frame(spark, "order_positions", rows[::-1]), str(tmp_path / "out"))
