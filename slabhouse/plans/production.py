@@ -34,9 +34,11 @@ def corrected_reports(reports: DataFrame) -> DataFrame:
 
 def operating_hours(reports: DataFrame, maintenance: tuple[int, int] = MAINTENANCE_OPERATING_HOURS) -> DataFrame:
     """Count each machine's reported hours, and zero the measures of those in its maintenance interval."""
-    hour_start = F.col("hour_start")
+    hour_start, measures = F.col("hour_start"), ("load_pct", *AMOUNTS)
     hourly = reports.withColumn("hour_start", clock.floor_hour(F.col("start_time")))
     hourly = keep_last(hourly, ["machine_id", "hour_start"], ["production_id"])
+    # Counting reads the hours twice, and writing them costs less than de-duplicating them again.
+    hourly = materialize(hourly.select("machine_id", hour_start, *measures))
     counted = running_total(
         hourly, ["machine_id"], "hour_start", clock.month_start(hour_start), F.lit(1), "operating_hours"
     )
@@ -46,7 +48,7 @@ def operating_hours(reports: DataFrame, maintenance: tuple[int, int] = MAINTENAN
         hour_start,
         "operating_hours",
         in_maintenance.alias("in_maintenance"),
-        *(F.when(in_maintenance, 0).otherwise(F.col(name)).alias(name) for name in ("load_pct", *AMOUNTS)),
+        *(F.when(in_maintenance, 0).otherwise(F.col(name)).alias(name) for name in measures),
     )
 
 

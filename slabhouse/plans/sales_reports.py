@@ -30,7 +30,11 @@ def total_mismatches(orders: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(sales: DataFrame, countries: DataFrame, product_types: DataFrame) -> DataFrame:
-    """Revenue by quarter, country and product type. Subtotals have a lower `depth` and show 'ALL'."""
+    """Revenue by quarter, country and product type. Subtotals have a lower `depth` and show 'ALL'.
+
+    An order has one quarter and one country. So orders are counted for the two finest depths only, and the
+    others add up from those, which shuffles about half the rows that a plain `rollup` would.
+    """
     levels = {
         "order_quarter": quarter_label(F.col("order_date")),
         "country": F.coalesce("country", F.lit(UNKNOWN)),
@@ -38,13 +42,25 @@ def revenue_rollup(sales: DataFrame, countries: DataFrame, product_types: DataFr
     }
     described = skew_join(sales, countries, ["customer_id"], "left")
     described = skew_join(described, product_types, ["product_id"], "left").withColumns(levels)
-    totals = described.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+    finest = described.groupingSets([list(levels), ["order_quarter", "country"]], *levels).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("quantity"),
         F.sum("line_total").alias("revenue"),
     )
-    return totals.fillna("ALL").select("depth", *levels, "order_count", "quantity", "revenue")
+    depths = F.when(F.col("product_type").isNull(), F.lit([0, 1, 2])).otherwise(F.lit([3]))
+    labels = (
+        F.when(F.col("depth") >= depth, F.col(name)).otherwise("ALL").alias(name)
+        for depth, name in enumerate(levels, start=1)
+    )
+    return (
+        finest.withColumn("depth", F.explode(depths))
+        .groupBy("depth", *labels)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("revenue").cast(_MONEY).alias("revenue"),
+        )
+    )
 
 
 def top_customers(sales: DataFrame, companies: DataFrame, places: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ Lists nest, so finding a list's own items takes a parser rather than a pattern,
 for HTML. This is the only per-row Python in the library.
 """
 
+from collections import defaultdict
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -23,6 +24,8 @@ class _Page(HTMLParser):
         super().__init__()
         self.list_items: list[Element] = []
         self._open = [Element("page")]
+        # Per tag, where in `_open` its elements are. The leading 0 stands for none.
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SELF_ENDING:
@@ -32,15 +35,15 @@ class _Page(HTMLParser):
         if tag == "li" and parent.tag == "ul" and LIST_CLASS in parent.get("class", "").split():
             self.list_items.append(element)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
-                return
-            if tag in _SELF_ENDING and self._open[depth].tag in ("ul", "ol"):
-                return
+        depth = self._depths[tag][-1]
+        # An item or paragraph is never ended from inside a list that it contains.
+        border = max(self._depths["ul"][-1], self._depths["ol"][-1]) if tag in _SELF_ENDING else 0
+        while border < depth < len(self._open):
+            self._depths[self._open.pop().tag].pop()
 
     def handle_comment(self, data: str) -> None:
         SubElement(self._open[-1], "comment")

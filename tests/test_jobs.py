@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from decimal import Decimal
-from unittest import mock
 
 import pytest
 
@@ -107,17 +106,16 @@ def test_no_sale_is_stored_without_its_time_rows(warehouse, odd_source):
     assert rows_of(warehouse[tables.REJECTED_REPORTS].read()) == rows_of(without_product) != []
 
 
-def test_a_job_that_is_overtaken_at_the_time_dimension_adds_what_is_still_missing(spark, warehouse):
+def test_a_job_that_is_overtaken_at_the_time_dimension_adds_what_is_still_missing(spark, warehouse, monkeypatch):
     def keys(*hours):
         return frame(spark, "time_key string", [(f"2025-01-01:{hour}-00",) for hour in hours])
 
     def overtake(*arguments):
-        patch.stop()
+        monkeypatch.undo()
         steps.add_time_keys(warehouse, keys(10, 11))
         return Folder.create_file(*arguments)
 
-    patch = mock.patch.object(Folder, "create_file", overtake)
-    patch.start()
+    monkeypatch.setattr(Folder, "create_file", overtake)
     assert steps.add_time_keys(warehouse, keys(11, 12)) == 1
     assert rows_of(warehouse[tables.DIM_TIME].read(), "time_key") == rows_of(keys(10, 11, 12))
 

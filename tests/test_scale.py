@@ -9,7 +9,8 @@ from slabhouse.functions.clock import on_days
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders
 from slabhouse.queries.catalog import QUERIES
-from tests.support import day, settings
+from slabhouse.streaming import power_prices
+from tests.support import day, fetch, settings, write_rows
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -96,6 +97,15 @@ def test_a_range_of_days_reaches_the_scan(spark, source, capsys):
     assert pushed in capsys.readouterr().out
 
 
+def test_a_stream_filters_at_its_scan(spark, warehouse, tmp_path, capsys):
+    write_rows(tmp_path / "inbox/1.parquet", "web_fetches", [fetch(1, "news_feed", None)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        query = power_prices.start(warehouse, str(tmp_path / "inbox"))
+        query.awaitTermination()
+        query.explain()
+    assert "EqualTo(kind,power_price)" in capsys.readouterr().out
+
+
 def test_de_duplication_reads_only_the_columns_that_are_used(plan_of):
     (read_schema,) = re.findall(r"ReadSchema: (\S+)", plan_of("production_load_bands"))
     assert "load_pct" in read_schema

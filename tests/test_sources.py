@@ -238,6 +238,11 @@ def test_listed_articles(page, articles):
     assert [tuple(article.values()) for article in listed_articles(page)] == articles
 
 
+def test_thousands_of_unmatched_tags_do_not_hide_the_articles_after_them():
+    page = "<b>" * 15_000 + "</i>" * 15_000 + section_body(ITEM)
+    assert [tuple(article.values()) for article in listed_articles(page)] == [ARTICLE]
+
+
 def test_one_malformed_item_breaks_its_page(spark):
     good = list_item("a", "", "<b>Linz, 5. März 2025</b> | a | b")
     bodies = [section_body(good), section_body(good, "<li></li>"), section_body(), "<p>moved</p>", None]

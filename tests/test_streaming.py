@@ -108,6 +108,23 @@ def test_a_running_stream_alerts_once_while_a_material_stays_short(warehouse, tm
     assert rows_of(warehouse[tables.STOCK_ALERTS].read(), "stock_id", "previous_quantity") == [(0, None), (4, 5)]
 
 
+def test_a_running_order_stream_follows_a_new_bill_of_materials(warehouse, source, tmp_path):
+    orders, positions = tmp_path / "orders", tmp_path / "positions"
+    write_rows(orders / "1.parquet", "customer_orders", [(1, 1, 1, "2025-01-01", 1, "2025-01-09")])
+    positions.mkdir()
+    query = order_intake.start(warehouse, str(orders), str(positions), source, Pace(interval="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        for number in (1, 2):
+            source.put(product_materials=[(1, 1, 5, number, f"2025-01-0{number}")])
+            write_rows(tmp_path / "position.parquet", "order_positions", [(number, number, 1, 10, 1, 1)])
+            (tmp_path / "position.parquet").rename(positions / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse[tables.PURCHASES].read(), "position_id", "quantity") == [(1, 10), (2, 20)]
+
+
 def test_a_waiting_position_blocks_later_lines_of_its_id(spark, warehouse):
     def apply(orders, positions):
         records = (frame(spark, "customer_orders", orders), frame(spark, "order_positions", positions))
