@@ -20,6 +20,11 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some servers and editors put before UTF-8, which Spark's parsers refuse."""
+    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
+
+
 def lookup(key: Column, values: Mapping[str, object], value_type: str = "string") -> Column:
     """The value of `key` in a constant mapping, or null.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of the JSON text"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -19,10 +20,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def parse_whole_json(text: Column, data_type: str = "variant") -> Column:
-    """A struct whose `content` is a JSON text read as `data_type`; null unless the whole text is valid.
+def _parse_as_variant(text: Column, data_type: str) -> Column:
+    """Tolerates parts of the wrong type, but not an object that repeats a key.
 
-    Parts of the content that don't fit the type are null.
     Spark's parsers stop after the first value and ignore what follows. Parsing `[text, mark]`
     instead finds the mark in second place only if the text held exactly one value.
     """
@@ -36,6 +36,27 @@ def parse_whole_json(text: Column, data_type: str = "variant") -> Column:
     )
 
 
+def _parse_as_declared(text: Column, data_type: str) -> Column:
+    """Tolerates repeated keys, of which the last counts, but no part of the wrong type."""
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.concat(F.lit('{"content":'), text, F.lit(f',"mark":"{_END_MARK}"}}'))
+    return let(
+        F.from_json(wrapped, f"content {data_type}, mark string, fault string", _STRICT_JSON),
+        lambda parsed: F.when(
+            (parsed["mark"] == _END_MARK) & parsed["fault"].isNull() & is_one_value,
+            F.struct(parsed["content"].alias("content")),
+        ),
+    )
+
+
+def parse_whole_json(text: Column, data_type: str = "variant") -> Column:
+    """A struct whose `content` is a JSON text read as `data_type`; null unless the whole text is valid.
+
+    Parts of the content that don't fit the type are null. Only texts that the first parser refuses reach the second.
+    """
+    return F.coalesce(_parse_as_variant(text, data_type), _parse_as_declared(text, data_type))
+
+
 def json_number(value: Column, number_type: str = "double") -> Column:
     """A variant as a number; null for any other JSON value, such as `"12"` or `true`."""
     text = F.to_json(value)

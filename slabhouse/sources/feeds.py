@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.functions.clock import parse_mail_time
-from slabhouse.functions.text import trimmed
+from slabhouse.functions.text import trimmed, without_byte_order_mark
 from slabhouse.functions.values import let
 from slabhouse.operators.parsing import compute_once
 from slabhouse.sources import responses
@@ -29,7 +29,7 @@ def parse_feeds(fetches: DataFrame) -> DataFrame:
     body = F.col("body")
     feeds = compute_once(
         responses.of_kind(fetches, "news_feed"),
-        document=F.from_xml(body, FEED_SCHEMA, _OPTIONS),
+        document=F.from_xml(without_byte_order_mark(body), FEED_SCHEMA, _OPTIONS),
         ends_properly=body.rlike(_PROPER_END),
     )
     feeds = compute_once(feeds, items=F.transform("document.channel.item", _item))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabhouse.functions.clock import instant_to_utc
+from slabhouse.functions.text import without_byte_order_mark
 from slabhouse.operators.parsing import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -26,7 +27,7 @@ def read_response_files(spark: SparkSession, path: str, kind: str, market_id: in
         F.col("path").alias("url"),
         instant_to_utc(F.col("modificationTime")).alias("fetched_at"),
         F.lit(_SUCCESS).alias("http_status"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string"))).alias("body"),
     )
 
 

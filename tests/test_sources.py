@@ -156,6 +156,26 @@ def test_unusable_power_responses_say_why(spark):
     assert power_json.readings(parsed).count() == 1
 
 
+def test_a_repeated_json_key_is_valid_and_its_last_value_counts(spark):
+    good = '{"unit": "a", "unit": "b", "data": [{"date": "2025-02-05T07:15:00Z", "value": 1, "value": 2.5}]}'
+    invalid = [good[:-1], good + "]", good + ', "more": 1', good.replace('"a"', "'a'"), good.replace('"a"', "NaN")]
+    parsed = power_json.parse_responses(fetches(spark, "power_price", [good, *invalid]))
+    assert outcomes(parsed) == ["ok", *["invalid_json"] * len(invalid)]
+    assert rows_of(power_json.readings(parsed), "price") == [(2.5,)]
+
+    page = steel_body('[{"value": 0, "value": 812.5}]')
+    assert rows_of(steel_pages.parse_pages(fetches(spark, "steel_price", [page])), "price") == [(812.5,)]
+
+
+def test_a_byte_order_mark_spoils_neither_a_feed_nor_a_saved_response(spark, tmp_path):
+    marked_feed = "\N{BYTE ORDER MARK}" + feed_body(feed_item())
+    assert outcomes(feeds.parse_feeds(fetches(spark, "news_feed", [marked_feed]))) == ["ok"]
+
+    (tmp_path / "prices.json").write_text(power_body(("2025-02-05T07:15:00Z", 1.5)), encoding="utf-8-sig")
+    saved = responses.read_response_files(spark, str(tmp_path), "power_price", market_id=1)
+    assert outcomes(power_json.parse_responses(saved)) == ["ok"]
+
+
 def test_only_the_first_assignment_in_a_script_gives_the_quote(spark):
     quote = '[{"value": 812.5, "range": [1, 2]}, {"value": 3}]'
     decoy = 'TEChartsMeta = [{"value": 1}];'
