@@ -10,6 +10,7 @@ from slabhouse.functions import clock
 from slabhouse.functions.numbers import mean_in_hundredths, or_zero
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_first, keep_last
+from slabhouse.scratch import materialize
 from slabhouse.sources import price_files
 from slabhouse.sources.power_json import EXACT_PRICE
 from slabhouse.sources.responses import FETCH_ORDER
@@ -78,19 +79,32 @@ def history_lines(hours: DataFrame) -> DataFrame:
     return priced.select("market_id", "hour_utc", line.alias("raw_line"))
 
 
+def _stored_labels(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per market and offered `label`, the line that it is `stored_at`. All other lines share a null label.
+
+    The labels are hours of the calendar, however many markets there are. Once they are written, Spark
+    sees that it can broadcast them, so the history shrinks inside its scan instead of being shuffled.
+    """
+    labels = materialize(offered.select("label", F.lit(True).alias("is_offered")).distinct())
+    return (
+        skew_join(stored, labels, ["label"], "left")
+        .groupBy("market_id", F.when(F.col("is_offered"), F.col("label")).alias("label"))
+        .agg(F.max("line_no").alias("stored_at"))
+    )
+
+
 def missing_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The `history_lines` whose hour isn't stored, numbered on from their market's last line.
 
     A market without any line begins with the header.
     """
-    # One scan shrinks the history to the offered hours that it has, and one row per market for all others.
-    label = price_files.line_label(F.col("raw_line")).alias("label")
-    matched = skew_join(stored.select("*", label), offered.select("*", label), ["market_id", "label"], "left")
-    known = matched.groupBy("market_id", "hour_utc").agg(F.max("line_no").alias("stored_at"))
+    label = price_files.line_label(F.col("raw_line"))
+    offered = offered.withColumn("label", label)
+    known = _stored_labels(stored.withColumn("label", label), offered)
 
     # From here on a market has one row per hour of the calendar. A header has no hour, and nulls sort first.
     headers = offered.select("market_id").distinct().withColumn("raw_line", F.lit(price_files.HEADER))
-    slots = offered.unionByName(headers, allowMissingColumns=True).join(known, ["market_id", "hour_utc"], "full")
+    slots = offered.unionByName(headers, allowMissingColumns=True).join(known, ["market_id", "label"], "full")
     market, last_line_no = Window.partitionBy("market_id"), F.col("last_line_no")
     is_missing = F.col("stored_at").isNull() & (F.col("hour_utc").isNotNull() | last_line_no.isNull())
     missing = slots.withColumn("last_line_no", F.max("stored_at").over(market)).where(is_missing)

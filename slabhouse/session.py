@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These settings only tune speed: results are the same in any session, whatever its time zone.
+# None of these settings bears on results, which are the same in any session, whatever its time zone.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled runs open no web page. Spark's event log has their stage and task times.
+    "spark.ui.enabled": "false",
 }
 
 

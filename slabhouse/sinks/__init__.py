@@ -1 +1 @@
-"""Where results go: Parquet tables, the CSV price history and scratch space."""
+"""Where results go: Parquet tables and the CSV price history."""

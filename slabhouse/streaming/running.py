@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,12 +39,14 @@ def start_stream(
     )
 
 
-def _delivery_no(rows: DataFrame, deliveries: int) -> Column:
-    """Cut rows into consecutive parts of about equal size along their first column."""
-    order = rows.columns[0]
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    borders = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    return sum(((F.col(order) > border).cast("int") for border in borders[:-1]), F.lit(0))
+def consecutive_parts(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cut rows into parts of about equal size along their first column. Each part's range reaches the file scan."""
+    order = F.col(rows.columns[0])
+    shares = [number / count for number in range(1, count + 1)]
+    *borders, _ = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * count
+    starts = [F.lit(True), *(order > border for border in borders)]
+    ends = [*(order <= border for border in borders), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]
 
 
 def replay(inboxes: Mapping[str, DataFrame], start: Callable[[], StreamingQuery], deliveries: int = 3) -> None:
@@ -52,8 +54,8 @@ def replay(inboxes: Mapping[str, DataFrame], start: Callable[[], StreamingQuery]
 
     Rows arrive in the order of their first column. The stream is stopped and resumed between deliveries.
     """
-    numbers = {inbox: _delivery_no(rows, deliveries) for inbox, rows in inboxes.items()}
+    parts = {inbox: consecutive_parts(rows, deliveries) for inbox, rows in inboxes.items()}
     for delivery in range(deliveries):
-        for inbox, rows in inboxes.items():
-            rows.where(numbers[inbox] == delivery).write.parquet(f"{inbox}/delivery-{delivery}")
+        for inbox in inboxes:
+            parts[inbox][delivery].write.parquet(f"{inbox}/delivery-{delivery}")
         start().awaitTermination()

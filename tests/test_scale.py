@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from slabhouse.functions.clock import on_days
+from slabhouse.functions.clock import at_hour, on_days
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders
+from slabhouse.plans.power_prices import missing_lines
 from slabhouse.queries.catalog import QUERIES
+from slabhouse.scratch import materialize
+from slabhouse.sources.price_files import format_line
 from slabhouse.streaming import power_prices
-from tests.support import day, fetch, settings, write_rows
+from slabhouse.streaming.running import consecutive_parts
+from tests.support import day, fetch, rows_of, settings, write_rows
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,6 +62,33 @@ def test_numbering_spreads_a_key_even_if_its_rows_are_copies(spark):
     assert max(size for _, size in sizes) < 2_000
 
 
+def test_the_history_is_not_shuffled_for_a_batch_too_large_to_broadcast(spark, final_plan):
+    def lines(first_hour, hours):
+        hour = (first_hour + F.col("id") % hours).cast("int")
+        start = at_hour(F.lit(day("2025-01-01")), hour)
+        return spark.range(2_000 * hours).select(
+            F.xxhash64(F.floor(F.col("id") / hours)).alias("market_id"),
+            hour.alias("line_no"),
+            start.alias("hour_utc"),
+            format_line(start, F.col("id")).alias("raw_line"),
+        )
+
+    offered, stored = materialize(lines(25, 10).drop("line_no")), materialize(lines(0, 30).drop("hour_utc"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        missing = missing_lines(offered, stored)
+        assert re.search(r"BroadcastHashJoin .* LeftOuter", final_plan(missing))
+        assert rows_of(missing.groupBy("line_no").count()) == [(line_no, 2_000) for line_no in range(30, 35)]
+
+
+def test_each_part_of_a_replay_filters_at_its_scan(spark, source, capsys):
+    lines = source.put(price_history=[(number, 1, "") for number in range(90)])["price_history"]
+    parts = consecutive_parts(lines, 3)
+    assert [row for part in parts for row in rows_of(part)] == rows_of(lines)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        parts[1].select("*").explain()
+    assert re.search(r"GreaterThan\(line_no,\d+\), LessThanOrEqual\(line_no,\d+\)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(
     "name",
     ["price_boxplot", "price_by_weekday", "price_history_gaps", "power_price_hourly", "seasonal_baseline_forecast"],
