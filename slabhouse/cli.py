@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from slabhouse.functions.clock import on_days
 from slabhouse.jobs import dimensions, extract, facts, intake, market_prices, news, price_analysis, price_forecast
 from slabhouse.jobs.steps import JobReport
+from slabhouse.plans import forecast_reports, price_series
 from slabhouse.plans.master_data import current_recipes
 from slabhouse.plans.news import DEFAULT_RULES, NewsRules
+from slabhouse.plans.production import SHIFT_HOURS
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.session import build_session
 from slabhouse.sinks.loads import LoadConflict
@@ -60,6 +62,8 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on a line with an unreadable time"},
     "retrain": {"action": "store_true", "help": "fit a new model even if one is saved"},
     "passes": {"type": int, "help": "fit a new model in this many passes and show its learning curve"},
+    "before": {"type": date.fromisoformat, "help": "use only prices from before this day, to make up a missed run"},
+    "hours": {"type": int, "help": "how many consecutive hours are needed"},
     "stream": {"choices": _STREAMS},
     "inbox": {"help": "folder in which Parquet files land"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
@@ -113,6 +117,12 @@ def load_facts(
     return facts.load_facts(warehouse, source, run_day, from_intake, since)
 
 
+@command
+def complete_time_dimension(warehouse: Warehouse) -> JobReport:
+    """Add the time rows that production, stock and news facts need to join the time dimension."""
+    return facts.complete_time_dimension(warehouse)
+
+
 @command
 def backfill_production(
     warehouse: Warehouse, source: SourceTables, first_day: date | None = None, last_day: date | None = None
@@ -212,9 +222,23 @@ def evaluate_model(warehouse: Warehouse) -> JobReport:
 
 
 @command
-def forecast_prices(warehouse: Warehouse) -> JobReport:
+def forecast_prices(warehouse: Warehouse, before: date | None = None) -> JobReport:
     """Store the next day's 24 forecast prices for each market."""
-    return price_forecast.forecast_next_day(warehouse, _history_points(warehouse))
+    points = _history_points(warehouse)
+    return price_forecast.forecast_next_day(warehouse, price_series.before_day(points, before) if before else points)
+
+
+@command
+def find_cheapest_hours(warehouse: Warehouse, first_day: date | None = None, hours: int = SHIFT_HOURS) -> JobReport:
+    """Show per market and day when the stored forecasts expect power to be cheapest."""
+    forecasts = price_forecast.stored_forecasts(warehouse, first_day)
+    return JobReport(details=forecast_reports.cheapest_hours(forecasts, hours))
+
+
+@command
+def check_forecasts(warehouse: Warehouse, first_day: date | None = None) -> JobReport:
+    """Measure the stored forecasts against the prices that have arrived since."""
+    return price_forecast.check_forecasts(warehouse, first_day)
 
 
 @command

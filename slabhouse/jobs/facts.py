@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions import clock
 from slabhouse.jobs.steps import JobReport, add_time_keys, set_aside, side_by_side
-from slabhouse.plans import orders, production, stock
+from slabhouse.plans import master_data, orders, production, stock
 from slabhouse.scratch import materialize
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import (
@@ -18,6 +18,7 @@ from slabhouse.warehouse import (
     FACT_PRODUCTION,
     FACT_SALES,
     FACT_STOCK,
+    NEWS,
     ORDERS,
     POSITIONS,
     PRODUCTION_REPORTS,
@@ -30,6 +31,7 @@ from slabhouse.warehouse import (
 log = logging.getLogger(__name__)
 
 _TARGETS = {"production": FACT_PRODUCTION, "sales": FACT_SALES, "time": DIM_TIME, "stock": FACT_STOCK}
+_LOADED_WITHOUT_TIME_ROWS = (FACT_PRODUCTION, FACT_STOCK, NEWS)
 
 
 def load_production(warehouse: Warehouse, reports: DataFrame) -> int:
@@ -112,6 +114,24 @@ def load_facts(
     return report
 
 
+def complete_time_dimension(warehouse: Warehouse) -> JobReport:
+    """Add the time rows that the production, stock and news loads leave out.
+
+    Until then, a join with the dimension loses those facts. The report counts them per table and month.
+    """
+    times = warehouse[DIM_TIME].read()
+    lacking = (
+        master_data.orphans(warehouse[spec].read(), times, "time_key").withColumn("fact_table", F.lit(spec.name))
+        for spec in _LOADED_WITHOUT_TIME_ROWS
+    )
+    missing = materialize(reduce(DataFrame.unionByName, lacking).withColumnRenamed("missing_id", "time_key"))
+    month = clock.month_start(clock.key_day(F.col("time_key"))).alias("month_start")
+    per_month = missing.groupBy("fact_table", month).agg(
+        F.count("*").alias("missing_keys"), F.sum("row_count").alias("facts_affected")
+    )
+    return JobReport({"time rows added": add_time_keys(warehouse, missing)}, per_month)
+
+
 def backfill_production(
     warehouse: Warehouse, source: SourceTables, first_day: date | None = None, last_day: date | None = None
 ) -> JobReport:

@@ -1,17 +1,20 @@
 """Training, evaluating and applying the saved power price model."""
 
 from dataclasses import asdict
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slabhouse.forecast import scoring, training
 from slabhouse.forecast.model import PriceModel
+from slabhouse.functions.clock import day_key
 from slabhouse.jobs.steps import JobReport, add_time_keys
-from slabhouse.plans import price_series
+from slabhouse.plans import forecast_reports, price_series
 from slabhouse.scratch import materialize
-from slabhouse.warehouse import FACT_PRICE_FORECAST, PRICE_MODEL, Warehouse
+from slabhouse.warehouse import FACT_POWER_PRICE, FACT_PRICE_FORECAST, PRICE_MODEL, Warehouse
 
 _CURVE_SCHEMA = pa.schema(
     {
@@ -76,3 +79,15 @@ def forecast_next_day(warehouse: Warehouse, points: DataFrame) -> JobReport:
     forecasts = materialize(forecasts.select("market_id", "time_key", "forecast"))
     add_time_keys(warehouse, forecasts)
     return JobReport({"forecasts saved": warehouse[FACT_PRICE_FORECAST].upsert(forecasts).count}, forecasts)
+
+
+def stored_forecasts(warehouse: Warehouse, first_day: date | None = None) -> DataFrame:
+    """The stored forecasts, or those from a day on. Time keys sort as their times do, so the scan skips the rest."""
+    forecasts = warehouse[FACT_PRICE_FORECAST].read()
+    return forecasts.where(F.col("time_key") >= day_key(F.lit(first_day))) if first_day else forecasts
+
+
+def check_forecasts(warehouse: Warehouse, first_day: date | None = None) -> JobReport:
+    """Report how far the stored forecasts were from the prices that the feed has delivered for their days."""
+    forecasts, prices = stored_forecasts(warehouse, first_day), warehouse[FACT_POWER_PRICE]
+    return JobReport(details=forecast_reports.against_feed(forecasts, prices.read(prices.partitions_of(forecasts))))

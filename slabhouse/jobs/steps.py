@@ -37,6 +37,11 @@ class JobReport:
             log.exception("Step '%s' failed; going on with the others", step)
             self.failures[step] = error
 
+    def raise_failures(self) -> None:
+        """Raise the tolerated errors after all, for a caller whose next step needs every one to have succeeded."""
+        if self.failures:
+            raise ExceptionGroup(f"Failed steps: {', '.join(self.failures)}", list(self.failures.values()))
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to the cluster at once and return their results in order.

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.functions.clock import day_key
+from slabhouse.functions.clock import day_key, month_start
+from slabhouse.functions.numbers import or_zero
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_first, keep_last
 from slabhouse.sources.tables import SourceTables
@@ -87,3 +88,20 @@ def purchases(dated_positions: DataFrame, recipes: DataFrame) -> DataFrame:
         "order_date",
         F.date_add("order_date", _pick(DELIVERY_DAYS, "position_id")).alias("delivery_date"),
     )
+
+
+def lead_times(purchases: DataFrame, promised_days: int = max(DELIVERY_DAYS)) -> DataFrame:
+    """Per supplier and order month, how many days purchases take and how many take longer than promised.
+
+    Purchases without a supplier form a group of their own. Those without a delivery date are `undated`.
+    """
+    days = F.datediff("delivery_date", "order_date")
+    late = days > promised_days
+    return purchases.groupBy("supplier_id", month_start(F.col("order_date")).alias("month_start")).agg(
+        F.count("*").alias("purchases"),
+        F.count_if(days.isNull()).alias("undated"),
+        F.avg(days).alias("mean_days"),
+        F.max(days).alias("max_days"),
+        F.count_if(late).alias("late"),
+        or_zero(F.sum(F.when(late, F.col("quantity")))).alias("late_quantity"),
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions import clock
 from slabhouse.functions.numbers import or_zero
+from slabhouse.operators.gaps import hour_gaps
 from slabhouse.operators.joins import skew_join
-from slabhouse.operators.ordered import number_rows, with_previous
+from slabhouse.operators.ordered import number_rows
 from slabhouse.operators.segments import cut_segments
 
 MARKET = ["market_id"]
@@ -92,15 +93,7 @@ def backtest_slice(points: DataFrame, day: date) -> DataFrame:
 
 def gaps(points: DataFrame) -> DataFrame:
     """The runs of clock hours without a point, between each market's first and last point."""
-    hour, previous = F.col("hour"), F.col("previous_hour")
-    filled = points.select(*MARKET, clock.floor_hour(F.col("price_time")).alias("hour")).distinct()
-    steps = with_previous(filled, MARKET, "hour", clock.month_start(hour), hour, "previous_hour")
-    return steps.select(
-        *MARKET,
-        clock.add_hours(previous, 1).alias("gap_start"),
-        clock.add_hours(hour, -1).alias("gap_end"),
-        (clock.hours_between(previous, hour) - 1).alias("missing_hours"),
-    ).where(F.col("missing_hours") > 0)
+    return hour_gaps(points, MARKET, "price_time")
 
 
 def price_ranges(points: DataFrame) -> DataFrame:

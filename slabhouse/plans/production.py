@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions import clock
 from slabhouse.functions.numbers import or_zero, round_half_away
+from slabhouse.operators.gaps import hour_gaps
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_last
 from slabhouse.operators.ordered import running_total
@@ -32,6 +33,11 @@ def corrected_reports(reports: DataFrame) -> DataFrame:
     return keep_last(reports, ["machine_id", "start_time"], ["production_id"], from_first=["product_id"])
 
 
+def report_gaps(reports: DataFrame) -> DataFrame:
+    """The runs of clock hours without any report, between each machine's first and last one."""
+    return hour_gaps(reports, ["machine_id"], "start_time")
+
+
 def operating_hours(reports: DataFrame, maintenance: tuple[int, int] = MAINTENANCE_OPERATING_HOURS) -> DataFrame:
     """Count each machine's reported hours, and zero the measures of those in its maintenance interval."""
     hour_start, measures = F.col("hour_start"), ("load_pct", *AMOUNTS)

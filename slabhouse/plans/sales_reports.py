@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions.clock import quarter_label
 from slabhouse.functions.numbers import or_zero
-from slabhouse.operators.joins import skew_join
+from slabhouse.operators.joins import in_force_on, skew_join
 from slabhouse.plans import steel_prices
 from slabhouse.plans.master_data import UNKNOWN
 from slabhouse.plans.orders import sales as sales_of
+from slabhouse.scratch import materialize
 
 _MONEY = "decimal(28,2)"
 # 2^14 registers give a standard error of 0.8 %.
@@ -105,3 +106,28 @@ def prices_against_market(orders: DataFrame, positions: DataFrame, market_prices
         "quote_date",
         F.col("price").alias("market_price"),
     )
+
+
+def discounts(sales: DataFrame, product_extracts: DataFrame) -> DataFrame:
+    """Per product and quarter, the revenue beside what the list prices of the order dates would have brought.
+
+    The product dimension keeps only the latest price, so a sale takes that of the last extract up to its
+    order date. Without such a price it is `unlisted_revenue`, which the `discount` leaves out.
+    """
+    key = ["product_id", "order_date"]
+    # Summing first leaves even the best-selling product only its calendar.
+    daily = materialize(sales.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("quantity", "line_total"))))
+    listed = product_extracts.select("product_id", F.col("extract_date").alias("order_date"), "unit_price")
+    price = F.col("unit_price")
+    amounts = {
+        "revenue": F.col("line_total"),
+        "unlisted_revenue": F.when(price.isNull(), F.col("line_total")),
+        "list_value": F.col("quantity") * price,
+    }
+    totals = (
+        daily.join(in_force_on(daily, listed, ["product_id"], "order_date"), key)
+        .groupBy("product_id", quarter_label(F.col("order_date")).alias("order_quarter"))
+        .agg(*(or_zero(F.sum(amount)).cast(_MONEY).alias(name) for name, amount in amounts.items()))
+    )
+    listed_revenue = (F.col("revenue") - F.col("unlisted_revenue")).cast("double")
+    return totals.withColumn("discount", 1 - F.try_divide(listed_revenue, F.col("list_value").cast("double")))

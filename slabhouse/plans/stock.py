@@ -146,6 +146,35 @@ def running_balance(movements: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_changes(entries: DataFrame, movements: DataFrame) -> DataFrame:
+    """The booking days on which a stock had changed by another amount than the movements since the last one.
+
+    A day closes with its last entry that has a quantity. Closings and movements are merged into one
+    calendar per material, so the movements between two closings need no range join.
+    """
+    key = ["material_id", "stock_date"]
+    closings = keep_last(entries.dropna(subset=["stock_date", "quantity"]), key, ["stock_id"]).select(*key, "quantity")
+    net = (F.col("inflow") - F.col("outflow")).alias("net")
+    moves = movements.select("material_id", F.col("movement_date").alias("stock_date"), net)
+
+    # Nulls sort first, so a day's movements come before its closing.
+    calendar = Window.partitionBy("material_id").orderBy("stock_date", "quantity")
+    moved = or_zero(F.sum("net").over(calendar.rowsBetween(Window.unboundedPreceding, 0))).cast(_BALANCE)
+    booked = closings.unionByName(moves, allowMissingColumns=True).withColumn("moved", moved).dropna(subset="quantity")
+
+    def change_of(name: str) -> Column:
+        return (F.col(name) - F.lag(name).over(calendar)).cast(_BALANCE)
+
+    steps = booked.select(
+        *key,
+        F.lag("stock_date").over(calendar).alias("previous_date"),
+        change_of("quantity").alias("booked_change"),
+        change_of("moved").alias("net_movement"),
+    )
+    unexplained = (F.col("booked_change") - F.col("net_movement")).cast(_BALANCE)
+    return steps.withColumn("unexplained", unexplained).where(F.col("unexplained") != 0)
+
+
 def shortage_outlook(entries: DataFrame, movements: DataFrame, day: date) -> DataFrame:
     """The materials whose stock is below its minimum on a day, or will be after the movements still to come."""
     start = snapshot(entries, day).select("material_id", F.col("quantity").alias("start_quantity"), "minimum")

@@ -35,3 +35,10 @@ def stock_snapshot_load(spark: SparkSession, data_dir: str, run_day: date = RUN_
     warehouse = empty_warehouse(spark)
     facts.load_stock_snapshot(warehouse, SourceTables(spark, data_dir)["stock_entries"], run_day)
     return warehouse[FACT_STOCK].read()
+
+
+def time_dimension_completion(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """After a fact run, add the time rows that production and stock lack, and count the facts that needed them."""
+    warehouse = empty_warehouse(spark)
+    facts.load_facts(warehouse, SourceTables(spark, data_dir), run_day).raise_failures()
+    return facts.complete_time_dimension(warehouse).details

@@ -27,3 +27,13 @@ FROM sales"""
 STOCK_SNAPSHOT_LOAD = f"""
 WITH {STOCK}
 SELECT '2025-04-30:00-00' AS time_key, material_id, quantity, minimum FROM run_day_stock"""
+
+TIME_DIMENSION_COMPLETION = f"""
+WITH {ORDERS}, {PRODUCTION_FACTS}, {STOCK},
+used AS (
+    SELECT 'fact_production' AS fact_table, date_trunc('minute', start_time) AS t FROM production_facts
+    UNION ALL SELECT 'fact_stock', TIMESTAMP '2025-04-30' FROM run_day_stock),
+known AS (SELECT unnest([order_date, delivery_date])::TIMESTAMP AS t FROM sold)
+SELECT fact_table, date_trunc('month', t)::DATE AS month_start, count(DISTINCT t) AS missing_keys,
+    count(*) AS facts_affected
+FROM used ANTI JOIN known USING (t) GROUP BY fact_table, month_start"""

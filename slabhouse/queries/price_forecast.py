@@ -9,10 +9,11 @@ from slabhouse.forecast import scoring, seasonal, training
 from slabhouse.forecast.model import PriceModel
 from slabhouse.functions.numbers import round_half_away
 from slabhouse.jobs import price_forecast
-from slabhouse.plans import price_series
+from slabhouse.plans import forecast_reports, power_prices, price_series
+from slabhouse.plans.production import SHIFT_HOURS
 from slabhouse.queries.dry_run import BACKTEST_DAY, empty_warehouse, warehouse_with_price_files
 from slabhouse.scratch import materialize
-from slabhouse.sources import price_files
+from slabhouse.sources import power_json, price_files
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import FACT_PRICE_FORECAST, Warehouse
 
@@ -32,6 +33,10 @@ def _saved_model(frames: DataFrame) -> PriceModel:
     return price_forecast.load_model(warehouse)
 
 
+def _model_before(points: DataFrame, day: date) -> PriceModel:
+    return training.fit(price_series.frame_segments(price_series.numbered(price_series.before_day(points, day))))
+
+
 def price_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price on its market's scale from 0 to 1, and scaled back again."""
     points = _points(spark, data_dir)
@@ -91,6 +96,11 @@ def price_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[FACT_PRICE_FORECAST].read()
 
 
+def forecast_cheapest_hours(spark: SparkSession, data_dir: str, hours: int = SHIFT_HOURS) -> DataFrame:
+    """The consecutive hours in which each market's power will be cheapest on the next day, to plan heavy work by."""
+    return forecast_reports.cheapest_hours(price_forecast_job(spark, data_dir), hours)
+
+
 def forecast_last_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast beside the last 24 known prices, hour by hour."""
     series = price_series.numbered(_points(spark, data_dir))
@@ -103,8 +113,15 @@ def forecast_last_day_comparison(spark: SparkSession, data_dir: str) -> DataFram
 def forecast_day_backtest(spark: SparkSession, data_dir: str, day: date = BACKTEST_DAY) -> DataFrame:
     """A past day's real prices beside the forecast of a model that has seen nothing from that day on."""
     points = materialize(_points(spark, data_dir))
-    model = training.fit(price_series.frame_segments(price_series.numbered(price_series.before_day(points, day))))
-    return scoring.backtest(points, model, day)
+    return scoring.backtest(points, _model_before(points, day), day)
+
+
+def forecast_versus_feed(spark: SparkSession, data_dir: str, day: date = BACKTEST_DAY) -> DataFrame:
+    """The errors of the forecasts made on the eve of a past day, against the revised prices of the feed."""
+    points = materialize(_points(spark, data_dir))
+    forecasts = scoring.next_day(price_series.before_day(points, day), _model_before(points, day))
+    readings = power_json.readings(power_json.parse_responses(SourceTables(spark, data_dir)["web_fetches"]))
+    return forecast_reports.against_feed(forecasts, power_prices.current_prices(power_prices.resample(readings)))
 
 
 def forecast_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def machine_operating_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.operating_hours(SourceTables(spark, data_dir)["production_orders"])
 
 
+def machine_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours in which a machine sent no report: standstills, or reports that a backfill still lacks."""
+    return production.report_gaps(SourceTables(spark, data_dir)["production_orders"])
+
+
 def production_shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output, scrap, energy and mean load per machine and eight-hour shift."""
     return production.shift_summary(_facts(spark, data_dir))

@@ -18,6 +18,13 @@ SELECT machine_id, hour_start, hours AS operating_hours, hours BETWEEN 2000 AND
     if(in_maintenance, 0, scrap_qty) AS scrap_qty, if(in_maintenance, 0, energy_kwh) AS energy_kwh
 FROM counted"""
 
+MACHINE_REPORT_GAPS = """
+WITH hours AS (SELECT DISTINCT machine_id, date_trunc('hour', start_time) AS h FROM production_orders),
+steps AS (SELECT *, lag(h) OVER (PARTITION BY machine_id ORDER BY h) AS previous FROM hours)
+SELECT machine_id, previous + INTERVAL 1 HOUR AS gap_start, h - INTERVAL 1 HOUR AS gap_end,
+    date_diff('hour', previous, h) - 1 AS missing_hours
+FROM steps WHERE missing_hours > 0"""
+
 PRODUCTION_SHIFT_SUMMARY = f"""
 WITH {PRODUCTION_FACTS}
 SELECT machine_id, time_bucket(INTERVAL 8 HOUR, start_time) AS shift_start, count(*) AS facts,

@@ -39,6 +39,12 @@ def selling_price_versus_market(spark: SparkSession, data_dir: str) -> DataFrame
     return sales_reports.prices_against_market(*orders.counted_records(source), market_prices)
 
 
+def revenue_versus_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discount that each product sold at per quarter, against the list price in force on each order date."""
+    source = SourceTables(spark, data_dir)
+    return sales_reports.discounts(_sales(source), source["products"])
+
+
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order day, the orders and about how many different customers in the trailing 30 days."""
     counted = orders.first_complete(SourceTables(spark, data_dir)["customer_orders"], "order_id")

@@ -50,3 +50,12 @@ WITH {ORDERS}
 SELECT d.order_date, count(*) AS order_count, count(DISTINCT customer_id) AS customers
 FROM (SELECT DISTINCT order_date FROM counted_orders) d
 JOIN counted_orders o ON o.order_date BETWEEN d.order_date - 29 AND d.order_date GROUP BY ALL"""
+
+REVENUE_VERSUS_LIST_PRICE = f"""
+WITH {ORDERS}
+SELECT s.product_id, order_quarter, sum(line_total)::DECIMAL(28, 2) AS revenue,
+    coalesce(sum(line_total) FILTER (unit_price IS NULL), 0)::DECIMAL(28, 2) AS unlisted_revenue,
+    coalesce(sum(quantity * unit_price), 0)::DECIMAL(28, 2) AS list_value,
+    1 - (revenue - unlisted_revenue)::DOUBLE / nullif(list_value, 0)::DOUBLE AS discount
+FROM sales s ASOF LEFT JOIN products p ON p.product_id = s.product_id AND order_date >= extract_date
+GROUP BY s.product_id, order_quarter"""

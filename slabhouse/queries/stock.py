@@ -68,7 +68,19 @@ def stock_ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.running_balance(_movements(spark, data_dir))
 
 
+def stock_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes in booked stock that receipts and consumption don't explain, such as losses or wrong bookings."""
+    return stock.unexplained_changes(SourceTables(spark, data_dir)["stock_entries"], _movements(spark, data_dir))
+
+
 def stock_shortage_outlook(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """When and how far each material falls below its minimum, given open purchases and deliveries."""
     entries = SourceTables(spark, data_dir)["stock_entries"]
     return stock.shortage_outlook(entries, _movements(spark, data_dir), run_day)
+
+
+def supplier_lead_times(
+    spark: SparkSession, data_dir: str, promised_days: int = max(orders.DELIVERY_DAYS)
+) -> DataFrame:
+    """How long each supplier's deliveries take per month, and how much material comes later than promised."""
+    return orders.lead_times(SourceTables(spark, data_dir)["purchase_orders"], promised_days)

@@ -54,6 +54,21 @@ SELECT material_id, movement_date,
     inflow, outflow, (opening + inflow - outflow)::DECIMAL(28, 4) AS closing
 FROM movements"""
 
+STOCK_LEDGER_RECONCILIATION = f"""
+WITH {_MOVEMENTS},
+closings AS (
+    SELECT * FROM stock_entries WHERE stock_date IS NOT NULL AND quantity IS NOT NULL
+    QUALIFY stock_id = max(stock_id) OVER (PARTITION BY material_id, stock_date)),
+steps AS (
+    SELECT material_id, stock_date, lag(stock_date) OVER days AS previous_date,
+        (quantity::DECIMAL(28, 4) - lag(quantity) OVER days)::DECIMAL(28, 4) AS booked_change
+    FROM closings WINDOW days AS (PARTITION BY material_id ORDER BY stock_date))
+SELECT s.*, coalesce(sum(inflow - outflow), 0)::DECIMAL(28, 4) AS net_movement,
+    (booked_change - net_movement)::DECIMAL(28, 4) AS unexplained
+FROM steps s LEFT JOIN movements m
+    ON m.material_id = s.material_id AND movement_date > previous_date AND movement_date <= stock_date
+GROUP BY s.material_id, stock_date, previous_date, booked_change HAVING unexplained <> 0"""
+
 STOCK_SHORTAGE_OUTLOOK = f"""
 WITH {_MOVEMENTS}, {STOCK},
 later AS (SELECT * FROM movements WHERE movement_date > DATE '2025-04-30'),
@@ -69,3 +84,9 @@ SELECT material_id, start_quantity, minimum, min(d) FILTER (balance < minimum) A
     min(balance)::DECIMAL(28, 4) AS lowest_balance, (minimum - min(balance))::DECIMAL(28, 4) AS shortfall
 FROM starts JOIN balances USING (material_id)
 GROUP BY material_id, start_quantity, minimum HAVING min(balance) < minimum"""
+
+SUPPLIER_LEAD_TIMES = """
+SELECT supplier_id, date_trunc('month', order_date)::DATE AS month_start, count(*) AS purchases,
+    count(*) FILTER (waited IS NULL) AS undated, avg(waited) AS mean_days, max(waited)::INT AS max_days,
+    count(*) FILTER (waited > 5) AS late, coalesce(sum(quantity) FILTER (waited > 5), 0)::BIGINT AS late_quantity
+FROM (SELECT *, delivery_date - order_date AS waited FROM purchase_orders) GROUP BY supplier_id, month_start"""

@@ -5,7 +5,7 @@ from slabhouse.cli import main
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.warehouse import FEED_NEWS, NEWS
 from tests.odd_rows import OddRows
-from tests.support import feed_body, feed_item, fetch, power_body, price_lines, rows_of, write_rows
+from tests.support import day, feed_body, feed_item, fetch, power_body, price_lines, rows_of, write_rows
 
 
 @pytest.fixture
@@ -17,7 +17,7 @@ def run(warehouse, capsys):
     return run_command
 
 
-def test_from_a_price_file_and_a_response_to_stored_forecasts(run, tmp_path):
+def test_from_a_price_file_and_a_response_to_stored_forecasts(spark, run, tmp_path):
     prices = 8 + np.sin(np.arange(480) * np.pi / 12)
     lines = ["Datum;von;Zone;bis;Zone;Preis in ct/kWh", *(line for *_, line in price_lines({1: prices}))]
     (tmp_path / "prices.csv").write_text("\r\n".join(lines))
@@ -34,6 +34,15 @@ def test_from_a_price_file_and_a_response_to_stored_forecasts(run, tmp_path):
     assert "forecasts saved: 24" in run("forecast-prices")
     assert "Saturday" in run("sql", "--statement", "SELECT * FROM fact_price_forecast JOIN dim_time USING (time_key)")
 
+    assert "forecasts saved: 24" in run("forecast-prices", "--before", "2025-03-21")
+    assert "2025-03-21:17-00|2025-03-21:19-00" in run("find-cheapest-hours", "--hours", 3)
+    assert "2025-03-21" not in run("find-cheapest-hours", "--first-day", "2025-03-22")
+    run("check-forecasts", "--output", tmp_path / "checked")
+    assert rows_of(spark.read.parquet(str(tmp_path / "checked")), "forecast_day", "priced_hours", "bias") == [
+        (day("2025-03-21"), 1, pytest.approx(-0.125, abs=0.01)),
+        (day("2025-03-22"), 0, None),
+    ]
+
     run("export-price-files", "--path", tmp_path / "exported")
     exported = "".join(file.read_text() for file in sorted((tmp_path / "exported/market_id=1").glob("part-*")))
     assert exported.splitlines() == [*lines, "21.03.2025;00:00;CET;01:00;CET;8,13"]
@@ -49,6 +58,7 @@ def test_a_day_of_scheduled_runs(run, source, tmp_path):
     for command in ("load-dimensions", "reload-recipes", "load-power-prices", "load-steel-prices", "load-news"):
         run(command, *from_source)
     assert "rows_offered" in run("load-facts", *from_source, "--run-day", "2025-04-30")
+    assert "fact_production" in run("complete-time-dimension")
     assert "2024-12-31" in run("backfill-production", *from_source, "--first-day", "2024-12-01")
     two_days = ("--first-day", "2025-04-29", "--last-day", "2025-04-30")
     assert "days rebuilt: 2" in run("backfill-stock", *from_source, *two_days)

@@ -106,6 +106,24 @@ def test_no_sale_is_stored_without_its_time_rows(warehouse, odd_source):
     assert rows_of(warehouse[tables.REJECTED_REPORTS].read()) == rows_of(without_product) != []
 
 
+def test_every_fact_joins_the_completed_time_dimension(warehouse, odd_source):
+    facts.load_facts(warehouse, odd_source, day("2025-04-28"))
+    news.load_feed_news(warehouse, odd_source["web_fetches"])
+    assert facts.complete_time_dimension(warehouse).counts["time rows added"] > 0
+    assert facts.complete_time_dimension(warehouse).counts["time rows added"] == 0
+
+    times = warehouse[tables.DIM_TIME].read()
+    for spec in (tables.FACT_PRODUCTION, tables.FACT_STOCK, tables.NEWS):
+        stored = warehouse[spec].read()
+        assert stored.join(times, "time_key").count() == stored.count() > 0
+
+
+def test_a_query_does_not_build_on_a_run_that_failed_in_part(spark, source):
+    source.spoil("stock_entries")
+    with pytest.raises(ExceptionGroup, match="Failed steps: stock"):
+        QUERIES["time_dimension_completion"](spark, source.folder)
+
+
 def test_a_job_that_is_overtaken_at_the_time_dimension_adds_what_is_still_missing(spark, warehouse, monkeypatch):
     def keys(*hours):
         return frame(spark, "time_key string", [(f"2025-01-01:{hour}-00",) for hour in hours])

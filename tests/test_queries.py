@@ -9,6 +9,7 @@ import pytest
 
 from slabhouse.queries import (
     intake_sql,
+    market_prices_sql,
     price_analysis_sql,
     price_forecast_sql,
     production_sql,
@@ -179,6 +180,20 @@ def price_forecast_job(data):
     assert ranged.forecast.between(ranged.min_price - width, ranged.max_price + width).all()
 
 
+@guarantee
+def forecast_cheapest_hours(data):
+    result = data.result("forecast_cheapest_hours", "market_id")
+    stored = data.result("price_forecast_job", "market_id", "time_key")
+    assert list(result.index) == sorted({market for market, _ in stored.index})
+    for market, found in result.iterrows():
+        day = stored.forecast.loc[market]
+        chosen = day.loc[found.first_key : found.last_key]
+        lowest = min(day.iloc[start : start + 8].mean() for start in range(17))
+        assert len(chosen) == 8
+        assert (chosen.mean(), found.mean_forecast) == pytest.approx((lowest, lowest))
+        assert found.saving == pytest.approx(day.mean() - lowest)
+
+
 @guarantee
 def forecast_last_day_comparison(data):
     result = data.result("forecast_last_day_comparison", "market_id", "hour_offset")
@@ -208,6 +223,22 @@ def forecast_day_backtest(data):
         assert mean_square(result.forecast - result.actual) < 0.7 * mean_square(result.input_mean - result.actual)
 
 
+@guarantee
+def forecast_versus_feed(data):
+    result = data.result("forecast_versus_feed", "market_id")
+    sliced = data.sql(price_forecast_sql.PRICE_BACKTEST_SLICE, "market_id", "relative_no")
+    assert list(result.index) == [market for market, number in sliced.index if number == -336]
+
+    feed = data.sql(market_prices_sql.POWER_PRICE_JOB, "market_id", "time_key").price.to_dict()
+    for market, hours in data.result("forecast_day_backtest", "market_id", "hour_of_day").groupby("market_id"):
+        if result.forecast_day[market] == BACKTEST_DAY:
+            errors = hours.forecast - [feed.get((market, f"{BACKTEST_DAY}:{h:02d}-00"), np.nan) for h in range(24)]
+            expected = [errors.count(), errors.mean(), errors.abs().mean(), mean_square(errors) ** 0.5]
+            np.testing.assert_allclose(result.loc[market, "priced_hours":].astype(float), expected, atol=1e-9)
+    if data.ample:
+        assert result.priced_hours.max() == 24
+
+
 @guarantee
 def forecast_test_pairs(data):
     key = ("market_id", "frame_no", "hour_offset")
