@@ -1,8 +1,11 @@
-"""Fitting the price model on the train frames of `price_series.frame_segments`."""
+"""Fitting the price model on the train frames of `price_series.frame_segments`.
+
+The model's squared error is quadratic in its weights. So its error and gradient on any number of frames follow
+exactly from the sums of products among the frames' columns, which Spark adds up in one scan.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,33 +15,64 @@ from slabhouse.forecast.model import PriceModel, inputs_and_targets, level_and_f
 from slabhouse.operators.segments import sum_segments
 from slabhouse.plans.price_series import FRAME_POINTS, INPUT_POINTS, TARGET_POINTS
 
-_RUN = ["prices", "min_price", "max_price"]
-_WATCHED_SPLITS = ("train", "validation")
+# A frame's columns: its features, its targets and its input mean less its level, and the constant 1.
+_FEATURES, _TARGETS = slice(0, INPUT_POINTS), slice(INPUT_POINTS, FRAME_POINTS)
+_INPUT_MEAN, _ONE = FRAME_POINTS, FRAME_POINTS + 1
+_WIDTH = FRAME_POINTS + 2
 
 
-def _moments(prices: np.ndarray, lowest: float, highest: float) -> np.ndarray:
-    """The sums of all products among a run's features, its targets and the constant 1."""
+def _products(prices: np.ndarray, lowest: float, highest: float) -> np.ndarray:
     inputs, targets = inputs_and_targets(scaled(prices, lowest, highest))
     level, features = level_and_features(inputs)
-    columns = np.hstack([features, targets - level, np.ones_like(level)])
+    columns = np.hstack([features, targets - level, inputs.mean(axis=1, keepdims=True) - level, np.ones_like(level)])
     return columns.T @ columns
 
 
+@dataclass(frozen=True, eq=False)
+class _Moments:
+    """The product of every two columns, summed over all frames of a split. Its size is fixed."""
+
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, segments: DataFrame, split: str) -> "_Moments":
+        runs = segments.where(F.col("split") == split)
+        return cls(sum_segments(runs, ["prices", "min_price", "max_price"], _products, (_WIDTH, _WIDTH)))
+
+    @property
+    def frames(self) -> int:
+        return int(self.sums[_ONE, _ONE])
+
+    @property
+    def gram(self) -> np.ndarray:
+        return self.sums[_FEATURES, _FEATURES]
+
+    @property
+    def cross(self) -> np.ndarray:
+        return self.sums[_FEATURES, _TARGETS]
+
+    def mse(self, weights: np.ndarray | float, columns: slice | int = _FEATURES) -> float | None:
+        """The mean squared error of forecasting the targets as `columns` times `weights`; None without frames."""
+        if not self.frames:
+            return None
+        to_errors = np.zeros((_WIDTH, TARGET_POINTS))
+        to_errors[_TARGETS], to_errors[columns] = np.eye(TARGET_POINTS), -weights
+        squares = float((to_errors * (self.sums @ to_errors)).sum())
+        return max(squares, 0.0) / (self.frames * TARGET_POINTS)
+
+
 def fit(segments: DataFrame, prior_frames: float = 2000.0) -> PriceModel:
-    """Ridge regression for all 24 hours in one pass over the train frames.
+    """Ridge regression for all 24 hours at once.
 
-    Spark ML's regression has one output and would need 24 passes over frames written out in full.
+    Spark ML's regression has one output and would need 24 scans of frames written out in full.
     The penalty pulls towards the untrained model, about as hard as `prior_frames` frames would.
     """
-    train = segments.where(F.col("split") == "train")
-    moments = sum_segments(train, _RUN, _moments, (FRAME_POINTS + 1, FRAME_POINTS + 1))
-    gram, cross = moments[:INPUT_POINTS, :INPUT_POINTS], moments[:INPUT_POINTS, INPUT_POINTS:FRAME_POINTS]
-    prior = PriceModel.untrained()
-    if not gram.any():
+    train, prior = _Moments.of(segments, "train"), PriceModel.untrained()
+    if not train.gram.any():
         return prior
-    frames = moments[-1, -1]
-    penalty = prior_frames * gram.diagonal().mean() / frames
-    return PriceModel(np.linalg.solve(gram + penalty * np.eye(INPUT_POINTS), cross + penalty * prior.weights))
+    penalty = prior_frames * train.gram.diagonal().mean() / train.frames
+    weights = np.linalg.solve(train.gram + penalty * np.eye(INPUT_POINTS), train.cross + penalty * prior.weights)
+    return PriceModel(weights)
 
 
 @dataclass(frozen=True)
@@ -53,80 +87,30 @@ class Epoch:
     validation_mse: float | None
 
 
-@dataclass(frozen=True)
-class _PassSums:
-    """What a pass learns about one split, per target hour, for a step from some weights along a direction."""
-
-    descent: np.ndarray
-    descent_change: np.ndarray
-    frames: np.ndarray
-    baseline_squares: np.ndarray
-    error_squares: np.ndarray
-    error_times_move: np.ndarray
-    move_squares: np.ndarray
-
-    ROWS = 2 * INPUT_POINTS + 5
-
-    @classmethod
-    def from_rows(cls, rows: np.ndarray) -> "_PassSums":
-        return cls(rows[:INPUT_POINTS], rows[INPUT_POINTS : 2 * INPUT_POINTS], *rows[2 * INPUT_POINTS :])
-
-    def mean(self, squares: np.ndarray) -> float | None:
-        return max(float(squares.sum() / self.frames.sum()), 0.0) if self.frames.any() else None
-
-    def mse_after(self, step: np.ndarray) -> float | None:
-        """The mean squared error that a step of the given length per target hour would leave."""
-        return self.mean(self.error_squares - 2 * step * self.error_times_move + step**2 * self.move_squares)
-
-
-def _pass_rows(
-    weights: np.ndarray, direction: np.ndarray, split: str, prices: np.ndarray, lowest: float, highest: float
-) -> np.ndarray:
-    """One run's share of the `_PassSums` of its split."""
-    inputs, targets = inputs_and_targets(scaled(prices, lowest, highest))
-    level, features = level_and_features(inputs)
-    errors, moves = targets - level - features @ weights, features @ direction
-    baseline_errors = targets - inputs.mean(axis=1, keepdims=True)
-    per_target = (np.ones_like(targets), baseline_errors**2, errors**2, errors * moves, moves**2)
-    rows = np.zeros((len(_WATCHED_SPLITS), _PassSums.ROWS, TARGET_POINTS))
-    rows[_WATCHED_SPLITS.index(split)] = np.vstack(
-        [features.T @ errors, features.T @ moves, *(values.sum(axis=0) for values in per_target)]
-    )
-    return rows
-
-
 def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     return np.divide(dividend, divisor, out=np.zeros_like(dividend), where=divisor > 0)
 
 
 def fit_in_passes(segments: DataFrame, passes: int = 10) -> Iterator[Epoch]:
-    """Improve one model by a conjugate gradient step per pass over the frames, starting from zero weights.
+    """Improve one model from zero weights, with a conjugate gradient step on all train frames in each pass.
 
-    The error is quadratic in the length of a step. So the pass that measures a direction also yields
-    the best length, the exact errors after the step and the next gradient. The first pass, which has no
-    gradient yet, steps towards the untrained model. The baseline forecasts the mean of each frame's inputs.
+    Every pass works on the same sums, so the frames are read once however many passes there are. The first
+    pass steps towards the untrained model. The baseline forecasts the mean of each frame's inputs.
     """
-    watched = segments.where(F.col("split").isin(*_WATCHED_SPLITS))
-
-    def run_pass(weights: np.ndarray, direction: np.ndarray) -> list[_PassSums]:
-        shape = (len(_WATCHED_SPLITS), _PassSums.ROWS, TARGET_POINTS)
-        sums = sum_segments(watched, ["split", *_RUN], partial(_pass_rows, weights, direction), shape)
-        return [_PassSums.from_rows(rows) for rows in sums]
-
+    train, validation = (_Moments.of(segments, split) for split in ("train", "validation"))
     weights, direction = np.zeros((INPUT_POINTS, TARGET_POINTS)), PriceModel.untrained().weights
-    last_steepness = np.zeros(TARGET_POINTS)
+    descent, last_steepness = train.cross, np.zeros(TARGET_POINTS)
     for _ in range(passes):
-        train, validation = run_pass(weights, direction)
-        step = _ratio(train.error_times_move, train.move_squares)
-        weights = weights + step * direction
-        descent = train.descent - step * train.descent_change
+        curvature = (direction * (train.gram @ direction)).sum(axis=0)
+        weights = weights + _ratio((direction * descent).sum(axis=0), curvature) * direction
+        descent = train.cross - train.gram @ weights
         steepness = (descent**2).sum(axis=0)
         direction, last_steepness = descent + _ratio(steepness, last_steepness) * direction, steepness
         yield Epoch(
             PriceModel(weights),
-            train_frames=int(train.frames[0]),
-            validation_frames=int(validation.frames[0]),
-            baseline_mse=train.mean(train.baseline_squares),
-            train_mse=train.mse_after(step),
-            validation_mse=validation.mse_after(step),
+            train_frames=train.frames,
+            validation_frames=validation.frames,
+            baseline_mse=train.mse(1.0, _INPUT_MEAN),
+            train_mse=train.mse(weights),
+            validation_mse=validation.mse(weights),
         )

@@ -53,6 +53,11 @@ def format_hundredths(hundredths: Column) -> Column:
     return F.concat(sign, whole.cast("string"), F.lit(","), F.lpad((size % 100).cast("string"), 2, "0"))
 
 
+def format_double(value: Column) -> Column:
+    """A double of any size with a decimal comma, two decimals and no grouping."""
+    return F.translate(F.format_string("%.2f", value), ".", ",")
+
+
 def format_day(time: Column) -> Column:
     """The day of a clock time as `dd.MM.yyyy`."""
     return F.date_format(time.cast("date"), "dd.MM.yyyy")

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabhouse.functions import clock
+from slabhouse.functions import clock, german
 from slabhouse.functions.numbers import mean_in_hundredths, or_zero
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.keyed import keep_first, keep_last
@@ -50,8 +50,12 @@ def revised_hours(readings: DataFrame) -> DataFrame:
 
 
 def resample(readings: DataFrame) -> DataFrame:
-    """Every hour from each fetch's first reading to its last. An hour without prices has a null one."""
-    exact_sum = F.sum("exact_price").cast(EXACT_PRICE).alias("exact_sum")
+    """Every hour from each fetch's first reading to its last. An hour without prices has a null one.
+
+    `exact_sum` is the decimal sum of the hour's prices, or null if they are too large for that.
+    """
+    all_exact = F.count("exact_price") == F.count("price")
+    exact_sum = F.when(all_exact, F.sum("exact_price").try_cast(EXACT_PRICE)).alias("exact_sum")
     means = _hourly_means(readings, [*FETCH_ORDER, "market_id"], exact_sum)
     hour, step = F.col("hour_utc"), F.col("step")
     following = F.lead(hour).over(Window.partitionBy("fetch_id").orderBy(hour))
@@ -74,8 +78,8 @@ def current_prices(hours: DataFrame) -> DataFrame:
 def history_lines(hours: DataFrame) -> DataFrame:
     """Per market and clock hour, the `raw_line` of the first fetch that has a price for it."""
     priced = keep_first(hours.where(F.col("readings") > 0), ["market_id", "time_key"], _HOUR_ORDER)
-    price = mean_in_hundredths(F.col("exact_sum"), F.col("readings"))
-    line = price_files.format_line(local_time("hour_utc"), price)
+    exact = german.format_hundredths(mean_in_hundredths(F.col("exact_sum"), F.col("readings")))
+    line = price_files.format_line(local_time("hour_utc"), F.coalesce(exact, german.format_double(F.col("price"))))
     return priced.select("market_id", "hour_utc", line.alias("raw_line"))
 
 
@@ -123,6 +127,7 @@ def reconcile(prices: DataFrame, points: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("history_price").isNull(), "missing")
         .when(distance <= count * F.lit(_HISTORY_PRECISION), "equal")
+        .when(distance.isNull() & (F.col("price") == F.col("history_price")), "equal")
         .otherwise("different")
     )
     return feed.join(history, key, "left").select(

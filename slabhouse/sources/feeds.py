@@ -10,7 +10,7 @@ from slabhouse.operators.parsing import compute_once
 from slabhouse.sources import responses
 
 FEED_SCHEMA = """
-    channel struct<item: array<struct<title: string, link: string, description: string, pubDate: string>>>,
+    channel array<struct<item: array<struct<title: string, link: string, description: string, pubDate: string>>>>,
     malformed string"""
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "ignoreSurroundingSpaces": "false"}
@@ -32,7 +32,7 @@ def parse_feeds(fetches: DataFrame) -> DataFrame:
         document=F.from_xml(without_byte_order_mark(body), FEED_SCHEMA, _OPTIONS),
         ends_properly=body.rlike(_PROPER_END),
     )
-    feeds = compute_once(feeds, items=F.transform("document.channel.item", _item))
+    feeds = compute_once(feeds, items=F.transform(F.flatten(F.array_compact("document.channel.item")), _item))
     outcome = responses.outcome(
         malformed=F.col("document.malformed").isNotNull() | ~F.col("ends_properly"),
         empty=F.coalesce(F.array_size("items"), F.lit(0)) == 0,

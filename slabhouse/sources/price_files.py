@@ -78,7 +78,7 @@ def line_label(raw_line: Column) -> Column:
     return F.substring_index(raw_line, SEPARATOR, 2)
 
 
-def format_line(hour_start: Column, price_in_hundredths: Column) -> Column:
+def format_line(hour_start: Column, price_text: Column) -> Column:
     """The line for the clock hour that begins at `hour_start`."""
     return F.concat_ws(
         SEPARATOR,
@@ -87,5 +87,5 @@ def format_line(hour_start: Column, price_in_hundredths: Column) -> Column:
         F.lit(ZONE_LABEL),
         clock.hour_and_minute(clock.next_hour(hour_start)),
         F.lit(ZONE_LABEL),
-        german.format_hundredths(price_in_hundredths),
+        price_text,
     )

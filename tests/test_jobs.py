@@ -243,6 +243,20 @@ def test_a_later_run_revises_prices_but_only_appends_to_the_history(spark, wareh
     assert rows_of(warehouse[tables.SKIPPED_POWER_RESPONSES].read(), "fetch_id", "outcome") == [(2, "invalid_json")]
 
 
+def test_prices_too_large_for_decimals_still_give_whole_history_lines(spark, source):
+    # Absurd prices made up for the test, like the placeholders that a faulty feed might send.
+    prices = {1: [1e18], 2: [9e14, 9e14], 3: [-4e15, 2.0]}
+    bodies = {market: power_body(*(("2025-02-05T07:00:00Z", p) for p in prices[market])) for market in prices}
+    source.put(web_fetches=[fetch(market, "power_price", body, market_id=market) for market, body in bodies.items()])
+
+    lines = rows_of(QUERIES["price_history_append"](spark, source.folder), "market_id", "raw_line")
+    means = (10**18, 9 * 10**14, 1 - 2 * 10**15)
+    assert [line for _, line in lines] == [f"05.02.2025;08:00;CET;09:00;CET;{mean},00" for mean in means]
+
+    source.put(price_history=[(market, market, line) for market, line in lines])
+    assert rows_of(QUERIES["price_feed_reconciliation"](spark, source.folder), "status") == [("equal",)] * 3
+
+
 def test_a_new_steel_quote_updates_only_the_price(spark, warehouse):
     prices = warehouse[tables.MARKET_PRICES]
     prices.upsert(frame(spark, prices.spec.columns, [("2025-03-01:13-00", "HRC Stahl", 1.0, "EUR/T")]))

@@ -70,7 +70,7 @@ def test_the_history_is_not_shuffled_for_a_batch_too_large_to_broadcast(spark, f
             F.xxhash64(F.floor(F.col("id") / hours)).alias("market_id"),
             hour.alias("line_no"),
             start.alias("hour_utc"),
-            format_line(start, F.col("id")).alias("raw_line"),
+            format_line(start, F.col("id").cast("string")).alias("raw_line"),
         )
 
     offered, stored = materialize(lines(25, 10).drop("line_no")), materialize(lines(0, 30).drop("hour_utc"))

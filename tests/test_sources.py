@@ -212,6 +212,12 @@ def test_feed_items_tell_absent_from_empty(spark):
     ]
 
 
+def test_the_items_of_every_channel_count(spark):
+    body = feed_body(feed_item("a"), "</channel><channel/><channel>", feed_item("b"), feed_item("c"))
+    items = feeds.items(feeds.parse_feeds(fetches(spark, "news_feed", [body])))
+    assert rows_of(items, "item_no", "link") == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_a_feed_must_be_well_formed_to_its_end(spark):
     good = feed_body(feed_item())
     bodies = {
