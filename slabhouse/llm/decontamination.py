@@ -78,7 +78,7 @@ def _is_placeholder(token: Column) -> Column:
 def _canonical(token: Column, word: Column) -> Column:
     is_name = (token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
     return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")), _NUMBER)
+        F.when((word < ":") & (word >= "0"), _NUMBER)
         .when(word.isin(list(_UNIT_OF)), _UNIT)
         .when(is_name, _NAME)
         .otherwise(word)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slabhouse.llm.weak_labels import LABELLERS, Labeller, LabelModel, Text, fit_label_model, votes_on
+from slabhouse.llm.weak_labels import LABELLERS, Labeller, LabelModel, fit_label_model, shape_of, votes_on
 from slabhouse.scratch import staged
 
 _EXAMPLES = StructType().add("features", VectorUDT()).add("good", "double")
@@ -25,14 +25,13 @@ _WORD_WEIGHT = 0.1
 _NEGLIGIBLE_WEIGHT = 1e-4
 
 
-def hashed_features(text: Text, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def hashed_features(text: bytes, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The sparse features of a text that has words: square roots of the frequencies in 2^`bits` hash buckets.
 
     They count its words, the trigrams of its shape, and how often its word pairs recur, in powers of two.
     """
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.words), np.uint64, len(text.words))
-    padded = b" " + text.shape + b"  "
-    shapes = np.ndarray(len(text.shape), "<u4", padded, strides=(1,)) & 0xFFFFFF
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+    shapes = np.ndarray(len(text), "<u4", b" " + shape_of(text) + b"  ", strides=(1,)) & 0xFFFFFF
     _, pair_counts = np.unique(words * _SPREAD + np.roll(words, 1), return_counts=True)
     recurrences = np.bincount(np.log2(pair_counts).astype(int).clip(max=4), pair_counts)
     word_keys, word_counts = np.unique(words, return_counts=True)
@@ -51,9 +50,8 @@ class QualityModel:
     weights: np.ndarray
     intercept: float
 
-    def _score(self, raw: bytes | None) -> float:
-        text = Text(raw or b"")
-        if not text.words:
+    def _score(self, text: bytes | None) -> float:
+        if not text or text.isspace():
             return 0.0
         buckets, values = hashed_features(text, len(self.weights).bit_length() - 1)
         return float(np.exp(-np.logaddexp(0, -self.intercept - self.weights[buckets] @ values)))
@@ -79,21 +77,20 @@ class QualityModel:
 
 def _vote(labellers: Sequence[Labeller], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes = [votes_on(Text(raw.as_py()), labellers) for raw in batch["text"]]
+        votes = [votes_on(raw.as_py(), labellers) for raw in batch["text"]]
         yield pa.record_batch({"hash": batch["hash"], "votes": pa.array(votes, pa.list_(pa.int8()))})
 
 
 def _examples(
     labellers: Sequence[Labeller], labels: LabelModel, bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def example(raw: pa.Scalar) -> dict:
-        text = Text(raw.as_py())
+    def example(text: bytes) -> dict:
         buckets, values = hashed_features(text, bits)
         sparse_vector = {"type": 0, "size": 2**bits, "indices": buckets, "values": values}
         return {"features": sparse_vector, "good": labels.posterior(np.array(votes_on(text, labellers)))}
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([*map(example, batch["text"])], to_arrow_schema(_EXAMPLES))
+        yield pa.RecordBatch.from_pylist([example(text.as_py()) for text in batch["text"]], to_arrow_schema(_EXAMPLES))
 
 
 def _fit_scorer(examples: DataFrame, bits: int) -> tuple[np.ndarray, float]:

@@ -19,103 +19,95 @@ _CLASSES = {
     "!": "!?",
     ",": ",;:'\"()-",
 }
-# The class of each byte. Bytes beyond ASCII count as lower-case letters, and all those not listed as symbols.
 _CLASS_OF = bytes(ord(next((name for name in _CLASSES if chr(byte) in _CLASSES[name]), "#")) for byte in range(256))
 
 
-class Text:
-    """A UTF-8 text with its `words` and its `shape`, in which each byte is replaced by its class."""
+def shape_of(text: bytes) -> bytes:
+    """The class of each byte. Bytes beyond ASCII count as lower-case letters, and all not listed as symbols (`#`)."""
+    return text.translate(_CLASS_OF)
 
-    def __init__(self, raw: bytes) -> None:
-        self.raw, self.words, self.shape = raw, raw.split(), raw.translate(_CLASS_OF)
 
-    def count(self, classes: bytes) -> int:
-        return sum(map(self.shape.count, classes))
+class Measures:
+    """What the labellers know of a UTF-8 text that has words. Counts are per word, unless they are named a share."""
+
+    def __init__(self, text: bytes) -> None:
+        words, shape = text.split(), shape_of(text)
+        lower, upper, digits, stops, marks, commas, symbols = map(shape.count, b"aA0.!,#")
+        visible = lower + upper + digits + stops + marks + commas + symbols
+        self.words = len(words)
+        self.symbols = symbols / self.words
+        self.exclamations = marks / self.words
+        self.sentence_ends = (stops + marks) / self.words
+        self.letterless = 1 - len(shape.translate(None, b"0.!,#").split()) / self.words
+        self.doubled = sum(map(bytes.__eq__, words, words[1:])) / self.words
+        self.repeated_phrases = 1 - (len(set(zip(words, words[1:], words[2:]))) + 2) / max(2, self.words)
+        self.letter_share = (lower + upper) / visible
+        self.capital_share = upper / visible
+        self.digit_share = digits / visible
+        self.compression = len(text) / len(zlib.compress(text, 1))
 
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes good where `measure` is at most `good`, and bad where it is at least `bad`.
-
-    It abstains in between, and on texts of fewer than `min_words` words.
-    """
+    """Casts its `vote` on the texts to which it `applies`, and abstains on all others."""
 
     name: str
-    measure: Callable[[Text], float]
-    good: float
-    bad: float
-    min_words: int = 1
-
-    def vote(self, text: Text) -> int:
-        if len(text.words) < self.min_words:
-            return ABSTAIN
-        value = self.measure(text)
-        return GOOD if value <= self.good else BAD if value >= self.bad else ABSTAIN
-
-
-def _letterless_words(text: Text) -> float:
-    return 1 - len(text.shape.translate(None, b"0.!,#").split()) / len(text.words)
-
-
-def _doubled_words(text: Text) -> float:
-    return sum(map(bytes.__eq__, text.words, text.words[1:])) / len(text.words)
-
-
-def _repeated_phrases(text: Text) -> float:
-    return 1 - len(set(zip(text.words, text.words[1:], text.words[2:]))) / (len(text.words) - 2)
+    vote: int
+    applies: Callable[[Measures], bool]
 
 
 LABELLERS = (
-    Labeller("symbols", lambda text: text.count(b"#") / len(text.words), 0.05, 0.25),
-    Labeller("non_letters", lambda text: text.count(b"0.!,#") / text.count(b"aA0.!,#"), 0.1, 0.25, 5),
-    Labeller("letterless_words", _letterless_words, 0.1, 0.3),
-    Labeller("capitals", lambda text: text.count(b"A") / max(1, text.count(b"aA")), 0.15, 0.5, 5),
-    Labeller("exclamations", lambda text: text.count(b"!") / len(text.words), 0.1, 0.5, 5),
-    Labeller("doubled_words", _doubled_words, 0.05, 0.25, 5),
-    Labeller("repeated_phrases", _repeated_phrases, 0.2, 0.6, 20),
-    Labeller("compressibility", lambda text: len(text.raw) / len(zlib.compress(text.raw, 1)), 3.5, 6, 20),
-    Labeller("sentence_length", lambda text: len(text.words) / (1 + text.count(b".!\n")), 40, 120, 20),
+    Labeller("symbols", BAD, lambda text: text.symbols >= 0.25),
+    Labeller("few_letters", BAD, lambda text: text.words >= 5 and text.letter_share <= 0.75),
+    Labeller("letterless_words", BAD, lambda text: text.letterless >= 0.3),
+    Labeller("digits", BAD, lambda text: text.digit_share >= 0.4),
+    Labeller("capitals", BAD, lambda text: text.words >= 3 and text.capital_share >= 0.4),
+    Labeller("exclamations", BAD, lambda text: text.words >= 3 and text.exclamations >= 0.5),
+    Labeller("doubled_words", BAD, lambda text: text.words >= 5 and text.doubled >= 0.25),
+    Labeller("repeated_phrases", BAD, lambda text: text.repeated_phrases >= 0.6),
+    Labeller("compressible", BAD, lambda text: text.compression >= 6),
+    Labeller("no_sentences", BAD, lambda text: text.words >= 100 and text.sentence_ends <= 0.005),
+    Labeller("sentences", GOOD, lambda text: 0.02 <= text.sentence_ends <= 0.5 and text.doubled + text.symbols <= 0.1),
+    Labeller("varied", GOOD, lambda text: text.repeated_phrases <= 0.3 and text.symbols + text.exclamations <= 0.1),
+    Labeller("plain", GOOD, lambda text: text.letter_share - text.capital_share >= 0.88 and text.compression <= 4),
 )
 
 
-def votes_on(text: Text, labellers: Sequence[Labeller]) -> list[int]:
-    return [labeller.vote(text) for labeller in labellers]
+def votes_on(text: bytes, labellers: Sequence[Labeller]) -> list[int]:
+    measures = Measures(text)
+    return [labeller.vote if labeller.applies(measures) else ABSTAIN for labeller in labellers]
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability / (1 - probability))
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each labeller is right when it votes on a good and on a bad text."""
+    """The share of good texts, and how often each labeller is right when it votes."""
 
     good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, for each row of votes. An abstention says nothing."""
-        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        for_bad = np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return np.exp(-np.logaddexp(0, (votes == BAD) @ for_bad - (votes == GOOD) @ for_good - prior))
+        return np.exp(-np.logaddexp(0, -_log_odds(self.good_share) - votes @ _log_odds(self.accuracies)))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
     """Expectation-maximisation (Dawid and Skene, 1979) on the distinct rows of votes and how often each occurs.
 
-    Each labeller starts out, and is smoothed, as if it had been right on 7 of 10 further texts of either class.
+    Each labeller starts out, and is smoothed, as if it had been right on 8 of 10 further texts.
     That decides which class is the good one, even in a corpus that has only one.
     """
-    hunch, hunch_weight = 0.7, 10
-    model = LabelModel(0.5, *np.full((2, votes.shape[1]), hunch))
-
-    def accuracy(weights: np.ndarray, right_vote: int) -> np.ndarray:
-        right, cast = weights @ (votes == right_vote), weights @ (votes != ABSTAIN)
-        return (right + hunch * hunch_weight) / (cast + hunch_weight)
-
+    hunch, hunch_weight = 0.8, 10
+    model = LabelModel(0.5, np.full(votes.shape[1], hunch))
+    cast = counts @ (votes != ABSTAIN) + hunch_weight
     for _ in range(max_steps):
         before = model.posterior(votes)
         good = counts * before
-        good_share = (good.sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(good_share, accuracy(good, GOOD), accuracy(counts - good, BAD))
+        right = good @ (votes == GOOD) + (counts - good) @ (votes == BAD) + hunch * hunch_weight
+        model = LabelModel((good.sum() + hunch_weight / 2) / (counts.sum() + hunch_weight), right / cast)
         if np.allclose(model.posterior(votes), before, rtol=0, atol=1e-9):
             break
     return model
