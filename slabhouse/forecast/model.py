@@ -1,7 +1,8 @@
 """A linear model that reads 336 scaled prices and gives the next 24, shared by all markets.
 
-It predicts how far each coming hour lies from the window's typical level. Inputs far from that
-level are clipped, since a single price spike would otherwise echo through two weeks of forecasts.
+Each input is split into what is usual for its hour of the day in that window, and the surprise beyond that.
+The two have weights of their own. So a daily peak is forecast in full, a single spike doesn't echo through
+two weeks of forecasts, and the model can still learn that yesterday's surprises tend to last.
 """
 
 from dataclasses import dataclass
@@ -11,12 +12,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from slabhouse.plans.price_series import FRAME_POINTS, INPUT_POINTS, TARGET_POINTS
 
-# Every seventh input visits each hour of the day twice, which is enough to place level and spread.
-_PROBE_STEP = 7
-# Inputs are clipped at this multiple of the distance between the window's 10th and 90th percentile.
-_CLIP_SPREADS = 1.5
-# A forecast may leave the market's price range by half that range.
-_SCALED_LIMITS = (-0.5, 1.5)
+_DAYS = INPUT_POINTS // TARGET_POINTS
+# The days whose surprises are features: the one a week before the forecast, and the last.
+_TELLING_DAYS = [-7, -1]
+FEATURES = INPUT_POINTS + len(_TELLING_DAYS) * TARGET_POINTS
+
+# A price is usual within this multiple of the distance that nine in ten inputs keep to their hour's median.
+_USUAL_DISTANCES = 2.5
+_NINE_IN_TEN = INPUT_POINTS * 9 // 10
 
 
 def scaled(prices: np.ndarray, lowest: float, highest: float) -> np.ndarray:
@@ -31,30 +34,34 @@ def inputs_and_targets(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def level_and_features(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's median level as a column, and its clipped distances from that level."""
-    probe = np.sort(inputs[:, ::_PROBE_STEP], axis=1)
-    low, level, high = (probe[:, [round(share * (probe.shape[1] - 1))]] for share in (0.1, 0.5, 0.9))
-    reach = _CLIP_SPREADS * (high - low)
-    distances = inputs - level
-    return level, np.clip(distances, -reach, reach, out=distances)
+    """Each window's level, the mean of its hours' medians. Then its usual prices less that, and its surprises."""
+    days = inputs.reshape(len(inputs), _DAYS, TARGET_POINTS)
+    profile = np.sort(days, axis=1)[:, [(_DAYS - 1) // 2, _DAYS // 2]].mean(axis=1, keepdims=True)
+    distances = np.abs(days - profile).reshape(inputs.shape)
+    reach = _USUAL_DISTANCES * np.partition(distances, _NINE_IN_TEN)[:, _NINE_IN_TEN, None, None]
+    usual = np.clip(days, profile - reach, profile + reach)
+    level = profile.mean(axis=2, keepdims=True)
+    features = np.concatenate([usual - level, days[:, _TELLING_DAYS] - usual[:, _TELLING_DAYS]], axis=1)
+    return level[:, 0], features.reshape(len(inputs), FEATURES)
 
 
 @dataclass(frozen=True, eq=False)
 class PriceModel:
-    """`weights[i, h]` is the weight of input i in the forecast for hour h."""
+    """`weights[i, h]` is the weight of feature i in the forecast for hour h."""
 
     weights: np.ndarray
 
     @classmethod
     def untrained(cls) -> "PriceModel":
-        """The model that forecasts each hour as the mean of that hour on the last fourteen days."""
-        days = INPUT_POINTS // TARGET_POINTS
-        return cls(np.tile(np.eye(TARGET_POINTS), (days, 1)) / days)
+        """The model that forecasts each hour as its mean usual price on the last fourteen days."""
+        weights = np.zeros((FEATURES, TARGET_POINTS))
+        weights[:INPUT_POINTS] = np.tile(np.eye(TARGET_POINTS), (_DAYS, 1)) / _DAYS
+        return cls(weights)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Scaled forecasts for windows of scaled prices, one per row."""
         level, features = level_and_features(inputs)
-        return np.clip(level + features @ self.weights, *_SCALED_LIMITS)
+        return level + features @ self.weights
 
     def forecast(self, inputs: np.ndarray, lowest: float, highest: float) -> np.ndarray:
         """Like `predict`, but scaled back to the price range of the inputs' market."""

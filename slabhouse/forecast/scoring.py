@@ -122,10 +122,14 @@ def sampled_test_frame(segments: DataFrame, model: PriceModel, seed: int) -> Dat
 
 
 def next_day(points: DataFrame, model: PriceModel) -> DataFrame:
-    """24 rows for each market with a full input window: the forecast, and the last day's price at that offset."""
+    """24 rows for each market with a full input window: the forecast, and the last day's price at that offset.
+
+    A forecast that is acted on may leave the market's price range by that range's own width at most.
+    """
 
     def extend(times: np.ndarray, prices: np.ndarray, lowest: float, highest: float) -> list[np.ndarray]:
         forecast = model.forecast(scaled(prices, lowest, highest)[np.newaxis], lowest, highest)[0]
+        forecast = forecast.clip(lowest - (highest - lowest), highest + (highest - lowest))
         return [_HOUR_OFFSETS, times[-TARGET_POINTS:], prices[-TARGET_POINTS:], forecast]
 
     windows = price_series.with_price_range(price_series.latest_window(points).where("complete"), points)

@@ -11,14 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.forecast.model import PriceModel, inputs_and_targets, level_and_features, scaled
+from slabhouse.forecast.model import FEATURES, PriceModel, inputs_and_targets, level_and_features, scaled
 from slabhouse.operators.segments import sum_segments
-from slabhouse.plans.price_series import FRAME_POINTS, INPUT_POINTS, TARGET_POINTS
+from slabhouse.plans.price_series import TARGET_POINTS
 
 # A frame's columns: its features, its targets and its input mean less its level, and the constant 1.
-_FEATURES, _TARGETS = slice(0, INPUT_POINTS), slice(INPUT_POINTS, FRAME_POINTS)
-_INPUT_MEAN, _ONE = FRAME_POINTS, FRAME_POINTS + 1
-_WIDTH = FRAME_POINTS + 2
+_WIDTH = FEATURES + TARGET_POINTS + 2
+_FEATURES, _TARGETS, _INPUT_MEAN, _ONE = slice(0, FEATURES), slice(FEATURES, -2), -2, -1
 
 
 def _products(prices: np.ndarray, lowest: float, highest: float) -> np.ndarray:
@@ -61,7 +60,7 @@ class _Moments:
         return max(squares, 0.0) / (self.frames * TARGET_POINTS)
 
 
-def fit(segments: DataFrame, prior_frames: float = 2000.0) -> PriceModel:
+def fit(segments: DataFrame, prior_frames: float = 4000.0) -> PriceModel:
     """Ridge regression for all 24 hours at once.
 
     Spark ML's regression has one output and would need 24 scans of frames written out in full.
@@ -70,9 +69,9 @@ def fit(segments: DataFrame, prior_frames: float = 2000.0) -> PriceModel:
     train, prior = _Moments.of(segments, "train"), PriceModel.untrained()
     if not train.gram.any():
         return prior
-    penalty = prior_frames * train.gram.diagonal().mean() / train.frames
-    weights = np.linalg.solve(train.gram + penalty * np.eye(INPUT_POINTS), train.cross + penalty * prior.weights)
-    return PriceModel(weights)
+    penalty = prior_frames * train.mse(prior.weights)
+    unexplained = train.cross - train.gram @ prior.weights
+    return PriceModel(prior.weights + np.linalg.lstsq(train.gram + penalty * np.eye(FEATURES), unexplained)[0])
 
 
 @dataclass(frozen=True)
@@ -95,14 +94,14 @@ def fit_in_passes(segments: DataFrame, passes: int = 10) -> Iterator[Epoch]:
     """Improve one model from zero weights, with a conjugate gradient step on all train frames in each pass.
 
     Every pass works on the same sums, so the frames are read once however many passes there are. The first
-    pass steps towards the untrained model. The baseline forecasts the mean of each frame's inputs.
+    pass goes half way towards the untrained model. The baseline forecasts the mean of each frame's inputs.
     """
     train, validation = (_Moments.of(segments, split) for split in ("train", "validation"))
-    weights, direction = np.zeros((INPUT_POINTS, TARGET_POINTS)), PriceModel.untrained().weights
+    weights, direction = np.zeros((FEATURES, TARGET_POINTS)), PriceModel.untrained().weights
     descent, last_steepness = train.cross, np.zeros(TARGET_POINTS)
-    for _ in range(passes):
+    for stride in [0.5] + [1.0] * (passes - 1):
         curvature = (direction * (train.gram @ direction)).sum(axis=0)
-        weights = weights + _ratio((direction * descent).sum(axis=0), curvature) * direction
+        weights = weights + stride * _ratio((direction * descent).sum(axis=0), curvature) * direction
         descent = train.cross - train.gram @ weights
         steepness = (descent**2).sum(axis=0)
         direction, last_steepness = descent + _ratio(steepness, last_steepness) * direction, steepness

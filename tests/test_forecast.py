@@ -69,6 +69,39 @@ def test_each_pass_reports_the_true_errors_of_its_model(frames):
         assert epoch.validation_mse == pytest.approx(plain_mse(epoch.model, "validation"))
 
 
+def hard_series(kind):
+    """Three markets of 5,040 hours, which give over 10,000 train frames."""
+    random, evening = np.random.default_rng(4), np.isin(np.arange(5040) % 24, (18, 19))
+
+    def sometimes(chance):
+        return random.random(5040) < chance
+
+    shapes = {
+        "daily peaks": lambda size: size * evening + random.normal(0, 0.3, 5040),
+        "rare spikes": lambda size: 40 * size * sometimes(0.004) + random.normal(0, 0.3, 5040),
+        "level shifts": lambda size: np.cumsum(random.normal(0, size, 5040) * sometimes(0.005)),
+        "fixed tariff": lambda size: size * evening,
+    }
+    return {size: 10.0 + shapes[kind](size) for size in (3, 8, 20)}
+
+
+@pytest.mark.parametrize("kind", ["daily peaks", "rare spikes", "level shifts", "fixed tariff"])
+def test_the_model_beats_its_baselines_on_hard_prices(spark, kind):
+    frames = price_forecast.prepare_frames(points_of(spark, hard_series(kind)))
+    first, *_, last = training.fit_in_passes(frames)
+    assert last.train_mse < min(first.train_mse, last.baseline_mse)
+
+    model = training.fit(frames)
+    by_split = rows_of(scoring.errors_by_split(frames, model), "mse", "baseline_mse")
+    if kind == "fixed tariff":
+        np.testing.assert_allclose(by_split, 0, atol=1e-20)
+        return
+    assert all(mse < baseline for mse, baseline in by_split)
+    held_out = np.sum(rows_of(scoring.held_out_errors(frames, model), "mse", "baseline_mse"), axis=0)
+    tested = np.square(rows_of(scoring.errors_by_horizon(frames, model), "rmse", "baseline_rmse")).sum(axis=0)
+    assert all(mse < baseline for mse, baseline in (held_out, tested))
+
+
 def test_one_spike_hardly_moves_the_forecast(model):
     calm = inputs_and_targets(SERIES[2])[0][:1].copy()
     spiked = calm.copy()
