@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of the JSON text"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -20,7 +20,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _parse_as_variant(text: Column, data_type: str) -> Column:
+def _parse_as_variant(text: Column, path: str, data_type: str) -> Column:
     """Tolerates parts of the wrong type, but not an object that repeats a key.
 
     Spark's parsers stop after the first value and ignore what follows. Parsing `[text, mark]`
@@ -31,30 +31,28 @@ def _parse_as_variant(text: Column, data_type: str) -> Column:
         pair,
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
-            F.struct(F.try_variant_get(parsed, "$[0]", data_type).alias("content")),
+            F.struct(F.try_variant_get(parsed, f"$[0]{path}", data_type).alias("content")),
         ),
     )
 
 
-def _parse_as_declared(text: Column, data_type: str) -> Column:
-    """Tolerates repeated keys, of which the last counts, but no part of the wrong type."""
+def _is_valid_json(text: Column) -> Column:
+    """Judges the syntax alone, as the parser is asked for no part of the text."""
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"content":'), text, F.lit(f',"mark":"{_END_MARK}"}}'))
-    return let(
-        F.from_json(wrapped, f"content {data_type}, mark string, fault string", _STRICT_JSON),
-        lambda parsed: F.when(
-            (parsed["mark"] == _END_MARK) & parsed["fault"].isNull() & is_one_value,
-            F.struct(parsed["content"].alias("content")),
-        ),
-    )
+    return is_one_value & (F.from_json(wrapped, "mark string", _STRICT_JSON)["mark"] == _END_MARK)
 
 
-def parse_whole_json(text: Column, data_type: str = "variant") -> Column:
-    """A struct whose `content` is a JSON text read as `data_type`; null unless the whole text is valid.
+def parse_json_array(text: Column, element_type: str, key: str | None = None) -> Column:
+    """A struct whose `content` is the array that a JSON text is, or holds under `key`; null unless all is valid.
 
-    Parts of the content that don't fit the type are null. Only texts that the first parser refuses reach the second.
+    Whatever doesn't fit the type is null. Of repeated keys the last counts. Only texts that have any,
+    or are invalid, take the slower way of parsing each element on its own.
     """
-    return F.coalesce(_parse_as_variant(text, data_type), _parse_as_declared(text, data_type))
+    texts = F.from_json(text, f"`{key}` array<string>")[key] if key else F.from_json(text, "array<string>")
+    elements = F.transform(texts, lambda element: F.from_json(element, element_type))
+    at_once = _parse_as_variant(text, f".{key}" if key else "", f"array<{element_type}>")
+    return F.coalesce(at_once, F.when(_is_valid_json(text), F.struct(elements.alias("content"))))
 
 
 def json_number(value: Column, number_type: str = "double") -> Column:

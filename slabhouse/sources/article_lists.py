@@ -1,81 +1,103 @@
-"""The articles listed on one HTML page.
+"""The articles listed on an HTML page. Lists nest and end tags may be left out, so the open elements are tracked."""
 
-Lists nest, so finding a list's own items takes a parser rather than a pattern, and Spark has none
-for HTML. This is the only per-row Python in the library.
-"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from collections import defaultdict
-from html.parser import HTMLParser
-from xml.etree.ElementTree import Element, SubElement
+from slabhouse.functions import markup
+from slabhouse.functions.markup import group_of_each
+from slabhouse.functions.text import trimmed
+from slabhouse.functions.values import let
 
 # The class that marks a section page's list of articles.
 LIST_CLASS = "loop-block"
 
-# HTML elements that have no end tag, that may leave it out before their next sibling, and that hold code.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_SELF_ENDING = frozenset({"li", "p"})
-_CODE = frozenset({"script", "style"})
-
-
-class _Page(HTMLParser):
-    """Builds a page's element tree and notes the items of its article lists."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.list_items: list[Element] = []
-        self._open = [Element("page")]
-        # Per tag, where in `_open` its elements are. The leading 0 stands for none.
-        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _SELF_ENDING:
-            self.handle_endtag(tag)
-        parent = self._open[-1]
-        element = SubElement(parent, tag, {name: value or "" for name, value in attrs})
-        if tag == "li" and parent.tag == "ul" and LIST_CLASS in parent.get("class", "").split():
-            self.list_items.append(element)
-        if tag not in _VOID:
-            self._depths[tag].append(len(self._open))
-            self._open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        depth = self._depths[tag][-1]
-        # An item or paragraph is never ended from inside a list that it contains.
-        border = max(self._depths["ul"][-1], self._depths["ol"][-1]) if tag in _SELF_ENDING else 0
-        while border < depth < len(self._open):
-            self._depths[self._open.pop().tag].pop()
-
-    def handle_comment(self, data: str) -> None:
-        SubElement(self._open[-1], "comment")
-
-    def handle_data(self, data: str) -> None:
-        parent = self._open[-1]
-        if len(parent):
-            parent[-1].tail = (parent[-1].tail or "") + data
-        elif parent.tag not in _CODE:
-            parent.text = (parent.text or "") + data
-
-
-def _first(element: Element | None, tag: str) -> Element | None:
-    return None if element is None else next(element.iter(tag), None)
-
-
-def _text(element: Element | None) -> str | None:
-    return None if element is None else "".join(piece.strip() for piece in element.itertext())
-
-
-def listed_articles(html: str) -> list[dict[str, str | None]]:
-    """Title, link and summary of each list item in page order; None for a part that is missing."""
-    page = _Page()
-    try:
-        page.feed(html)
-        page.close()
-    except AssertionError:
-        # The standard parser reports unreadable declarations this way. Such a page counts as broken.
-        return [dict.fromkeys(("title", "link", "summary"))]
-    articles = []
-    for item in page.list_items:
-        anchor = _first(_first(item, "h2"), "a")
-        link = None if anchor is None else anchor.get("href")
-        articles.append({"title": _text(anchor), "link": link, "summary": _text(_first(item, "p"))})
-    return articles
+# HTML elements that have no end tag, and that may leave it out before their next sibling.
+_VOID = "area base br col embed hr img input link meta source track wbr".split()
+_SELF_ENDING = ["li", "p"]
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_ATTRIBUTE = r"""([^\s=/>]++)(?:\s*+=\s*+(["']?)((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)\2)?"""
+_UNREAD = rf"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*+>|\z)|<[!?][^>]*+>?"
+# Group 2 is the name of a tag, 3 its attributes and 4 the text that follows.
+_TOKEN = rf"(?is)(?=<)(?:{_UNREAD}|<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)((?:[^<]++|<(?!/?[a-z]|[!?]))*+)"
+# Stands on top of an open article list. No tag can have this name.
+_IN_ARTICLE_LIST = "/*/"
+
+
+def _attribute(raw: Column, name: str) -> Column:
+    """The value of a tag's attribute, or null if it has none of that name."""
+
+    def value(attributes: Column) -> Column:
+        place = F.array_position(group_of_each(F.lower(attributes), _ATTRIBUTE, 1), name).cast("int")
+        return F.get(group_of_each(attributes, _ATTRIBUTE, 3), place - 1)
+
+    return let(F.regexp_extract(raw, _TOKEN, 3), value)
+
+
+def _left_open(path: Column, name: Column) -> Column:
+    """A path of open elements, innermost first as in `/li/ul/body/`, without those that a tag ends.
+
+    An item or paragraph is never ended from inside a list that it contains.
+    """
+    bare = F.ltrim(name, F.lit("/"))
+    entry = F.concat(F.lit("/"), bare, F.lit("/"))
+    inner = F.call_function("substring_index", path, entry, F.lit(1))
+    ends_one = (name.startswith("/") | name.isin(_SELF_ENDING)) & path.contains(entry)
+    shielded = bare.isin(_SELF_ENDING) & inner.rlike(r"/[ou]l(/|\z)")
+    return F.when(ends_one & ~shielded, F.substr(path, F.length(inner) + F.length(entry))).otherwise(path)
+
+
+def _advance(path: Column, token: Column) -> Column:
+    """The path after a token, and the length of the path around it, negated directly inside an article list."""
+    name, raw = token["name"], token["raw"]
+    closes_itself = raw.contains("/>") & raw.rlike(rf"""\A<{_ATTRIBUTES}(?<=["'\s]/|<\w{{1,20}}/)>""")
+    opens_nothing = name.startswith("/") | name.isin("", *_VOID) | closes_itself
+    is_article_list = (name == "ul") & F.array_contains(F.split(_attribute(raw, "class"), r"\s+"), LIST_CLASS)
+
+    def entered(around: Column) -> Column:
+        state = (
+            F.when(opens_nothing, around)
+            .when(is_article_list, F.concat(F.lit(f"{_IN_ARTICLE_LIST}ul"), around))
+            .otherwise(F.concat(F.lit("/"), name, around))
+        )
+        number = F.when(around.startswith(_IN_ARTICLE_LIST), -1).otherwise(1) * F.octet_length(around)
+        return F.struct(state.alias("state"), number.alias("number"))
+
+    return let(_left_open(path, name), entered)
+
+
+def _tokens(page: Column) -> Column:
+    def named(raw: Column, name: Column) -> Column:
+        return F.struct(raw.alias("raw"), F.lower(name).alias("name"))
+
+    def placed(tag: Column, level: Column) -> Column:
+        return tag.withField("level", F.abs(level)).withField("is_listed", level < 0)
+
+    tags = F.zip_with(group_of_each(page, _TOKEN), group_of_each(page, _TOKEN, 2), named)
+    return let(tags, lambda found: F.zip_with(found, markup.scan(found, F.lit("/"), _advance), placed))
+
+
+def _first(element: Column, name: str) -> Column:
+    return let(element, lambda tokens: markup.first_element(tokens, lambda token: token["name"] == name))
+
+
+def _text(element: Column) -> Column:
+    pieces = F.transform(element, lambda token: trimmed(markup.decoded(F.regexp_extract(token["raw"], _TOKEN, 4))))
+    return F.array_join(pieces, "")
+
+
+def _article(item: Column) -> Column:
+    def with_anchor(anchor: Column) -> Column:
+        link = markup.decoded(_attribute(F.get(anchor, 0)["raw"], "href"))
+        return F.struct(_text(anchor).alias("title"), link.alias("link"), _text(_first(item, "p")).alias("summary"))
+
+    return let(_first(_first(item, "h2"), "a"), with_anchor)
+
+
+def listed_articles(page: Column) -> Column:
+    """The `title`, `link` and `summary` of each list item in page order; null for a part that is missing."""
+
+    def items(tokens: Column) -> Column:
+        return markup.elements(tokens, lambda token: token["is_listed"] & (token["name"] == "li"))
+
+    return F.transform(let(_tokens(page), items), _article)

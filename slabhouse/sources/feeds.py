@@ -1,42 +1,120 @@
-"""RSS 2.0 news feeds."""
+"""RSS 2.0 news feeds.
+
+Spark's XML parser only decides whether a feed is well formed. For reading it won't do, as it matches names in any
+case, prefers the last of repeated children and leaves nested tags in their text. Nothing external is ever resolved.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabhouse.functions import markup
 from slabhouse.functions.clock import parse_mail_time
+from slabhouse.functions.markup import group_of_each
 from slabhouse.functions.text import trimmed, without_byte_order_mark
 from slabhouse.functions.values import let
 from slabhouse.operators.parsing import compute_once
 from slabhouse.sources import responses
 
-FEED_SCHEMA = """
-    channel array<struct<item: array<struct<title: string, link: string, description: string, pubDate: string>>>>,
-    malformed string"""
+_TEXTS = ("title", "link", "description")
+FEED_ITEMS = "array<struct<title: string, link: string, description: string, published_utc: timestamp_ntz>>"
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "ignoreSurroundingSpaces": "false"}
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_QUOTED = r""" "[^"]*+"|'[^']*+' """.strip()
+_ATTRIBUTES = rf"""(?:[^>"']++|{_QUOTED})*+"""
+_DOCTYPE = rf"""<!DOCTYPE(?:[^>\["']++|{_QUOTED}|\[(?:{_ASIDE}|{_QUOTED}|[^\]])*+\])*+>"""
+# Group 1 is the name of a tag and 2 the text that follows.
+_TOKEN = rf"(?s)(?:<(/?[^\s/>!?]++){_ATTRIBUTES}>|{_CDATA}|{_ASIDE}|{_DOCTYPE})([^<]*+)"
 # Spark's parser stops at the root's end tag. Only comments and processing instructions may follow it.
-_UP_TO_ROOT_END = r"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/rss\s*>))*+</rss\s*>"
-_PROPER_END = rf"(?s)\A{_UP_TO_ROOT_END}(?:\s+|<!--.*?-->|<\?.*?\?>)*+\z"
+_ROOT = rf"<([^\s/>]++){_ATTRIBUTES}(?:(?<=/)>|>(?:[^<]++|{_CDATA}|{_ASIDE}|<(?!/\1\s*>))*+</\1\s*>)"
+_PROPER_END = rf"(?s)\A(?:\s++|{_ASIDE}|{_DOCTYPE})*+{_ROOT}(?:\s++|{_ASIDE})*+\z"
+
+_ENTITY = r"""(?s)<!ENTITY\s+((?!(?:amp|lt|gt|quot|apos)\s)[\p{L}\d_.:-]+)\s+(["'])(.*?)\2"""
+# Entities that nest deeper or grow a feed further are an attack. They stay unexpanded, which makes it malformed.
+_ENTITY_DEPTH = 8
+_EXPANDED_BYTES = 2 << 20
+
+
+def _expand(document: Column, declaration: Column) -> Column:
+    name, value = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 3))
+    reference = F.format_string("&%s;", name)
+    uses = (F.octet_length(document) - F.octet_length(F.replace(document, reference))) / F.octet_length(reference)
+    fits = F.octet_length(document) + uses * F.octet_length(value) <= _EXPANDED_BYTES
+    up_to_reference = F.format_string(rf"(?s)\G((?:[^<&]++|{_CDATA}|{_ASIDE}|(?!\Q%1$s\E).)*+)\Q%1$s\E", reference)
+    replacement = F.concat(F.lit("$1"), F.regexp_replace(value, r"[\\$\d]", r"\\$0"))
+    return F.when((uses > 0) & fits, F.regexp_replace(document, up_to_reference, replacement)).otherwise(document)
+
+
+def _self_contained(body: Column) -> Column:
+    """The document with XML's line ends, and with the entities that it declares written out."""
+
+    def expanded(document: Column) -> Column:
+        declarations = group_of_each(F.regexp_extract(document, rf"(?s)\A(?:\s++|{_ASIDE})*+({_DOCTYPE})", 1), _ENTITY)
+        return F.aggregate(F.flatten(F.array_repeat(declarations, _ENTITY_DEPTH)), document, _expand)
+
+    text = without_byte_order_mark(body)
+    return let(F.when(body.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text), expanded)
+
+
+def _closes_itself(token: Column) -> Column:
+    return token["raw"].contains("/>") & token["raw"].rlike(rf"\A<(?![!?]){_ATTRIBUTES}(?<=/)>")
+
+
+def _advance(depth: Column, token: Column) -> Column:
+    def step(level: Column, depth_after: Column) -> Column:
+        return F.struct(depth_after.alias("state"), level.alias("number"))
+
+    return (
+        F.when(token["name"].startswith("/"), step(depth - 1, depth - 1))
+        .when((token["name"] == "") | _closes_itself(token), step(depth, depth))
+        .otherwise(step(depth, depth + 1))
+    )
 
 
-def _item(element: Column) -> Column:
-    texts = (trimmed(element[name]).alias(name) for name in ("title", "link", "description"))
-    return F.struct(*texts, let(trimmed(element["pubDate"]), parse_mail_time).alias("published_utc"))
+def _tokens(document: Column) -> Column:
+    def with_levels(tags: Column) -> Column:
+        return F.zip_with(tags, markup.scan(tags, F.lit(0), _advance), lambda tag, level: tag.withField("level", level))
+
+    raw, names = (group_of_each(document, _TOKEN, group) for group in (0, 1))
+    return let(F.arrays_zip(raw.alias("raw"), names.alias("name")), with_levels)
+
+
+def _text(element: Column) -> Column:
+    """All character data inside an element, at any depth."""
+
+    def piece(token: Column, index: Column) -> Column:
+        raw = token["raw"]
+        literal = F.when(raw.startswith("<!["), F.regexp_extract(raw, r"(?s)\A<!\[CDATA\[(.*?)\]\]>", 1))
+        text = F.concat_ws("", literal, markup.decoded(F.regexp_extract(raw, _TOKEN, 2)))
+        return F.when((index > 0) | ~_closes_itself(token), text)
+
+    return trimmed(F.array_join(F.transform(element, piece), ""))
+
+
+def _item(tokens: Column) -> Column:
+    def child_text(name: Column) -> Column:
+        level = tokens[0]["level"] + 1
+        return _text(markup.first_element(tokens, lambda token: (token["name"] == name) & (token["level"] == level)))
+
+    def fields(texts: Column) -> Column:
+        published = let(texts[len(_TEXTS)], parse_mail_time).alias("published_utc")
+        return F.struct(*(texts[place].alias(name) for place, name in enumerate(_TEXTS)), published)
+
+    return let(F.transform(F.lit([*_TEXTS, "pubDate"]), child_text), fields)
+
+
+def _items(document: Column) -> Column:
+    """Every `item` element of a document, or null if it isn't well formed."""
+    parsed = F.from_xml(document, "unread string, fault string", {"columnNameOfCorruptRecord": "fault"})
+    items = let(_tokens(document), lambda tokens: markup.elements(tokens, lambda token: token["name"] == "item"))
+    return F.when(document.rlike(_PROPER_END) & parsed["fault"].isNull(), F.transform(items, _item).cast(FEED_ITEMS))
 
 
 def parse_feeds(fetches: DataFrame) -> DataFrame:
     """One row per feed fetch, with its `outcome` and its `items`. An item's absent parts are null."""
-    body = F.col("body")
-    feeds = compute_once(
-        responses.of_kind(fetches, "news_feed"),
-        document=F.from_xml(without_byte_order_mark(body), FEED_SCHEMA, _OPTIONS),
-        ends_properly=body.rlike(_PROPER_END),
-    )
-    feeds = compute_once(feeds, items=F.transform(F.flatten(F.array_compact("document.channel.item")), _item))
-    outcome = responses.outcome(
-        malformed=F.col("document.malformed").isNotNull() | ~F.col("ends_properly"),
-        empty=F.coalesce(F.array_size("items"), F.lit(0)) == 0,
-    )
+    feeds = compute_once(responses.of_kind(fetches, "news_feed"), document=_self_contained(F.col("body")))
+    feeds = compute_once(feeds, items=_items(F.col("document")))
+    outcome = responses.outcome(malformed=F.col("items").isNull(), empty=F.array_size("items") == 0)
     return feeds.select(*responses.FETCH_ORDER, outcome, "items")
 
 

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.functions.clock import parse_iso_instant
-from slabhouse.functions.values import json_number, parse_whole_json
+from slabhouse.functions.values import json_number, parse_json_array
 from slabhouse.operators.parsing import compute_once
 from slabhouse.sources import responses
 
 # `value` stays a variant so that one of the wrong type spoils only its own reading.
-RESPONSE_SCHEMA = "struct<data: array<struct<date: string, value: variant>>>"
+READING_SCHEMA = "struct<date: string, value: variant>"
 EXACT_PRICE = "decimal(33,18)"
 
 
 def parse_responses(fetches: DataFrame) -> DataFrame:
     """One row per power price fetch, with its `outcome` and the `elements` of its data array."""
-    document, elements = parse_whole_json(F.col("body"), RESPONSE_SCHEMA), F.col("document.content.data")
+    document, elements = parse_json_array(F.col("body"), READING_SCHEMA, "data"), F.col("document.content")
     parsed = compute_once(responses.of_kind(fetches, "power_price"), document=document)
     outcome = responses.outcome(
         no_market=F.col("market_id").isNull(),

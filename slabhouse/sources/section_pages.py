@@ -1,6 +1,5 @@
 """Section pages of news sites, which list articles with a dateline before each summary."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +9,6 @@ from slabhouse.operators.parsing import compute_once
 from slabhouse.sources import responses
 from slabhouse.sources.article_lists import LIST_CLASS, listed_articles
 
-_PARTS = ("title", "link", "summary")
-
-
-def _articles_of(pages: pa.Array) -> pa.Array:
-    item = pa.struct([(name, pa.string()) for name in _PARTS])
-    return pa.array([listed_articles(page.as_py() or "") for page in pages], pa.list_(item))
-
 
 def parse_pages(fetches: DataFrame) -> DataFrame:
     """One row per section fetch, with its `outcome` and its `items`.
@@ -24,9 +16,8 @@ def parse_pages(fetches: DataFrame) -> DataFrame:
     An item without heading, link or summary means that the site's layout has changed,
     so the whole page is 'broken' rather than half trusted.
     """
-    extract = F.arrow_udf(_articles_of, "array<struct<title: string, link: string, summary: string>>")
-    worth_parsing = F.when(F.col("body").contains(LIST_CLASS), F.col("body"))
-    pages = compute_once(responses.of_kind(fetches, "news_section"), items=extract(worth_parsing))
+    worth_parsing = F.when(F.col("body").contains(LIST_CLASS), F.col("body")).otherwise("")
+    pages = compute_once(responses.of_kind(fetches, "news_section"), items=listed_articles(worth_parsing))
     outcome = responses.outcome(
         broken=F.exists("items", lambda item: item["link"].isNull() | item["summary"].isNull()),
         empty=F.array_size("items") == 0,

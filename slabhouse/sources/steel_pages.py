@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.functions.values import json_number, parse_whole_json
+from slabhouse.functions.values import json_number, parse_json_array
 from slabhouse.operators.parsing import compute_once
 from slabhouse.sources import responses
 
 # The script variable to which a page assigns its chart data, and the part of that data that is read.
 CHART_VARIABLE = "TEChartsMeta"
-CHART_SCHEMA = "array<struct<value: variant>>"
+QUOTE_SCHEMA = "struct<value: variant>"
 
 # Comments are matched too, with an empty group, so that a script inside one is passed over.
 _SCRIPT = r"(?is)<!--.*?-->|<script(?:\s[^>]*)?>(.*?)</script\s*>"
@@ -26,7 +26,7 @@ def _chart_data(page: Column) -> Column:
 def parse_pages(fetches: DataFrame) -> DataFrame:
     """One row per steel price fetch, with its `outcome` and, if that is 'ok', the quoted `price`."""
     pages = compute_once(responses.of_kind(fetches, "steel_price"), chart_text=_chart_data(F.col("body")))
-    pages = compute_once(pages, chart=parse_whole_json(F.col("chart_text"), CHART_SCHEMA))
+    pages = compute_once(pages, chart=parse_json_array(F.col("chart_text"), QUOTE_SCHEMA))
     # A page shows 0 when it has no quote.
     price = F.nullif(json_number(F.get("chart.content", 0)["value"]), F.lit(0.0))
     outcome = responses.outcome(

@@ -107,9 +107,14 @@ def test_a_long_word_list_is_searched_in_full(spark):
 
 def test_json_must_be_valid_to_its_end(spark):
     invalid = ('{"a":1} x', '{"a":1}}', "[1],[2]", "[1]]", "{'a':1}", '{"a":NaN}', '{"a":', "", None)
-    cases = {' {"a": 1}\n': '{"a":1}', "[]": "[]"} | dict.fromkeys(invalid)
-    check(spark, lambda body: F.to_json(values.parse_whole_json(body).content), cases)
-    check(spark, lambda body: values.parse_whole_json(body, "int").isNull(), {body: body in invalid for body in cases})
+    valid = {' [{"a": 1}]\n': '[{"a":1}]', "[]": "[]", '{"a": 1}': None, '[{"a":1,"a":2}]': '[{"a":2}]'}
+    cases = valid | dict.fromkeys(invalid)
+
+    def parsed(body):
+        return values.parse_json_array(body, "struct<a: int>")
+
+    check(spark, lambda body: F.to_json(parsed(body).content), cases)
+    check(spark, lambda body: parsed(body).isNull(), {body: body in invalid for body in cases})
 
 
 def test_only_json_numbers_are_numbers(spark):

@@ -15,6 +15,7 @@ from slabhouse.sources.order_files import read_order_files, write_order_files
 from slabhouse.sources.tables import SourceTables
 from tests.support import (
     day,
+    evaluate,
     feed_body,
     feed_item,
     fetch,
@@ -45,7 +46,7 @@ def usable_bodies(landed, kind):
     return rows_of(landed.where(f"kind = '{kind}' AND http_status = 200 AND body IS NOT NULL"), "fetch_id", "body")
 
 
-def test_feed_items_are_those_that_pythons_xml_parser_finds(landed):
+def assert_read_like_pythons_xml_parser(landed):
     parts, expected = ("title", "link", "description"), []
     for fetch_id, body in usable_bodies(landed, "news_feed"):
         with suppress(ElementTree.ParseError):
@@ -56,6 +57,35 @@ def test_feed_items_are_those_that_pythons_xml_parser_finds(landed):
     assert rows_of(feeds.items(feeds.parse_feeds(landed)), "fetch_id", "item_no", *parts) == expected != []
 
 
+def test_feed_items_are_those_that_pythons_xml_parser_finds(landed):
+    assert_read_like_pythons_xml_parser(landed)
+
+
+def with_entities(declarations, *items):
+    return feed_body(*items).replace("<rss", f"<!DOCTYPE rss [{declarations}]><rss")
+
+
+def test_unusual_feeds_are_read_like_pythons_xml_parser_reads_them(spark, tmp_path):
+    (tmp_path / "private.txt").write_text("never to be read")
+    laughs = '<!ENTITY e0 "ha">' + "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(10))
+    bodies = [
+        feed_body(feed_item(description='Sport <a href="/wirtschaft?a>b">heute</a> a<br/>b<!-- c --><?d e?> 1 > 0')),
+        feed_body("<item><TITLE>loud</TITLE><pubdate>x</pubdate><title/>tail<link>a</link><link>b</link></item>"),
+        f"<rss>{feed_item('outside')}<channel><extra>{feed_item('deep')}</extra>text</channel></rss>",
+        feed_body("<item><item><title>inner</title></item><title>outer</title></item>", feed_item("next")),
+        feed_body("<item><g><g></g><title>deep</title></g><title\n>a<title>b</title>c</title\n></item>"),
+        feed_body(feed_item("&#x1F4C8;&#228;&amp;lt;", "a\r\nb\rc", "<![CDATA[&amp;<item>]]><![CDATA[]]>&quot;")),
+        f"<feed>{feed_item()}<!-- {feed_item()} --></feed>",
+        feed_item("root"),
+        with_entities('<!ENTITY s "St&#228;hle $1"><!ENTITY t "2 &s;">', feed_item("<![CDATA[&s;]]>", "&t; &s;")),
+        with_entities(f"<!ENTITY whole '{feed_item()}'>", "&whole;&whole;"),
+        with_entities(f'<!ENTITY leak SYSTEM "{(tmp_path / "private.txt").as_uri()}">', feed_item("&leak;")),
+        with_entities(laughs, feed_item("&e10;")),
+        *(feed_body(feed_item(bad)) for bad in ("&nbsp;", "<a></b>", "&#0;", '<a b="1" b="2"/>', "<a b=1/>", "]]>")),
+    ]
+    assert_read_like_pythons_xml_parser(fetches(spark, "news_feed", bodies))
+
+
 def test_readings_are_those_that_pythons_json_parser_finds(landed):
     of_markets, expected = landed.dropna(subset="market_id"), []
     for fetch_id, body in usable_bodies(of_markets, "power_price"):
@@ -167,6 +197,19 @@ def test_a_repeated_json_key_is_valid_and_its_last_value_counts(spark):
     assert rows_of(steel_pages.parse_pages(fetches(spark, "steel_price", [page])), "price") == [(812.5,)]
 
 
+def test_a_repeated_key_beside_a_part_of_the_wrong_type_is_valid_too(spark):
+    reading = '{"date": "2025-02-05T07:15:00Z", "value": %s}'
+    elements = ", ".join(["7", reading % "1.25", "[]", "null", reading % '{"a": 1, "a": 2}', '"text"', reading % '"3"'])
+    bodies = [f'{{"unit": 1, "unit": 2, "data": {data}}}' for data in (f"[{elements}]", "5")]
+    parsed = power_json.parse_responses(fetches(spark, "power_price", bodies))
+    assert outcomes(parsed) == ["ok", "empty"]
+    assert rows_of(power_json.readings(parsed), "reading_no", "price") == [(2, 1.25), (5, None), (7, None)]
+
+    pages = map(steel_body, ('[{"value": 0, "value": 812.5}, 7]', '[7, {"value": 0, "value": 1}]'))
+    parsed = steel_pages.parse_pages(fetches(spark, "steel_price", pages))
+    assert rows_of(parsed, "fetch_id", "outcome", "price") == [(0, "ok", 812.5), (1, "no_value", None)]
+
+
 def test_a_byte_order_mark_spoils_neither_a_feed_nor_a_saved_response(spark, tmp_path):
     marked_feed = "\N{BYTE ORDER MARK}" + feed_body(feed_item())
     assert outcomes(feeds.parse_feeds(fetches(spark, "news_feed", [marked_feed]))) == ["ok"]
@@ -260,13 +303,13 @@ ARTICLE = ("Title", "a", "Summary")
     ],
     ids=["text pieces", "nested list", "loose markup", "script", "no children", "other lists", "missing parts", "cut"],
 )
-def test_listed_articles(page, articles):
-    assert [tuple(article.values()) for article in listed_articles(page)] == articles
+def test_listed_articles(spark, page, articles):
+    assert evaluate(spark, listed_articles, [page]) == [articles]
 
 
-def test_thousands_of_unmatched_tags_do_not_hide_the_articles_after_them():
+def test_thousands_of_unmatched_tags_do_not_hide_the_articles_after_them(spark):
     page = "<b>" * 15_000 + "</i>" * 15_000 + section_body(ITEM)
-    assert [tuple(article.values()) for article in listed_articles(page)] == [ARTICLE]
+    assert evaluate(spark, listed_articles, [page]) == [[ARTICLE]]
 
 
 def test_one_malformed_item_breaks_its_page(spark):
