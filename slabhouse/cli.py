@@ -14,9 +14,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slabhouse.folder import Folder
 from slabhouse.functions.clock import on_days
-from slabhouse.jobs import dimensions, extract, facts, intake, market_prices, news, price_analysis, price_forecast
-from slabhouse.jobs.steps import JobReport
+from slabhouse.jobs import (
+    daily,
+    dimensions,
+    extract,
+    facts,
+    intake,
+    market_prices,
+    news,
+    price_analysis,
+    price_forecast,
+)
+from slabhouse.jobs.steps import FailedSteps, JobReport
 from slabhouse.plans import forecast_reports, price_series
 from slabhouse.plans.master_data import current_recipes
 from slabhouse.plans.news import DEFAULT_RULES, NewsRules
@@ -97,6 +108,14 @@ def extract_tables(source: SourceTables, database: Database) -> JobReport:
     return extract.extract_tables(database, source)
 
 
+@command
+def run_all(
+    warehouse: Warehouse, source: SourceTables, orders: str, positions: str, run_day: date, since: date | None = None
+) -> JobReport:
+    """Run all of a day's scheduled jobs, from the order intake to the price forecast."""
+    return daily.run_day(warehouse, source, orders, positions, run_day, since)
+
+
 @command
 def load_dimensions(warehouse: Warehouse, source: SourceTables) -> JobReport:
     """Upsert the customer, machine, material and product dimensions."""
@@ -187,6 +206,18 @@ def import_price_file(warehouse: Warehouse, path: str, market_id: int = 1) -> Jo
     return market_prices.adopt_price_lines(warehouse, price_files.read_price_file(warehouse.spark, path, market_id))
 
 
+@command
+def import_price_files(warehouse: Warehouse, path: str) -> JobReport:
+    """Begin the CSV history of many markets with the price files in their folders `market_id=<id>`."""
+    return market_prices.adopt_price_lines(warehouse, price_files.read_price_files(warehouse.spark, path))
+
+
+@command
+def update_price_files(source: SourceTables, path: str, since: date | None = None) -> JobReport:
+    """Append the new hours of landed JSON responses to one plain price file per market."""
+    return market_prices.update_price_files(Folder(source.spark, path), _fetches(source, since))
+
+
 @command
 def export_price_files(warehouse: Warehouse, path: str) -> JobReport:
     """Write the CSV history into a new folder as plain price files, one set per market."""
@@ -361,6 +392,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     names = inspect.signature(options.function).parameters
     try:
         report = options.function(*(_argument(name, options, build_session()) for name in names))
+    except FailedSteps as error:
+        report = error.report
     except (price_forecast.NoSavedModel, price_analysis.BadPriceLine, LoadConflict) as error:
         print(error, file=sys.stderr)
         return 1

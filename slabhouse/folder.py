@@ -5,9 +5,15 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a `Folder.uri`. Python tasks can't reach Spark's own file systems."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a local disk, HDFS or an object store. `folder / name` is an entry in it."""
@@ -30,6 +36,11 @@ class Folder:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._path) or ()
 

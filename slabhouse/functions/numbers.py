@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Larger than the error of a few double operations, smaller than the 15th significant digit.
-_NUDGE = 1 + 2**-50
+# So many decimals below the rounding place lies only the noise of binary arithmetic.
+_GUARD_DECIMALS = 6
 # Leaves room for a short formula within Spark's 38 digits.
 _EXACT = "decimal(27,12)"
 
@@ -17,8 +17,7 @@ def or_zero(value: Column | str) -> Column:
 
 def round_half_away(value: Column, decimals: int) -> Column:
     """Round a double with halves away from zero, also a half that binary arithmetic has just missed."""
-    factor = float(10**decimals)
-    return F.rint(value * factor * _NUDGE) / factor + 0.0
+    return F.round(F.round(value, decimals + _GUARD_DECIMALS), decimals) + 0.0
 
 
 def in_decimals(formula: Callable[..., Column], *values: Column) -> Column:

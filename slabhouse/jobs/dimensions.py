@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.jobs.steps import JobReport, side_by_side
+from slabhouse.operators.keyed import later_by
 from slabhouse.plans import master_data
 from slabhouse.sinks.table import Table, TableSpec
 from slabhouse.sources.tables import SourceTables
-from slabhouse.warehouse import DIM_CUSTOMER, DIM_MACHINE, DIM_MATERIAL, DIM_PRODUCT, RECIPES, Warehouse
+from slabhouse.warehouse import (
+    DIM_CUSTOMER,
+    DIM_MACHINE,
+    DIM_MATERIAL,
+    DIM_PRODUCT,
+    RECIPES,
+    Warehouse,
+    loaded_extracts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +47,34 @@ PRODUCT = Dimension("product", "products", DIM_PRODUCT)
 DIMENSIONS = (CUSTOMER, MACHINE, MATERIAL, PRODUCT)
 
 
-def _pending_dates(table: Table, extracts: DataFrame) -> list[date]:
-    """The extract dates from the last one loaded on. Older extracts would overwrite newer values."""
-    if table.exists():
-        extracts = extracts.where(F.col("extract_date") >= table.read().select(F.max("extract_date")).scalar())
-    dates = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
+def _dates(extracts: DataFrame) -> set[date]:
+    return set(extracts.agg(F.collect_set("extract_date")).first()[0])
+
+
+def _in_order(dates: set[date], table: Table) -> list[date]:
     if not dates:
         log.warning("No extract to load into %s", table.spec.name)
-    return dates
+    return sorted(dates)
 
 
 def load_dimension(warehouse: Warehouse, source: SourceTables, dimension: Dimension) -> list[DataFrame]:
-    """Upsert the pending extracts in date order. Returns for each a report row, computed only if used."""
-    table, extracts = warehouse[dimension.spec], dimension.shape(source[dimension.source])
-    effects = []
-    for day in _pending_dates(table, extracts):
+    """Upsert the pending extracts in date order. Returns for each a report row, computed only if used.
+
+    Pending are all dates not loaded before, and the latest loaded one, which may have been delivered again.
+    A late extract adds the ids that it alone has, and overwrites nothing newer.
+    """
+    table, loaded = warehouse[dimension.spec], warehouse[loaded_extracts(dimension.spec)]
+    extracts, key = dimension.shape(source[dimension.source]), dimension.spec.key
+    known = _dates(loaded.read()) if loaded.exists() else set()
+    pending, effects = _dates(extracts) - set(sorted(known)[:-1]), []
+    for day in _in_order(pending, table):
         extract = extracts.where(F.col("extract_date") == day)
-        effect = master_data.extract_effect(table.read(), extract, *dimension.spec.key)
+        effect = master_data.extract_effect(table.read(), extract, *key)
         effects.append(effect.select(F.lit(dimension.name).alias("dimension"), F.lit(day).alias("extract_date"), "*"))
-        table.upsert(extract)
+        table.upsert(extract, resolve=later_by(key, "extract_date"))
+    # An extract that is loaded twice changes nothing, so a stop before this note does no harm.
+    if new := sorted(pending - known):
+        loaded.append(warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(new)).alias("extract_date")))
     return effects
 
 
@@ -77,9 +95,11 @@ def load_dimensions(warehouse: Warehouse, source: SourceTables) -> JobReport:
 
 
 def reload_recipes(warehouse: Warehouse, source: SourceTables) -> JobReport:
-    """Replace the bill of materials with each pending extract, so that rows deleted at the source disappear."""
+    """Replace the bill of materials with each extract from the stored one on, so that deleted rows disappear."""
     table, extracts = warehouse[RECIPES], source["product_materials"]
+    if table.exists():
+        extracts = extracts.where(F.col("extract_date") >= max(_dates(table.read())))
     report = JobReport()
-    for day in _pending_dates(table, extracts):
+    for day in _in_order(_dates(extracts), table):
         report.counts[f"recipe rows of {day}"] = table.reload(extracts.where(F.col("extract_date") == day)).count
     return report

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions import clock
 from slabhouse.jobs.steps import JobReport, add_time_keys, set_aside, side_by_side
+from slabhouse.operators.keyed import keep_last
 from slabhouse.plans import master_data, orders, production, stock
 from slabhouse.scratch import materialize
 from slabhouse.sources.tables import SourceTables
@@ -36,34 +37,30 @@ _LOADED_WITHOUT_TIME_ROWS = (FACT_PRODUCTION, FACT_STOCK, NEWS)
 
 def load_production(warehouse: Warehouse, reports: DataFrame) -> int:
     """Upsert the production facts and set aside reports without a product. Returns how many had one."""
-    has_product = F.col("product_id").isNotNull()
-    facts = production.facts(reports).withColumn("time_key", clock.time_key(F.col("start_time")))
-    offered, *_ = side_by_side(
+    facts = production.facts(reports, count_as="reports").withColumn("time_key", clock.time_key(F.col("start_time")))
+    written, _ = side_by_side(
         warehouse.spark,
-        lambda: reports.where(has_product).count(),
-        lambda: warehouse[FACT_PRODUCTION].upsert(facts),
-        lambda: set_aside(warehouse[REJECTED_REPORTS], reports.where(~has_product)),
+        lambda: warehouse[FACT_PRODUCTION].upsert(facts, counting="reports"),
+        lambda: set_aside(warehouse[REJECTED_REPORTS], reports.where(F.col("product_id").isNull())),
     )
-    return offered
+    return written.count
 
 
 def load_sales(warehouse: Warehouse, counted_orders: DataFrame, positions: DataFrame) -> int:
-    """Add the sales dates to the time dimension, then upsert the facts. Returns how many positions had an order."""
-    sales = materialize(orders.sales(counted_orders, positions))
-    add_time_keys(warehouse, orders.time_keys(sales))
-    warehouse[FACT_SALES].upsert(orders.with_time_keys(sales))
-    return sales.agg(F.sum("positions")).first()[0] or 0
+    """Upsert the sales facts, which land after their time rows. Returns how many positions had an order."""
+    table, sales = warehouse[FACT_SALES], orders.with_time_keys(orders.sales(counted_orders, positions))
+    with table.loads.begin() as load:
+        written = table.upsert(sales, load, counting="positions")
+        time_key = F.explode(F.array("order_time_key", "delivery_time_key")).alias("time_key")
+        add_time_keys(warehouse, written.read().select(time_key))
+    return written.count
 
 
 def load_stock_snapshot(warehouse: Warehouse, entries: DataFrame, run_day: date) -> int:
     """Upsert each material's last known stock under the run day's key. Returns how many entries were in force."""
-    snapshot = stock.snapshot(entries, run_day).withColumn("time_key", clock.day_key(F.lit(run_day)))
-    offered, _ = side_by_side(
-        warehouse.spark,
-        lambda: stock.entries_in_force(entries, run_day).count(),
-        lambda: warehouse[FACT_STOCK].upsert(snapshot),
-    )
-    return offered
+    closings = keep_last(entries, ["material_id", "stock_date"], ["stock_id"], count_as="entries")
+    snapshot = stock.snapshot(closings, run_day).withColumn("time_key", clock.day_key(F.lit(run_day)))
+    return warehouse[FACT_STOCK].upsert(snapshot, counting="entries").count
 
 
 def load_facts(
@@ -81,9 +78,12 @@ def load_facts(
         return source["production_orders"].where(clock.on_days("start_time", since))
 
     def sales_records() -> tuple[DataFrame, DataFrame]:
-        kept = (warehouse[spec].read() for spec in (ORDERS, POSITIONS))
-        counted, positions = kept if from_intake else orders.counted_records(source)
-        return counted.where(clock.on_days("order_date", since)), positions
+        is_recent = clock.on_days("order_date", since)
+        if from_intake:
+            counted, positions = (warehouse[spec].read().where(is_recent) for spec in (ORDERS, POSITIONS))
+            return counted, positions.drop(*orders.DATES)
+        counted, positions = orders.counted_records(source)
+        return counted.where(is_recent), positions
 
     def stock_entries() -> DataFrame:
         return warehouse[STOCK_LEDGER].read() if from_intake else source["stock_entries"]

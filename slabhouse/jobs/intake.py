@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slabhouse.functions.numbers import or_zero
 from slabhouse.jobs.steps import JobReport, set_aside, side_by_side
-from slabhouse.operators.joins import skew_join
+from slabhouse.operators.keyed import keep_last
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders, stock
 from slabhouse.sinks.loads import Load
@@ -17,6 +17,7 @@ from slabhouse.sinks.table import TableSpec, Written
 from slabhouse.sources.order_files import read_order_files
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import (
+    LAST_STOCK_ENTRIES,
     ORDERS,
     POSITIONS,
     PURCHASES,
@@ -50,7 +51,7 @@ def import_orders(warehouse: Warehouse, records: DataFrame, run_day: date) -> Wr
 
 def import_positions(warehouse: Warehouse, records: DataFrame, load: Load | None = None) -> Written:
     """Insert the positions of stored orders whose id isn't stored. The others wait for a later run."""
-    of_known_orders = skew_join(records, warehouse[ORDERS].read(), ["order_id"], "left_semi")
+    of_known_orders = orders.with_dates(records, warehouse[ORDERS].read()).dropna()
     inserted, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse[POSITIONS].insert_new(orders.first_complete(of_known_orders, "position_id"), load),
@@ -65,19 +66,27 @@ def import_positions_with_purchases(
     """Import positions and raise purchases for the new ones. Both land together or neither does."""
     with warehouse[POSITIONS].loads.begin() as load:
         positions = import_positions(warehouse, records, load)
-        raised = orders.purchases(orders.with_order_date(positions.read(), warehouse[ORDERS].read()), recipes)
-        return positions, warehouse[PURCHASES].append(raised, load)
+        return positions, warehouse[PURCHASES].append(orders.purchases(positions.read(), recipes), load)
+
+
+def _append_entries(warehouse: Warehouse, entries: DataFrame, load: Load | None = None) -> Written:
+    """Add entries with new, higher ids to the ledger, and note each material's last one."""
+    ledger = warehouse[STOCK_LEDGER]
+    with ledger.loads.begin(load) as load:
+        written = ledger.append(entries, load)
+        warehouse[LAST_STOCK_ENTRIES].upsert(keep_last(written.read(), ["material_id"], ["stock_id"]), load)
+        return written
 
 
 def book_stock(warehouse: Warehouse, movements: DataFrame, run_day: date) -> Written:
     """Append one ledger entry for each material that moved on the run day, under the next free ids."""
     ledger = warehouse[STOCK_LEDGER]
     with ledger.loads.begin() as load:
-        stored = ledger.read()
-        entries = stock.new_entries(stored, movements, run_day)
+        last_entries = warehouse[LAST_STOCK_ENTRIES].read()
+        entries = stock.new_entries(last_entries, ledger.read_days(run_day, run_day), movements, run_day)
         entries = number_rows(entries, ["stock_date"], ["material_id"], "entry_no")
-        last_id = stored.select(or_zero(F.max("stock_id"))).scalar()
-        return ledger.append(entries.withColumn("stock_id", last_id + 1 + F.col("entry_no")), load)
+        last_id = last_entries.select(or_zero(F.max("stock_id"))).scalar()
+        return _append_entries(warehouse, entries.withColumn("stock_id", last_id + 1 + F.col("entry_no")), load)
 
 
 def adopt(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
@@ -86,7 +95,8 @@ def adopt(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     if table.exists():
         log.warning("%s already holds rows, so none are taken over", spec.name)
         return 0
-    return table.append(rows.to(table.schema)).count
+    rows = rows.to(table.schema)
+    return (_append_entries(warehouse, rows) if spec == STOCK_LEDGER else table.append(rows)).count
 
 
 def take_over(warehouse: Warehouse, source: SourceTables, last_day: date) -> JobReport:
@@ -133,8 +143,8 @@ def run_intake(
 
     added = {"orders": import_orders(warehouse, order_records, run_day)}
     added["positions"], added["purchases"] = import_positions_with_purchases(warehouse, position_records, recipes)
-    received = stock.inflow(warehouse[PURCHASES].read())
-    consumed = stock.outflow(warehouse[ORDERS].read(), warehouse[POSITIONS].read(), recipes)
+    received = stock.inflow(warehouse[PURCHASES].read_days(run_day, run_day))
+    consumed = stock.consumption(warehouse[POSITIONS].read().where(F.col("delivery_date") == run_day), recipes)
     added["stock"] = book_stock(warehouse, stock.movements(received, consumed), run_day)
 
     counts = {f"new {target}": rows.count for target, rows in added.items()}

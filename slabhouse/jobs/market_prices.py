@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slabhouse.folder import Folder
 from slabhouse.jobs.steps import JobReport, add_time_keys, set_aside, side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.plans import power_prices, steel_prices
-from slabhouse.scratch import cached, materialize
+from slabhouse.scratch import cached, materialize, staged
+from slabhouse.sinks.market_files import append_to_files
 from slabhouse.sinks.table import TableSpec
 from slabhouse.sources import power_json, price_files, responses, steel_pages
 from slabhouse.warehouse import (
@@ -23,7 +25,7 @@ def adopt_price_lines(warehouse: Warehouse, lines: DataFrame) -> JobReport:
     history = warehouse.price_history
     with history.files.loads.begin() as load:
         if history.files.exists():
-            lines = skew_join(lines, history.lines().select("market_id").distinct(), ["market_id"], "left_anti")
+            lines = skew_join(lines, history.ends.read(), ["market_id"], "left_anti")
         return JobReport({"lines adopted": history.append(lines, load).count})
 
 
@@ -32,11 +34,27 @@ def append_price_history(warehouse: Warehouse, hours: DataFrame) -> JobReport:
     history = warehouse.price_history
     offered = materialize(power_prices.history_lines(hours))
     with history.files.loads.begin() as load:
-        appended = history.append(power_prices.missing_lines(offered, history.lines()), load)
+        appended = history.append(power_prices.missing_lines(offered, history.lines_around(offered)), load)
     price_lines = appended.read().where(F.col("raw_line") != price_files.HEADER)
     return JobReport({"new history lines": price_lines.count()}, price_lines)
 
 
+def update_price_files(folder: Folder, fetches: DataFrame) -> JobReport:
+    """Append the hours that they lack to the markets' plain price files, for the tools that read those.
+
+    What is stored is learned from the files alone, so a rerun adds just what a stopped run has left out.
+    """
+    hours = power_prices.hours_with_readings(power_json.readings(power_json.parse_responses(fetches)))
+    offered, stored = side_by_side(
+        folder.spark,
+        lambda: materialize(power_prices.history_lines(hours)),
+        lambda: price_files.read_price_files(folder.spark, folder.make().path),
+    )
+    with staged(power_prices.missing_lines(offered, stored)) as missing:
+        append_to_files(folder, missing)
+        return JobReport({"new price lines": missing.where(F.col("raw_line") != price_files.HEADER).count()})
+
+
 def _store_prices(warehouse: Warehouse, spec: TableSpec, prices: DataFrame, time_keys: DataFrame) -> int:
     add_time_keys(warehouse, time_keys)
     return warehouse[spec].upsert(prices).count

@@ -26,7 +26,8 @@ def load_section_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules
 
 def load_feed_news(warehouse: Warehouse, fetches: DataFrame, rules: NewsRules = DEFAULT_RULES) -> JobReport:
     """Upsert the economic articles of feeds. Failed, malformed and incomplete feeds are set aside."""
-    screened = materialize(news.screen_feeds(feeds.parse_feeds(fetches), rules))
+    screened = news.screen_feeds(feeds.parse_feeds(fetches), rules)
+    screened = materialize(screened.withColumn("items", F.filter("items", lambda item: item["relevant"])))
     saved, skipped = side_by_side(
         warehouse.spark,
         lambda: warehouse[NEWS].upsert(news.feed_articles(feeds.items(screened), rules)).count,

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.forecast import scoring, training
-from slabhouse.forecast.model import PriceModel
-from slabhouse.functions.clock import day_key
+from slabhouse.forecast.model import FEATURES, PriceModel
 from slabhouse.jobs.steps import JobReport, add_time_keys
 from slabhouse.plans import forecast_reports, price_series
 from slabhouse.scratch import materialize
@@ -44,11 +43,14 @@ def save_model(warehouse: Warehouse, model: PriceModel) -> None:
 
 
 def load_model(warehouse: Warehouse) -> PriceModel:
-    """The saved model, which is 336 rows of weights however much data it was fitted on."""
+    """The saved model, which is a row of weights per feature however much data it was fitted on."""
     table = warehouse[PRICE_MODEL]
     if not table.exists():
         raise NoSavedModel(f"No price model is saved in {warehouse.folder.path}; train one first.")
-    return PriceModel(np.array([weights for _, weights in sorted(table.read().collect())]))
+    weights = np.array([weights for _, weights in sorted(table.read().collect())])
+    if len(weights) != FEATURES:
+        raise NoSavedModel(f"The price model in {warehouse.folder.path} reads other features; retrain it.")
+    return PriceModel(weights)
 
 
 def train(warehouse: Warehouse, frames: DataFrame, retrain: bool = False) -> JobReport:
@@ -82,9 +84,8 @@ def forecast_next_day(warehouse: Warehouse, points: DataFrame) -> JobReport:
 
 
 def stored_forecasts(warehouse: Warehouse, first_day: date | None = None) -> DataFrame:
-    """The stored forecasts, or those from a day on. Time keys sort as their times do, so the scan skips the rest."""
-    forecasts = warehouse[FACT_PRICE_FORECAST].read()
-    return forecasts.where(F.col("time_key") >= day_key(F.lit(first_day))) if first_day else forecasts
+    """The stored forecasts, or those from a day on."""
+    return warehouse[FACT_PRICE_FORECAST].read_days(first_day or date.min, date.max)
 
 
 def check_forecasts(warehouse: Warehouse, first_day: date | None = None) -> JobReport:

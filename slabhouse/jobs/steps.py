@@ -1,9 +1,10 @@
 """What jobs share: their report, running steps side by side, setting input aside and the time dimension."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -18,6 +19,7 @@ from slabhouse.warehouse import DIM_TIME, Warehouse
 log = logging.getLogger(__name__)
 
 _CONFLICT_RETRIES = 4
+_TURNS_BY_WAREHOUSE: dict[str, AbstractContextManager] = {}
 
 
 @dataclass
@@ -37,10 +39,19 @@ class JobReport:
             log.exception("Step '%s' failed; going on with the others", step)
             self.failures[step] = error
 
-    def raise_failures(self) -> None:
-        """Raise the tolerated errors after all, for a caller whose next step needs every one to have succeeded."""
-        if self.failures:
-            raise ExceptionGroup(f"Failed steps: {', '.join(self.failures)}", list(self.failures.values()))
+    def raise_failures(self) -> "JobReport":
+        """Raise the tolerated errors now that the other steps are done, or return the report if there were none."""
+        if not self.failures:
+            return self
+        error = FailedSteps(f"Failed steps: {', '.join(self.failures)}", list(self.failures.values()))
+        error.report = self
+        raise error
+
+
+class FailedSteps(ExceptionGroup):
+    """The errors of a run's failed steps. Its `report` tells what the other steps did."""
+
+    report: JobReport
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -71,10 +82,11 @@ def add_time_keys(warehouse: Warehouse, rows: DataFrame) -> int:
     """Add each `time_key` of the rows that the time dimension lacks, and return how many were new.
 
     Loads call this before they store their facts, so that no stop leaves a fact without its time row.
-    Several jobs share the dimension, so one that is overtaken by another simply adds what is still missing.
+    The jobs of one application take turns. One that another application overtakes adds what is still missing.
     """
     table, offered = warehouse[DIM_TIME], time_rows(rows)
-    for _ in range(_CONFLICT_RETRIES):
-        with suppress(LoadConflict):
-            return table.insert_new(offered).count
-    return table.insert_new(offered).count
+    with _TURNS_BY_WAREHOUSE.setdefault(warehouse.folder.path, threading.RLock()):
+        for _ in range(_CONFLICT_RETRIES):
+            with suppress(LoadConflict):
+                return table.insert_new(offered).count
+        return table.insert_new(offered).count

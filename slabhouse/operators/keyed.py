@@ -44,14 +44,26 @@ def keep_last(
     return rows.groupBy(*key).agg(*values, *counts)
 
 
+def _marked(matched: DataFrame, batch: DataFrame) -> DataFrame:
+    return matched.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+
+
 def overwrite(
     matched: DataFrame, batch: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
 ) -> DataFrame:
     """The usual resolver: the batch's values win, even nulls, apart from the `insert_only` columns."""
     if not insert_only:
         return batch
-    both = matched.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-    return keep_last(both, key, ["_is_new"], from_first=insert_only).drop("_is_new")
+    return keep_last(_marked(matched, batch), key, ["_is_new"], from_first=insert_only).drop("_is_new")
+
+
+def later_by(key: Sequence[str], order: str) -> Resolver:
+    """The resolver for batches that may come late: the row of higher `order` wins, and the batch's on a tie."""
+
+    def resolve(matched: DataFrame, batch: DataFrame) -> DataFrame:
+        return keep_last(_marked(matched, batch), key, [order, "_is_new"]).drop("_is_new")
+
+    return resolve
 
 
 def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str], resolve: Resolver) -> DataFrame:

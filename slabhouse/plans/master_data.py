@@ -31,11 +31,12 @@ def extract_effect(stored: DataFrame, extract: DataFrame, key: str) -> DataFrame
     """One row that counts what upserting an extract does to a stored dimension."""
     values = F.struct(*(name for name in stored.columns if name != "extract_date"))
     old, new = F.col("old"), F.col("new")
-    pairs = stored.select(key, values.alias("old")).join(extract.select(key, values.alias("new")), key, "full")
+    before = stored.select(key, values.alias("old"), F.col("extract_date").alias("stored_date"))
+    pairs = before.join(extract.select(key, values.alias("new"), "extract_date"), key, "full")
     return pairs.agg(
         F.count(new).alias("rows_read"),
         F.count_if(old.isNull()).alias("inserted"),
-        F.count_if(old != new).alias("changed"),
+        F.count_if((old != new) & (F.col("extract_date") >= F.col("stored_date"))).alias("changed"),
         F.count("*").alias("rows_stored"),
     )
 

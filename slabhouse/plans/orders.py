@@ -13,6 +13,8 @@ from slabhouse.sources.tables import SourceTables
 SUPPLIER_IDS = (1, 2, 3, 4)
 DELIVERY_DAYS = (3, 4, 5)
 
+DATES = ("order_date", "delivery_date")
+
 
 def incomplete(records: DataFrame) -> DataFrame:
     """The records with a null anywhere, which no load accepts."""
@@ -62,7 +64,7 @@ def with_time_keys(orders: DataFrame) -> DataFrame:
 
 def time_keys(orders: DataFrame) -> DataFrame:
     """The `time_key` of every order date and delivery date."""
-    days = orders.select(F.explode(F.array("order_date", "delivery_date")).alias("day")).distinct()
+    days = orders.select(F.explode(F.array(*DATES)).alias("day")).distinct()
     return days.select(day_key(F.col("day")).alias("time_key"))
 
 
@@ -71,9 +73,9 @@ def _pick(choices: tuple[int, ...], *ids: str) -> Column:
     return F.get(F.lit(list(choices)), F.pmod(F.xxhash64(*ids), F.lit(len(choices))).cast("int"))
 
 
-def with_order_date(positions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add each position's `order_date`, which is null as long as its order is unknown."""
-    return skew_join(positions, orders.select("order_id", "order_date"), ["order_id"], "left")
+def with_dates(positions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the `DATES` of each position's order, which are null as long as it is unknown."""
+    return skew_join(positions, orders.select("order_id", *DATES), ["order_id"], "left")
 
 
 def purchases(dated_positions: DataFrame, recipes: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ ZONE = "Europe/Vienna"
 # Hours are grouped in UTC, so the two 02:00 hours of autumn stay apart until they get their one key.
 _HOUR_ORDER = (*FETCH_ORDER, "hour_utc")
 _HISTORY_PRECISION = Decimal("0.005")
+# The ten thousand years of the calendar make fewer blocks than a block has hours.
+_GAP_BLOCK_HOURS = 10_000
 
 
 def local_time(time_utc: str) -> Column:
@@ -49,23 +51,35 @@ def revised_hours(readings: DataFrame) -> DataFrame:
     return _with_time_key(_hourly_means(latest, ["market_id"]))
 
 
+def hours_with_readings(readings: DataFrame) -> DataFrame:
+    """Each fetch's hourly means. `exact_sum` is the decimal sum of an hour's prices, or null if it is too large."""
+    all_exact = F.count("exact_price") == F.count("price")
+    exact_sum = F.when(all_exact, F.sum("exact_price").try_cast(EXACT_PRICE)).alias("exact_sum")
+    return _with_time_key(_hourly_means(readings, [*FETCH_ORDER, "market_id"], exact_sum))
+
+
 def resample(readings: DataFrame) -> DataFrame:
-    """Every hour from each fetch's first reading to its last. An hour without prices has a null one.
+    """`hours_with_readings`, and all hours between a fetch's first and last, with a null price.
 
-    `exact_sum` is the decimal sum of the hour's prices, or null if they are too large for that.
+    One misdated reading opens a gap of millions of hours, so gaps are cut into blocks that all tasks share.
     """
-    all_exact = F.count("exact_price") == F.count("price")
-    exact_sum = F.when(all_exact, F.sum("exact_price").try_cast(EXACT_PRICE)).alias("exact_sum")
-    means = _hourly_means(readings, [*FETCH_ORDER, "market_id"], exact_sum)
-    hour, step = F.col("hour_utc"), F.col("step")
+    hour, last_step, block, step = map(F.col, ("hour_utc", "last_step", "block", "step"))
     following = F.lead(hour).over(Window.partitionBy("fetch_id").orderBy(hour))
-    spans = means.withColumn("empty_hours", or_zero(clock.hours_between(hour, following) - 1))
-    filled = spans.withColumn("step", F.explode(F.sequence(F.lit(0), "empty_hours"))).select(
-        *FETCH_ORDER,
-        "market_id",
-        clock.add_hours(hour, step).alias("hour_utc"),
-        F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
-        *(F.when(step == 0, F.col(name)).alias(name) for name in ("price", "exact_sum")),
+    # With a stated number of partitions, Spark doesn't merge them for holding so few bytes.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = (
+        hours_with_readings(readings)
+        .withColumn("last_step", or_zero(clock.hours_between(hour, following) - 1))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), last_step, F.lit(_GAP_BLOCK_HOURS))))
+        .repartition(tasks, "fetch_id", hour, block)
+        .withColumn("step", F.explode(F.sequence(block, F.least(last_step, block + _GAP_BLOCK_HOURS - 1))))
+        .select(
+            *FETCH_ORDER,
+            "market_id",
+            clock.add_hours(hour, step).alias("hour_utc"),
+            F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
+            *(F.when(step == 0, F.col(name)).alias(name) for name in ("price", "exact_sum")),
+        )
     )
     return _with_time_key(filled)
 
@@ -80,7 +94,7 @@ def history_lines(hours: DataFrame) -> DataFrame:
     priced = keep_first(hours.where(F.col("readings") > 0), ["market_id", "time_key"], _HOUR_ORDER)
     exact = german.format_hundredths(mean_in_hundredths(F.col("exact_sum"), F.col("readings")))
     line = price_files.format_line(local_time("hour_utc"), F.coalesce(exact, german.format_double(F.col("price"))))
-    return priced.select("market_id", "hour_utc", line.alias("raw_line"))
+    return priced.select("market_id", *_HOUR_ORDER, line.alias("raw_line"))
 
 
 def _stored_labels(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -98,7 +112,7 @@ def _stored_labels(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def missing_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `history_lines` whose hour isn't stored, numbered on from their market's last line.
+    """The `history_lines` whose hour isn't stored, numbered on from their market's last line in fetch order.
 
     A market without any line begins with the header.
     """
@@ -112,7 +126,7 @@ def missing_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
     market, last_line_no = Window.partitionBy("market_id"), F.col("last_line_no")
     is_missing = F.col("stored_at").isNull() & (F.col("hour_utc").isNotNull() | last_line_no.isNull())
     missing = slots.withColumn("last_line_no", F.max("stored_at").over(market)).where(is_missing)
-    line_no = or_zero(last_line_no) + F.row_number().over(market.orderBy("hour_utc"))
+    line_no = or_zero(last_line_no) + F.row_number().over(market.orderBy(*_HOUR_ORDER))
     return missing.select(line_no.alias("line_no"), "market_id", "raw_line")
 
 
@@ -121,15 +135,12 @@ def reconcile(prices: DataFrame, points: DataFrame) -> DataFrame:
     key = ["market_id", "price_time"]
     feed = prices.where(F.col("readings") > 0).withColumn("price_time", local_time("hour_utc"))
     history = keep_last(points, key, ["line_no"]).select(*key, F.col("price").alias("history_price"))
-    # Comparing sums rather than means keeps the arithmetic exact.
+    # Comparing sums rather than means keeps the arithmetic exact. From 10^15 on, only doubles hold them.
     count = F.col("readings").cast("decimal(7,0)")
-    distance = F.abs(F.col("exact_sum") - F.col("history_price").try_cast("decimal(24,12)") * count)
-    status = (
-        F.when(F.col("history_price").isNull(), "missing")
-        .when(distance <= count * F.lit(_HISTORY_PRECISION), "equal")
-        .when(distance.isNull() & (F.col("price") == F.col("history_price")), "equal")
-        .otherwise("different")
-    )
+    distance = F.abs(F.col("exact_sum") - F.col("history_price").try_cast("decimal(27,12)") * count)
+    close_as_doubles = F.abs(F.col("price") - F.col("history_price")) <= float(_HISTORY_PRECISION)
+    is_close = F.coalesce(distance <= count * F.lit(_HISTORY_PRECISION), close_as_doubles)
+    status = F.when(F.col("history_price").isNull(), "missing").when(is_close, "equal").otherwise("different")
     return feed.join(history, key, "left").select(
         "market_id", "time_key", F.col("price").alias("feed_price"), "history_price", status.alias("status")
     )

@@ -22,10 +22,13 @@ PLANNED_LOAD_BY_NIGHT = (70, 85)
 MAINTENANCE_OPERATING_HOURS = (2000, 4000)
 
 
-def facts(reports: DataFrame) -> DataFrame:
-    """The latest report per product, machine and start minute. Reports without a product don't count."""
+def facts(reports: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The latest report per product, machine and start minute. Reports without a product don't count.
+
+    `count_as` names a count of the reports that competed for each fact.
+    """
     by_minute = reports.withColumn("start_time", clock.floor_minute(F.col("start_time")))
-    return keep_last(by_minute.where(F.col("product_id").isNotNull()), FACT_KEY, ["production_id"])
+    return keep_last(by_minute.where(F.col("product_id").isNotNull()), FACT_KEY, ["production_id"], count_as=count_as)
 
 
 def corrected_reports(reports: DataFrame) -> DataFrame:

@@ -53,8 +53,11 @@ def revenue_rollup(sales: DataFrame, countries: DataFrame, product_types: DataFr
         F.when(F.col("depth") >= depth, F.col(name)).otherwise("ALL").alias(name)
         for depth, name in enumerate(levels, start=1)
     )
+    # The overall row is there even without any sale.
+    nothing_overall = sales.sparkSession.sql("SELECT 0 AS depth, 0L AS order_count")
     return (
         finest.withColumn("depth", F.explode(depths))
+        .unionByName(nothing_overall, allowMissingColumns=True)
         .groupBy("depth", *labels)
         .agg(
             F.sum("order_count").alias("order_count"),

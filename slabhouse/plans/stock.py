@@ -73,15 +73,18 @@ def inflow(purchases: DataFrame) -> DataFrame:
 
 
 def outflow(orders: DataFrame, positions: DataFrame, recipes: DataFrame) -> DataFrame:
+    """The `consumption` of positions on the delivery dates of their orders."""
+    return consumption(skew_join(positions, orders.select("order_id", "delivery_date"), ["order_id"]), recipes)
+
+
+def consumption(dated_positions: DataFrame, recipes: DataFrame) -> DataFrame:
     """The material that customer deliveries consume per day. Unlike purchases, it isn't rounded up.
 
     Both sides are summed before they meet, so a popular product joins with one row per day,
     and a position pairs only once with a material that its recipe names twice.
     """
-    delivered = (
-        skew_join(positions, orders.select("order_id", "delivery_date"), ["order_id"])
-        .groupBy("product_id", "delivery_date")
-        .agg(F.count("*").alias("positions"), F.sum("quantity").alias("quantity"))
+    delivered = dated_positions.groupBy("product_id", "delivery_date").agg(
+        F.count("*").alias("positions"), F.sum("quantity").alias("quantity")
     )
     usage = recipes.groupBy("product_id", "material_id").agg(F.sum("ratio").alias("ratio"))
     return (
@@ -103,7 +106,7 @@ def movements(inflow: DataFrame, outflow: DataFrame) -> DataFrame:
     )
 
 
-def new_entries(ledger: DataFrame, movements: DataFrame, day: date) -> DataFrame:
+def new_entries(last_entries: DataFrame, days_entries: DataFrame, movements: DataFrame, day: date) -> DataFrame:
     """The entries, still without ids, that book a day's movements onto each material's last entry.
 
     What earlier runs booked for the day is taken off first. So a rerun books nothing twice,
@@ -111,7 +114,7 @@ def new_entries(ledger: DataFrame, movements: DataFrame, day: date) -> DataFrame
     """
     moved = movements.where(F.col("movement_date") == day)
     booked = (
-        ledger.where((F.col("stock_date") == day) & F.col("inflow").isNotNull())
+        days_entries.where(F.col("inflow").isNotNull())
         .groupBy("material_id")
         .agg(F.sum("inflow").alias("booked_inflow"), F.sum("outflow").alias("booked_outflow"))
     )
@@ -121,7 +124,7 @@ def new_entries(ledger: DataFrame, movements: DataFrame, day: date) -> DataFrame
         .where(F.col("booked_inflow").isNull() | (F.col("inflow") != 0) | (F.col("outflow") != 0))
     )
     opening = or_zero("quantity")
-    return last_booked(ledger, unbooked).select(
+    return last_booked(last_entries, unbooked).select(
         "material_id",
         (opening + F.col("inflow") - F.col("outflow")).cast(_BALANCE).alias("quantity"),
         "minimum",

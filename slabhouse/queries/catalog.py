@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from slabhouse.queries import (
+    daily,
     facts,
     fetches,
     intake,
@@ -21,6 +22,7 @@ from slabhouse.queries import (
 )
 
 _MODULES = (
+    daily,
     master_data,
     facts,
     intake,

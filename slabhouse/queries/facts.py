@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slabhouse.jobs import facts
 from slabhouse.plans.orders import counted_records
@@ -13,7 +14,7 @@ from slabhouse.warehouse import FACT_PRODUCTION, FACT_SALES, FACT_STOCK
 
 def facts_job(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Load production, sales and the day's stock, and report the rows offered to and stored in each table."""
-    return facts.load_facts(empty_warehouse(spark), SourceTables(spark, data_dir), run_day).details
+    return facts.load_facts(empty_warehouse(spark), SourceTables(spark, data_dir), run_day).raise_failures().details
 
 
 def production_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def stock_snapshot_load(spark: SparkSession, data_dir: str, run_day: date = RUN_
     """The stock fact table after the run day's snapshot of each material's last known stock."""
     warehouse = empty_warehouse(spark)
     facts.load_stock_snapshot(warehouse, SourceTables(spark, data_dir)["stock_entries"], run_day)
-    return warehouse[FACT_STOCK].read()
+    return warehouse[FACT_STOCK].read().withColumn("quantity", F.col("quantity").cast("decimal(18,4)"))
 
 
 def time_dimension_completion(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

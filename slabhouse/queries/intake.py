@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slabhouse.jobs import intake
 from slabhouse.jobs.steps import side_by_side
 from slabhouse.plans.master_data import current_recipes
-from slabhouse.plans.orders import ignored_corrections
+from slabhouse.plans.orders import DATES, ignored_corrections
 from slabhouse.queries.dry_run import RUN_DAY, as_csv_files, empty_warehouse
 from slabhouse.sources.order_files import read_order_files
 from slabhouse.sources.tables import SourceTables
@@ -45,7 +45,7 @@ def position_import(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
         lambda: intake.import_orders(warehouse, source["customer_orders"], run_day),
     )
     intake.import_positions(warehouse, records)
-    return warehouse[POSITIONS].read()
+    return warehouse[POSITIONS].read().drop(*DATES)
 
 
 def purchase_order_creation(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

@@ -24,8 +24,8 @@ WITH {_BY_RUN_DAY}, {RECIPES}
 SELECT position_id, recipe_id, material_id, ceil(quantity * ratio)::BIGINT AS quantity, order_date
 FROM imported_positions JOIN imported_orders USING (order_id) JOIN recipes USING (product_id)"""
 
-ORDER_INTAKE_JOB = f"""
-WITH {_BY_DAY_BEFORE}, {RECIPES}, {STOCK},
+AFTER_INTAKE = f"""
+{_BY_DAY_BEFORE}, {RECIPES}, {STOCK},
 new_orders AS (
     SELECT * EXCLUDE (line_no) FROM complete_orders ANTI JOIN imported_orders USING (order_id)
     WHERE order_date <= DATE '2025-04-30'
@@ -41,7 +41,10 @@ moved AS (
         UNION ALL SELECT material_id, -quantity * ratio, delivery_date
         FROM (FROM imported_positions UNION ALL FROM new_positions)
         JOIN all_orders USING (order_id) JOIN recipes USING (product_id))
-    WHERE delivery_date = DATE '2025-04-30' GROUP BY material_id),
+    WHERE delivery_date = DATE '2025-04-30' GROUP BY material_id)"""
+
+ORDER_INTAKE_JOB = f"""
+WITH {AFTER_INTAKE},
 report(target, rows_before, rows_added, amount) AS (
     SELECT 'orders', (SELECT count(*) FROM imported_orders), count(*), sum(order_total)::DECIMAL(28, 4)
     FROM new_orders

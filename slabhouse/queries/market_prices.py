@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabhouse.jobs import market_prices
-from slabhouse.plans import power_prices
+from slabhouse.plans import power_prices, price_series
 from slabhouse.queries.dry_run import empty_warehouse, warehouse_with_price_files
+from slabhouse.scratch import scratch_folder
+from slabhouse.sinks.market_files import append_to_files
 from slabhouse.sources import power_json, price_files, steel_pages
 from slabhouse.sources.tables import SourceTables
 from slabhouse.warehouse import FACT_POWER_PRICE, MARKET_PRICES
@@ -38,13 +40,22 @@ def power_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the landed responses add to each market's CSV history."""
     warehouse = warehouse_with_price_files(SourceTables(spark, data_dir))
-    hours = power_prices.resample(_readings(spark, data_dir))
+    hours = power_prices.hours_with_readings(_readings(spark, data_dir))
     fields = F.split("raw_line", price_files.SEPARATOR)
     return market_prices.append_price_history(warehouse, hours).details.select(
         "market_id", fields[0].alias("day_text"), fields[1].alias("start_text"), "raw_line"
     )
 
 
+def price_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series in each market's plain price file, after the landed responses have added their new hours to it."""
+    source, folder = SourceTables(spark, data_dir), scratch_folder(spark)
+    append_to_files(folder, source["price_history"].where(~F.col("raw_line").rlike("[\r\n]")))
+    market_prices.update_price_files(folder, source["web_fetches"])
+    series = price_series.numbered(price_files.points(price_files.read_price_files(spark, folder.path)))
+    return series.select("market_id", F.col("line_no").alias("file_line"), "point_no", "price_time", "price")
+
+
 def price_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each current hourly price is missing from the CSV history, equal to it or different."""
     prices = power_prices.current_prices(power_prices.resample(_readings(spark, data_dir)))

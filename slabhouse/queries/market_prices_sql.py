@@ -14,7 +14,7 @@ FROM power_hours"""
 
 POWER_PRICE_JOB = f"WITH {POWER} SELECT market_id, time_key, price FROM power_prices"
 
-PRICE_HISTORY_APPEND = f"""
+_NEW_LINES = f"""
 WITH {POWER},
 labelled AS (
     SELECT *, strftime(hour_local, '%d.%m.%Y') AS day_text, strftime(hour_local, '%H:%M') AS start_text,
@@ -24,11 +24,24 @@ labelled AS (
 stored AS (
     SELECT market_id, split_part(raw_line, ';', 1) AS day_text, split_part(raw_line, ';', 2) AS start_text
     FROM price_history)
-SELECT market_id, day_text, start_text,
+SELECT fetched_at, fetch_id, hour_utc, market_id, day_text, start_text,
     printf('%s;%s;CET;%02d:00;CET;%s%d,%02d', day_text, start_text, (hour(hour_local) + 1) % 24,
         if(millionths < 0 AND cents > 0, '-', ''), (cents // 100)::BIGINT, (cents % 100)::INT) AS raw_line
 FROM labelled ANTI JOIN stored USING (market_id, day_text, start_text)"""
 
+PRICE_HISTORY_APPEND = f"SELECT market_id, day_text, start_text, raw_line FROM ({_NEW_LINES})"
+
+PRICE_FILE_JOB = rf"""
+WITH single_lines AS (FROM main.price_history WHERE NOT regexp_matches(raw_line, '[\r\n]')),
+new_lines AS (WITH price_history AS (FROM single_lines) FROM ({_NEW_LINES})),
+file_lines AS (
+    SELECT market_id, raw_line, row_number() OVER (
+        PARTITION BY market_id ORDER BY fetched_at NULLS FIRST, fetch_id, hour_utc, line_no) AS line_no
+    FROM (FROM single_lines UNION ALL BY NAME FROM new_lines UNION ALL BY NAME
+          SELECT DISTINCT market_id, 'header' AS raw_line FROM new_lines ANTI JOIN single_lines USING (market_id)))
+FROM (WITH price_history AS (FROM file_lines), {POINTS}
+      SELECT market_id, line_no AS file_line, point_no, price_time, price FROM series)"""
+
 PRICE_FEED_RECONCILIATION = f"""
 WITH {POWER}, {POINTS},
 history AS (SELECT * FROM series QUALIFY line_no = max(line_no) OVER (PARTITION BY market_id, price_time))

@@ -27,7 +27,7 @@ FOREIGN_KEYS = (
 
 def dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four dimensions and report, per extract, the rows read, inserted, changed and stored."""
-    return dimensions.load_dimensions(empty_warehouse(spark), SourceTables(spark, data_dir)).details
+    return dimensions.load_dimensions(empty_warehouse(spark), SourceTables(spark, data_dir)).raise_failures().details
 
 
 def _loaded(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:

@@ -83,7 +83,7 @@ def feed_news_load(spark: SparkSession, data_dir: str, rules: NewsRules = DEFAUL
 def news_job(spark: SparkSession, data_dir: str, rules: NewsRules = DEFAULT_RULES) -> DataFrame:
     """The news table after the daily run over section pages and then feeds."""
     warehouse = empty_warehouse(spark)
-    load_news(warehouse, _fetches(spark, data_dir), rules)
+    load_news(warehouse, _fetches(spark, data_dir), rules).raise_failures()
     return warehouse[NEWS].read()
 
 

@@ -9,6 +9,7 @@ from slabhouse.forecast import scoring, seasonal, training
 from slabhouse.forecast.model import PriceModel
 from slabhouse.functions.numbers import round_half_away
 from slabhouse.jobs import price_forecast
+from slabhouse.operators.keyed import keep_last
 from slabhouse.plans import forecast_reports, power_prices, price_series
 from slabhouse.plans.production import SHIFT_HOURS
 from slabhouse.queries.dry_run import BACKTEST_DAY, empty_warehouse, warehouse_with_price_files
@@ -37,6 +38,11 @@ def _model_before(points: DataFrame, day: date) -> PriceModel:
     return training.fit(price_series.frame_segments(price_series.numbered(price_series.before_day(points, day))))
 
 
+def _feed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = power_json.readings(power_json.parse_responses(SourceTables(spark, data_dir)["web_fetches"]))
+    return power_prices.current_prices(power_prices.resample(readings))
+
+
 def price_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price on its market's scale from 0 to 1, and scaled back again."""
     points = _points(spark, data_dir)
@@ -120,8 +126,13 @@ def forecast_versus_feed(spark: SparkSession, data_dir: str, day: date = BACKTES
     """The errors of the forecasts made on the eve of a past day, against the revised prices of the feed."""
     points = materialize(_points(spark, data_dir))
     forecasts = scoring.next_day(price_series.before_day(points, day), _model_before(points, day))
-    readings = power_json.readings(power_json.parse_responses(SourceTables(spark, data_dir)["web_fetches"]))
-    return forecast_reports.against_feed(forecasts, power_prices.current_prices(power_prices.resample(readings)))
+    return forecast_reports.against_feed(forecasts, _feed_prices(spark, data_dir))
+
+
+def issued_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and day, how far the forecasts last issued for it were from the revised prices of the feed."""
+    issued = keep_last(SourceTables(spark, data_dir)["price_forecasts"], FACT_PRICE_FORECAST.key, ["forecast_id"])
+    return forecast_reports.against_feed(issued, _feed_prices(spark, data_dir))
 
 
 def forecast_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `price_forecast` in DuckDB SQL, as far as they don't depend on a fitted model."""
 
-from slabhouse.queries.shared_sql import POINTS
+from slabhouse.queries.shared_sql import POINTS, POWER
 
 _FRAMES = f"""
 {POINTS},
@@ -79,3 +79,10 @@ wanted AS (SELECT *, unnest(range(24))::INT AS hour_offset FROM splits WHERE tra
 lagged AS (SELECT *, lag(price, 24) OVER (PARTITION BY market_id ORDER BY point_no) AS day_before FROM series)
 SELECT w.market_id, frame_no, hour_offset, price_time AS target_time, price AS actual, day_before
 FROM wanted w JOIN lagged s ON s.market_id = w.market_id AND point_no = frame_no + 336 + hour_offset"""
+
+ISSUED_FORECAST_ERRORS = f"""
+WITH {POWER},
+issued AS (FROM price_forecasts QUALIFY forecast_id = max(forecast_id) OVER (PARTITION BY market_id, time_key))
+SELECT market_id, time_key[:10]::DATE AS forecast_day, count(forecast - price) AS priced_hours,
+    avg(forecast - price) AS bias, avg(abs(forecast - price)) AS mae, sqrt(avg((forecast - price) ** 2)) AS rmse
+FROM issued LEFT JOIN power_prices USING (market_id, time_key) GROUP BY market_id, forecast_day"""

@@ -21,7 +21,7 @@ described AS (
 SELECT (3 - grouping(q) - grouping(c) - grouping(t))::INT AS depth, coalesce(q, 'ALL') AS order_quarter,
     coalesce(c, 'ALL') AS country, coalesce(t, 'ALL') AS product_type, count(DISTINCT order_id) AS order_count,
     sum(quantity)::BIGINT AS quantity, sum(line_total)::DECIMAL(28, 2) AS revenue
-FROM described GROUP BY ROLLUP (q, c, t) HAVING count(*) > 0"""
+FROM described GROUP BY ROLLUP (q, c, t)"""
 
 TOP_CUSTOMERS_BY_QUARTER = f"""
 WITH {ORDERS},

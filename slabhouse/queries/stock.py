@@ -33,13 +33,7 @@ def stock_ledger_update(spark: SparkSession, data_dir: str, run_day: date = RUN_
     warehouse = empty_warehouse(spark)
     intake.adopt(warehouse, STOCK_LEDGER, SourceTables(spark, data_dir)["stock_entries"])
     return intake.book_stock(warehouse, _movements(spark, data_dir), run_day).read().select(
-        "material_id",
-        "stock_date",
-        F.col("opening").cast("decimal(18,4)"),
-        "inflow",
-        "outflow",
-        F.col("quantity").alias("closing"),
-        "minimum",
+        "material_id", "stock_date", "opening", "inflow", "outflow", F.col("quantity").alias("closing"), "minimum"
     )
 
 

@@ -22,7 +22,7 @@ MATERIAL_OUTFLOW = f"WITH {_MOVEMENTS} SELECT * FROM outflows"
 
 STOCK_LEDGER_UPDATE = f"""
 WITH {_MOVEMENTS}, {STOCK}
-SELECT material_id, movement_date AS stock_date, coalesce(quantity, 0)::DECIMAL(18, 4) AS opening,
+SELECT material_id, movement_date AS stock_date, coalesce(quantity, 0)::DECIMAL(28, 4) AS opening,
     inflow, outflow, (opening + inflow - outflow)::DECIMAL(28, 4) AS closing,
     (CASE WHEN stock_id IS NULL THEN 0 ELSE minimum END)::DECIMAL(18, 4) AS minimum
 FROM movements LEFT JOIN last_entries USING (material_id) WHERE movement_date = DATE '2025-04-30'"""

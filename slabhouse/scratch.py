@@ -16,8 +16,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slabhouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _new_folder(spark: SparkSession) -> Folder:

@@ -1,8 +1,9 @@
 """The CSV history of hourly power prices, which only ever grows."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.operators.parsing import compute_once
@@ -10,36 +11,55 @@ from slabhouse.sinks.loads import Load
 from slabhouse.sinks.table import Table, Written
 from slabhouse.sources.price_files import SEPARATOR
 
+# A line feed inside a line would turn it into two, so it is stored escaped, as is the escape symbol itself.
+_ESCAPES = {"\N{SYMBOL FOR ESCAPE}": "\N{SYMBOL FOR ESCAPE}e", "\n": "\N{SYMBOL FOR ESCAPE}n"}
 
+
+@dataclass(frozen=True)
 class PriceHistory:
-    """All markets' price files in one set of semicolon-separated text files.
+    """All markets' price files in one set of semicolon-separated text `files`, partitioned by the lines' days.
 
-    Each line is stored as it is, behind its market and its line number in that market's file. A file
-    per market and run would soon mean millions of tiny files; `price_files` converts to and from that form.
+    Each line is stored behind its market and its line number in that market's file. `ends` has each market's
+    last line number, so an append reads no other days. `price_files` converts to and from a file per market.
     """
 
-    def __init__(self, files: Table):
-        self.files = files
+    files: Table
+    ends: Table
 
     def lines(self) -> DataFrame:
         """The stored lines as (`line_no`, `market_id`, `raw_line`). A missing history is empty."""
         return _numbered_lines(self.files.read())
 
+    def lines_around(self, offered: DataFrame) -> DataFrame:
+        """The stored lines of the offered lines' days, and a blank stand-in for each market's last line."""
+        days = self.files.partitions_of(_as_text(offered.withColumn("line_no", F.lit(0))))
+        return _numbered_lines(self.files.read(days)).unionByName(self.ends.read().withColumn("raw_line", F.lit("")))
+
     def append(self, lines: DataFrame, load: Load | None = None) -> Written:
         """Add lines that are numbered on from the stored ones."""
-        # A line break inside a line would turn it into two, so it is stored as its visible symbol.
-        one_line = F.replace("raw_line", F.lit("\n"), F.lit("\N{SYMBOL FOR LINE FEED}"))
-        text = F.concat_ws(SEPARATOR, "market_id", "line_no", one_line)
-        written = self.files.append(lines.select(text.alias("value")), load)
-        return replace(written, read=lambda: _numbered_lines(written.read()))
+        with self.files.loads.begin(load) as load:
+            written = self.files.append(_as_text(lines), load)
+            appended = _numbered_lines(written.read())
+            self.ends.upsert(appended.groupBy("market_id").agg(F.max("line_no").alias("line_no")), load)
+        return replace(written, read=lambda: appended)
+
+
+def _replaced(text: Column, old_and_new: tuple[str, str]) -> Column:
+    return F.replace(text, *map(F.lit, old_and_new))
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    escaped = reduce(_replaced, _ESCAPES.items(), F.col("raw_line"))
+    return lines.select(F.concat_ws(SEPARATOR, "market_id", "line_no", escaped).alias("value"))
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
     numbers = F.substring_index("value", SEPARATOR, 2)
+    unescapes = [(escaped, plain) for plain, escaped in reversed(_ESCAPES.items())]
     fields = compute_once(
         text,
         line_no=F.substring_index(numbers, SEPARATOR, -1).cast("bigint"),
         market_id=F.substring_index("value", SEPARATOR, 1).cast("bigint"),
-        raw_line=F.substr("value", F.length(numbers) + 2),
+        raw_line=reduce(_replaced, unescapes, F.substr("value", F.length(numbers) + 2)),
     )
     return fields.drop("value")

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from typing import Literal
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from slabhouse.folder import Folder
 from slabhouse.operators import keyed
+from slabhouse.operators.joins import skew_join
 from slabhouse.scratch import staged
 from slabhouse.sinks.loads import Load, Loads, Partitions, Version
 
@@ -28,6 +29,8 @@ _WHOLE_TABLE = ""
 # Ranges of ids wrap around at this many buckets, so that scattered ids can't multiply the files without limit.
 _BUCKETS = {"day": 1024, "month": 16}
 _WRITERS_PER_BUCKET = 32
+# Days outside these years are filed by century, so that misdated rows can't multiply the folders either.
+_BUSY_YEARS = (2020, 2039)
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,13 @@ class TableSpec:
     group: str | None = None
     file_format: Literal["parquet", "text"] = "parquet"
 
+    @property
+    def index(self) -> "TableSpec":
+        """Where `rows_move`: every day under which a key has been stored. An upsert looks for it only there."""
+        key, bucket = ("key_hash", "stored_on"), "pmod(key_hash, 64)"
+        columns, group = "key_hash bigint, stored_on date", self.group or self.name
+        return TableSpec(f"{self.name}_index", columns, key, bucket=bucket, group=group)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -77,12 +87,23 @@ class Table:
         self.loads = Loads(root / (spec.group or spec.name))
         self._buckets = _BUCKETS[grain]
         self._partitioned_by = grain if spec.day else f"bucket_of_{self._buckets}" if spec.bucket else None
+        self._index = Table(root, spec.index, grain) if spec.rows_move else None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those named by `partitions_of`."""
         stored = self._stored()
         return self._scan({name: stored[name] for name in stored if partitions is None or name in partitions})
 
+    def view(self) -> DataFrame:
+        """Like `read`, with the first day of each row's calendar partition as `day` or `month`, which Spark prunes by."""
+        return self._scan(self._stored(), with_period=bool(self.spec.day))
+
+    def read_days(self, first_day: date, last_day: date) -> DataFrame:
+        """The rows of a range of days, from only the partitions that can hold them."""
+        first, last = (F.lit(day.isoformat()).cast("date") for day in (first_day, last_day))
+        periods = self.view().where(F.col(self._partitioned_by).between(self._period(first), last))
+        return periods.where(F.expr(self.spec.day).between(first, last)).drop(self._partitioned_by)
+
     def exists(self) -> bool:
         """Whether any rows are stored."""
         return bool(self._stored())
@@ -102,7 +123,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong. That is one name per day or bucket at most."""
-        return self._names(value for (value,) in rows.select(self._partition()).distinct().collect())
+        return self._distinct_names(rows, self._partition())
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
         """Add the rows, whatever is stored."""
@@ -120,32 +141,43 @@ class Table:
             with self._staged(batch) as (rows, _, touched):
                 return self._store(load, rows.join(self.read(touched), key, "left_anti"))
 
-    def upsert(self, batch: DataFrame, load: Load | None = None, resolve: keyed.Resolver | None = None) -> Written:
-        """Insert or overwrite by key, or let `resolve` choose between the two. The batch has one row per key."""
+    def upsert(
+        self, batch: DataFrame, load: Load | None = None, resolve: keyed.Resolver | None = None, counting: str = "1"
+    ) -> Written:
+        """Insert or overwrite by key, or let `resolve` choose between the two. The batch has one row per key.
+
+        `counting` may name a column that says how many records a row stands for in the result's count.
+        """
         key = list(self.spec.key)
         resolve = resolve or partial(keyed.overwrite, key=key, insert_only=self.spec.insert_only)
         with self.loads.begin(load) as load:
             if not self.exists():
-                return self._store(load, batch)
-            with self._staged(batch) as (rows, count, touched):
-                if count and self.spec.rows_move:
-                    touched |= self.partitions_of(self.read().join(rows, key, "left_semi"))
+                return self._record(load, self._write(load, batch, counting))
+            with self._staged(batch, counting) as (rows, count, touched):
+                if count and self._index:
+                    touched |= self._former_partitions(rows)
                 merged = keyed.merge(self.read(touched), rows, key, resolve)
-                return replace(self._store(load, merged, replacing=touched), count=count)
+                return replace(self._record(load, self._write(load, merged), touched, arrived=rows), count=count)
+
+    def exchange(self, outdated: DataFrame, rows: DataFrame, load: Load | None = None) -> None:
+        """Remove the rows that agree with one of `outdated`, whose columns must tell the partition, and add `rows`."""
+        touched = self.partitions_of(outdated)
+        with self.loads.begin(load) as load:
+            kept = skew_join(self.read(touched), outdated, outdated.columns, "left_anti")
+            self._store(load, kept.unionByName(self._conform(rows)), replacing=touched)
 
     def reload(self, rows: DataFrame, load: Load | None = None, *, allow_empty: bool = False) -> Written:
         """Replace the whole table. No rows replace nothing, unless that is allowed."""
         with self.loads.begin(load) as load:
             written = self._write(load, rows)
-            self._record(load, written, replacing=self._stored() if written.count or allow_empty else ())
-            return written
+            return self._record(load, written, replacing=self._stored() if written.count or allow_empty else ())
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Make `rows` the whole content of a range of days, and keep all other days."""
         if last_day < first_day:
             raise ValueError(f"The range of days ends on {last_day}, before it begins on {first_day}")
-        days = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
-        touched = self._names(day.replace(day=1) if self._partitioned_by == "month" else day for day in days)
+        offsets = self.spark.range((last_day - first_day).days + 1)
+        touched = self._distinct_names(offsets, self._period(F.date_add(F.lit(first_day), F.col("id").cast("int"))))
         with self.loads.begin() as load:
             kept = self.read(touched).where(~F.expr(self.spec.day).between(first_day, last_day))
             self._store(load, kept.unionByName(self._conform(rows)), replacing=touched)
@@ -174,41 +206,64 @@ class Table:
             for load in loads
         )
 
-    def _scan(self, partitions: Partitions) -> DataFrame:
+    def _scan(self, partitions: Partitions, with_period: bool = False) -> DataFrame:
+        schema = StructType([*self.schema]).add(self._partitioned_by, "date") if with_period else self.schema
         if not partitions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
+        # The partitions lie in the folders of different loads, which Spark would otherwise take for a mistake.
+        layout = {"ignoreInvalidPartitionPaths": True, "basePath": self.loads.folder.path}
+        reader = self.spark.read.schema(schema).options(**(layout if with_period else {"recursiveFileLookup": True}))
         # In text files only a line feed ends a row, so a stored line keeps any carriage return.
-        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, lineSep="\n")
-        return reader.load(self._paths(partitions), self.spec.file_format)
+        return reader.load(self._paths(partitions), self.spec.file_format, lineSep="\n")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
+    def _period(self, day: Column) -> Column:
+        """The first day of the calendar partition that holds a day. It never falls as the day rises."""
+        year, last_year = F.year(day), _BUSY_YEARS[1]
+        first_year = F.greatest(year - F.pmod(year, 100), F.when(year > last_year, last_year + 1), F.lit(1))
+        busy = F.trunc(day, "month") if self._partitioned_by == "month" else day
+        idle = F.make_date(F.least(first_year, F.lit(9900)), F.lit(1), F.lit(1))
+        return F.when(year.between(*_BUSY_YEARS), busy).otherwise(idle)
+
     def _partition(self) -> Column:
         if self.spec.day:
-            day = F.expr(self.spec.day)
-            return F.trunc(day, "month") if self._partitioned_by == "month" else day
+            return self._period(F.expr(self.spec.day))
         return F.pmod(F.expr(self.spec.bucket or "0"), self._buckets)
 
-    def _names(self, values: Iterable[date | int]) -> set[str]:
+    def _names(self, values: Iterable[date | int | str]) -> set[str]:
         return {f"{self._partitioned_by}={value}" if self._partitioned_by else _WHOLE_TABLE for value in values}
 
+    def _distinct_names(self, rows: DataFrame, partition: Column) -> set[str]:
+        return self._names(value for (value,) in rows.select(partition).distinct().collect())
+
+    def _index_entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(*self.spec.key).alias("key_hash"), F.expr(self.spec.day).alias("stored_on"))
+
+    def _former_partitions(self, batch: DataFrame) -> set[str]:
+        hashes = self._index_entries(batch).select("key_hash")
+        entries = self._index.read(self._index.partitions_of(hashes)).join(hashes, "key_hash", "left_semi")
+        return self._distinct_names(entries, self._period(F.col("stored_on")))
+
+    def _with_records(self, rows: DataFrame, counting: str) -> DataFrame:
+        counted = rows.select(*self.schema.names, F.expr(counting).alias("_records"))
+        return counted.to(StructType([*self.schema]).add("_records", "long"))
+
     @contextmanager
-    def _staged(self, batch: DataFrame) -> Iterator[tuple[DataFrame, int, set[str]]]:
+    def _staged(self, batch: DataFrame, counting: str = "1") -> Iterator[tuple[DataFrame, int, set[str]]]:
         """Compute a batch once, and learn on the way how many rows it has and which partitions it touches."""
         seen = Observation()
-        metrics = (F.count("*").alias("rows"), F.collect_set(self._partition()).alias("partitions"))
-        with staged(self._conform(batch).observe(seen, *metrics)) as rows:
-            yield rows, seen.get["rows"], self._names(seen.get["partitions"])
+        metrics = (F.sum("_records").alias("rows"), F.collect_set(self._partition().cast("string")).alias("partitions"))
+        with staged(self._with_records(batch, counting).observe(seen, *metrics).drop("_records")) as rows:
+            yield rows, seen.get["rows"] or 0, self._names(seen.get["partitions"])
 
     def _store(self, load: Load, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
-        written = self._write(load, rows)
-        self._record(load, written, replacing)
-        return written
+        return self._record(load, self._write(load, rows), replacing)
 
-    def _write(self, load: Load, rows: DataFrame) -> Written:
+    def _write(self, load: Load, rows: DataFrame, counting: str = "1") -> Written:
         """Write the rows into the load's folder, counting them on the way."""
-        rows = self._conform(rows)
+        rows = self._with_records(rows, counting)
         if self._partitioned_by:
             # Rebalancing gives each partition few, well-sized files and splits a large one over many tasks.
             # A batch tends to fall into a single bucket, which is therefore shared out from the start.
@@ -216,18 +271,26 @@ class Table:
             rows = rows.withColumns({self._partitioned_by: self._partition(), "_writer": writer})
             rows = rows.hint("rebalance", self._partitioned_by, "_writer").drop("_writer")
         seen = Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.save(
+        rows.observe(seen, F.sum("_records").alias("rows")).drop("_records").write.save(
             (load.folder / self.spec.name).path, self.spec.file_format, partitionBy=self._partitioned_by
         )
-        count = seen.get["rows"]
-        log.info("Wrote %d rows of %s", count, self.spec.name)
+        count = seen.get["rows"] or 0
+        log.info("Stored %d records in %s", count, self.spec.name)
         partitions = {name: [load.folder.name] for name in self._partitions_in(load.folder)} if count else {}
         return Written(count, set(partitions), partial(self._scan, partitions))
 
-    def _record(self, load: Load, written: Written, replacing: Collection[str]) -> None:
-        """Enter written files in the load's version, in place of what the `replacing` partitions held."""
+    def _record(
+        self, load: Load, written: Written, replacing: Collection[str] = (), arrived: DataFrame | None = None
+    ) -> Written:
+        """Enter written files in the load's version, in place of what the `replacing` partitions held.
+
+        If only some of their rows have just `arrived`, the others are in the index already.
+        """
+        if self._index and written.count:
+            self._index.insert_new(self._index_entries(arrived or written.read()), load)
         stored = self._stored(load.version)
         kept = {name: loads for name, loads in stored.items() if name not in replacing}
         changed = kept | {name: [*kept.get(name, ()), load.folder.name] for name in written.partitions}
         if changed != stored:
             load.version.tables[self.spec.name] = changed
+        return written

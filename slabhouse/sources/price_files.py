@@ -39,6 +39,18 @@ def read_price_file(spark: SparkSession, path: str, market_id: int) -> DataFrame
     return number_file_rows(scan, ["market_id"], "line_no")
 
 
+def market_of_path(path: Column) -> Column:
+    """The `market_id` of a file in a folder named `market_id=<id>`; null for any other file."""
+    return F.regexp_extract(path, r"/market_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint").alias("market_id")
+
+
+def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_price_file`, in one scan of all files that lie in a folder `market_id=<id>` below `folder`."""
+    scan = spark.read.schema("raw_line string").text(folder, recursiveFileLookup=True)
+    scan = scan.select(market_of_path(F.col("_metadata.file_path")), "raw_line").dropna(subset="market_id")
+    return number_file_rows(scan, ["market_id"], "line_no")
+
+
 def write_price_files(lines: DataFrame, path: str) -> None:
     """Write a new folder with each market's lines under `market_id=<id>/`, in file name order."""
     in_order = lines.repartitionByRange("market_id", "line_no").sortWithinPartitions("market_id", "line_no")

@@ -1,8 +1,8 @@
 """The declared schemas of the source tables. Nothing is inferred from the data.
 
 Any value may be null except each table's first column and: `extract_date`; a report's `machine_id` and
-`start_time`; a purchase's `order_date`; a stock entry's `material_id`; all of a price line; and a fetch's
-`kind`, `url` and `fetched_at`.
+`start_time`; a purchase's `order_date`; a stock entry's `material_id`; all of a price line; a fetch's
+`kind`, `url` and `fetched_at`; and a forecast's `market_id` and `time_key`.
 """
 
 SCHEMAS = {
@@ -39,4 +39,6 @@ SCHEMAS = {
     "web_fetches": """
         fetch_id bigint, kind string, market_id bigint, url string, fetched_at timestamp_ntz,
         http_status int, body string""",
+    # What the forecast runs of earlier days wrote. A rerun writes a market's hour again under a higher id.
+    "price_forecasts": "forecast_id bigint, market_id bigint, time_key string, forecast double",
 }

@@ -22,8 +22,11 @@ class SourceTables:
 
 
 def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of source table `name` as a stream of the Parquet files that land in `inbox`, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    """The rows of source table `name` as a stream of the Parquet files that land in `inbox`, oldest first.
+
+    By default Spark would ignore a file dated a week before the newest, such as a backlog that is moved in.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="365000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

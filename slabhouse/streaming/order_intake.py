@@ -10,19 +10,23 @@ from slabhouse.plans.master_data import current_recipes
 from slabhouse.scratch import staged
 from slabhouse.sources.tables import SourceTables, read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
-from slabhouse.warehouse import ORDERS, POSITIONS, PURCHASES, WAITING_POSITIONS, Warehouse
+from slabhouse.warehouse import HELD_POSITION_IDS, ORDERS, POSITIONS, PURCHASES, WAITING_POSITIONS, Warehouse
 
 
-def _pending_positions(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """The waiting positions and those seen for the first time, with the date of their order if it has come."""
-    positions, known, waiting = warehouse[POSITIONS], warehouse[ORDERS], warehouse[WAITING_POSITIONS].read()
-    stored, their_orders = side_by_side(
+def _pending_positions(warehouse: Warehouse, order_records: DataFrame, records: DataFrame) -> DataFrame:
+    """New positions and those that wait near an arrived order, with the dates of their order if it has come."""
+    known = warehouse[ORDERS]
+    of_ids, of_their_orders, of_arrived_orders = side_by_side(
         warehouse.spark,
-        lambda: positions.read(positions.partitions_of(records)),
-        lambda: known.read(known.partitions_of(records.select("order_id").union(waiting.select("order_id")))),
+        lambda: warehouse[POSITIONS].partitions_of(records),
+        lambda: known.partitions_of(records),
+        lambda: known.partitions_of(order_records),
     )
-    unseen = orders.first_complete(records, "position_id").join(stored.unionByName(waiting), "position_id", "left_anti")
-    return orders.with_order_date(waiting.unionByName(unseen), their_orders)
+    stored, held = (warehouse[spec].read(of_ids).select("position_id") for spec in (POSITIONS, HELD_POSITION_IDS))
+    unseen = orders.first_complete(records, "position_id").join(stored.union(held), "position_id", "left_anti")
+    waiting = warehouse[WAITING_POSITIONS].read(of_arrived_orders)
+    pending = waiting.withColumn("is_new", F.lit(False)).unionByName(unseen.withColumn("is_new", F.lit(True)))
+    return orders.with_dates(pending, known.read(of_their_orders | of_arrived_orders))
 
 
 def apply_records(
@@ -30,20 +34,23 @@ def apply_records(
 ) -> None:
     """Store new orders, then release the positions whose order is now known and raise their purchases.
 
-    Every position seen is either stored or waiting, and both tables change in one load with the purchases.
+    Every position seen is either stored or held back, and these tables change in one load with the purchases.
     So a repeated position, or a repeated batch, finds its id taken.
     """
     warehouse[ORDERS].insert_new(orders.first_complete(order_records, "order_id"))
-    has_order = F.col("order_date").isNotNull()
+    has_order, is_new = F.col("order_date").isNotNull(), F.col("is_new")
     with (
         warehouse[POSITIONS].loads.begin() as load,
-        staged(_pending_positions(warehouse, position_records)) as pending,
+        staged(_pending_positions(warehouse, order_records, position_records)) as pending,
     ):
+        released = pending.where(has_order & ~is_new).select("order_id").distinct()
+        held_back = pending.where(~has_order & is_new)
         side_by_side(
             warehouse.spark,
             lambda: warehouse[POSITIONS].append(pending.where(has_order), load),
             lambda: warehouse[PURCHASES].append(orders.purchases(pending, recipes), load),
-            lambda: warehouse[WAITING_POSITIONS].reload(pending.where(~has_order), load, allow_empty=True),
+            lambda: warehouse[WAITING_POSITIONS].exchange(released, held_back, load),
+            lambda: warehouse[HELD_POSITION_IDS].append(held_back, load),
         )
 
 

@@ -6,35 +6,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slabhouse.jobs.steps import side_by_side
 from slabhouse.operators.joins import skew_join
-from slabhouse.operators.keyed import keep_last
+from slabhouse.operators.keyed import keep_last, later_by
 from slabhouse.plans import stock
-from slabhouse.scratch import staged
+from slabhouse.sinks.loads import Load
 from slabhouse.sources.tables import read_stream
 from slabhouse.streaming.running import CATCH_UP, Pace, start_stream
-from slabhouse.warehouse import STOCK_ALERTS, STOCK_LEVELS, Warehouse
+from slabhouse.warehouse import ARRIVED_ENTRIES, STOCK_ALERTS, STOCK_LEVELS, Warehouse
+
+_MATERIAL = ["material_id"]
+
+
+def _raise_alerts(warehouse: Warehouse, new: DataFrame, load: Load) -> None:
+    """Go on from each material's last entry. Where an entry belongs before that, go over the material's history."""
+    levels, alerts = warehouse[STOCK_LEVELS], warehouse[STOCK_ALERTS]
+    last_seen = levels.read(levels.partitions_of(new)).select(
+        "material_id", F.col("stock_id").alias("seen_id"), F.struct("quantity", "minimum").alias("earlier")
+    )
+    continued = skew_join(new, last_seen, _MATERIAL, "left")
+    overtaken = continued.where(F.col("stock_id") < F.col("seen_id")).select(_MATERIAL).distinct()
+    if not levels.exists() or overtaken.isEmpty():
+        alerts.append(stock.alerts(continued), load)
+        return
+    histories = skew_join(warehouse[ARRIVED_ENTRIES].read().unionByName(new), overtaken, _MATERIAL, "left_semi")
+    entries = skew_join(continued, overtaken, _MATERIAL, "left_anti").unionByName(histories, allowMissingColumns=True)
+    alerts.exchange(overtaken, stock.alerts(entries), load)
 
 
 def apply_entries(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Append the batch's alerts and remember each material's last entry, in one load.
-
-    Entries up to the remembered one have been handled, which makes a repeated batch harmless.
-    """
-    levels = warehouse[STOCK_LEVELS]
-    with levels.loads.begin() as load:
-        last_seen = levels.read().select(
-            "material_id", F.col("stock_id").alias("seen_id"), F.struct("quantity", "minimum").alias("earlier")
-        )
-        compared = skew_join(entries, last_seen, ["material_id"], "left")
-        with staged(compared.where(F.col("seen_id").isNull() | (F.col("stock_id") > F.col("seen_id")))) as new:
+    """Store the entries not seen before, their alerts and each material's last entry, in one load."""
+    journal = warehouse[ARRIVED_ENTRIES]
+    with journal.loads.begin() as load:
+        unseen = journal.insert_new(entries.distinct(), load)
+        if unseen.count:
+            new = unseen.read()
+            last = keep_last(new, _MATERIAL, ["stock_id"])
             side_by_side(
                 warehouse.spark,
-                lambda: warehouse[STOCK_ALERTS].append(stock.alerts(new), load),
-                lambda: levels.upsert(keep_last(new.drop("earlier"), ["material_id"], ["stock_id"]), load),
+                lambda: _raise_alerts(warehouse, new, load),
+                lambda: warehouse[STOCK_LEVELS].upsert(last, load, later_by(_MATERIAL, "stock_id")),
             )
 
 
 def start(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Follow the `stock_entries` files that land in `inbox` in booking order. Entries need both amounts."""
+    """Follow the `stock_entries` files that land in `inbox`, in any order. Entries need both amounts."""
     entries = read_stream(warehouse.spark, "stock_entries", inbox, pace.files_per_batch)
     usable = entries.dropna(subset=["quantity", "minimum"])
     return start_stream("stock_alerts", usable, warehouse, apply_entries, pace)

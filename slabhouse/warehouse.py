@@ -28,12 +28,15 @@ class Warehouse:
 
     @property
     def price_history(self) -> PriceHistory:
-        return PriceHistory(self[PRICE_HISTORY_FILES])
+        return PriceHistory(self[PRICE_HISTORY_FILES], self[PRICE_HISTORY_ENDS])
 
     def create_views(self) -> None:
-        """Make every table, as it is now, available to `spark.sql` under its name."""
+        """Make every table, as it is now, available to `spark.sql` under its name.
+
+        A filter on the `day` (or `month`) of a table that is partitioned by the calendar skips the other partitions.
+        """
         for name, spec in TABLES.items():
-            self[spec].read().createOrReplaceTempView(name)
+            self[spec].view().createOrReplaceTempView(name)
         self.price_history.lines().createOrReplaceTempView("price_history")
 
 
@@ -42,11 +45,18 @@ def _id_range(column: str) -> str:
     return f"shiftright({column}, 24)"
 
 
+def loaded_extracts(dimension: TableSpec) -> TableSpec:
+    """The dates of the extracts that a dimension has taken in."""
+    return TableSpec(f"{dimension.name}_extracts", "extract_date date", group=dimension.name)
+
+
 def _report_part(name: str, columns: str) -> TableSpec:
     return TableSpec(name, f"market_id bigint, {columns}", group="price_report")
 
 
 _KEY_DAY = "cast(substring_index(time_key, ':', 1) as date)"
+_NO_DAY = "date '1900-01-01'"
+_MATERIAL_RANGE = "shiftright(material_id, 14)"
 
 # Dimensions. extract_date is that of the last extract which held the id.
 DIM_CUSTOMER = TableSpec("dim_customer", SCHEMAS["plant_customers"], key=("customer_id",))
@@ -84,7 +94,7 @@ FACT_SALES = TableSpec(
 )
 FACT_STOCK = TableSpec(
     "fact_stock",
-    "time_key string, material_id bigint, quantity decimal(18,4), minimum decimal(18,4)",
+    "time_key string, material_id bigint, quantity decimal(28,4), minimum decimal(18,4)",
     key=("time_key", "material_id"),
     day=_KEY_DAY,
 )
@@ -123,7 +133,16 @@ NEWS = TableSpec(
 )
 
 # The CSV history of power prices, which `Warehouse.price_history` reads as lines, and the model fitted on it.
-PRICE_HISTORY_FILES = TableSpec("price_history_files", "value string", file_format="text")
+_LINE_DAY = r"array_join(reverse(split(split_part(value, ';', 3), '\\.')), '-')"
+PRICE_HISTORY_FILES = TableSpec(
+    "price_history_files",
+    "value string",
+    day=f"coalesce(try_cast({_LINE_DAY} as date), {_NO_DAY})",
+    file_format="text",
+)
+PRICE_HISTORY_ENDS = TableSpec(
+    "price_history_ends", "market_id bigint, line_no bigint", key=("market_id",), group=PRICE_HISTORY_FILES.name
+)
 PRICE_MODEL = TableSpec("price_model", "input_no int, weights array<double>", key=("input_no",))
 
 # The price report: the cleaned series, its statistics and the data behind each chart.
@@ -156,9 +175,11 @@ ORDERS = TableSpec(
     key=("order_id",),
     bucket=_id_range("order_id"),
 )
+# A stored order never changes, so its positions can carry its dates.
+_POSITION = "position_id bigint, product_id bigint, quantity bigint, line_total decimal(18,2), order_id bigint"
 POSITIONS = TableSpec(
     "positions",
-    "position_id bigint, product_id bigint, quantity bigint, line_total decimal(18,2), order_id bigint",
+    f"{_POSITION}, order_date date, delivery_date date",
     key=("position_id",),
     bucket=_id_range("position_id"),
     group="positions_and_purchases",
@@ -167,6 +188,7 @@ POSITIONS = TableSpec(
 PURCHASES = TableSpec(
     "purchases",
     f"position_id bigint, recipe_id bigint, order_id bigint, {SCHEMAS['purchase_orders']}",
+    day=f"coalesce(delivery_date, {_NO_DAY})",
     group=POSITIONS.group,
 )
 # The last three columns are null for entries that weren't booked from a day's movements.
@@ -175,6 +197,11 @@ STOCK_LEDGER = TableSpec(
     """stock_id bigint, material_id bigint, quantity decimal(28,4), minimum decimal(18,4), stock_date date,
     opening decimal(28,4), inflow bigint, outflow decimal(28,4)""",
     key=("stock_id",),
+    day=f"coalesce(stock_date, {_NO_DAY})",
+)
+# Each material's entry of highest id, on which the next booking builds.
+LAST_STOCK_ENTRIES = TableSpec(
+    "last_stock_entries", STOCK_LEDGER.columns, key=("material_id",), bucket=_MATERIAL_RANGE, group=STOCK_LEDGER.name
 )
 PRODUCTION_REPORTS = TableSpec(
     "production_reports",
@@ -223,7 +250,9 @@ PRICE_POINTS = TableSpec(
     key=("market_id", "price_time"),
     day="cast(price_time as date)",
 )
-WAITING_POSITIONS = replace(POSITIONS, name="waiting_positions", bucket=None)
+# Positions wait beside the orders that they wait for. The ids of all that ever did are kept in their own order.
+WAITING_POSITIONS = replace(POSITIONS, name="waiting_positions", columns=_POSITION, bucket=ORDERS.bucket)
+HELD_POSITION_IDS = replace(POSITIONS, name="held_position_ids", columns="position_id bigint")
 PRODUCTION_TOTALS = TableSpec(
     "production_totals",
     """machine_id bigint, production_date date, reports bigint, output_qty double, scrap_qty double,
@@ -242,13 +271,18 @@ _SIGHTING = "struct<fetched_at: timestamp_ntz, fetch_id: bigint, item_no: int>"
 FEED_NEWS = replace(
     NEWS, name="feed_news", columns=f"{NEWS.columns}, first_seen {_SIGHTING}, last_seen {_SIGHTING}"
 )
-STOCK_LEVELS = TableSpec("stock_levels", SCHEMAS["stock_entries"], key=("material_id",), group="stock_alerts")
+STOCK_LEVELS = TableSpec(
+    "stock_levels", SCHEMAS["stock_entries"], key=("material_id",), bucket=_MATERIAL_RANGE, group="stock_alerts"
+)
+ARRIVED_ENTRIES = replace(STOCK_LEVELS, name="arrived_entries", key=("stock_id",), bucket=_id_range("stock_id"))
 STOCK_ALERTS = TableSpec(
     "stock_alerts",
     """stock_id bigint, material_id bigint, stock_date date, quantity decimal(18,4), minimum decimal(18,4),
     previous_quantity decimal(18,4)""",
     key=("stock_id",),
+    bucket=_MATERIAL_RANGE,
     group=STOCK_LEVELS.group,
 )
 
-TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
+_COMPANIONS = (NEWS.index, FEED_NEWS.index, *map(loaded_extracts, (DIM_CUSTOMER, DIM_MACHINE, DIM_MATERIAL, DIM_PRODUCT)))
+TABLES = {spec.name: spec for spec in (*globals().values(), *_COMPANIONS) if isinstance(spec, TableSpec)}

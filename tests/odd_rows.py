@@ -122,6 +122,10 @@ class OddRows:
             rows.append(fetch(fetch_id, kind, self.maybe(bodies[kind]()), self.moment(), status, market))
         return rows
 
+    def forecasts(self):
+        issued = self.records(200, (4.0, -0.5, 12.25))
+        return [(number, self.pick(1, 2, 7), f"{self.moment():%Y-%m-%d:%H-00}", value) for number, value in issued]
+
     def tables(self):
         ids, money = range(1, 9), ("10.00", "-5.50", "20.00", "0.00")
         purchases = [
@@ -141,4 +145,5 @@ class OddRows:
             "stock_entries": self.stock_entries(),
             "price_history": self.price_history(),
             "web_fetches": self.fetches(),
+            "price_forecasts": self.forecasts(),
         }

@@ -102,6 +102,7 @@ def test_a_query_takes_settings(source, capsys):
 def test_a_failed_step_shows_in_the_exit_status(run, source):
     source.spoil("products")
     assert "product failed" in run("load-dimensions", "--source", source.folder, status=1)
+    assert main(["query", "--name", "dimensions_job", "--source", source.folder]) == 1
 
 
 def test_a_forecast_without_a_model_fails_with_advice(warehouse, capsys):

@@ -8,6 +8,7 @@ import pytest
 from slabhouse import warehouse as tables
 from slabhouse.folder import Folder
 from slabhouse.jobs import dimensions, facts, intake, market_prices, news, price_analysis, steps
+from slabhouse.jobs.steps import FailedSteps
 from slabhouse.plans.master_data import current_recipes
 from slabhouse.queries.catalog import QUERIES
 from slabhouse.queries.dry_run import RUN_DAY, as_csv_files
@@ -88,6 +89,16 @@ def test_an_old_extract_never_overwrites_a_newer_one(warehouse, source):
     assert rows_of(warehouse[tables.DIM_MATERIAL].read(), "material_name") == [("new",)]
 
 
+def test_a_late_extract_adds_the_ids_that_only_it_has(warehouse, source):
+    newer = [(1, "new", "t", day("2025-02-01"))]
+    late = [(1, "old", "t", day("2025-01-01")), (2, "only here", "t", day("2025-01-01"))]
+    dimensions.load_dimension(warehouse, source.put(materials=newer), dimensions.MATERIAL)
+    effects = dimensions.load_dimension(warehouse, source.put(materials=newer + late), dimensions.MATERIAL)
+    assert rows_of(effects[0], "inserted", "changed") == [(1, 0)]
+    assert rows_of(warehouse[tables.DIM_MATERIAL].read()) == [*newer, late[1]]
+    assert len(dimensions.load_dimension(warehouse, source, dimensions.MATERIAL)) == 1
+
+
 def test_an_empty_or_unreadable_extract_leaves_the_recipes(warehouse, source):
     dimensions.reload_recipes(warehouse, source.put(product_materials=[(1, 2, 3, "0.5", "2025-01-01")]))
     dimensions.reload_recipes(warehouse, source.put(product_materials=[]))
@@ -124,6 +135,21 @@ def test_a_query_does_not_build_on_a_run_that_failed_in_part(spark, source):
         QUERIES["time_dimension_completion"](spark, source.folder)
 
 
+@pytest.mark.parametrize(
+    "name, table, steps",
+    [
+        ("dimensions_job", "machines", ["machine"]),
+        ("facts_job", "order_positions", ["sales"]),
+        ("news_job", "web_fetches", ["sections", "feeds"]),
+    ],
+)
+def test_a_failed_load_does_not_look_like_an_empty_one(spark, source, name, table, steps):
+    source.spoil(table)
+    with pytest.raises(FailedSteps) as failure:
+        QUERIES[name](spark, source.folder)
+    assert list(failure.value.report.failures) == steps
+
+
 def test_a_job_that_is_overtaken_at_the_time_dimension_adds_what_is_still_missing(spark, warehouse, monkeypatch):
     def keys(*hours):
         return frame(spark, "time_key string", [(f"2025-01-01:{hour}-00",) for hour in hours])

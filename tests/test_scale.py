@@ -70,6 +70,8 @@ def test_the_history_is_not_shuffled_for_a_batch_too_large_to_broadcast(spark, f
             F.xxhash64(F.floor(F.col("id") / hours)).alias("market_id"),
             hour.alias("line_no"),
             start.alias("hour_utc"),
+            start.alias("fetched_at"),
+            hour.alias("fetch_id"),
             format_line(start, F.col("id").cast("string")).alias("raw_line"),
         )
 
@@ -102,7 +104,7 @@ def test_the_input_is_read_and_parsed_once(plan_of, name):
     [
         ("power_price_hourly", "parseJson"),
         ("news_keyword_filter", "from_xml"),
-        ("section_item_dates", "ArrowEvalPython"),
+        ("section_item_dates", "aggregate("),
     ],
 )
 def test_filters_do_not_repeat_a_parser(plan_of, name, parser):

@@ -220,7 +220,7 @@ def test_a_dataframe_keeps_its_rows_while_later_loads_land(warehouse, batch):
 
 def test_the_price_history_returns_its_lines_as_they_were(spark, warehouse):
     # Corrupted lines made up for the test.
-    lines = [(-1, -7, ""), (2, 1, ';;"quoted'), (3, 1, " padded;ü📈 \r"), (10**15, 22, "1;2;3;4;5;6;7")]
+    lines = [(-1, -7, ""), (2, 1, ';;"quoted'), (3, 1, " padded;ü📈 \r"), (10**15, 22, "1;2;3\n4;␛n;␛e␊;7")]
     assert rows_of(warehouse.price_history.lines()) == []
     assert warehouse.price_history.append(frame(spark, "price_history", lines)).count == 4
     assert rows_of(warehouse.price_history.lines()) == lines

@@ -1,6 +1,8 @@
 """Streams end in the same tables whatever the batch borders, stops and repeats."""
 
+import os
 import random
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -38,8 +40,9 @@ STREAMS = {
         streams_sql.STREAMED_PURCHASE_QUANTITIES,
     ),
 }
-TAKE_ANY_ORDER = {"power prices", "totals", "news"}
+TAKE_ANY_ORDER = {"power prices", "totals", "news", "alerts"}
 PARTS = 4
+YEAR = 366 * 86400
 
 
 @pytest.fixture(scope="module")
@@ -57,25 +60,26 @@ def parts_of(source, table, shuffled):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_after_a_stop_and_ignores_a_replay(warehouse, odd_source, tmp_path, name):
+def test_a_stream_resumes_after_a_stop_takes_old_files_and_ignores_a_replay(warehouse, odd_source, tmp_path, name):
     module, sources, result, statement = STREAMS[name]
     inboxes = {tmp_path / table: parts_of(odd_source, table, name in TAKE_ANY_ORDER) for table in sources}
     master_data = [odd_source] if module is order_intake else []
     start = partial(module.start, warehouse, *map(str, inboxes), *master_data)
     expected = sql_result(odd_source.folder, statement)
 
-    def deliver(label, *numbers):
+    def deliver(label, *numbers, age=0):
         for inbox, parts in inboxes.items():
             inbox.mkdir(exist_ok=True)
             for number in numbers:
                 pq.write_table(parts[number], inbox / f"{label}-{number}.parquet")
+                os.utime(inbox / f"{label}-{number}.parquet", (time.time() - age,) * 2)
 
     deliver("first", 0)
     start().awaitTermination()
     deliver("first", 1, 2)
     with stop_before_landing(result), pytest.raises(StreamingQueryException):
         start().awaitTermination()
-    deliver("first", 3)
+    deliver("first", 3, age=YEAR)
     start().awaitTermination()
     assert_matches(warehouse[result].read().select(expected.column_names), expected)
 
