@@ -17,7 +17,7 @@ def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows that have an id. Of those that share one, the row whose JSON text sorts first.
+    """The rows that have an id. Of those that share one, the row whose JSON text sorts first, nulls last.
 
     Only the ids are shuffled to find repeats, so unique rows stay where they are.
     """
@@ -30,7 +30,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
         rows.join(repeated, key, "left_semi")
         .select(key, F.struct("*").alias("row"))
         .groupBy(key)
-        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        .agg(F.min_by("row", F.to_json("row", {"ignoreNullFields": "false"})).alias("row"))
     )
     return rows.limit(0).unionByName(rows.join(repeated, key, "left_anti")).unionByName(chosen.select("row.*"))
 

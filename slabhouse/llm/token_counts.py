@@ -5,10 +5,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabhouse.folder import open_in_task
 from slabhouse.operators.ordered import running_total, with_previous
 from slabhouse.scratch import materialize
 
@@ -31,7 +31,7 @@ def _scan(
         for row in batch.to_pylist():
             first = row["block"] * block_tokens
             count = min(block_tokens, row["file_tokens"] - first)
-            store, path = FileSystem.from_uri(row["file"].replace("s3a://", "s3://", 1))
+            store, path = open_in_task(row["file"])
             with store.open_input_file(path) as file:
                 tokens = np.frombuffer(file.read_at(count * token.itemsize, first * token.itemsize), token, count)
             ends = first + np.flatnonzero(tokens == separator)

@@ -42,6 +42,7 @@ class Measures:
         self.doubled = sum(map(bytes.__eq__, words, words[1:])) / self.words
         self.repeated_phrases = 1 - (len(set(zip(words, words[1:], words[2:]))) + 2) / max(2, self.words)
         self.letter_share = (lower + upper) / visible
+        self.lower_case_share = lower / visible
         self.capital_share = upper / visible
         self.digit_share = digits / visible
         self.compression = len(text) / len(zlib.compress(text, 1))
@@ -69,7 +70,7 @@ LABELLERS = (
     Labeller("no_sentences", BAD, lambda text: text.words >= 100 and text.sentence_ends <= 0.005),
     Labeller("sentences", GOOD, lambda text: 0.02 <= text.sentence_ends <= 0.5 and text.doubled + text.symbols <= 0.1),
     Labeller("varied", GOOD, lambda text: text.repeated_phrases <= 0.3 and text.symbols + text.exclamations <= 0.1),
-    Labeller("plain", GOOD, lambda text: text.letter_share - text.capital_share >= 0.88 and text.compression <= 4),
+    Labeller("plain", GOOD, lambda text: text.lower_case_share >= 0.88 and text.doubled + text.symbols <= 0.2),
 )
 
 
