@@ -104,17 +104,14 @@ def take_over(warehouse: Warehouse, source: SourceTables, last_day: date) -> Job
 
     That system has already raised the purchases for its positions, so none are raised here.
     """
-
-    def orders_and_positions() -> int:
-        import_orders(warehouse, source["customer_orders"], last_day)
-        return import_positions(warehouse, source["order_positions"]).count
-
-    positions, purchases, entries = side_by_side(
+    _, purchases, entries = side_by_side(
         warehouse.spark,
-        orders_and_positions,
+        lambda: import_orders(warehouse, source["customer_orders"], last_day),
         lambda: adopt(warehouse, PURCHASES, source["purchase_orders"]),
         lambda: adopt(warehouse, STOCK_LEDGER, source["stock_entries"]),
     )
+    # Positions and purchases share their version file, so their loads must not overlap.
+    positions = import_positions(warehouse, source["order_positions"]).count
     return JobReport({"positions": positions, "purchases": purchases, "stock entries": entries})
 
 
