@@ -6,13 +6,12 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slabhouse.forecast import scoring, training
 from slabhouse.forecast.model import FEATURES, PriceModel
 from slabhouse.jobs.steps import JobReport, add_time_keys
 from slabhouse.plans import forecast_reports, price_series
-from slabhouse.scratch import materialize
+from slabhouse.scratch import materialize, materialize_result
 from slabhouse.warehouse import FACT_POWER_PRICE, FACT_PRICE_FORECAST, PRICE_MODEL, Warehouse
 
 _CURVE_SCHEMA = pa.schema(
@@ -33,7 +32,7 @@ class NoSavedModel(FileNotFoundError):
 
 def prepare_frames(points: DataFrame) -> DataFrame:
     """All frames of the points in packed form, written once for the several passes that follow."""
-    return materialize(price_series.frame_segments(price_series.numbered(points)))
+    return materialize_result(lambda: price_series.frame_segments(price_series.numbered(points)))
 
 
 def save_model(warehouse: Warehouse, model: PriceModel) -> None:

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slabhouse.folder import Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,9 +27,11 @@ def _new_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new folder inside `spark.checkpoint.dir` that is removed when the application ends."""
+    """Make a new folder inside `spark.checkpoint.dir` that is removed when the application ends at the latest."""
     folder = _new_folder(spark).make()
     folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     return folder
 
 
@@ -44,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a function returns, and then remove the scratch tables that it wrote on the way."""
+    with ExitStack() as cleanup:
+        outer = _cleanup.set(cleanup)
+        try:
+            rows = build()
+        finally:
+            _cleanup.reset(outer)
+        return materialize(rows)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block. A stream can do this in every batch without filling the disk."""

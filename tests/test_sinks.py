@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabhouse.folder import Folder
-from slabhouse.scratch import materialize, scratch_folder, staged
+from slabhouse.scratch import materialize, materialize_result, scratch_folder, staged
 from slabhouse.sinks.loads import LoadConflict
 from slabhouse.sinks.table import TableSpec
 from slabhouse.warehouse import Warehouse
@@ -243,6 +243,18 @@ def test_staged_rows_are_removed_after_their_block_even_if_it_fails(spark):
     assert not file.parent.exists()
 
 
+def test_only_the_last_of_a_chain_of_scratch_tables_stays(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        steps.append(materialize_result(lambda: steps[0].where("id > 0")))
+        return steps[1].where("id > 1")
+
+    assert rows_of(materialize_result(build)) == [(2,)]
+    assert not any(Path(urlparse(name).path).exists() for step in steps for name in step.inputFiles())
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
