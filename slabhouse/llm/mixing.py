@@ -36,6 +36,11 @@ def _first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(words_with_space_before, 1, count.cast("int")), "")
 
 
+def in_reading_order(placed: DataFrame) -> DataFrame:
+    """Bring each shard's rows together, in the order in which training should see them."""
+    return placed.repartition("shard").sortWithinPartitions("shard", "slot", "offset")
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. `placements` has a row for each use of a document.
@@ -65,8 +70,7 @@ class Mix:
         rows = docs.select("doc_id", F.struct("*").alias("doc")).join(sized, "doc_id")
         text = F.col("doc.text")
         text = F.when(F.col("words") < F.col("size"), _first_words(text, F.col("words"))).otherwise(text)
-        rows = rows.withColumn("doc", F.col("doc").withField("text", text)).select("doc.*", *placed)
-        return rows.repartition("shard").sortWithinPartitions("shard", "slot", "offset")
+        return in_reading_order(rows.withColumn("doc", F.col("doc").withField("text", text)).select("doc.*", *placed))
 
 
 def _sources(sizes: DataFrame, weights: Weights, share: float, max_repeats: float) -> pa.Table:

@@ -7,7 +7,7 @@ from slabhouse.llm.minhash import SKETCHES, MinHash
 from slabhouse.llm.rows import broadcast_if_few, one_row_per_id, without_ids
 from slabhouse.llm.tiles import connect_similar
 from slabhouse.operators.joins import skew_join
-from slabhouse.scratch import materialize, staged
+from slabhouse.scratch import materialize, materialize_result, staged
 
 # A text of this many shingles takes as much room in a block as one more document.
 _SHINGLES_PER_PLACE = 256
@@ -33,23 +33,16 @@ def _confirm(groups: DataFrame, sketches: DataFrame, texts: DataFrame, minhash:
 
 def _components(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    with (
-        staged(texts.mapInArrow(minhash.sketch, SKETCHES)) as sketches,
-        staged(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))) as originals,
-    ):
-        distinct = sketches.join(broadcast_if_few(originals.select(F.col("node").alias("doc_id"))), "doc_id")
-        with staged(_likely_groups(distinct, minhash, block_size)) as groups:
-            components = _confirm(groups, sketches, texts, minhash, block_size)
-        roots = originals.join(components, "node", "left")
-        component_id = F.coalesce("root", "node", "doc_id")
-        return materialize(
-            skew_join(sketches, roots, ["digest"], "left").select(
-                "doc_id",
-                "n_shingles",
-                component_id.alias("component_id"),
-                (component_id == F.col("doc_id")).alias("kept"),
-            )
-        )
+    sketches = materialize(texts.mapInArrow(minhash.sketch, SKETCHES))
+    originals = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
+    distinct = sketches.join(broadcast_if_few(originals.select(F.col("node").alias("doc_id"))), "doc_id")
+    groups = materialize(_likely_groups(distinct, minhash, block_size))
+    roots = originals.join(_confirm(groups, sketches, texts, minhash, block_size), "node", "left")
+    return (
+        skew_join(sketches, roots, ["digest"], "left")
+        .select("doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("component_id") == F.col("doc_id"))
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 1024) -> DataFrame:
@@ -62,14 +55,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     3. Each chain of likely pairs has its texts fetched once, and its links confirmed on the full sets.
 
     A task holds about two blocks of `block_size` documents, however large a bucket or a group of copies is.
+    Members of a large group that resemble it without being linked are compared with all of it, tile by tile.
 
     A null or blank text has no shingles and stays alone. Rows without an id take no part,
     and rows that share an id count as one document (see `one_row_per_id`). Other columns are ignored.
     """
-    return _components(one_row_per_id(docs.select("doc_id", "text")), minhash, block_size)
+    return materialize_result(lambda: _components(one_row_per_id(docs.select("doc_id", "text")), minhash, block_size))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 1024) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps, once each and with all their columns."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, _components(docs, minhash, block_size).where("NOT kept"))
+    return without_ids(docs, materialize_result(lambda: _components(docs, minhash, block_size)).where("NOT kept"))

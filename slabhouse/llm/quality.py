@@ -106,6 +106,13 @@ def _fit_scorer(examples: DataFrame, bits: int) -> tuple[np.ndarray, float]:
     return fitted.coefficients.toArray(), fitted.intercept
 
 
+def _last_sampled_hash(hashes: DataFrame, total: int, sample_size: int) -> int | None:
+    """The highest of the `sample_size` lowest hashes. They are uniform, so only about twice as many are sorted."""
+    far_enough = min(2**64 * (2 * sample_size + 100) // max(total, 1), 2**64 - 1) - 2**63
+    lowest = hashes.where(F.col("hash") <= far_enough).orderBy("hash").limit(sample_size)
+    return lowest.agg(F.max("hash")).first()[0]
+
+
 def train_quality_model(
     docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, sample_size: int = 20_000, bits: int = 16
 ) -> QualityModel:
@@ -122,9 +129,10 @@ def train_quality_model(
     texts = texts.where(F.col("text").cast("string").rlike(r"\S"))
     with staged(texts.mapInArrow(partial(_vote, labellers), "hash long, votes array<tinyint>").distinct()) as votes:
         patterns = sorted(votes.groupBy("votes").count().collect())
-        last_hash = votes.orderBy("hash").limit(sample_size).agg(F.max("hash")).first()[0]
+        counts = [count for _, count in patterns]
+        last_hash = _last_sampled_hash(votes, sum(counts), sample_size)
     matrix = np.array([pattern for pattern, _ in patterns], np.int8).reshape(-1, len(labellers))
-    labels = fit_label_model(matrix, np.array([count for _, count in patterns], float))
+    labels = fit_label_model(matrix, np.array(counts, float))
     sample = texts.where(F.col("hash") <= F.lit(last_hash)).select("text").distinct()
     examples = sample.mapInArrow(partial(_examples, labellers, labels, bits), _EXAMPLES)
     return QualityModel(labels, *_fit_scorer(examples, bits))

@@ -1,5 +1,6 @@
 """The corpus operators applied to the tables of a corpus folder, as functions of `(spark, data_dir)`."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from itertools import cycle
 
@@ -18,13 +19,18 @@ from slabhouse.llm.quality import train_quality_model
 from slabhouse.llm.rows import read_table
 from slabhouse.llm.top_k import quantize, top_k
 
+log = logging.getLogger(__name__)
+
 # Spark blanks settings with "secret" in their name in its logs.
 PSEUDONYM_KEY_SETTING = "spark.slabhouse.pseudonym.secret"
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key in `PSEUDONYM_KEY_SETTING`. Without one, a public key that suits trials only."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, "public key for trials").encode()
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key.encode()
+    log.warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return b"public key for trials"
 
 
 def alternating_weights(_sources: Sequence[str | None]) -> Iterable[float]:
