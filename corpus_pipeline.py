@@ -4,17 +4,21 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. A
 the columns that they were given, whatever those are. No documents give no documents.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabhouse.llm.decontamination import drop_contaminated
-from slabhouse.llm.mixing import plan_mix
+from slabhouse.llm.mixing import in_reading_order, plan_mix
 from slabhouse.llm.near_duplicates import drop_near_duplicates
 from slabhouse.llm.pseudonyms import pseudonymised
 from slabhouse.llm.quality import train_quality_model
 from slabhouse.llm.queries import alternating_weights, pseudonym_key
 from slabhouse.llm.rows import read_table
-from slabhouse.scratch import materialize
+from slabhouse.scratch import materialize_result
+from slabhouse.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written as Parquet, and the next stage reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    shards = in_reading_order(run(build_session("corpus-pipeline"), options.corpus))
+    shards.write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
