@@ -6,13 +6,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabhouse.functions.numbers import in_decimals, or_zero
+from slabhouse.functions.numbers import in_decimals
 from slabhouse.operators.ordered import running_total
+from slabhouse.scratch import materialize
 
 
 def histogram(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """How often (`weight`) each key has each `value`. Copies collapse before the shuffle."""
-    return rows.groupBy(*key, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+    """How often (`weight`) each key has each `value`. Copies collapse before the shuffle.
+
+    `range_no` numbers the ranges of a distributed sort, which are even in size however the values crowd together.
+    """
+    counts = rows.groupBy(*key, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+    return materialize(counts.repartitionByRange(*key, "value").withColumn("range_no", F.spark_partition_id()))
 
 
 def _quantile(probability: float) -> Column:
@@ -28,12 +33,11 @@ def summarize(counts: DataFrame, key: Sequence[str], quantiles: Mapping[str, flo
     """Per key of a `histogram`: `points`, `lowest`, `highest`, `mean` and the named exact quantiles.
 
     Spark's `percentile` holds all distinct values of a group in one task's memory. Here they are
-    ranked in blocks of one whole unit each, and only the values around each quantile are kept.
+    ranked range by range, and only the values around each quantile are kept.
     """
     value, weight = F.col("value"), F.col("weight")
-    # A block that can't be null adds no filter, so other users of the histogram share its shuffle.
-    block = or_zero(F.floor(value))
-    ranked = running_total(counts, key, "value", block, weight, "rank_end").withColumnRenamed("total", "points")
+    ranked = running_total(counts, key, "value", F.col("range_no"), weight, "rank_end")
+    ranked = ranked.withColumnRenamed("total", "points")
     lowest, highest = F.min(value), F.max(value)
     return ranked.groupBy(*key, "points").agg(
         lowest.alias("lowest"),

@@ -95,7 +95,7 @@ class Table:
         return self._scan({name: stored[name] for name in stored if partitions is None or name in partitions})
 
     def view(self) -> DataFrame:
-        """Like `read`, with the first day of each row's calendar partition as `day` or `month`, which Spark prunes by."""
+        """Like `read`, with the start of each row's calendar partition as `day` or `month`. Spark prunes by it."""
         return self._scan(self._stored(), with_period=bool(self.spec.day))
 
     def read_days(self, first_day: date, last_day: date) -> DataFrame:

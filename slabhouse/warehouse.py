@@ -284,5 +284,6 @@ STOCK_ALERTS = TableSpec(
     group=STOCK_LEVELS.group,
 )
 
-_COMPANIONS = (NEWS.index, FEED_NEWS.index, *map(loaded_extracts, (DIM_CUSTOMER, DIM_MACHINE, DIM_MATERIAL, DIM_PRODUCT)))
+_EXTRACTED = (DIM_CUSTOMER, DIM_MACHINE, DIM_MATERIAL, DIM_PRODUCT)
+_COMPANIONS = (NEWS.index, FEED_NEWS.index, *map(loaded_extracts, _EXTRACTED))
 TABLES = {spec.name: spec for spec in (*globals().values(), *_COMPANIONS) if isinstance(spec, TableSpec)}

@@ -53,7 +53,7 @@ def test_a_gap_of_a_thousand_years_spreads_over_all_tasks_and_few_folders(spark,
 def test_booking_reads_only_its_day_of_the_ledger(spark, warehouse):
     entries = [(1, 1, 100, 0, "2025-04-30"), (2, 1, 50, 0, "2025-01-01"), (3, 2, 1, 0, None)]
     intake.adopt(warehouse, tables.STOCK_LEDGER, frame(spark, "stock_entries", entries))
-    moved = frame(spark, "material_id bigint, movement_date date, inflow bigint, outflow int", [(1, "2025-04-30", 5, 0)])
+    moved = frame(spark, "material_id long, movement_date date, inflow long, outflow int", [(1, "2025-04-30", 5, 0)])
     for path in warehouse[tables.STOCK_LEDGER].live_paths()[:-1]:
         for file in Path(path).glob("part-*"):
             file.write_text("Made up for the test: reading this file fails.")

@@ -19,6 +19,10 @@ def numbered(*rows):
     return [(number, *row) for number, row in enumerate(rows, start=1)]
 
 
+def purchases(ordered, *quantities_and_days):
+    return [(5, 1, quantity, ordered, due) for quantity, due in quantities_and_days]
+
+
 def deliveries(*days_and_quantities):
     """An order of one position for each delivery. A unit of its product takes half a unit of material 5."""
     listed = numbered(*days_and_quantities)
@@ -30,10 +34,11 @@ def deliveries(*days_and_quantities):
 
 
 def test_revenue_rollup_counts_an_order_once_per_row(report):
+    positions = numbered((1, 3, 9, 90, 1), (2, 3, 1, 10, 1), (3, 4, 2, 20, 1), (4, 3, 4, 40, 2), (5, 3, 8, 80, 9))
     rows = report(
         "revenue_rollup",
         customer_orders=numbered((1, 7, "2025-03-31", 999, "2025-04-09"), (2, 8, "2025-04-01", 999, "2025-04-09")),
-        order_positions=numbered((1, 3, 9, 90, 1), (2, 3, 1, 10, 1), (3, 4, 2, 20, 1), (4, 3, 4, 40, 2), (5, 3, 8, 80, 9)),
+        order_positions=positions,
         plant_customers=[(7, None, None, None, None, "DE", EXTRACTED), (7, None, None, None, None, "AT", "2025-01-01")],
         products=[(3, None, "Coil", 1, EXTRACTED)],
     )
@@ -87,8 +92,9 @@ def test_a_stock_at_its_minimum_is_not_yet_short(report):
 
 
 def test_the_replayed_balance_runs_from_zero_over_days_with_movements(report):
-    purchases = [(5, 1, 4, EXTRACTED, "2025-01-05")] * 2 + [(5, 1, 9, EXTRACTED, None), (5, 1, None, EXTRACTED, "2025-02-01")]
-    assert report("stock_ledger_replay", purchase_orders=purchases, **deliveries(("2025-01-01", 3), ("2025-01-05", 2))) == [
+    received = purchases(EXTRACTED, (4, "2025-01-05"), (4, "2025-01-05"), (9, None), (None, "2025-02-01"))
+    delivered = deliveries(("2025-01-01", 3), ("2025-01-05", 2))
+    assert report("stock_ledger_replay", purchase_orders=received, **delivered) == [
         (5, day("2025-01-01"), 0, 0, Decimal("1.5"), Decimal("-1.5")),
         (5, day("2025-01-05"), Decimal("-1.5"), 8, 1, Decimal("5.5")),
         (5, day("2025-02-01"), Decimal("5.5"), 0, 0, Decimal("5.5")),
@@ -96,10 +102,10 @@ def test_the_replayed_balance_runs_from_zero_over_days_with_movements(report):
 
 
 def test_a_days_movements_explain_that_days_closing(report):
-    closings = numbered((5, 10, 0, "2025-01-01"), (5, 99, 0, "2025-01-03"), (5, 13, 0, "2025-01-03"), (5, 12, 0, "2025-01-04"))
+    closings = [(10, "2025-01-01"), (99, "2025-01-03"), (13, "2025-01-03"), (12, "2025-01-04")]
     rows = report(
         "stock_ledger_reconciliation",
-        stock_entries=closings,
+        stock_entries=numbered(*((5, quantity, 0, booked) for quantity, booked in closings)),
         purchase_orders=[(5, 1, 4, EXTRACTED, "2025-01-02")],
         **deliveries(("2025-01-01", 50), ("2025-01-03", 2)),
     )
@@ -107,10 +113,10 @@ def test_a_days_movements_explain_that_days_closing(report):
 
 
 def test_energy_costs_its_hours_mean_price_over_all_markets(report):
-    used = [("2025-02-28 23:59", 7.0), ("2025-03-01 00:59", 999.0), ("2025-03-01 00:59:30", 100.0), ("2025-03-01 01:00", 40.0)]
+    used = {"2025-02-28 23:59": 7.0, "2025-03-01 00:59": 999.0, "2025-03-01 00:59:30": 100.0, "2025-03-01 01:00": 40.0}
     rows = report(
         "production_energy_cost",
-        production_orders=numbered(*((1, start, 0.0, 0.0, 1, 80, energy) for start, energy in used)),
+        production_orders=numbered(*((1, start, 0.0, 0.0, 1, 80, energy) for start, energy in used.items())),
         price_history=price_lines({1: [10.0], 2: [20.0]}),
     )
     assert rows == [(1, day("2025-02-01"), 7.0, 7.0, 0.0), (1, day("2025-03-01"), 140.0, 40.0, 15.0)]
@@ -147,13 +153,14 @@ def test_a_list_price_is_in_force_from_its_extracts_day(report):
 
 
 def test_a_delivery_on_the_promised_day_is_not_late(report):
-    purchases = [(5, 1, quantity, "2025-01-31", due) for quantity, due in ((1, "2025-02-05"), (2, "2025-02-06"), (4, None))]
-    assert report("supplier_lead_times", purchase_orders=purchases) == [(1, day("2025-01-01"), 3, 1, 5.5, 6, 1, 2)]
+    placed = purchases("2025-01-31", (1, "2025-02-05"), (2, "2025-02-06"), (4, None))
+    assert report("supplier_lead_times", purchase_orders=placed) == [(1, day("2025-01-01"), 3, 1, 5.5, 6, 1, 2)]
 
 
 def test_the_seasonal_error_skips_hours_of_the_week_that_it_has_not_seen(report):
     # Of 200 hours, 160 are known. Hours 160 to 167 have no earlier week, and the other 32 cost 3 more than theirs.
-    assert report("seasonal_baseline_error", price_history=price_lines({1: [5.0] * 160 + [8.0] * 40})) == [(1, 32, 8, 9, 3)]
+    lines = price_lines({1: [5.0] * 160 + [8.0] * 40})
+    assert report("seasonal_baseline_error", price_history=lines) == [(1, 32, 8, 9, 3)]
 
 
 def test_the_reconciliation_keeps_its_tolerance_for_huge_prices(report):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabhouse.functions.clock import at_hour, on_days
+from slabhouse.operators import quantiles
 from slabhouse.operators.ordered import number_rows
 from slabhouse.plans import orders
 from slabhouse.plans.power_prices import missing_lines
@@ -95,8 +96,16 @@ def test_each_part_of_a_replay_filters_at_its_scan(spark, source, capsys):
     "name",
     ["price_boxplot", "price_by_weekday", "price_history_gaps", "power_price_hourly", "seasonal_baseline_forecast"],
 )
-def test_the_input_is_read_and_parsed_once(plan_of, name):
-    assert plan_of(name).count("FileScan") == 1
+def test_the_input_is_read_and_parsed_once(plan_of, final_plan, monkeypatch, name):
+    plans = []
+
+    def explain_and_materialize(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(quantiles, "materialize", explain_and_materialize)
+    plans.append(plan_of(name))
+    assert len(re.findall(r"FileScan .*/sf0\.001/", "\n".join(plans))) == 1
 
 
 @pytest.mark.parametrize(
