@@ -155,7 +155,10 @@ def _matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
     accepted = F.when(_is_consistent(F.col("slots")), F.col("by_template")).otherwise(F.col("verbatim"))
     return (
         alignments.groupBy("doc_id", "item_id", "item_tokens")
-        .agg(F.size(_union(accepted)).alias("matched_tokens"), F.size(_union(F.col("verbatim"))).alias("verbatim_tokens"))
+        .agg(
+            F.size(_union(accepted)).alias("matched_tokens"),
+            F.size(_union(F.col("verbatim"))).alias("verbatim_tokens"),
+        )
         .where(F.col("matched_tokens") >= F.least(F.lit(overlap.tokens), overlap.share * F.col("item_tokens")))
     )
 

@@ -73,7 +73,7 @@ def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Per document and licence that it states: `doc_id`, `license`, and its longest match's `dice` and `shared` bigrams.
+    """Per document and stated licence: `doc_id`, `license`, and the longest match's `dice` and `shared` bigrams.
 
     `templates` has `license` and `text`, with any number of wordings per licence. A document is compared whole and
     by paragraphs, lines and sentences, so a notice is found in a long text too. Each passage gets its most similar

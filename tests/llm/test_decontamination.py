@@ -49,7 +49,8 @@ def test_items_are_found_with_other_parameters_if_these_are_consistent(spark):
         "Yes or no?": CLEAN,
     }
     texts = [f"{prose(30, number)} so {text} and {prose(30, -number)}" for number, text in enumerate(cases)]
-    flags = rows_of(flag_contaminated(documents(spark, texts), benchmark(spark)), "doc_id", "item_id", "reparameterised")
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark))
+    flags = rows_of(flagged, "doc_id", "item_id", "reparameterised")
     assert dict(zip(cases, (row[1:] for row in flags), strict=True)) == cases
 
 

@@ -22,7 +22,7 @@ def test_notices_headers_and_whole_licences_are_told_apart(spark):
         f"{prose(50_000, 1)} RELEASED under the MIT licence! {prose(40, 2)}": ("MIT", ["MIT"]),
         f"{prose(40, 3)[:-1]}\nLicensed under CC BY-NC-SA 4.0": ("CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"]),
         f"# {prose(40, 4)}\n#\n{commented}\n{prose(90, 5)}": ("GPL-2.0", ["GPL-2.0"]),
-        f"Copyright 2020 Ann. All rights reserved.\n{longest['BSD-3-Clause']}": ("BSD-3-Clause", ["BSD-3-Clause", RESERVED]),
+        f"(c) Ann. All rights reserved.\n{longest['BSD-3-Clause']}": ("BSD-3-Clause", ["BSD-3-Clause", RESERVED]),
         longest["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "AUTHOR"): ("BSD-2-Clause", ["BSD-2-Clause"]),
         "The pub is licensed under the old law, and all its rights are reserved for MIT staff.": (None, []),
     }
@@ -70,7 +70,7 @@ def test_no_templates_or_no_documents(spark, tmp_path):
 
 
 def test_the_query_finds_every_notice(spark, corpus_dir):
-    signs = {"MIT Lic": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0", "rights res": RESERVED}
+    signs = {"MIT L": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0", "rights res": RESERVED}
     docs = table_rows(corpus_dir, "documents")
     expected = sorted((doc["doc_id"], sorted(signs[sign] for sign in signs if sign in doc["text"])) for doc in docs)
     assert rows_of(queries.document_licenses(spark, corpus_dir), "doc_id", "licenses") == expected

@@ -39,7 +39,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     assert unchanged == list(clean.items())
     assert (len(hidden), ADDRESS in hidden) == (len(private[400]), False)
     assert all(dict(after["pseudonyms"])[key].startswith(text) for key, text in after["mixing"])
-    assert rows_of(docs.groupBy("source").sum("words")) == [(None, round(26_000 * 2 / 7)), ("web", round(26_000 * 5 / 7))]
+    words = dict(docs.groupBy("source").sum("words").collect())
+    assert words == {"web": round(26_000 * 5 / 7), None: round(26_000 * 2 / 7)}
 
 
 def test_no_documents_give_no_shards(spark, corpus):
