@@ -94,9 +94,10 @@ def _examples(
 
 
 def _fit_scorer(examples: DataFrame, bits: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: each text counts as good and as bad, weighted by its posterior."""
+    """Logistic regression on soft labels: each text that got votes counts as good and as bad, by its posterior."""
     good = F.col("good")
-    weighted = examples.select("features", F.posexplode(F.array(1 - good, good)).alias("label", "weight"))
+    labelled = examples.where(F.abs(good - 0.5) > _NEGLIGIBLE_WEIGHT)
+    weighted = labelled.select("features", F.posexplode(F.array(1 - good, good)).alias("label", "weight"))
     with staged(weighted.where(F.col("weight") > _NEGLIGIBLE_WEIGHT)) as weighted:
         classes = weighted.agg(F.collect_set("label")).first()[0]
         if len(classes) < 2:

@@ -79,36 +79,31 @@ def votes_on(text: bytes, labellers: Sequence[Labeller]) -> list[int]:
     return [labeller.vote if labeller.applies(measures) else ABSTAIN for labeller in labellers]
 
 
-def _log_odds(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability / (1 - probability))
-
-
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each labeller is right when it votes."""
+    """How often each labeller is right when it votes."""
 
-    good_share: float
     accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, for each row of votes. An abstention says nothing."""
-        return np.exp(-np.logaddexp(0, -_log_odds(self.good_share) - votes @ _log_odds(self.accuracies)))
+        return np.exp(-np.logaddexp(0, -votes @ np.log(self.accuracies / (1 - self.accuracies))))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
     """Expectation-maximisation (Dawid and Skene, 1979) on the distinct rows of votes and how often each occurs.
 
-    Each labeller starts out, and is smoothed, as if it had been right on 8 of 10 further texts.
-    That decides which class is the good one, even in a corpus that has only one.
+    Each labeller starts out, and is smoothed, as if it had been right on 8 of 10 further texts. Good and bad stay
+    equally likely beforehand. If that were learned too, labellers that only ever agree on junk could be explained
+    as all being wrong about a corpus that is all good.
     """
     hunch, hunch_weight = 0.8, 10
-    model = LabelModel(0.5, np.full(votes.shape[1], hunch))
+    model = LabelModel(np.full(votes.shape[1], hunch))
     cast = counts @ (votes != ABSTAIN) + hunch_weight
     for _ in range(max_steps):
-        before = model.posterior(votes)
-        good = counts * before
+        good = counts * model.posterior(votes)
         right = good @ (votes == GOOD) + (counts - good) @ (votes == BAD) + hunch * hunch_weight
-        model = LabelModel((good.sum() + hunch_weight / 2) / (counts.sum() + hunch_weight), right / cast)
-        if np.allclose(model.posterior(votes), before, rtol=0, atol=1e-9):
+        before, model = model, LabelModel(right / cast)
+        if np.allclose(model.accuracies, before.accuracies, rtol=0, atol=1e-9):
             break
     return model

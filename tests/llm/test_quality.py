@@ -21,7 +21,7 @@ def test_accuracies_are_learned_from_overlap_alone():
     truth = np.where(random.random((40_000, 1)) < 0.7, 1, -1)
     votes = np.where(random.random((40_000, 5)) < accuracies, truth, -truth) * (random.random((40_000, 5)) < 0.8)
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    np.testing.assert_allclose([model.good_share, *model.accuracies], [0.7, *accuracies], atol=0.015)
+    np.testing.assert_allclose(model.accuracies, accuracies, atol=0.015)
     guesses = model.posterior(votes) > 0.5, votes.sum(axis=1) >= 0
     by_model, by_majority = (np.mean(good == (truth[:, 0] > 0)) for good in guesses)
     assert by_model > by_majority + 0.03
