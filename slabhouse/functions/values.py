@@ -16,8 +16,8 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with a costly value computed once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    """`use(value)`, with a costly value computed once however often `use` mentions it. It is a fold of no steps."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def _parse_as_variant(text: Column, path: str, data_type: str) -> Column:

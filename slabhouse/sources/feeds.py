@@ -4,6 +4,8 @@ Spark's XML parser only decides whether a feed is well formed. For reading it wo
 case, prefers the last of repeated children and leaves nested tags in their text. Nothing external is ever resolved.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +112,16 @@ def _items(document: Column) -> Column:
     return F.when(document.rlike(_PROPER_END) & parsed["fault"].isNull(), F.transform(items, _item).cast(FEED_ITEMS))
 
 
+@cache
+def _parsers() -> tuple[Column, Column]:
+    """From `body` to `document`, and from there to the items. Building these takes longer than a small batch."""
+    return _self_contained(F.col("body")), _items(F.col("document"))
+
+
 def parse_feeds(fetches: DataFrame) -> DataFrame:
     """One row per feed fetch, with its `outcome` and its `items`. An item's absent parts are null."""
-    feeds = compute_once(responses.of_kind(fetches, "news_feed"), document=_self_contained(F.col("body")))
-    feeds = compute_once(feeds, items=_items(F.col("document")))
+    document, found = _parsers()
+    feeds = compute_once(compute_once(responses.of_kind(fetches, "news_feed"), document=document), items=found)
     outcome = responses.outcome(malformed=F.col("items").isNull(), empty=F.array_size("items") == 0)
     return feeds.select(*responses.FETCH_ORDER, outcome, "items")
 

@@ -1,6 +1,8 @@
 """Section pages of news sites, which list articles with a dateline before each summary."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.functions.german import parse_dateline
@@ -10,14 +12,18 @@ from slabhouse.sources import responses
 from slabhouse.sources.article_lists import LIST_CLASS, listed_articles
 
 
+@cache
+def _articles_in_body() -> Column:
+    return listed_articles(F.when(F.col("body").contains(LIST_CLASS), F.col("body")).otherwise(""))
+
+
 def parse_pages(fetches: DataFrame) -> DataFrame:
     """One row per section fetch, with its `outcome` and its `items`.
 
     An item without heading, link or summary means that the site's layout has changed,
     so the whole page is 'broken' rather than half trusted.
     """
-    worth_parsing = F.when(F.col("body").contains(LIST_CLASS), F.col("body")).otherwise("")
-    pages = compute_once(responses.of_kind(fetches, "news_section"), items=listed_articles(worth_parsing))
+    pages = compute_once(responses.of_kind(fetches, "news_section"), items=_articles_in_body())
     outcome = responses.outcome(
         broken=F.exists("items", lambda item: item["link"].isNull() | item["summary"].isNull()),
         empty=F.array_size("items") == 0,
