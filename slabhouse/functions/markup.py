@@ -7,17 +7,18 @@ An element is the run of tokens from its start tag up to the next token that is
 
 import html
 import html.entities
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slabhouse.functions.values import constant, let
 
+XML_REFERENCES = {"amp;": "&", "lt;": "<", "gt;": ">", "quot;": '"', "apos;": "'"}
+# Browsers read the numbers of these control characters as those of the Windows code page.
+_WINDOWS_REFERENCES = {f"#{code};": html.unescape(f"&#{code};") for code in range(128, 160)}
 # Spark searches a map from its start, so the usual references come first.
-# Browsers read the numbers of control characters as those of the Windows code page.
-_USUAL_REFERENCES = ("amp;", "lt;", "gt;", "quot;", "apos;", "#39;", "nbsp;", *(f"#{n};" for n in range(128, 160)))
-_REFERENCES = {name: html.unescape(f"&{name}") for name in _USUAL_REFERENCES} | html.entities.html5
+HTML_REFERENCES = {**XML_REFERENCES, "#39;": "'", "nbsp;": "\xa0", **_WINDOWS_REFERENCES, **html.entities.html5}
 
 
 def group_of_each(text: Column, pattern: str, group: int = 0) -> Column:
@@ -70,7 +71,7 @@ def first_element(tokens: Column, begins: Callable[[Column], Column]) -> Column:
     return let(place, lambda found: F.when(found > 0, _element(tokens, found - 1, F.size(tokens))))
 
 
-def _character(reference: Column) -> Column:
+def _character(reference: Column, names: Mapping[str, str]) -> Column:
     """What a reference such as `&amp;`, `&#228;` or `&#xE4;` stands for; null for any other text."""
     decimal = F.regexp_extract(reference, r"\A&#0*(\d{1,7});", 1).try_cast("int")
     hexadecimal = F.conv(F.regexp_extract(reference, r"\A&#[xX]0*(\p{XDigit}{1,6});", 1), 16, 10).try_cast("int")
@@ -79,16 +80,16 @@ def _character(reference: Column) -> Column:
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
 
-    named = F.try_element_at(constant(_REFERENCES, "map<string, string>"), F.substr(reference, F.lit(2)))
+    named = F.try_element_at(constant(names, "map<string, string>"), F.substr(reference, F.lit(2)))
     return F.when(reference.startswith("&"), F.coalesce(named, let(F.coalesce(decimal, hexadecimal), spelled)))
 
 
-def decoded(text: Column) -> Column:
-    """The text with its character references replaced. Unknown ones stay."""
+def decoded(text: Column, names: Mapping[str, str]) -> Column:
+    """The text with its numeric and named character references replaced. Unknown ones stay."""
 
     def replaced(found: Column) -> Column:
         pieces = group_of_each(found, r"&#?\w++;?|[^&]++|&")
-        characters = F.transform(pieces, lambda piece: F.coalesce(_character(piece), piece))
+        characters = F.transform(pieces, lambda piece: F.coalesce(_character(piece, names), piece))
         return F.when(found.contains("&"), F.array_join(characters, "")).otherwise(found)
 
     return let(text, replaced)

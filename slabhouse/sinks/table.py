@@ -190,7 +190,7 @@ class Table:
 
     def _stored(self, version: Version | None = None) -> Partitions:
         stored = (version or self.loads.latest()).tables.get(self.spec.name, {})
-        if any(name and not name.startswith(f"{self._partitioned_by}=") for name in stored):
+        if any(name.partition("=")[0] != (self._partitioned_by or _WHOLE_TABLE) for name in stored):
             raise ValueError(f"{self.loads.folder.path} isn't partitioned by {self._partitioned_by}")
         return stored
 

@@ -81,14 +81,18 @@ def _first(element: Column, name: str) -> Column:
     return let(element, lambda tokens: markup.first_element(tokens, lambda token: token["name"] == name))
 
 
+def _decoded(text: Column) -> Column:
+    return markup.decoded(text, markup.HTML_REFERENCES)
+
+
 def _text(element: Column) -> Column:
-    pieces = F.transform(element, lambda token: trimmed(markup.decoded(F.regexp_extract(token["raw"], _TOKEN, 4))))
+    pieces = F.transform(element, lambda token: trimmed(_decoded(F.regexp_extract(token["raw"], _TOKEN, 4))))
     return F.array_join(pieces, "")
 
 
 def _article(item: Column) -> Column:
     def with_anchor(anchor: Column) -> Column:
-        link = markup.decoded(_attribute(F.get(anchor, 0)["raw"], "href"))
+        link = _decoded(_attribute(F.get(anchor, 0)["raw"], "href"))
         return F.struct(_text(anchor).alias("title"), link.alias("link"), _text(_first(item, "p")).alias("summary"))
 
     return let(_first(_first(item, "h2"), "a"), with_anchor)

@@ -87,7 +87,7 @@ def _text(element: Column) -> Column:
     def piece(token: Column, index: Column) -> Column:
         raw = token["raw"]
         literal = F.when(raw.startswith("<!["), F.regexp_extract(raw, r"(?s)\A<!\[CDATA\[(.*?)\]\]>", 1))
-        text = F.concat_ws("", literal, markup.decoded(F.regexp_extract(raw, _TOKEN, 2)))
+        text = F.concat_ws("", literal, markup.decoded(F.regexp_extract(raw, _TOKEN, 2), markup.XML_REFERENCES))
         return F.when((index > 0) | ~_closes_itself(token), text)
 
     return trimmed(F.array_join(F.transform(element, piece), ""))

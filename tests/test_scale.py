@@ -113,7 +113,7 @@ def test_the_input_is_read_and_parsed_once(plan_of, final_plan, monkeypatch, nam
     [
         ("power_price_hourly", "parseJson"),
         ("news_keyword_filter", "from_xml"),
-        ("section_item_dates", "aggregate("),
+        ("section_item_dates", ", href)"),
     ],
 )
 def test_filters_do_not_repeat_a_parser(plan_of, name, parser):

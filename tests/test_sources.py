@@ -74,7 +74,7 @@ def test_unusual_feeds_are_read_like_pythons_xml_parser_reads_them(spark, tmp_pa
         f"<rss>{feed_item('outside')}<channel><extra>{feed_item('deep')}</extra>text</channel></rss>",
         feed_body("<item><item><title>inner</title></item><title>outer</title></item>", feed_item("next")),
         feed_body("<item><g><g></g><title>deep</title></g><title\n>a<title>b</title>c</title\n></item>"),
-        feed_body(feed_item("&#x1F4C8;&#228;&amp;lt;", "a\r\nb\rc", "<![CDATA[&amp;<item>]]><![CDATA[]]>&quot;")),
+        feed_body(feed_item("&#x1F4C8;&#150;&amp;lt;", "a\r\nb\rc", "<![CDATA[&amp;<item>]]><![CDATA[]]>&quot;")),
         f"<feed>{feed_item()}<!-- {feed_item()} --></feed>",
         feed_item("root"),
         with_entities('<!ENTITY s "St&#228;hle $1"><!ENTITY t "2 &s;">', feed_item("<![CDATA[&s;]]>", "&t; &s;")),
