@@ -43,6 +43,11 @@ UNITS = (
     "percent %",
     "degree degrees °",
 )
+# Numbers that are usually spelled out.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+""".split()
 # Words that often open a sentence. Their capital doesn't make them names.
 SENTENCE_OPENERS = """
     a after all an and as at before but by calculate compute determine each every find for from given he her his how
@@ -79,7 +84,7 @@ def _canonical(token: Column, word: Column) -> Column:
     is_name = (token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
     return (
         F.when((word < ":") & (word >= "0"), _NUMBER)
-        .when(word.isin(list(_UNIT_OF)), _UNIT)
+        .when(word.isin(*_UNIT_OF, *NUMBER_WORDS), F.when(word.isin(NUMBER_WORDS), _NUMBER).otherwise(_UNIT))
         .when(is_name, _NAME)
         .otherwise(word)
     )

@@ -21,6 +21,7 @@ from slabhouse.llm.feistel import KeyedPermutation
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORTEST_IBAN = 15
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that United States social security numbers can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -88,11 +89,16 @@ def _with_iban_check(country: str, account: str) -> str:
 
 
 def _iban(value: str, cipher: _Cipher) -> str | None:
+    """The pattern may have taken a short word after the number, such as BIC, for its last group."""
     iban = _compact(value)
     country, account = iban[:2], iban[4:]
-    if iban != _with_iban_check(country, account):
+    if len(iban) < _SHORTEST_IBAN:
         return None
-    return _laid_out_like(value, _with_iban_check(country, cipher.characters("iban", account)))
+    if iban == _with_iban_check(country, account):
+        return _laid_out_like(value, _with_iban_check(country, cipher.characters("iban", account)))
+    number, _, word = value.rpartition(" ")
+    pseudonym = _iban(number, cipher) if word.isalpha() else None
+    return pseudonym and f"{pseudonym} {word}"
 
 
 def _ssn(value: str, cipher: _Cipher) -> str | None:
@@ -190,11 +196,13 @@ _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _rewrite(text: str, cipher: _Cipher) -> dict | None:
-    """The new text and the spans of its pseudonyms. None if nothing changes."""
-    pieces, spans, read, written = [], [], 0, 0
-    for match in _PERSONAL_DATA.finditer(text):
+    """The new text and the spans of its pseudonyms. None if nothing changes. A look-alike may overlap a real value."""
+    pieces, spans, read, written, searched = [], [], 0, 0, 0
+    while match := _PERSONAL_DATA.search(text, searched):
         kind = match.lastgroup
-        if pseudonym := _RULES[kind](match[kind], cipher):
+        pseudonym = _RULES[kind](match[kind], cipher)
+        searched = match.end() if pseudonym else match.start() + 1
+        if pseudonym:
             start = written + match.start(kind) - read
             pieces += [text[read : match.start(kind)], pseudonym]
             read, written = match.end(kind), start + len(pseudonym)

@@ -25,14 +25,13 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").select(key)
     if not repeated.count():
         return rows
-    repeated = broadcast_if_few(repeated)
     chosen = (
-        rows.join(repeated, key, "left_semi")
+        rows.join(broadcast_if_few(repeated), key, "left_semi")
         .select(key, F.struct("*").alias("row"))
         .groupBy(key)
         .agg(F.min_by("row", F.to_json("row", {"ignoreNullFields": "false"})).alias("row"))
     )
-    return rows.limit(0).unionByName(rows.join(repeated, key, "left_anti")).unionByName(chosen.select("row.*"))
+    return without_ids(rows, repeated, key).unionByName(chosen.select("row.*"))
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:

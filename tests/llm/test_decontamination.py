@@ -35,7 +35,7 @@ def test_items_are_found_with_other_parameters_if_these_are_consistent(spark):
         ITEMS[1].lower(): (1, False),
         ITEMS[1].partition(" How")[0]: (1, False),
         ITEMS[1].replace("back home", "straight back home"): (1, False),
-        WALK.format("Émile", 7.5, "miles", "Bo", 7.5, "miles", "Émile", "Bo", 1, "mile"): (1, True),
+        WALK.format("Émile", 7.5, "miles", "Bo", 7.5, "miles", "Émile", "Bo", "one", "mile"): (1, True),
         WALK.format("Tom", "1,200", "m", "Anna", "1,200", "m", "Tom", "Anna", "1,200", "m"): (1, True),
         WALK.format("Max", 7, "km", "Bo", 7, "km", "Eva", "Bo", 1, "km"): CLEAN,
         WALK.format("Max", 7, "km", "Max", 7, "km", "Max", "Max", 1, "km"): CLEAN,
