@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabhouse.functions.values import let
 from slabhouse.llm.rows import broadcast_if_few
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.parsing import compute_once
@@ -19,7 +20,8 @@ FREQUENT_WORDS = """
 
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?]\s++"
-_MAX_CUE_WORDS = 20_000
+# With more cues than fit into a plan, every passage is compared.
+_MAX_CUES = 100_000
 
 
 def _words(text: Column) -> Column:
@@ -44,21 +46,27 @@ def _cue_test(templates: DataFrame, threshold: Fraction) -> Callable[[Column], C
     """A cheap test on a text's words that no matching passage fails.
 
     A match lacks only so many of a template's bigrams. Of any choice of one more, it has at least one.
-    Those with the most unusual word are chosen, and these words are the cues.
+    The bigrams of the most unusual words are chosen as these cues.
     """
 
-    def most_unusual(bigram: Column) -> Column:
-        def rated(word: Column) -> Column:
-            return F.struct(F.when(word.isin(FREQUENT_WORDS), 0).otherwise(F.length(word)), word.alias("word"))
-
-        return F.array_max(F.transform(F.split(bigram, " "), rated))
+    def rated(bigram: Column) -> Column:
+        unusual = F.array_except(F.split(bigram, " "), F.lit(FREQUENT_WORDS))
+        return F.struct(F.length(F.array_join(unusual, "")), bigram.alias("bigram"))
 
     choices = F.size("bigrams") - _smallest_partner(F.size("bigrams"), threshold) + 1
-    chosen = F.slice(F.sort_array(F.transform("bigrams", most_unusual), asc=False), 1, choices.cast("int"))
-    cues = templates.select(F.explode(chosen["word"])).distinct().limit(_MAX_CUE_WORDS + 1).collect()
-    if len(cues) > _MAX_CUE_WORDS:
+    chosen = F.slice(F.sort_array(F.transform("bigrams", rated), asc=False), 1, choices.cast("int"))
+    cues = [cue for (cue,) in templates.select(F.explode(chosen["bigram"])).distinct().take(_MAX_CUES + 1)]
+    if len(cues) > _MAX_CUES:
         return lambda words: F.lit(True)
-    return lambda words: F.exists(words, lambda word: word.isin([cue for (cue,) in cues]))
+    openers = sorted({cue.split()[0] for cue in cues})
+
+    def has_cue(words: Column) -> Column:
+        def opens_cue(word: Column, place: Column) -> Column:
+            return word.isin(openers) & F.concat(word, F.lit(" "), F.get(words, place + 1)).isin(cues)
+
+        return F.array_size(F.filter(words, opens_cue)) > 0
+
+    return has_cue
 
 
 def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
@@ -66,7 +74,7 @@ def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame
     text = F.col("text")
     breaks = (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}")
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in breaks)))
-    rows = docs.where(has_cue(_words(text))).select("doc_id", F.explode(passages).alias("text"))
+    rows = docs.where(let(_words(text), has_cue)).select("doc_id", F.explode(passages).alias("text"))
     rows = compute_once(rows, words=_words(text)).where(has_cue(F.col("words")))
     rows = compute_once(rows.select("doc_id", "words"), bigrams=_bigrams(F.col("words")))
     return rows.select("doc_id", "bigrams", F.size("bigrams").alias("size"))

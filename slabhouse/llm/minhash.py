@@ -125,20 +125,42 @@ class MinHash:
         lowest = self.lowest_estimate
         return lambda left, right: self.estimate(signatures[left], signatures[right]) >= lowest
 
+    def _by_parities(self, texts: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Rule out pairs for certain, far faster than by comparing their sets (Sandes et al., 2020).
+
+        Each shingle flips one bit of its text's bitmap, so two sets differ in at least as many shingles as bits.
+        """
+        sets = [self._shingle_hashes(text) for text in texts]
+        sizes = np.array([len(shingles) for shingles in sets])
+        width = 64 * (int(sizes.mean()) // 8 + 1)
+        flips = (np.bincount(((shingles >> 32) % width).astype(np.intp), minlength=width) for shingles in sets)
+        bitmaps = np.array([np.packbits(counts & 1) for counts in flips]).view(np.uint64)
+        allowed_share = (1 - self.threshold) / (1 + self.threshold)
+
+        def could_be_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            differing = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1)
+            return differing <= np.ceil(allowed_share * (sizes[left] + sizes[right]))
+
+        return could_be_similar
+
     def by_full_sets(self, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """Tell which pairs of rows are similar. Those that pass the estimate are confirmed on their `text`."""
-        may_be_similar, texts = self.by_estimate(rows), rows["text"]
+        texts = rows["text"].to_pylist()
         numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
-        shingles_of = cache(lambda row: self.shingles(texts[row].as_py()))
+        shingles_of = cache(lambda row: self.shingles(texts[row]))
+
+        def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            pairs = zip(map(shingles_of, left.tolist()), map(shingles_of, right.tolist()))
+            sizes = ((len(one & other), len(one) + len(other)) for one, other in pairs)
+            return np.array([denominator * shared >= numerator * (both - shared) for shared, both in sizes], bool)
 
-        def confirm(one: set, other: set) -> bool:
-            shared = len(one) - len(one - other)
-            return denominator * shared >= numerator * (len(one) + len(other) - shared)
+        tests = self.by_estimate(rows), self._by_parities(texts), confirm
 
         def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            similar = may_be_similar(left, right)
-            pairs = zip(left[similar].tolist(), right[similar].tolist())
-            similar[similar.copy()] = [confirm(shingles_of(one), shingles_of(other)) for one, other in pairs]
+            similar = np.ones(len(left), bool)
+            for test in tests:
+                passed = np.flatnonzero(similar)
+                similar[passed] = test(left[passed], right[passed])
             return similar
 
         return are_similar

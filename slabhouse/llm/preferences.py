@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabhouse.llm.rows import broadcast_if_few
 from slabhouse.operators.joins import skew_join
+from slabhouse.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
 
@@ -44,25 +46,37 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance)["spans"]
 
 
-def _parts(chosen: DataFrame, rejected: DataFrame, part_turns: int) -> DataFrame:
-    """Both sides' turns in order, per conversation and `part`, and how many of them are `common` from its start."""
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    message = F.struct("turn", role.alias("role"), text.alias("text"))
-    part = F.greatest(F.expr(f"turn div {part_turns}"), F.lit(0))
-    one, other = (
-        rows.select("conv_id", part.alias("part"), F.lit(side).alias("side"), message.alias("message"))
-        for side, rows in zip(_SIDES, (chosen, rejected))
+def _messages(turns: DataFrame, side: str, part_turns: int) -> DataFrame:
+    return turns.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        F.greatest(F.expr(f"turn div {part_turns}"), F.lit(0)).alias("part"),
+        F.lit(side).alias("side"),
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
+
+def _parts(messages: DataFrame) -> DataFrame:
+    """Both sides' turns in order, per conversation and `part`, and how many of them are `common` from its start."""
+
     def turns_of(side: str) -> Column:
-        in_order = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message"))))
+        in_order = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text"))))
         return F.transform(in_order, lambda turn: turn.dropFields("turn")).alias(side)
 
-    parts = one.union(other).where("conv_id IS NOT NULL").groupBy("conv_id", "part").agg(*map(turns_of, _SIDES))
+    parts = messages.groupBy("conv_id", "part").agg(*map(turns_of, _SIDES))
     agreements = F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right))
     return parts.withColumn("common", F.array_position(F.array_append(agreements, False), False).cast("int") - 1)
 
 
+def _forks(messages: DataFrame) -> DataFrame:
+    """For the few pairs that go on after part 0, the first part in which they differ. Only digests are shuffled."""
+    long_pairs = messages.where("part > 0").select("conv_id").distinct()
+    digests = skew_join(messages.withColumn("text", F.sha2("text", 256)), broadcast_if_few(long_pairs), ["conv_id"])
+    differing = _parts(digests).where(F.col("common") < F.greatest(*map(F.size, _SIDES)))
+    return materialize(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
+
+
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
 ) -> DataFrame:
@@ -81,10 +95,8 @@ def format_preferences(
     A null text is empty, and a null role is `unknown`. Rows without a `conv_id` take no part. Equal conversations
     are all prompt, and a conversation without a partner is all completion. Other columns are ignored.
     """
-    parts = _parts(chosen, rejected, part_turns)
-    differs = F.col("common") < F.greatest(*map(F.size, _SIDES))
-    forks = parts.groupBy("conv_id").agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last"))
-    parts = skew_join(parts, forks.where("fork < last"), ["conv_id"], "left")
+    messages = _messages(chosen, "chosen", part_turns).union(_messages(rejected, "rejected", part_turns))
+    parts = skew_join(_parts(messages), broadcast_if_few(_forks(messages)), ["conv_id"], "left")
     common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
     split = parts.select(
         "conv_id",
