@@ -75,6 +75,9 @@ class MinHash:
         return of_runs[np.append(True, of_runs[1:] != of_runs[:-1])]
 
     def _pack(self, minima: np.ndarray) -> np.ndarray:
+        # A product's low bits depend on its factors' low bits alone. Unmixed, two shingles that agree
+        # by chance in one field would agree in all, which skews the estimate for short texts.
+        minima = minima ^ (minima >> 16)
         fields = (minima & (2**self.bits - 1)).astype(np.uint8).reshape(len(minima), -1, 8 // self.bits)
         return np.bitwise_or.reduce(fields << np.arange(0, 8, self.bits, dtype=np.uint8), axis=2)
 

@@ -69,15 +69,26 @@ def test_no_documents(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
 
+def estimates_of_pairs(minhash, texts):
+    (sketches,) = minhash.sketch([pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.binary())})])
+    packed = np.frombuffer(b"".join(sketches["signature"].to_pylist()), np.uint64)
+    packed = packed.reshape(len(texts), minhash.hashes * minhash.bits // 64)
+    return minhash.estimate(packed[::2], packed[1::2])
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("shared", [0, 100, 180])
 def test_the_estimate_is_corrected_for_chance(bits, shared):
     minhash = MinHash(shingle_words=1, bits=bits)
     texts = [" ".join(f"{pair}.{n + shift}" for n in range(200)) for pair in range(60) for shift in (0, 200 - shared)]
-    batch = pa.record_batch({"doc_id": range(120), "text": pa.array(texts, pa.binary())})
-    (sketches,) = minhash.sketch([batch])
-    packed = np.frombuffer(b"".join(sketches["signature"].to_pylist()), np.uint64).reshape(120, 448 * bits // 64)
-    assert minhash.estimate(packed[::2], packed[1::2]).mean() == pytest.approx(shared / (400 - shared), abs=0.02)
+    assert estimates_of_pairs(minhash, texts).mean() == pytest.approx(shared / (400 - shared), abs=0.02)
+
+
+@pytest.mark.parametrize("bits", [1, 2, 4, 8])
+def test_the_estimate_rules_out_no_short_pair_on_the_threshold(bits):
+    minhash = MinHash(bits=bits)
+    texts = [" ".join(f"{pair}.{n}" for n in range(words)) for pair in range(10_000) for words in (8, 9)]
+    assert estimates_of_pairs(minhash, texts).min() >= minhash.lowest_estimate
 
 
 def test_too_few_hashes_for_a_threshold_are_refused():
