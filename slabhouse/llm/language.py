@@ -3,18 +3,20 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabhouse.llm.ppm import MAX_ORDER, ContextTree, gram_batches
 from slabhouse.operators.joins import skew_join
-from slabhouse.scratch import staged
+from slabhouse.scratch import materialize
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 10_000
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,21 +32,46 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield from pa.table(columns).to_batches()
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Prune each language's rarest grams until it fits its even share of `max_grams`.
+def _grams_by_row(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn `(row, text)` into how many `times` each longest gram occurs in each piece of a text."""
+    for batch in batches:
+        for owners, starts, grams in gram_batches(batch["text"].to_pylist(), order):
+            rows = np.repeat(batch["row"].to_numpy()[owners], np.diff(starts, append=len(grams)))
+            uses = pa.table({"row": rows, "gram": grams}).group_by(["row", "gram"], use_threads=False)
+            yield from uses.aggregate([([], "count_all")]).rename_columns({"count_all": "times"}).to_batches()
 
-    A gram is never more frequent than its shorter forms, so what remains is still a tree.
-    """
-    share = max_grams // max(1, counts.select("lang").distinct().count())
-    counts = counts.withColumn("level", F.floor(8 * F.log2("seen")))
-    from_the_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    levels = counts.groupBy("lang", "level").count().withColumn("count", from_the_top)
-    return skew_join(counts, levels.where(F.col("count") <= share), ["lang", "level"], "left_semi").drop("level")
+
+def _trees(counts: pa.Table) -> dict[str, ContextTree]:
+    rows = counts.to_pandas(strings_to_categorical=True).sort_values("gram")
+    by_language = dict(iter(rows.groupby("lang", observed=True)))
+    return {name: ContextTree(*by_language[name][["gram", "seen"]].to_numpy().T) for name in sorted(by_language)}
+
+
+def _as_lists(matrix: np.ndarray, is_null: pa.Array | None = None) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=is_null)
+
+
+def _bytes_if_lettered(text: Column) -> Column:
+    return F.when(text.rlike(r"\p{L}"), text.cast("binary"))
+
+
+def _shortest(measured: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Decide by each row's `lengths`, one per language."""
+    bits = F.col("bits")
+    best = F.get(F.lit(list(languages)).cast("array<string>"), F.array_position("lengths", bits).cast("int") - 1)
+    odds = F.aggregate("lengths", F.lit(0.0), lambda total, length: total + F.pow(2.0, bits - length))
+    return measured.withColumn("bits", F.array_min("lengths")).select(
+        "doc_id",
+        F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)).alias("score"),
+        "bits",
+    )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in sorted order."""
+    """A context tree for each language, in sorted order. Every task gets all of them, so nothing is shuffled."""
 
     order: int
     trees: Mapping[str, ContextTree]
@@ -60,18 +87,6 @@ class LanguageModel:
                 np.add.at(lengths[:, column], owners, of_pieces)
         return lengths
 
-    def _predict(self, texts: pa.Array) -> pa.StructArray:
-        languages = np.full(len(texts), UNDETERMINED, object)
-        scores, bits = np.zeros(len(texts)), np.full(len(texts), np.nan)
-        if self.trees:
-            given = texts.is_valid().to_numpy(zero_copy_only=False)
-            lengths = self.code_lengths(texts.drop_null().to_pylist())
-            languages[given] = np.array(list(self.trees), object)[lengths.argmin(axis=1)]
-            bits[given] = lengths.min(axis=1)
-            scores[given] = 1 / np.exp2(bits[given, None] - lengths).sum(axis=1)
-        fields = [pa.array(languages, pa.string()), pa.array(scores), pa.array(bits, from_pandas=True)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits"])
-
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `lang_pred`, `score` and the code length `bits` of the whole text in that language.
 
@@ -80,21 +95,61 @@ class LanguageModel:
         text if no language was learned. Each row is handled alone, and only its text is read.
         """
 
-        @F.arrow_udf("struct<lang_pred:string,score:double,bits:double>")
-        def predict(texts: pa.Array) -> pa.Array:
-            return self._predict(texts)
+        @F.arrow_udf("array<double>")
+        def code_lengths(texts: pa.Array) -> pa.Array:
+            return _as_lists(self.code_lengths(texts.to_pylist()), texts.is_null())
 
-        text = F.col("text")
-        predicted = predict(F.when(text.rlike(r"\p{L}"), text.cast("binary")))
-        return docs.select("doc_id", predicted.alias("predicted")).select("doc_id", "predicted.*")
+        lengths = code_lengths(_bytes_if_lettered(F.col("text")))
+        return _shortest(docs.select("doc_id", lengths.alias("lengths")), list(self.trees))
 
 
-def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class ShardedLanguageModel:
+    """Context trees too large for one task, as a table of `lang`, `gram` and `seen`.
+
+    What a byte costs depends only on the trunk of a tree, its contexts of up to one byte, and on the branch
+    under the two bytes before it. So each shard holds all trunks and a share of the branches.
+    """
+
+    order: int
+    languages: Sequence[str]
+    counts: DataFrame
+    shards: int
+
+    def _costs(self, grams: DataFrame) -> DataFrame:
+        """The bits that each `gram` `costs` in each language."""
+
+        def price(wanted: pa.Table, counts: pa.Table) -> pa.Table:
+            bits = [tree.bits(wanted["gram"].to_numpy(), order) for tree in _trees(counts).values()]
+            return pa.table({"gram": wanted["gram"], "costs": _as_lists(np.stack(bits, axis=1))})
+
+        order, gram = self.order, F.col("gram")
+        shard = F.pmod(F.hash(F.shiftright(gram, 8) % 256**2), F.lit(self.shards))
+        holders = F.when(gram < 256**3, F.sequence(F.lit(0), F.lit(self.shards - 1))).otherwise(F.array(shard))
+        held = self.counts.withColumn("shard", F.explode(holders)).groupBy("shard")
+        asked = grams.withColumn("shard", shard).groupBy("shard")
+        return asked.cogroup(held).applyInArrow(price, "gram long, costs array<double>")
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """The result of `LanguageModel.identify`. Each distinct gram is priced once and joined to its uses."""
+        text = _bytes_if_lettered(F.col("text")).alias("text")
+        rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text))
+        count = partial(_grams_by_row, self.order)
+        uses = materialize(rows.select("row", "text").mapInArrow(count, "row long, gram long, times long"))
+        priced = skew_join(uses, self._costs(uses.select("gram").distinct()), ["gram"])
+        sums = (F.sum(F.col("times") * F.col("costs")[place]) for place in range(len(self.languages)))
+        lengths = priced.groupBy("row").agg(F.array(*sums).alias("lengths"))
+        return _shortest(rows.join(lengths, "row", "left"), self.languages)
+
+
+def train_language_model(
+    docs: DataFrame, order: int = 3, grams_per_task: int = 2_000_000
+) -> LanguageModel | ShardedLanguageModel:
     """Count the grams of every `text` that has a `lang`, with contexts of up to `order` bytes.
 
-    Tasks add up their own grams before the shuffle. The model keeps the `max_grams` most frequent at most,
-    which bounds what is collected and sent to the tasks. Rows with a null or empty text or a null language
-    teach nothing, and a repeated row counts each time.
+    Tasks add up their own grams before the shuffle, and every gram is kept. A model of up to `grams_per_task`
+    is collected and sent to the tasks. A larger one stays a table, and gives the same code lengths by joins.
+    Rows with a null or empty text or a null language teach nothing, and a repeated row counts each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
@@ -103,8 +158,11 @@ def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = 2_000
     seen = F.sum("seen").alias("seen")
     of_all_lengths = F.array(*(F.col("gram") % 256**length + 256**length for length in range(1, order + 2)))
     grams = longest.groupBy("lang", "gram").agg(seen).withColumn("gram", F.explode(of_all_lengths))
-    with staged(grams.groupBy("lang", "gram").agg(seen)) as counts:
-        kept = _most_frequent(counts, max_grams).toArrow().to_pandas(strings_to_categorical=True)
-    by_language = dict(iter(kept.sort_values("gram").groupby("lang", observed=True)))
-    trees = {name: ContextTree(*by_language[name][["gram", "seen"]].to_numpy().T) for name in sorted(by_language)}
-    return LanguageModel(order, trees)
+    counts = materialize(grams.groupBy("lang", "gram").agg(seen))
+    sizes = dict(counts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"`lang` holds more than {MAX_LANGUAGES} different values, so they can't be languages.")
+    shards = ceil(sum(sizes.values()) / grams_per_task)
+    if shards > 1:
+        return ShardedLanguageModel(order, sorted(sizes), counts, shards)
+    return LanguageModel(order, _trees(counts.toArrow()))

@@ -58,13 +58,20 @@ def test_code_lengths_are_those_of_coding_byte_by_byte(model, monkeypatch):
         np.testing.assert_allclose(model.code_lengths([text.encode() for text in texts]), expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_code(spark):
-    model = train_language_model(labelled(spark, TRAINING), order=5, max_grams=400)
-    assert sum(len(tree._grams) for tree in model.trees.values()) <= 400
-    after_one_context = int.from_bytes(b" bade") * 256 + np.arange(256)
-    assert all(0.5 < np.exp2(-tree.bits(after_one_context, 5)).sum() <= 1 + 1e-9 for tree in model.trees.values())
-    texts = [prose(20, 9, syllables).encode() for syllables in SYLLABLES.values()]
-    assert model.code_lengths(texts).argmin(axis=1).tolist() == [0, 1]
+@pytest.mark.parametrize("order", [1, 5])
+def test_a_model_too_large_for_one_task_gives_the_same_code_lengths(spark, order):
+    model = train_language_model(labelled(spark, TRAINING), order, grams_per_task=60)
+    assert model.shards > 1
+    texts = [*(prose(40, 9, syllables) for syllables in SYLLABLES.values()), "Schöba unseen 📈 bade", "x", "x"]
+    expected = [
+        min((plain_bits([t for n, t in TRAINING if n == name], text, order), name) for name in SYLLABLES)
+        for text in texts
+    ]
+    rows = [(None, "12"), *zip([1, 2, 3, 4, 4], texts), (5, None), (6, "")]
+    found = rows_of(model.identify(frame(spark, "doc_id long, text string", rows)), "doc_id", "bits", "lang_pred")
+    undetermined, coded = [(None, "und")], [(pytest.approx(bits), name) for bits, name in expected]
+    assert [row[1:] for row in found] == undetermined + coded + undetermined * 2
+    assert rows_of(model.identify(documents(spark, []))) == []
 
 
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
