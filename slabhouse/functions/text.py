@@ -1,6 +1,5 @@
-"""Trimming, keyword matching and word scoring."""
+"""Trimming, keyword matching and cutting into words."""
 
-import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -11,9 +10,6 @@ from slabhouse.functions.values import constant, let
 # Every white space character of Unicode lies at or below the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
-_SCORE = "decimal(18,6)"
-_ENTRIES_PER_MAP = 10
-
 
 def trimmed(text: Column) -> Column:
     """The text without white space at either end. Spark's `trim` alone removes only blanks."""
@@ -26,15 +22,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def lookup(key: Column, values: Mapping[str, object], value_type: str = "string") -> Column:
-    """The value of `key` in a constant mapping, or null.
-
-    Spark searches a map entry by entry, so a long mapping is cut by checksum into short ones.
-    """
-    maps: list[dict] = [{} for _ in range(len(values) // _ENTRIES_PER_MAP + 1)]
-    for name, value in values.items():
-        maps[zlib.crc32(name.encode()) % len(maps)][name] = value
-    place = (F.crc32(key.cast("binary")) % len(maps)).cast("int")
-    return F.try_element_at(F.get(constant(maps, f"array<map<string, {value_type}>>"), place), key)
+    """The value of `key` in a short constant mapping, or null. Spark searches a map entry by entry."""
+    return F.try_element_at(constant(dict(values), f"map<string, {value_type}>"), key)
 
 
 def keywords_in(text: Column, keywords: Iterable[str]) -> Column:
@@ -46,14 +35,7 @@ def keywords_in(text: Column, keywords: Iterable[str]) -> Column:
     return let(F.lower(text), lambda lowered: F.map_values(F.map_filter(listed, lambda key, _: lowered.contains(key))))
 
 
-def word_scores(text: Column, scores: Mapping[str, float]) -> Column:
-    """The decimal scores of all listed words in a text. A word is a longest run of letters."""
-    lowered = {word.lower(): float(score) for word, score in scores.items()}
+def lower_case_words(text: Column) -> Column:
+    """The longest runs of letters in a text, in lower case."""
     # Words are cut out before lowering, which can turn one letter into a letter and a mark.
-    words = F.split(F.lower(F.regexp_replace(text, r"\P{L}+", " ")), " ")
-    return F.array_compact(F.transform(words, lambda word: lookup(word, lowered, _SCORE)))
-
-
-def score_total(scores: Column) -> Column:
-    """The exact sum of an array from `word_scores`."""
-    return F.aggregate(scores, F.lit(0).cast(_SCORE), lambda total, score: (total + score).cast(_SCORE))
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"\P{L}+", " ")), " "), "")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slabhouse.functions import clock, text
 from slabhouse.functions.numbers import or_zero
 from slabhouse.operators.keyed import keep_last
+from slabhouse.operators.lexicon import with_word_scores
 from slabhouse.operators.parsing import compute_once
 from slabhouse.plans import steel_prices
 from slabhouse.scratch import materialize
@@ -112,16 +113,15 @@ def with_category(items: DataFrame, content: Column, rules: NewsRules = DEFAULT_
 
 def with_sentiment(items: DataFrame, content: Column, rules: NewsRules = DEFAULT_RULES) -> DataFrame:
     """Add the number of rated words (`hits`), their mean score (`polarity`) and its class (`sentiment`)."""
-    scored = items.withColumn("_scores", text.word_scores(content, rules.word_scores))
-    scored = scored.withColumns({"hits": F.size("_scores"), "_total": text.score_total(F.col("_scores"))})
+    scored = with_word_scores(items, content, rules.word_scores)
     # The class is decided on decimal sums, so a mean that lies exactly on the limit is neutral.
-    total, limit = F.col("_total"), F.col("hits") * F.lit(Decimal(str(rules.neutral_up_to)))
+    total, limit = F.col("score_total"), F.col("hits") * F.lit(Decimal(str(rules.neutral_up_to)))
     return scored.withColumns(
         {
             "polarity": or_zero(F.try_divide(total, "hits").cast("double")),
             "sentiment": F.when(total > limit, POSITIVE).when(total < -limit, NEGATIVE).otherwise(NEUTRAL),
         }
-    ).drop("_scores", "_total")
+    ).drop("score_total")
 
 
 def publication_key(published: Column) -> Column:

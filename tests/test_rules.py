@@ -119,6 +119,14 @@ def test_the_keyword_order_decides_the_category_not_the_text_order(spark):
     assert rows_of(rated(spark, [text for text, _ in expected]), "text", "keyword") == expected
 
 
+def test_a_long_word_list_rates_as_a_short_one_does(spark):
+    texts = ["GUT-schwach", "gut2gut schlecht", "knapp teuer", "knapp teuer", "knapp knapp knapp", "nichts", "", None]
+    padded = news.NewsRules(word_scores={**{f"wört{number}": 1 for number in range(30_000)}, **news.WORD_SCORES})
+    by_long_list, by_short_list = rated(spark, texts, padded), rated(spark, texts)
+    assert by_long_list.dtypes == by_short_list.dtypes
+    assert rows_of(by_long_list) == rows_of(by_short_list)
+
+
 def test_word_lists_are_parameters_and_whole_texts_count(spark):
     text = "word " * 50_000 + "Coal is great"
     rules = news.NewsRules(categories={"Fuel": ["coal"]}, word_scores={"Great": 1, "poor": -0.25})
