@@ -28,9 +28,12 @@ class BadPriceLine(ValueError):
 
 def validate_prices(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> JobReport:
     """Count the lines by status and store the dropped ones. If `strict`, an unreadable time is an error."""
+    is_dropped = ~F.col("status").isin(*price_files.POINT_STATUSES)
+    text_if_dropped = F.when(is_dropped, F.col("raw_line")).alias("raw_line")
     classified = price_files.classify_lines(lines)
+    classified = materialize(classified.select("line_no", "market_id", "status", text_if_dropped))
     rejects = warehouse[REJECTED_PRICE_LINES]
-    dropped = set_aside(rejects, classified.where(~F.col("status").isin(*price_files.POINT_STATUSES)))
+    dropped = set_aside(rejects, classified.where(is_dropped))
     if strict and (bad := rejects.read().where(F.col("status") == "bad_time").orderBy("line_no").first()):
         raise BadPriceLine(f"Line {bad.line_no} of market {bad.market_id} has no readable time: {bad.raw_line!r}")
     return JobReport({"lines dropped": dropped}, price_statistics.line_statuses(classified))

@@ -51,8 +51,10 @@ def last_points(points: DataFrame, count: int = INPUT_POINTS) -> DataFrame:
 
 def preview(points: DataFrame, count: int) -> DataFrame:
     """Both ends of each series. `rank_no` counts from 1 at the very end of each `side`."""
-    head, tail = first_points(points, count), last_points(points, count)
-    ends = head.withColumn("side", F.lit("head")).unionByName(tail.withColumn("side", F.lit("tail")))
+    sides = points.withColumn("side", F.explode(F.lit(["head", "tail"])))
+    oldest_first = [F.when(F.col("side") == "head", F.col(name)) for name in SERIES_ORDER]
+    from_the_end = Window.partitionBy(*MARKET, "side").orderBy(*oldest_first, *map(F.desc, SERIES_ORDER))
+    ends = sides.withColumn("rank_no", F.row_number().over(from_the_end)).where(F.col("rank_no") <= count)
     return ends.select(*MARKET, "side", "rank_no", "line_no", "price_time", "price")
 
 

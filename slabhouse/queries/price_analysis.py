@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slabhouse.jobs import price_analysis
 from slabhouse.plans import price_series, price_statistics
 from slabhouse.queries.dry_run import empty_warehouse, warehouse_with_price_files
+from slabhouse.scratch import materialize
 from slabhouse.sources import price_files
 from slabhouse.sources.tables import SourceTables
 
@@ -49,7 +50,7 @@ def price_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes and dips outside each market's box plot fences."""
-    return price_statistics.outliers(_points(spark, data_dir))
+    return price_statistics.outliers(materialize(_points(spark, data_dir)))
 
 
 def price_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

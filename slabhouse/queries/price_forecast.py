@@ -45,7 +45,7 @@ def _feed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price on its market's scale from 0 to 1, and scaled back again."""
-    points = _points(spark, data_dir)
+    points = materialize(_points(spark, data_dir).select("line_no", "market_id", "price"))
     scaled = price_series.scale(F.col("price"))
     restored = round_half_away(price_series.unscale(scaled), 6)
     return price_series.with_price_range(points, points).select(

@@ -157,3 +157,14 @@ def test_de_duplication_reads_only_the_columns_that_are_used(plan_of):
 @pytest.mark.parametrize("name", ["top_customers_by_quarter", "price_latest_window"])
 def test_rank_limits_apply_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
+
+
+def test_the_preview_parses_once_and_shuffles_only_the_ends(plan_of):
+    plan = plan_of("price_series_preview")
+    assert plan.count("FileScan") == 1
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["price_outliers", "price_scaling", "price_history_validation"])
+def test_a_second_pass_over_the_prices_parses_no_text(plan_of, name):
+    assert "raw_line" not in plan_of(name)
