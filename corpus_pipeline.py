@@ -21,6 +21,12 @@ from slabhouse.scratch import materialize_result
 from slabhouse.session import build_session
 
 
+def _recount_characters(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on these documents rejects, and null and blank texts. Repeated rows stay."""
     return train_quality_model(docs).keep_good(docs)
@@ -41,18 +47,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the personal data in every row's text, and count `n_chars` anew. A null text stays null."""
-    docs = docs.withColumn("text", pseudonymised(F.col("text"), pseudonym_key(spark)))
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _recount_characters(docs.withColumn("text", pseudonymised(F.col("text"), pseudonym_key(spark))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents to shards, each as often as its source's weight asks: a row per use, in reading order.
 
+    The text that meets its source's target is cut there, so `n_chars` is counted anew.
     The null source is a source like any other. Rows without an id or without words go. A repeated id counts once.
     """
-    return plan_mix(docs, alternating_weights).shards()
+    return _recount_characters(plan_mix(docs, alternating_weights).shards())
 
 
 STAGES = [
