@@ -43,6 +43,15 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     assert words == {"web": round(26_000 * 5 / 7), None: round(26_000 * 2 / 7)}
 
 
+def test_a_text_that_the_mix_cuts_has_its_characters_counted_anew(spark, corpus):
+    texts = {"news": prose(100, 1), "web": prose(100, 2)}
+    rows = [(key, text, None, source, len(text), 1, 2, 3) for key, (source, text) in enumerate(texts.items())]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, DOCUMENTS, rows), str(corpus))
+    uses = rows_of(mixed, "words", "text", "n_chars")
+    assert [words for words, _, _ in uses] == [43, 57, 100]
+    assert all(len(text) == n_chars for _, text, n_chars in uses)
+
+
 def test_no_documents_give_no_shards(spark, corpus):
     write_rows(corpus / "documents.parquet", DOCUMENTS, [])
     assert rows_of(corpus_pipeline.run(spark, str(corpus))) == []
