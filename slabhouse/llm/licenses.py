@@ -69,12 +69,24 @@ def _cue_test(templates: DataFrame, threshold: Fraction) -> Callable[[Column], C
     return has_cue
 
 
+def _stretches(paragraphs: Column, cued: Column) -> Column:
+    """Where a licence of several paragraphs may lie: in a run of `cued` ones, or from the first of them to the last."""
+    only_cued = F.zip_with(paragraphs, cued, lambda paragraph, has_cue: F.when(has_cue, paragraph))
+    runs = F.split(F.array_join(only_cued, " ", null_replacement="\n\n"), "\n\n")
+    first = F.greatest(F.array_position(cued, True), F.lit(1))
+    last = F.size(cued) + 1 - F.array_position(F.reverse(cued), True)
+    return F.array_append(runs, F.array_join(F.slice(paragraphs, first, last - first + 1), " "))
+
+
 def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
-    """The `bigrams` of each whole text and of its paragraphs, lines and sentences, if they have a cue."""
-    text = F.col("text")
-    breaks = (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in breaks)))
-    rows = docs.where(let(_words(text), has_cue)).select("doc_id", F.explode(passages).alias("text"))
+    """The `bigrams` of each whole text and of its stretches, paragraphs, lines and sentences, if they have a cue."""
+    text, paragraphs = F.col("text"), F.col("paragraphs")
+    rows = docs.where(let(_words(text), has_cue))
+    rows = rows.select("doc_id", text, F.split(text, _PARAGRAPH_BREAK).alias("paragraphs"))
+    rows = compute_once(rows, cued=F.transform(F.transform(paragraphs, _words), has_cue))
+    pieces = (F.split(text, pattern) for pattern in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}"))
+    passages = F.concat(F.array(text), _stretches(paragraphs, F.col("cued")), paragraphs, *pieces)
+    rows = rows.select("doc_id", F.explode(F.array_distinct(passages)).alias("text"))
     rows = compute_once(rows, words=_words(text)).where(has_cue(F.col("words")))
     rows = compute_once(rows.select("doc_id", "words"), bigrams=_bigrams(F.col("words")))
     return rows.select("doc_id", "bigrams", F.size("bigrams").alias("size"))
@@ -83,9 +95,10 @@ def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame
 def license_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per document and stated licence: `doc_id`, `license`, and the longest match's `dice` and `shared` bigrams.
 
-    `templates` has `license` and `text`, with any number of wordings per licence. A document is compared whole and
-    by paragraphs, lines and sentences, so a notice is found in a long text too. Each passage gets its most similar
-    template, if their Dice coefficient reaches `threshold`. Ties go to the longer match, then to the first name.
+    `templates` has `license` and `text`, with any number of wordings per licence. A document is compared whole, by
+    stretches of paragraphs that hold licence wording, and by paragraphs, lines and sentences. So a notice or a whole
+    licence is found in a long text too. Each passage gets its most similar template, if their Dice coefficient
+    reaches `threshold`. Ties go to the longer match, then to the first name.
     Templates too small or too large to reach the threshold are pruned before any bigram is counted.
 
     Texts and templates that are null or have fewer than two words match nothing. Rows without an id or a licence

@@ -31,6 +31,20 @@ def test_notices_headers_and_whole_licences_are_told_apart(spark):
     assert [row[1:] for row in rows_of(found, "doc_id", "license", "licenses")] == list(cases.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    longest = dict(sorted(common_wordings(), key=lambda wording: len(wording[1])))
+    two, three = (longest[f"BSD-{clauses}-Clause"].replace(". ", ".|").split("|") for clauses in (2, 3))
+    cases = [
+        ([*three, prose(400, 1)], ["BSD-3-Clause"]),
+        ([prose(400, 2), "\n\nSection\n\n".join(two), prose(400, 3)], ["BSD-2-Clause"]),
+        ([" ".join(two[:-1]), two[-1], prose(400, 4), "Released under the MIT License"], ["BSD-2-Clause", "MIT"]),
+        ([two[0], prose(400, 5), two[1]], []),
+    ]
+    docs = documents(spark, ["\n *\n".join(paragraphs) for paragraphs, _ in cases])
+    found = rows_of(scan_licenses(docs, common_templates(spark)), "doc_id", "licenses")
+    assert [licenses for _, licenses in found] == [licenses for _, licenses in cases]
+
+
 def test_pruning_loses_no_match(spark):
     draw, vocabulary = random.Random(0), "of the a grant use copy notice warranty".split()
     templates = [(f"L{n:02}", " ".join(draw.choices(vocabulary, k=draw.randint(2, 30)))) for n in range(25)]
