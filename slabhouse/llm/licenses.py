@@ -10,7 +10,7 @@ from slabhouse.functions.values import let
 from slabhouse.llm.rows import broadcast_if_few
 from slabhouse.operators.joins import skew_join
 from slabhouse.operators.parsing import compute_once
-from slabhouse.scratch import materialize
+from slabhouse.scratch import materialize, staged
 
 # Words too frequent in English to suggest that a text states a licence.
 FREQUENT_WORDS = """
@@ -18,22 +18,32 @@ FREQUENT_WORDS = """
     with work you
 """.split()
 
+_WORD = r"[\p{L}\p{N}]++"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?]\s++"
 # With more cues than fit into a plan, every passage is compared.
 _MAX_CUES = 100_000
+# Rows may share an id, so places are those of one text under it.
+_TEXT_KEY = ["doc_id", "text_id"]
 
 
 def _words(text: Column) -> Column:
     """Normalise away case, punctuation, comment marks, line wrapping and the British spelling of licence."""
     spelled_alike = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]++"), 0)
+    return F.regexp_extract_all(spelled_alike, F.lit(_WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _reaches(shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    return 2 * threshold.denominator * shared.cast("long") >= threshold.numerator * sizes.cast("long")
 
 
 def _smallest_partner(size: Column, threshold: Fraction) -> Column:
@@ -78,11 +88,10 @@ def _stretches(paragraphs: Column, cued: Column) -> Column:
     return F.array_append(runs, F.array_join(F.slice(paragraphs, first, last - first + 1), " "))
 
 
-def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
+def _passages(texts: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
     """The `bigrams` of each whole text and of its stretches, paragraphs, lines and sentences, if they have a cue."""
     text, paragraphs = F.col("text"), F.col("paragraphs")
-    rows = docs.where(let(_words(text), has_cue))
-    rows = rows.select("doc_id", text, F.split(text, _PARAGRAPH_BREAK).alias("paragraphs"))
+    rows = texts.select("doc_id", text, F.split(text, _PARAGRAPH_BREAK).alias("paragraphs"))
     rows = compute_once(rows, cued=F.transform(F.transform(paragraphs, _words), has_cue))
     pieces = (F.split(text, pattern) for pattern in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}"))
     passages = F.concat(F.array(text), _stretches(paragraphs, F.col("cued")), paragraphs, *pieces)
@@ -92,13 +101,87 @@ def _passages(docs: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame
     return rows.select("doc_id", "bigrams", F.size("bigrams").alias("size"))
 
 
+def _spans(texts: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per text, the `spans` of its `pairs` that hold enough of a template and are at most the `reach` of it long.
+
+    One more bigram of the template never lowers Dice, so the best spans begin and end where runs of them do.
+    """
+    placed = texts.select(*_TEXT_KEY, F.posexplode_outer("pairs").alias("place", "bigram"))
+    hits = F.sort_array(F.collect_list(F.struct("place", "number"))).alias("hits")
+    rows = skew_join(placed, index, ["bigram"]).groupBy(*_TEXT_KEY, "template", "template_size", "reach").agg(hits)
+    needed, reach = _smallest_partner(F.col("template_size"), threshold).cast("int"), F.col("reach")
+    rows = rows.where(F.size("hits") >= needed).select(*_TEXT_KEY, "template_size", reach, "hits.place", "hits.number")
+
+    def apart(one: Column, other: Column) -> Column:
+        return F.get("place", other) - F.get("place", one)
+
+    def opens(start: Column) -> Column:
+        return ~apart(start - 1, start).eqNullSafe(1) & (apart(start, start + needed - 1) < reach)
+
+    def from_start(start: Column) -> Column:
+        def span(end: Column) -> Column:
+            shared = F.size(F.array_distinct(F.slice("number", start + 1, end - start + 1)))
+            first, length = F.get("place", start), apart(start, end) + 1
+            return F.struct(first.alias("first"), length.alias("length"), shared.alias("shared"), "template_size")
+
+        ends = F.sequence(start + needed - 1, F.least(start + reach, F.size("place")).cast("int") - 1)
+        ends = F.filter(ends, lambda end: ~apart(end, end + 1).eqNullSafe(1) & (apart(start, end) < reach))
+        return F.filter(F.transform(ends, span), lambda found: found["shared"] >= needed)
+
+    spans = F.flatten(F.transform(F.filter(F.sequence(F.lit(0), F.size("place") - 1), opens), from_start))
+    rows = rows.select(*_TEXT_KEY, F.explode(spans).alias("span"))
+    return rows.groupBy(*_TEXT_KEY).agg(F.collect_set("span").alias("spans"))
+
+
+def _windows(texts: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `bigrams` of the runs of words that resemble a template, wherever lines and sentences break.
+
+    A `window` has its text, its `first` place and its `length`. It is `closed` if a line or a sentence ends with it.
+    """
+    paired = let(_words(F.col("text")), _pairs)
+    spans = _spans(texts.withColumn("pairs", paired), index, threshold)
+    rows = texts.select(*_TEXT_KEY, "text").join(spans, _TEXT_KEY)
+    rows = compute_once(rows, pairs=paired, gaps=F.split(F.lower("text"), _WORD))
+    rows = rows.select(*_TEXT_KEY, "pairs", "gaps", F.inline("spans"))
+    end = F.col("first") + F.col("length")
+    closed = (end == F.size("pairs")) | F.get("gaps", end + 1).rlike(rf"\n|{_SENTENCE_BREAK}")
+    window = F.struct("text_id", "first", "length", closed.alias("closed")).alias("window")
+    bigrams = F.array_distinct(F.slice("pairs", F.col("first") + 1, F.col("length"))).alias("bigrams")
+    rows = rows.select("doc_id", window, bigrams, "shared", "template_size").withColumn("size", F.size("bigrams"))
+    rows = rows.where(_reaches(F.col("shared"), F.col("size") + F.col("template_size"), threshold))
+    return rows.select("doc_id", "bigrams", "size", "window")
+
+
+def _best_windows(matches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The matches of the windows that tell their licence, and that no better one covers by more than half.
+
+    The opening words of a notice resemble it whatever licence they go on to name. So a window that lacks its
+    template's ending must fit one licence best. If its sentence goes on, the missing words count as different ones.
+    """
+    at_full_size = _reaches(F.col("shared"), 2 * F.col("template_size"), threshold)
+    telling = F.col("has_ending") | (~F.col("tied") & (F.col("window.closed") | at_full_size))
+    rank = F.struct(-F.col("dice"), -F.col("shared"), "license").alias("rank")
+    match = F.struct(rank, "window.first", "window.length", "license", "shared", "dice")
+    rows = matches.where(telling).groupBy("doc_id", "window.text_id")
+    rows = rows.agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+    def beats(other: Column, one: Column) -> Column:
+        end = F.least(one["first"] + one["length"], other["first"] + other["length"])
+        return (2 * (end - F.greatest(one["first"], other["first"])) > one["length"]) & (other["rank"] < one["rank"])
+
+    best = F.filter("matches", lambda one: ~F.exists("matches", lambda other: beats(other, one)))
+    return rows.select("doc_id", F.inline(best))
+
+
 def license_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per document and stated licence: `doc_id`, `license`, and the longest match's `dice` and `shared` bigrams.
 
     `templates` has `license` and `text`, with any number of wordings per licence. A document is compared whole, by
-    stretches of paragraphs that hold licence wording, and by paragraphs, lines and sentences. So a notice or a whole
-    licence is found in a long text too. Each passage gets its most similar template, if their Dice coefficient
-    reaches `threshold`. Ties go to the longer match, then to the first name.
+    stretches of paragraphs that hold licence wording, by paragraphs, lines and sentences, and by windows of words
+    at any place, of up to (2 - threshold) / threshold times a template's length. So a notice or a whole licence is
+    found in a long text too, whatever its layout. Each passage gets its most similar template, if their Dice
+    coefficient reaches `threshold`. Ties go to the longer match, then to the first name. Of overlapping windows
+    the best counts, and one that breaks off before it tells which licence it states doesn't.
     Templates too small or too large to reach the threshold are pruned before any bigram is counted.
 
     Texts and templates that are null or have fewer than two words match nothing. Rows without an id or a licence
@@ -108,31 +191,43 @@ def license_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.
         raise ValueError("The threshold must be above 0 and at most 1.")
     exact = Fraction(str(threshold))
     worded = templates.where("license IS NOT NULL").select("license", _words(F.col("text")).alias("words"))
-    templates = worded.where(F.size("words") > 1).select("license", _bigrams(F.col("words")).alias("bigrams"))
-    templates = materialize(templates.distinct())
+    templates = worded.where(F.size("words") > 1).select("license", _pairs(F.col("words")).alias("pairs"))
+    growth = (2 - exact) / exact
+    reach = F.floor(F.max(F.size("pairs")).cast("long") * growth.numerator / growth.denominator)
+    templates = templates.groupBy(F.array_distinct("pairs").alias("bigrams"))
+    templates = materialize(templates.agg(F.min("license").alias("license"), reach.alias("reach")))
     smallest, largest = templates.agg(F.min(F.size("bigrams")), F.max(F.size("bigrams"))).first()
 
-    size, template_size = F.col("size"), F.col("template_size")
+    size, template_size, shared = F.col("size"), F.col("template_size"), F.col("shared")
 
     def can_match(low: Column, high: Column) -> Column:
         return (size >= _smallest_partner(low, exact)) & (high >= _smallest_partner(size, exact))
 
-    passages = _passages(docs.where("doc_id IS NOT NULL"), _cue_test(templates, exact))
-    passages = passages.where(can_match(F.lit(smallest), F.lit(largest))).distinct()
-    bigram, identity = F.explode("bigrams").alias("bigram"), F.xxhash64("bigrams")
-    index = templates.select("license", identity.alias("template"), F.size("bigrams").alias("template_size"), bigram)
-    probes = passages.select("doc_id", identity.alias("passage"), "size", "bigrams").select("*", bigram).drop("bigrams")
-    shared = F.col("shared")
-    scored = (
-        skew_join(probes, broadcast_if_few(index), ["bigram"])
-        .where(can_match(template_size, template_size))
-        .groupBy("doc_id", "passage", "size", "license", "template", "template_size")
-        .agg(F.count("*").alias("shared"))
-        .where(2 * exact.denominator * shared >= exact.numerator * (size + template_size).cast("long"))
-        .withColumn("dice", 2 * shared / (size + template_size))
-    )
-    closest = F.min_by(F.struct("license", "shared", "dice"), F.struct(-F.col("dice"), -shared, "license"))
-    of_passages = scored.groupBy("doc_id", "passage").agg(closest.alias("closest")).select("doc_id", "closest.*")
+    index = templates.withColumns({"template": F.xxhash64("bigrams"), "template_size": F.size("bigrams")})
+    index = broadcast_if_few(index.select("*", F.posexplode("bigrams").alias("number", "bigram")).drop("bigrams"))
+    has_cue = _cue_test(templates, exact)
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    with staged(texts.where(let(_words(F.col("text")), has_cue))) as texts:
+        passages = _passages(texts, has_cue).unionByName(_windows(texts, index, exact), allowMissingColumns=True)
+        passages = passages.where(can_match(F.lit(smallest), F.lit(largest))).distinct()
+        probes = passages.withColumn("passage", F.xxhash64("bigrams")).withColumn("bigram", F.explode("bigrams"))
+        scored = (
+            skew_join(probes.drop("bigrams"), index, ["bigram"])
+            .where(can_match(template_size, template_size))
+            .groupBy("doc_id", "passage", "window", "size", "license", "template", "template_size")
+            .agg(F.count("*").alias("shared"), (F.max("number") == template_size - 1).alias("has_ending"))
+            .where(_reaches(shared, size + template_size, exact))
+            .withColumn("dice", 2 * shared / (size + template_size))
+        )
+        match = F.struct("license", "shared", "dice", "template_size", "has_ending")
+        closest = F.min_by(match, F.struct(-F.col("dice"), -shared, "license", ~F.col("has_ending"))).alias("closest")
+        rival = F.max_by("license", F.struct("dice", "shared", "license")).alias("rival")
+        matches = scored.groupBy("doc_id", "passage", "window").agg(closest, rival)
+        tied = (F.col("rival") != F.col("closest.license")).alias("tied")
+        matches = materialize(matches.select("doc_id", "window", "closest.*", tied))
+    columns = ["doc_id", "license", "shared", "dice"]
+    of_windows = _best_windows(matches.where("window IS NOT NULL"), exact).select(columns)
+    of_passages = matches.where("window IS NULL").select(columns).union(of_windows)
     longest = of_passages.groupBy("doc_id", "license").agg(F.max(F.struct("shared", "dice")).alias("longest"))
     return longest.select("doc_id", "license", "longest.dice", "longest.shared")
 

@@ -1,7 +1,9 @@
 """The documents here are made up for the tests."""
 
 import random
+import textwrap
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -45,6 +47,53 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
     assert [licenses for _, licenses in found] == [licenses for _, licenses in cases]
 
 
+def test_licences_and_notices_are_found_in_running_text_without_blank_lines(spark):
+    longest = dict(sorted(common_wordings(), key=lambda wording: len(wording[1])))
+    two, three = (" ".join(longest[f"BSD-{clauses}-Clause"].split()) for clauses in (2, 3))
+    cases = {
+        textwrap.fill(three, 72): ["BSD-3-Clause"],
+        three.replace(". ", ".\n"): ["BSD-3-Clause"],
+        edited(three, [0, 40, 120, len(three.split()) - 1], "other"): ["BSD-3-Clause"],
+        f"{two} {prose(200, 3)} it is released under the MIT License since May": ["BSD-2-Clause", "MIT"],
+        longest["GPL-3.0"]: ["GPL-3.0"],
+        "the photos are licensed under CC BY-NC-SA 4.0 with all rights reserved": ["CC-BY-NC-SA-4.0", RESERVED],
+        "this project is licensed under the old law": [],
+        "it is licensed under the Apache License, Version 1.1": [],
+    }
+    docs = documents(spark, [f"{prose(400, 1)[:-1]} {text} {prose(400, 2)}" for text in cases])
+    found = rows_of(scan_licenses(docs, common_templates(spark)), "doc_id", "licenses", "dice")
+    assert [licenses for _, licenses, _ in found] == list(cases.values())
+    assert [dice for _, _, dice in found[:2]] == [1.0, 1.0]
+
+
+def matching_windows(text, templates, threshold):
+    """The name, shared bigrams and Dice of the windows that count in a one-line text, by trying them all."""
+
+    def pairs(wording):
+        return list(zip(wording.split(), wording.split()[1:]))
+
+    own, found = pairs(text), []
+    wordings = [(name, list(dict.fromkeys(pairs(wording))), len(pairs(wording))) for name, wording in templates]
+    for start, end in combinations(range(len(own) + 1), 2):
+        window, ratings, is_tried = set(own[start:end]), [], False
+        for name, bigrams, length in wordings:
+            shared = len(window.intersection(bigrams))
+            if (dice := Fraction(2 * shared, len(window) + len(bigrams))) >= threshold:
+                ratings.append((-dice, -shared, name, bigrams[-1] not in window, len(bigrams)))
+                edges = [0 <= place < len(own) and own[place] in bigrams for place in (start - 1, start, end - 1, end)]
+                is_tried |= edges == [False, True, True, False] and end - start <= length * (2 - threshold) / threshold
+        if is_tried:
+            *rank, lacks_ending, size = min(ratings)
+            tied = len({rating[2] for rating in ratings if list(rating[:2]) == rank[:2]}) > 1
+            if not lacks_ending or (not tied and (end == len(own) or -rank[1] >= threshold * size)):
+                found.append((rank, set(range(start, end))))
+    return [
+        (rank[2], -rank[1], -rank[0])
+        for rank, places in found
+        if not any(other < rank and 2 * len(places & covered) > len(places) for other, covered in found)
+    ]
+
+
 def test_pruning_loses_no_match(spark):
     draw, vocabulary = random.Random(0), "of the a grant use copy notice warranty".split()
     templates = [(f"L{n:02}", " ".join(draw.choices(vocabulary, k=draw.randint(2, 30)))) for n in range(25)]
@@ -63,6 +112,11 @@ def test_pruning_loses_no_match(spark):
     ratings = enumerate(map(closest, texts))
     expected = [(key, name, float(-dice), -shared) for key, (dice, shared, name) in ratings if -dice >= Fraction(7, 10)]
     assert 50 < len(expected) < 180
+    longest = {(key, name): (shared, dice) for key, name, dice, shared in expected}
+    for key, text in enumerate(texts):
+        for name, shared, dice in matching_windows(text, templates, Fraction(7, 10)):
+            longest[key, name] = max(longest.get((key, name), (0, 0)), (shared, float(dice)))
+    expected = sorted((key, name, dice, shared) for (key, name), (shared, dice) in longest.items())
     assert rows_of(license_matches(documents(spark, texts), frame(spark, TEMPLATES, templates), 0.7)) == expected
 
 
