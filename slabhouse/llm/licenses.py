@@ -21,7 +21,7 @@ FREQUENT_WORDS = """
 _WORD = r"[\p{L}\p{N}]++"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?]\s++"
-# With more cues than fit into a plan, every passage is compared.
+# More cues than fit into a plan are looked up by a join, with the same results.
 _MAX_CUES = 100_000
 # Rows may share an id, so places are those of one text under it.
 _TEXT_KEY = ["doc_id", "text_id"]
@@ -52,8 +52,8 @@ def _smallest_partner(size: Column, threshold: Fraction) -> Column:
     return F.ceil(size.cast("long") * share.numerator / share.denominator)
 
 
-def _cue_test(templates: DataFrame, threshold: Fraction) -> Callable[[Column], Column]:
-    """A cheap test on a text's words that no matching passage fails.
+def _cues(templates: DataFrame, threshold: Fraction) -> DataFrame:
+    """A table of which every matching passage holds a `bigram`.
 
     A match lacks only so many of a template's bigrams. Of any choice of one more, it has at least one.
     The bigrams of the most unusual words are chosen as these cues.
@@ -65,9 +65,11 @@ def _cue_test(templates: DataFrame, threshold: Fraction) -> Callable[[Column], C
 
     choices = F.size("bigrams") - _smallest_partner(F.size("bigrams"), threshold) + 1
     chosen = F.slice(F.sort_array(F.transform("bigrams", rated), asc=False), 1, choices.cast("int"))
-    cues = [cue for (cue,) in templates.select(F.explode(chosen["bigram"])).distinct().take(_MAX_CUES + 1)]
-    if len(cues) > _MAX_CUES:
-        return lambda words: F.lit(True)
+    return templates.select(F.explode(chosen["bigram"]).alias("bigram")).distinct()
+
+
+def _cue_test(cues: list[str]) -> Callable[[Column], Column]:
+    """A cheap test on a text's words that no matching passage fails."""
     openers = sorted({cue.split()[0] for cue in cues})
 
     def has_cue(words: Column) -> Column:
@@ -79,6 +81,23 @@ def _cue_test(templates: DataFrame, threshold: Fraction) -> Callable[[Column], C
     return has_cue
 
 
+def _cued_by_test(texts: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
+    """The texts that have a cue, and for each of their paragraphs whether it is `cued`."""
+    cued = F.transform(F.transform(F.split("text", _PARAGRAPH_BREAK), _words), has_cue)
+    return texts.where(let(_words(F.col("text")), has_cue)).withColumn("cued", cued)
+
+
+def _cued_by_join(texts: DataFrame, cues: DataFrame) -> DataFrame:
+    """As `_cued_by_test`, for any number of cues. Part 0 is the whole text, as a cue may span two paragraphs."""
+    paragraphs = F.split("text", _PARAGRAPH_BREAK)
+    parts = texts.select(*_TEXT_KEY, F.posexplode(F.concat(F.array("text"), paragraphs)).alias("part", "text"))
+    bigrams = parts.select(*_TEXT_KEY, "part", F.explode_outer(let(_words(F.col("text")), _bigrams)).alias("bigram"))
+    hits = bigrams.join(broadcast_if_few(cues), "bigram", "left_semi")
+    rows = texts.join(hits.groupBy(*_TEXT_KEY).agg(F.collect_set("part").alias("parts")), _TEXT_KEY)
+    cued = F.transform(paragraphs, lambda _, place: F.array_contains("parts", place + 1))
+    return rows.withColumn("cued", cued).drop("parts")
+
+
 def _stretches(paragraphs: Column, cued: Column) -> Column:
     """Where a licence of several paragraphs may lie: in a run of `cued` ones, or from the first of them to the last."""
     only_cued = F.zip_with(paragraphs, cued, lambda paragraph, has_cue: F.when(has_cue, paragraph))
@@ -91,8 +110,7 @@ def _stretches(paragraphs: Column, cued: Column) -> Column:
 def _passages(texts: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
     """The `bigrams` of each whole text and of its stretches, paragraphs, lines and sentences, if they have a cue."""
     text, paragraphs = F.col("text"), F.col("paragraphs")
-    rows = texts.select("doc_id", text, F.split(text, _PARAGRAPH_BREAK).alias("paragraphs"))
-    rows = compute_once(rows, cued=F.transform(F.transform(paragraphs, _words), has_cue))
+    rows = texts.select("doc_id", text, "cued", F.split(text, _PARAGRAPH_BREAK).alias("paragraphs"))
     pieces = (F.split(text, pattern) for pattern in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}"))
     passages = F.concat(F.array(text), _stretches(paragraphs, F.col("cued")), paragraphs, *pieces)
     rows = rows.select("doc_id", F.explode(F.array_distinct(passages)).alias("text"))
@@ -205,9 +223,14 @@ def license_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.
 
     index = templates.withColumns({"template": F.xxhash64("bigrams"), "template_size": F.size("bigrams")})
     index = broadcast_if_few(index.select("*", F.posexplode("bigrams").alias("number", "bigram")).drop("bigrams"))
-    has_cue = _cue_test(templates, exact)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    with staged(texts.where(let(_words(F.col("text")), has_cue))) as texts:
+    cues = _cues(templates, exact)
+    if len(listed := [cue for (cue,) in cues.take(_MAX_CUES + 1)]) <= _MAX_CUES:
+        has_cue = _cue_test(listed)
+        texts = _cued_by_test(texts, has_cue)
+    else:
+        texts, has_cue = _cued_by_join(texts, cues), lambda words: F.lit(True)
+    with staged(texts) as texts:
         passages = _passages(texts, has_cue).unionByName(_windows(texts, index, exact), allowMissingColumns=True)
         passages = passages.where(can_match(F.lit(smallest), F.lit(largest))).distinct()
         probes = passages.withColumn("passage", F.xxhash64("bigrams")).withColumn("bigram", F.explode("bigrams"))

@@ -66,6 +66,19 @@ def test_licences_and_notices_are_found_in_running_text_without_blank_lines(spar
     assert [dice for _, _, dice in found[:2]] == [1.0, 1.0]
 
 
+def test_the_number_of_cues_changes_no_result(spark, monkeypatch):
+    grant = "anyone may copy change share or sell these pages"
+    terms = "provided every copy names its first author clearly"
+    # The repeats keep the two halves too far apart for a window, so only their stretch matches.
+    paragraphs = [prose(100, 1), grant, *[f"{grant[:15]} {grant[:15]}"] * 12, terms, prose(100, 2)]
+    docs = documents(spark, ["\n\n".join(paragraphs), "\n\n".join(f"{grant} {terms}".split()), prose(50, 3), None])
+    templates = frame(spark, TEMPLATES, [("Own", f"{grant} {terms}"), ("Other", "anyone may do it as is")])
+    in_plan = rows_of(license_matches(docs, templates))
+    assert [row[:2] for row in in_plan] == [(0, "Own"), (1, "Own")]
+    monkeypatch.setattr("slabhouse.llm.licenses._MAX_CUES", 1)
+    assert rows_of(license_matches(docs, templates)) == in_plan
+
+
 def matching_windows(text, templates, threshold):
     """The name, shared bigrams and Dice of the windows that count in a one-line text, by trying them all."""
 
