@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabhouse.functions.values import let
 from slabhouse.llm.rows import broadcast_if_few, without_ids
 from slabhouse.operators.joins import skew_join
+from slabhouse.operators.parsing import compute_once
 from slabhouse.scratch import materialize, staged
 
 # Units of measure, each with its spellings.
@@ -65,8 +67,8 @@ _UNIT_OF = {spelling: spellings.split()[0] for spellings in UNITS for spelling i
 class Overlap:
     """How much of an item a document must hold.
 
-    Texts are compared in windows of `window` tokens. A shorter item is one window. A window with fewer than
-    `distinct_words` different words besides its placeholders could be from any text, and doesn't count.
+    Texts are compared in windows of `window` tokens. A shorter item is one window. The windows that match at one
+    place could be from any text, unless together they have `distinct_words` different words besides placeholders.
     The matching windows must cover `tokens` of an item's tokens, or its `share` if that is less.
     """
 
@@ -90,11 +92,16 @@ def _canonical(token: Column, word: Column) -> Column:
     )
 
 
-def _canonicalise(rows: DataFrame, key: str) -> DataFrame:
+def _canonicalise(rows: DataFrame, *kept: str) -> DataFrame:
     """Each text as its lower-case `words`, and as a `template` with typed placeholders in the same places."""
-    tokens = rows.select(key, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
+    tokens = rows.select(*kept, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
     words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return words.select(key, "words", F.zip_with("tokens", "words", _canonical).alias("template"))
+    return words.select(*kept, "words", F.zip_with("tokens", "words", _canonical).alias("template"))
+
+
+def _window_hash(longest: int) -> Column:
+    place, width = F.col("place"), F.col("width")
+    return F.xxhash64(*(F.when(width > offset, F.get("reading", place + offset)) for offset in range(longest)))
 
 
 def _windows(texts: DataFrame, widths: Column, longest: int) -> DataFrame:
@@ -102,33 +109,74 @@ def _windows(texts: DataFrame, widths: Column, longest: int) -> DataFrame:
 
     The generators are outer ones, as Spark would else tokenise each text again to test it for being empty.
     """
-    place, width = F.col("place"), F.col("width")
-    tokens = [F.when(width > offset, F.get("reading", place + offset)) for offset in range(longest)]
     return (
         texts.withColumn("reading", F.explode_outer(F.array("words", "template")))
         .withColumn("width", F.explode_outer(widths))
         .select("*", F.posexplode_outer("reading").alias("place", "token"))
-        .withColumn("hash", F.xxhash64(*tokens))
+        .withColumn("hash", _window_hash(longest))
     )
 
 
-def _in_window(tokens: str) -> Column:
-    return F.slice(tokens, F.col("place") + 1, F.col("width"))
+def _distinct_words(tokens: Column) -> Column:
+    return F.size(F.array_except(tokens, F.lit([_NUMBER, _NAME, _UNIT])))
 
 
-def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each different item once. Ids may repeat, so `wording` tells them apart."""
     items = _canonicalise(benchmark, "item_id").groupBy("words", "template").agg(F.min("item_id").alias("item_id"))
-    items = items.withColumn("item_tokens", F.size("words"))
-    windows = _windows(items, F.array(F.least("item_tokens", F.lit(overlap.window))), overlap.window)
-    literal_words = F.array_except(_in_window("reading"), F.lit([_NUMBER, _NAME, _UNIT]))
+    return items.withColumns({"item_tokens": F.size("words"), "wording": F.xxhash64("words", "template")})
+
+
+def _seeds(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows by which an item is looked for: the distinctive ones, or its most distinctive if it has none."""
+    reading, width = F.col("reading"), F.least("item_tokens", F.lit(overlap.window))
+    readings = items.withColumn("width", width).withColumn("reading", F.explode(F.array("words", "template")))
+    places = F.sequence(F.lit(1), F.col("item_tokens") - width + 1)
+    counts = F.transform(places, lambda place: _distinct_words(F.slice(reading, place, width)))
+    readings = compute_once(readings.where(_distinct_words(reading) >= overlap.distinct_words), counts=counts)
     return (
-        windows.where("place + width <= item_tokens")
-        .where(F.size(literal_words) >= overlap.distinct_words)
-        .withColumns({"kind": _in_window("template"), "expected": _in_window("words")})
-        .select("hash", "width", "item_id", "item_tokens", "place", "kind", "expected")
+        readings.withColumn("needed", F.least(F.array_max("counts"), F.lit(overlap.distinct_words)))
+        .select("*", F.posexplode("counts").alias("place", "count"))
+        .where("count >= needed")
+        .select(_window_hash(overlap.window).alias("hash"), "width", "wording", "item_tokens", "place")
+        .distinct()
     )
 
 
+def _aligned(docs: DataFrame, shifts: DataFrame, items: DataFrame) -> DataFrame:
+    """Per shift, the whole item and the document's `found_words` and `found_template` in its places, or nulls."""
+    key, shift = ["doc_id", "text_id"], F.col("shift")
+    per_text = shifts.groupBy(*key).agg(F.collect_list(F.struct("wording", "item_tokens", "shift")).alias("shifts"))
+    seeded = docs.join(broadcast_if_few(shifts.select("doc_id").distinct()), "doc_id", "left_semi").join(per_text, key)
+    before = F.greatest(-shift, F.lit(0))
+
+    def found(reading: str) -> Column:
+        held = F.slice(reading, shift + before + 1, F.col("item_tokens") - before)
+        return F.concat(F.array_repeat(F.lit(None).cast("string"), before), held).alias(f"found_{reading}")
+
+    rows = _canonicalise(seeded, "doc_id", "shifts").select("*", F.inline("shifts"))
+    return skew_join(rows.select("doc_id", "wording", found("words"), found("template")), items, ["wording"])
+
+
+def _agreeing(reading: str, overlap: Overlap) -> Column:
+    """The item's places that lie in a window on which both sides agree. None of them if they aren't distinctive."""
+    length, width = F.col("item_tokens"), F.least("item_tokens", F.lit(overlap.window))
+    equal = F.zip_with(reading, f"found_{reading}", lambda expected, found: expected.eqNullSafe(found))
+    differing = F.array_compact(F.transform(equal, lambda is_equal, place: F.when(~is_equal, place)))
+
+    def run(after: Column, until: Column) -> Column:
+        return F.when(until - after > width, F.sequence(after + 1, until - 1))
+
+    def runs(breaks: Column) -> Column:
+        return F.flatten(F.array_compact(F.zip_with(F.array_prepend(breaks, -1), F.array_append(breaks, length), run)))
+
+    def if_distinctive(places: Column) -> Column:
+        count = _distinct_words(F.transform(places, lambda place: F.get(reading, place)))
+        return F.when(count >= overlap.distinct_words, places).otherwise(F.array())
+
+    return let(let(differing, runs), if_distinctive)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -148,16 +196,17 @@ def _is_consistent(slots: Column) -> Column:
     return keeps_equal & (count(named, "expected", "found") == count(named, "found"))
 
 
-def _matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """Gather the windows that lie at one shift between document and item, and judge them together."""
-    places = F.sequence("place", F.col("place") + F.col("width") - 1)
-    slots = F.filter(F.arrays_zip("kind", "expected", "found"), lambda slot: _is_placeholder(slot["kind"]))
-    alignments = hits.groupBy("doc_id", "item_id", "item_tokens", F.col("position") - F.col("place")).agg(
-        _union(places).alias("by_template"),
-        _union(F.when(F.col("expected") == F.col("found"), places)).alias("verbatim"),
-        _union(slots).alias("slots"),
-    )
-    accepted = F.when(_is_consistent(F.col("slots")), F.col("by_template")).otherwise(F.col("verbatim"))
+def _matches(aligned: DataFrame, overlap: Overlap) -> DataFrame:
+    """Judge coverage and slots on the whole item at each shift, and gather the shifts of a document and an item."""
+
+    def slot(place: Column) -> Column:
+        sides = {"kind": "template", "expected": "words", "found": "found_words"}
+        return F.struct(*(F.get(tokens, place).alias(side) for side, tokens in sides.items()))
+
+    slots = F.transform(F.filter("matching", lambda place: _is_placeholder(F.get("template", place))), slot)
+    alignments = compute_once(aligned, by_template=_agreeing("template", overlap), verbatim=_agreeing("words", overlap))
+    alignments = compute_once(alignments, matching=F.array_union("by_template", "verbatim"))
+    accepted = F.when(_is_consistent(slots), F.col("matching")).otherwise(F.col("verbatim"))
     return (
         alignments.groupBy("doc_id", "item_id", "item_tokens")
         .agg(
@@ -171,25 +220,28 @@ def _matches(hits: DataFrame, overlap: Overlap) -> DataFrame:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Per document and item that it holds: `doc_id`, `item_id`, `item_tokens`, `matched_tokens`, `verbatim_tokens`.
 
-    Numbers, capitalised names and units become typed placeholders, and the hashed windows of these templates are
-    joined. Windows at one shift count only if their slots are filled consistently: where the item names one
-    person twice, so must the document. Windows that agree word for word always count, whatever their case
-    and punctuation.
+    Numbers, capitalised names and units become typed placeholders, and the hashes of these templates' distinctive
+    windows are joined. Wherever one hits, the whole item is compared with the document at that shift. The windows
+    that match there count only if their slots are filled consistently: where the item names one person twice, so
+    must the document. Windows that agree word for word count whatever their slots, case and punctuation.
 
-    Only the windows that hit are shuffled, provided that the benchmark's hashes are few enough to broadcast.
+    Only the documents with a hit are shuffled, provided that their ids and the hashes are few enough to broadcast.
 
     Null and empty texts match nothing, on either side. Items of equal wording are reported under their smallest id.
     Documents without an id take no part, and rows that share an id are judged together. Other columns are ignored.
     """
-    with staged(_item_windows(benchmark, overlap)) as wanted:
-        widths = wanted.agg(F.collect_set("width")).first()[0] or [overlap.window]
-        texts = _canonicalise(docs.where(F.col("doc_id").isNotNull()), "doc_id")
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    with staged(_items(benchmark)) as items, staged(_seeds(items, overlap)) as seeds:
+        widths = seeds.agg(F.collect_set("width")).first()[0] or [overlap.window]
         hits = (
-            _windows(texts, F.lit(sorted(widths)), overlap.window)
-            .join(broadcast_if_few(wanted.select("hash").distinct()), "hash", "left_semi")
-            .select("hash", "doc_id", F.col("place").alias("position"), _in_window("words").alias("found"))
+            _windows(_canonicalise(docs, "doc_id", "text_id"), F.lit(sorted(widths)), overlap.window)
+            .join(broadcast_if_few(seeds.select("hash").distinct()), "hash", "left_semi")
+            .select("hash", "doc_id", "text_id", F.col("place").alias("position"))
         )
-        return materialize(_matches(skew_join(hits, wanted, ["hash"]), overlap))
+        shift = (F.col("position") - F.col("place")).alias("shift")
+        shifts = skew_join(hits, seeds, ["hash"]).select("doc_id", "text_id", "wording", "item_tokens", shift)
+        with staged(shifts.distinct()) as shifts:
+            return materialize(_matches(_aligned(docs, shifts, items), overlap))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

@@ -54,6 +54,23 @@ def test_items_are_found_with_other_parameters_if_these_are_consistent(spark):
     assert dict(zip(cases, (row[1:] for row in flags), strict=True)) == cases
 
 
+def test_short_items_full_of_slots_are_judged_on_their_whole_template(spark):
+    apples = "{} has {} apples, {} has {} apples and {} has {} apples. How many in all?"
+    fruit = "{} has {} apples, {} has {} pears, {} has {} plums, {} has {} figs."
+    items = {1: apples.format("Tom", 5, "Anna", 3, "Bob", 7), 2: fruit.format("Tom", 5, "Anna", 3, "Bob", 7, "Li", 1)}
+    cases = {
+        apples.format("Max", 6, "Eva", 2, "Joe", 9): (1, 17, True),
+        f"{prose(30, 1)} {apples.format('Max', 6, 'Eva', 2, 'Joe', 9)} {prose(30, 2)}": (1, 17, True),
+        apples.format("", 6, "Eva", 2, "Joe", 9).removesuffix(" all?"): (1, 15, True),
+        apples.format("Max", 6, "Eva", 2, "Max", 9): (None, 0, False),
+        fruit.format("Max", 6, "Eva", 2, "Joe", 9, "Bo", 4): (2, 16, True),
+        "Max has 6 apples, Eva has 2 pears, Joe has 9 hats, Bo has 4 cats.": (None, 0, False),
+    }
+    flagged = flag_contaminated(documents(spark, list(cases)), benchmark(spark, items))
+    flags = rows_of(flagged, "doc_id", "item_id", "matched_tokens", "reparameterised")
+    assert [row[1:] for row in flags] == list(cases.values())
+
+
 def test_long_texts_ties_nulls_repeats_and_clashing_columns(spark):
     rows = [(1, f"{ITEMS[2]} {prose(150_000, 1)} {ITEMS[1]}"), (2, ITEMS[2]), (2, ITEMS[2]), (3, None), (4, "")]
     clashing = dict.fromkeys(["item_id", "words", "hash", "unwanted"], F.lit("x"))
