@@ -11,7 +11,8 @@ import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from math import prod
+from itertools import pairwise
+from math import ceil, prod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from slabhouse.llm.feistel import KeyedPermutation
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORTEST_IBAN = 15
+# A permutation's cost grows with the square of its length, so longer credentials are permuted in chunks.
+_SECRET_CHUNK = 256
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that United States social security numbers can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -151,10 +154,20 @@ def _email(value: str, cipher: _Cipher) -> str:
     return "".join(character.upper() if capital else character for character, capital in permuted) + f".{top_level}"
 
 
+def _in_chunks(value: str, choices: Sequence[str], cipher: _Cipher) -> str:
+    """The chunks are of even length, so that none is short enough to guess. Each has a permutation of its own."""
+    count = ceil(len(value) / _SECRET_CHUNK)
+    permuted = []
+    for start, end in pairwise(len(value) * number // count for number in range(count + 1)):
+        permuted += cipher.fields(f"secret+{start}" if start else "secret", value[start:end], choices[start:end])
+    return "".join(permuted)
+
+
 def _secret(value: str, cipher: _Cipher) -> str:
     if re.fullmatch("[0-9a-f]+", value):
-        return "".join(cipher.fields("secret", value, ["0123456789abcdef"] * len(value)))
-    while re.fullmatch("[0-9a-f]+", value := cipher.characters("secret", value)):
+        return _in_chunks(value, ["0123456789abcdef"] * len(value), cipher)
+    choices = [_alphabet(character) for character in value]
+    while re.fullmatch("[0-9a-f]+", value := _in_chunks(value, choices, cipher)):
         continue
     return value
 
@@ -164,9 +177,9 @@ _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _PERSONAL_DATA = re.compile(
     rf"""(?<![^\W_]) (?:
       (?<![.%+_-]) (?P<email> [\w.%+-]{{1,256}}+ @ (?:[\w-]{{1,63}}\.){{1,8}} [^\W\d_]{{2,24}} )
-    | (?:AKIA|ASIA|gh[pousr]_) (?P<access_key> [A-Za-z0-9]{{16,64}} )
+    | (?:AKIA|ASIA|gh[pousr]_) (?P<access_key> [A-Za-z0-9]{{16,}} )
     | (?i:password|passwd|secret|token|api[_-]?key) ["']?\ ?[:=]\ ?["']?
-      (?P<secret> (?=[A-Za-z_+/-]{{0,255}}[0-9]) [A-Za-z0-9_+/-]{{8,256}} )
+      (?P<secret> (?=[A-Za-z_+/-]*+[0-9]) [A-Za-z0-9_+/-]{{8,}} )
     | (?a:
         (?P<iban> [A-Z]{{2}}\d\d (?: [A-Z\d]{{11,30}} | (?:\ [A-Z\d]{{4}}){{2,7}} (?:\ [A-Z\d]{{1,3}})? ) )
       | (?P<card> \d{{13,19}} | \d{{4}}(?:[ -]\d{{4}}){{3}} | \d{{4}}[ -]\d{{6}}[ -]\d{{4,5}} )
@@ -238,9 +251,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Per row: `doc_id`, the `text` with pseudonyms, their number `n_replaced`, and their `spans` in that text.
 
     Replaces payment cards, IBANs, social security numbers, phone numbers, IPv4 addresses, dates from 1900 to 2099,
-    e-mail addresses and credentials. A pseudonym has the layout of its value and passes the same check, so a card
-    number keeps a right check digit. Look-alikes that fail their check stay. Under one `key`, equal values get equal
-    pseudonyms in all documents and runs, and different values get different ones. There is no lookup table
+    e-mail addresses, and credentials of any length. A pseudonym has the layout of its value and passes the same check,
+    so a card number keeps a right check digit. Look-alikes that fail their check stay. Under one `key`, equal values
+    get equal pseudonyms in all documents and runs, and different values get different ones. There is no lookup table
     and no shuffle. Whoever has the key can restore the values, so keep it as secret as them.
 
     A span has a `kind` and the character offsets `start` and `end`, from 0 and without the end. A null or empty
