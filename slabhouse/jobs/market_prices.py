@@ -7,7 +7,7 @@ from slabhouse.folder import Folder
 from slabhouse.jobs.steps import JobReport, add_time_keys, set_aside, side_by_side
 from slabhouse.operators.joins import skew_join
 from slabhouse.plans import power_prices, steel_prices
-from slabhouse.scratch import cached, materialize, staged
+from slabhouse.scratch import materialize, staged
 from slabhouse.sinks.market_files import append_to_files
 from slabhouse.sinks.table import TableSpec
 from slabhouse.sources import power_json, price_files, responses, steel_pages
@@ -65,7 +65,8 @@ def load_power_prices(warehouse: Warehouse, fetches: DataFrame) -> JobReport:
 
     The responses are parsed once. Each output catches up on its own, so a stop between them does no harm.
     """
-    with cached(power_json.parse_responses(fetches)) as parsed:
+    # A cache would keep each input split as one block of many times its size. Files are compressed and split anew.
+    with staged(power_json.parse_responses(fetches)) as parsed:
         hours, skipped = side_by_side(
             warehouse.spark,
             lambda: materialize(power_prices.resample(power_json.readings(parsed))),
