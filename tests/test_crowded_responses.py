@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from slabhouse.jobs import market_prices
 from slabhouse.plans import power_prices
+from slabhouse.queries.daily import daily_warehouse_job
 from slabhouse.sources.schemas import SCHEMAS
 from slabhouse.warehouse import FACT_POWER_PRICE, SKIPPED_POWER_RESPONSES
-from tests.support import SourceBuilder, fetch, frame, power_body, rows_of, settings, write_rows
+from tests.support import SourceBuilder, fetch, frame, power_body, price_lines, rows_of, settings, write_rows
 
 MARKETS = 2_000
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4k", "parquet.block.size": "4096"}
@@ -50,6 +51,14 @@ def test_the_power_price_run_reads_a_crowded_split_back_in_pieces(warehouse, cro
     assert rows_of(warehouse[FACT_POWER_PRICE].read()) == prices
 
 
+def test_the_daily_run_reads_a_crowded_split_back_in_pieces(spark, crowded, readings_by_task):
+    crowded.put(price_history=price_lines({1: [hour % 24 for hour in range(400)]}))
+    stored = dict(rows_of(daily_warehouse_job(spark, crowded.folder), "target", "rows_stored"))
+    assert sum(readings_by_task) == stored["power_price"] == MARKETS
+    assert max(readings_by_task) <= MARKETS / 4
+    assert stored["forecast"] == 24
+
+
 def test_odd_elements_and_exact_decimals_survive_the_scratch_files(spark, warehouse):
     # These responses, and the damage to them, are made up for the test.
     values = ["4.105", "4.104999999999999999", "1e2", "-3", '"7"', "true", "null", '{"a": [1]}']
